@@ -1,25 +1,17 @@
 """Every query that has a statement in SQL returns the same rows as DuckDB does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tillroll import queries
+from tillroll.queries import catalogue
 
-
-def _queries_with_sql() -> dict:
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(entry.name))
-        for name, member in members.items():
-            if getattr(member, "__module__", None) == entry.name and f"{name.upper()}_SQL" in members:
-                found[name] = (member, members[f"{name.upper()}_SQL"])
-    return found
-
-
-QUERIES = _queries_with_sql()
+QUERIES = {
+    name: (query, sql)
+    for name, query in catalogue().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 def _compare(spark, name: str, data_dir: str) -> None:

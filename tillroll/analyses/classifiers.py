@@ -48,8 +48,7 @@ class LineEncoder:
 
     def search(self, k: int, min_recall: float = 1.0) -> NeighbourSearch:
         """The search for a line's ``k`` nearest neighbours in this encoding."""
-        quantity_z, unit_price, indicators = self.columns().values()
-        vector = F.concat(F.array(quantity_z, unit_price), indicators.cast("array<double>"))
+        vector = F.array(self.scaler.z_score("quantity"), "unit_price", *self.categories.indicators().values())
         return NeighbourSearch(FeatureSpace([*NUMBERS, *CATEGORIES], vector), "row_id", LABEL, k, min_recall)
 
 

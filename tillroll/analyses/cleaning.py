@@ -7,8 +7,9 @@ later one that names its customer.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import line_total, sum_amounts
@@ -55,15 +56,7 @@ def parse_invoice_dates(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def enrich_lines(lines: DataFrame, calendar: Sequence[SalePeriod] = SALE_CALENDAR) -> DataFrame:
     """Add the amount, time of day, calendar parts and sale period to lines with an ``invoice_ts``."""
-    moment = F.col("invoice_ts")
-    return lines.withColumns(
-        {
-            "total": line_total(F.col("unit_price"), F.col("quantity")),
-            "time_of_day": time_of_day(moment),
-            "special_period": special_period(moment, calendar),
-            **calendar_parts(moment),
-        }
-    )
+    return lines.withColumns(_enrichment(tuple(calendar)))
 
 
 def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +64,13 @@ def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, car
     require_columns(raw, [*CLEANING_INPUTS, *carry], "the raw line table")
     candidates = exclude_values(drop_missing(_dated(raw), ["customer_id"]), "stock_code", rules.excluded_codes)
 
-    # Unreadable dates lose every tie and are dropped afterwards. That keeps the same lines as dropping
-    # them first, which would make Spark parse each date twice: once to filter and once to keep.
-    firsts = dedupe_keep_first(candidates, LINE_KEY, ["unreadable", "row_id"]).filter(~F.col("unreadable"))
-    recoded = replace_values(firsts, "country", rules.country_aliases)
+    # Spark would push a filter on the date down to the scan and parse every date a second time for it. So
+    # unreadable dates lose every tie and are dropped afterwards, which keeps the same lines, and deriving
+    # the timestamp from that flag holds later filters on it above the shuffle too.
+    readable = ~F.col("unreadable")
+    firsts = dedupe_keep_first(candidates, LINE_KEY, ["unreadable", "row_id"]).filter(readable)
+    lines = firsts.withColumn("invoice_ts", F.when(readable, F.col("invoice_ts")))
+    recoded = replace_values(lines, "country", rules.country_aliases)
     return enrich_lines(recoded, rules.calendar).select(*CLEAN_LINES.names, *carry)
 
 
@@ -159,5 +155,23 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 
 def _dated(raw: DataFrame) -> DataFrame:
-    dated = raw.withColumn("invoice_ts", parse_timestamp(F.col("invoice_date")))
-    return dated.withColumn("unreadable", is_unreadable(F.col("invoice_date"), F.col("invoice_ts")))
+    moment, unreadable = _date_columns()
+    return raw.withColumn("invoice_ts", moment).withColumn("unreadable", unreadable)
+
+
+# Building these expressions takes hundreds of calls into the JVM, which a stream would repeat every batch.
+@cache
+def _date_columns() -> tuple[Column, Column]:
+    text = F.col("invoice_date")
+    return parse_timestamp(text), is_unreadable(text, F.col("invoice_ts"))
+
+
+@cache
+def _enrichment(calendar: tuple[SalePeriod, ...]) -> dict[str, Column]:
+    moment = F.col("invoice_ts")
+    return {
+        "total": line_total(F.col("unit_price"), F.col("quantity")),
+        "time_of_day": time_of_day(moment),
+        "special_period": special_period(moment, calendar),
+        **calendar_parts(moment),
+    }

@@ -32,12 +32,12 @@ class Boxes:
     @classmethod
     def measure(cls, points: DataFrame, n_cells: int, n_dimensions: int) -> "Boxes":
         """Measure the cells of a table with ``cell`` and ``vector``."""
-        coordinates = points.select("cell", F.posexplode("vector").alias("axis", "x"))
-        extents = coordinates.groupBy("cell", "axis").agg(F.min("x"), F.max("x"), F.count("*")).toArrow()
-        cell, axis, low, high, size = (column.to_numpy() for column in extents.columns)
         shape = (n_cells, n_dimensions)
         boxes = cls(np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(n_cells, np.int64))
-        boxes.low[cell, axis], boxes.high[cell, axis], boxes.sizes[cell] = low, high, size
+        corners = [", ".join(f"{end}(vector[{axis}])" for axis in range(n_dimensions)) for end in ("min", "max")]
+        extents = points.groupBy("cell").agg(*(F.expr(f"array({corner})") for corner in corners), F.count("*"))
+        for cell, low, high, size in extents.collect():
+            boxes.low[cell], boxes.high[cell], boxes.sizes[cell] = low, high, size
         return boxes
 
     def gaps(self, low: np.ndarray, high: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:

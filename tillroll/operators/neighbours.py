@@ -22,7 +22,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tillroll.operators.cells import Boxes, with_cell
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import top_k
-from tillroll.operators.rows import dedupe_keep_first
 from tillroll.operators.tiles import (
     TILE_POINTS,
     as_matrix,
@@ -107,8 +106,10 @@ class NeighbourSearch:
         """The distinct points of both tables in their cells, the cells' boxes and their query counts."""
         columns = list(self.space.columns)
         member = F.struct(F.col(self.key).cast("bigint").alias("key"), F.col(self.label).alias("label"))
-        contenders = dedupe_keep_first(train, columns, [self.key], self.k)
-        training_points = contenders.groupBy(*columns).agg(F.collect_list(member).alias("members"))
+        # A leading hash makes the sort cheap, and the grouping reuses the shuffle of the limit.
+        same_point = ["_hash", *columns]
+        contenders = top_k(train.withColumn("_hash", F.xxhash64(*columns)), [self.key], self.k, same_point)
+        training_points = contenders.groupBy(*same_point).agg(F.collect_list(member).alias("members"))
         query_points = queries.groupBy(*columns).agg(F.count("*").alias("n_rows"))
         both = training_points.unionByName(query_points, allowMissingColumns=True)
         distinct = materialize(

@@ -39,21 +39,18 @@ def with_running_totals(
     share a task, so count repeated values first and pass the counts.
     """
     ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()))
-    pieces = ranged.groupBy(*by, "_part").agg(*(F.sum(name).alias(name) for name in columns))
-
-    group = Window.partitionBy(*by)
-    up_to_row = Window.partitionBy(*by, "_part").orderBy(*order)
+    piece = Window.partitionBy(*by, "_part")
+    up_to_row = piece.orderBy(*order)
     same_place = up_to_row.rangeBetween(Window.currentRow, Window.currentRow)
-    between_pieces, within_piece = {}, {}
-    for name in columns:
-        total, before = F.sum(name), f"{name}_before"
-        between_pieces[before] = total.over(group.orderBy("_part")) - F.col(name)
-        between_pieces[f"{name}_all"] = total.over(group)
-        within_piece[before] = F.col(before) + total.over(up_to_row) - total.over(same_place)
-        within_piece[f"{name}_tied"] = total.over(same_place)
 
-    offsets = pieces.withColumns(between_pieces).drop(*columns)
-    return join_on(ranged, offsets, [*by, "_part"]).withColumns(within_piece).drop("_part")
+    totals = {}
+    for name in columns:
+        total, before, whole = F.sum(name), f"{name}_before", f"{name}_all"
+        totals[before] = F.coalesce(before, F.lit(0)) + total.over(up_to_row) - total.over(same_place)
+        totals[whole] = F.coalesce(whole, total.over(piece))
+        totals[f"{name}_tied"] = total.over(same_place)
+    offsets = F.broadcast(_offsets_of_split_groups(ranged, columns, by))
+    return join_on(ranged, offsets, [*by, "_part"], "left").withColumns(totals).drop("_part")
 
 
 def distinct_in_order(df: DataFrame, column: str, order: str = "row_id") -> DataFrame:
@@ -64,3 +61,17 @@ def distinct_in_order(df: DataFrame, column: str, order: str = "row_id") -> Data
 def align_by_position(left: DataFrame, right: DataFrame, left_order: Order, right_order: Order) -> DataFrame:
     """Give row i of ``left`` its ``ordinal`` and the columns of row i of ``right``, null past its end."""
     return with_ordinal(left, left_order).join(with_ordinal(right, right_order), "ordinal", "left")
+
+
+def _offsets_of_split_groups(ranged: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans partitions, the sums of the earlier pieces and of all pieces.
+
+    A boundary between two ranges cuts at most one group, so there are at most two rows per partition.
+    """
+    pieces = ranged.groupBy(*by, "_part").agg(*(F.sum(name).alias(name) for name in columns))
+    group = Window.partitionBy(*by)
+    offsets = {"_n_pieces": F.count("*").over(group)}
+    for name in columns:
+        offsets[f"{name}_before"] = F.sum(name).over(group.orderBy("_part")) - F.col(name)
+        offsets[f"{name}_all"] = F.sum(name).over(group)
+    return pieces.withColumns(offsets).filter(F.col("_n_pieces") > 1).drop("_n_pieces", *columns)

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import require_columns
@@ -32,18 +32,16 @@ def exclude_values(df: DataFrame, column: str, values: Collection) -> DataFrame:
     return df.filter(F.col(column).isNull() | ~F.col(column).isin(list(values)))
 
 
-def dedupe_keep_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("row_id",), copies: int = 1
-) -> DataFrame:
-    """The first row of each key in ``order``, or its first few. Null keys equal each other.
+def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The first row of each key in ``order``. Null keys equal each other.
 
-    Spark applies the limit before the shuffle too, so each task sends on only the first copies of even
-    the most repeated row.
+    Spark applies the limit before the shuffle too, so each task sends on just one copy of even the most
+    repeated row.
     """
     # Sorting on a hash first settles nearly all comparisons without reading the keys.
     same_key = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     numbered = df.withColumn("_copy", F.row_number().over(same_key))
-    return numbered.filter(F.col("_copy") <= copies).drop("_copy")
+    return numbered.filter(F.col("_copy") == 1).drop("_copy")
 
 
 def with_labels(df: DataFrame, column: str, labels: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:

@@ -26,12 +26,13 @@ def token_counts(
     """How often, ``n``, each ``token`` is written in exactly that way, per ``by`` group.
 
     With ``repeats``, equal texts are counted first and split once, which pays for product names.
-    Possessives and stop words are dealt with on the vocabulary, not on every occurrence.
+    Possessives and stop words are dealt with on the vocabulary, not on every occurrence, so a token that
+    also occurs as a possessive has more than one row.
     """
     texts = df.groupBy(*by, column).count() if repeats else df.withColumn("count", F.lit(1))
     tokens = texts.select(*by, "count", F.explode(raw_tokens(F.col(column))).alias("token"))
     vocabulary = tokens.groupBy(*by, "token").agg(F.sum("count").alias("n"))
-    return remove_stopwords(vocabulary, stopwords).groupBy(*by, "token").agg(F.sum("n").alias("n"))
+    return remove_stopwords(vocabulary, stopwords)
 
 
 def with_word_key(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +89,8 @@ def frequent_tokens(
     partial = words.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", F.col("token"), slots).alias("sketch"), F.count("*").alias("n")
     )
-    merged = partial.agg(
+    # Without a grouping key Spark would also merge the empty partitions, on which this sketch fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), slots).alias("sketch"),
         F.sum("n").alias("n_tokens"),
     )

@@ -24,6 +24,7 @@ def full_analysis(
     output_folder: str,
     stages: Collection[str] = STAGES,
     mode: str = "overwrite",
+    format: str = "parquet",
     rules: CleaningRules = DEFAULT_RULES,
     options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
@@ -31,30 +32,25 @@ def full_analysis(
 
     The lines are cleaned once, and the other stages then run side by side. Without ``clean`` among the
     stages they carry on from the clean table already in the folder, and only ``words`` needs ``raw``.
-    ``mode`` says whether results are replaced or appended to; the clean table is always replaced.
+    ``mode`` and ``format`` apply to their results; the clean table is always replaced, as Parquet.
     """
     _check_request(raw, stages, mode)
-    store = ResultStore(spark, output_folder)
+    tables, results = ResultStore(spark, output_folder), ResultStore(spark, output_folder, format)
     analyses = {name: stage for name, stage in ANALYSIS_STAGES.items() if name in stages}
-    reported = {name: stage.reported for name, stage in analyses.items()}
 
-    clean = None
+    clean, counts = None, []
     if CLEAN_STAGE in stages:
-        clean = store_clean_table(raw, store, rules)
-        reported = {CLEAN_STAGE: [CLEAN_TABLE], **reported}
+        clean = store_clean_table(raw, tables, rules)
+        counts.append(_count(CLEAN_STAGE, CLEAN_TABLE, clean))
     elif not all(stage.reads_raw for stage in analyses.values()):
-        clean = store.read(CLEAN_TABLE)
+        clean = tables.read(CLEAN_TABLE)
 
     runs = [
-        partial(run_stage, name, raw if stage.reads_raw else clean, store, mode, options)
+        partial(run_stage, name, raw if stage.reads_raw else clean, results, mode, options)
         for name, stage in analyses.items()
     ]
-    run_together(spark, *runs)
-    counts = [
-        store.read(name).agg(F.lit(stage).alias("stage"), F.lit(name).alias("result_name"), F.count("*").alias("n_rows"))
-        for stage, names in reported.items()
-        for name in names
-    ]
+    for (name, stage), stored in zip(analyses.items(), run_together(spark, *runs)):
+        counts += [_count(name, result, stored[result]) for result in stage.reported]
     return reduce(DataFrame.union, counts)
 
 
@@ -65,11 +61,16 @@ def run_stage(
     return store.write_all(ANALYSIS_STAGES[name].compute(table, options), mode)
 
 
+def _count(stage: str, result: str, stored: DataFrame) -> DataFrame:
+    return stored.agg(F.lit(stage).alias("stage"), F.lit(result).alias("result_name"), F.count("*").alias("n_rows"))
+
+
 def _check_request(raw: DataFrame | None, stages: Collection[str], mode: str) -> None:
     check_write_mode(mode)
     unknown = [name for name in stages if name not in STAGES]
     if unknown or not stages:
-        raise ValueError(f"unknown or no stages: {unknown}; choose from {', '.join(STAGES)}")
+        problem = f"unknown stage(s) {', '.join(unknown)}" if unknown else "no stage given"
+        raise ValueError(f"{problem}; choose from {', '.join(STAGES)}")
     needed = [*(CLEANING_INPUTS if CLEAN_STAGE in stages else ()), *(["description"] if "words" in stages else ())]
     if needed and raw is None:
         raise ValueError("the stages clean and words need the raw lines")

@@ -4,3 +4,22 @@ A query that stores results does so in a new folder under ``spark.checkpoint.dir
 ``plans`` or ``streaming`` to choose the folder. A constant ``<QUERY>_SQL`` states the same result
 independently in DuckDB's SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    modules = [importlib.import_module(entry.name) for entry in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ != f"{__name__}.inputs"
+    }

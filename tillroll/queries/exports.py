@@ -6,7 +6,7 @@ from tillroll.analyses import file_audit
 from tillroll.plans import ingest
 from tillroll.session import new_work_folder
 from tillroll.sources.landing import cut_into_deliveries, land_export_files
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, spread_over_cores
 from tillroll.streaming.exports import ExportLoader
 
 WAVES = 3
@@ -29,7 +29,7 @@ def read_export_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether it loads, how many records are lost and whether it came before."""
-    return file_audit.export_file_audit(read_table(spark, data_dir, "export_files"))
+    return file_audit.export_file_audit(spread_over_cores(read_table(spark, data_dir, "export_files")))
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillroll.operators.words import frequent_tokens
 from tillroll.plans.analysis import run_stage
 from tillroll.queries import inputs
 from tillroll.queries.cleaning import ENRICH_LINES_SQL
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, spread_over_cores
 
 
 def tokens_sql(text: str) -> str:
@@ -104,7 +104,7 @@ FROM ({_leaders_sql(_PERIOD_WORDS_SQL, "special_period")})
 
 def document_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word cloud weights per language over long, mixed-case texts."""
-    return vocabulary.document_word_weights(read_table(spark, data_dir, "documents"))
+    return vocabulary.document_word_weights(spread_over_cores(read_table(spark, data_dir, "documents")))
 
 
 DOCUMENT_WORD_WEIGHTS_SQL = f"""

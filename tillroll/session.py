@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_STEPS = 8
 
+_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def local_session(
     cores: int | str = "*", memory: str = "4g", settings: Mapping[str, str] | None = None
@@ -21,6 +24,9 @@ def local_session(
     defaults = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -50,12 +56,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder.
+    """Compute ``df`` into the shared folder, unless it came from there.
 
     Later reads see the same rows in the same partitions, even after the loss of an executor.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _materialized:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _materialized.add(df)
+    return df
 
 
 def task_count(spark: SparkSession) -> int:

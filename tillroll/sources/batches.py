@@ -7,7 +7,7 @@ the batches before it alone, so after a stop it is either skipped as finished or
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,7 +64,7 @@ class BatchTable:
             earlier = self.batches_before(batch)
             if earlier:
                 rows = materialize(rows)
-                rows = unseen_rows(rows, self._in_partitions_of(rows, self.read(earlier)), keys)
+                rows = unseen_rows(rows, self.read(earlier).filter(self._may_match(rows, keys[0])), keys)
             self.append(batch, rows)
         return self.read([batch]).drop("batch")
 
@@ -75,11 +75,13 @@ class BatchTable:
             raise ValueError(f"batch {batch} comes too late: {self._folder.path} already holds batch {finished[-1]}")
         return finished
 
-    def _in_partitions_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        if self.partition is None:
-            return stored
-        values = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        return stored.filter(F.col(self.partition).isin(values) | (F.col(self.partition).isNull() & F.lit(None in values)))
+    def _may_match(self, rows: DataFrame, key: str) -> Column:
+        """A filter for the scan of stored rows: the partitions of ``rows``, or else their range of ``key``."""
+        column = F.col(self.partition or key)
+        present = F.collect_set(column) if self.partition else F.array(F.min(column), F.max(column))
+        values, any_null = rows.agg(present, F.count_if(column.isNull()) > 0).first()
+        near = column.isin(values) if self.partition else column.between(*map(F.lit, values))
+        return near | column.isNull() if any_null else near
 
     def _path_of(self, batch: int) -> str:
         return f"{self._folder.path}/batch={batch}"
@@ -109,7 +111,7 @@ class TotalsTable:
         if earlier:
             totals, stored = materialize(totals), self._since_snapshot(earlier)
             if not _is_snapshot(batch):
-                stored = lookup_join(stored, totals.select(self.keys), self.keys, "left_semi")
+                stored = lookup_join(stored, totals, self.keys, "left_semi")
             totals = self._summed(self._latest(stored).unionByName(totals))
         self._versions.append(batch, totals)
 

@@ -1,16 +1,16 @@
 """The clean table as UTF-8 CSV, for tools that cannot read Parquet. A round trip changes nothing."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import CLEAN_LINES, conform
 
-# Spark's defaults would trim spaces, escape quotes with a backslash and drop fractions of a second. Null
-# has a word of its own, \N, so that empty text comes back as empty text.
+# Spark's defaults would trim spaces, escape quotes with a backslash and cut fractions of a second.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -25,5 +25,7 @@ def write_clean_csv(clean: DataFrame, path: str) -> str:
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reload a clean CSV folder with its declared schema. A wrong header or a damaged record is an error."""
-    reader = spark.read.schema(CLEAN_LINES).options(**CSV_OPTIONS)
+    # Null is written as nothing and empty text as "". Spark reads both as null unless its word for null
+    # is one that no field holds.
+    reader = spark.read.schema(CLEAN_LINES).options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -206,7 +206,7 @@ def _headers(lines: DataFrame, encoding: str) -> DataFrame:
     swallowed = F.max("file_size") > F.sum(F.octet_length("value") + 1)
     mark = codecs.BOM_UTF8.decode(encoding, "replace").removeprefix("\ufeff")
     header = F.concat(F.when(swallowed, mark).otherwise(""), first)
-    return _with_identity(lines.groupBy("file").agg(header.alias("header")))
+    return _with_identity(lines.groupBy("file").agg(first.alias("first_line"), header.alias("header")))
 
 
 def _with_identity(files: DataFrame) -> DataFrame:
@@ -218,7 +218,8 @@ def _with_identity(files: DataFrame) -> DataFrame:
 
 def _with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
     filled = lines.filter(F.col("line") != "").select("file", *_POSITION, "line")
-    return lookup_join(filled, files, ["file"]).withColumn("is_header", F.col("line") == F.col("header"))
+    bound = lookup_join(filled, files.drop("header"), ["file"])
+    return bound.withColumn("is_header", F.col("line") == F.col("first_line"))
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of named results, each a plain Parquet or ORC dataset that any tool can read."""
+"""A folder of named results, each a plain Parquet, ORC, JSON or CSV dataset that any tool can read."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.session import run_together
+from tillroll.sources.clean_csv import CSV_OPTIONS
 from tillroll.sources.folders import SUCCESS_MARKER, Folder
 
 WRITE_MODES = ("overwrite", "append")
@@ -32,6 +33,7 @@ class ResultStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.format = format
+        self._options = CSV_OPTIONS if format == "csv" else {}
         self._schemas: dict[str, StructType] = {}
 
     def is_finished(self, name: str) -> bool:
@@ -42,19 +44,19 @@ class ResultStore:
     def read(self, name: str) -> DataFrame:
         """The stored result."""
         self._require_finished(name)
-        return self.spark.read.load(f"{self.folder}/{name}", self.format, self._schemas.get(name))
+        return self.spark.read.load(f"{self.folder}/{name}", self.format, self._schemas.get(name), **self._options)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Replace the result or append to it, leaving all others alone; returns it as read back."""
         check_write_mode(mode)
         result = self._folder_of(name)
         if mode == "overwrite":
-            df.write.save(result.path, self.format, mode)
+            df.write.save(result.path, self.format, mode, **self._options)
         else:
             if result.names():
                 self._require_finished(name)
             result.set_marker(APPEND_MARKER)
-            df.write.save(result.path, self.format, mode)
+            df.write.save(result.path, self.format, mode, **self._options)
             result.clear_marker(APPEND_MARKER)
         self._schemas[name] = df.schema
         return self.read(name)

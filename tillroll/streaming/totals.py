@@ -111,7 +111,8 @@ class DaypartSales(CleanLines):
     def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
         usable = drop_missing(lines, ["invoice_ts", "country", "total"])
         start, total = daypart_start(F.col("invoice_ts")), F.col("total")
-        late = F.col("arrived_at") > start + F.lit(timedelta(hours=DAYPART_HOURS) + ALLOWED_DELAY)
+        deadline = start + F.lit(timedelta(hours=DAYPART_HOURS) + ALLOWED_DELAY)
+        late = F.col("arrived_at").isNotNull() & (F.col("arrived_at") > deadline)
         changes = usable.withColumns(
             {
                 "window_start": start,
