@@ -25,8 +25,8 @@ def delivery(spark, *rows):
 
 @pytest.mark.parametrize("n_deliveries", [1, 5])
 def test_the_cut_into_batches_does_not_matter(spark, odd_dir, tmp_path, n_deliveries):
-    job = DailyRevenue(spark, str(tmp_path))
-    for batch, rows in enumerate(cut_into_deliveries(read_table(spark, odd_dir, "invoice_feed"), "row_id", n_deliveries)):
+    job, recorded = DailyRevenue(spark, str(tmp_path)), read_table(spark, odd_dir, "invoice_feed")
+    for batch, rows in enumerate(cut_into_deliveries(recorded, "row_id", n_deliveries)):
         job.apply(rows, batch)
     assert job.lines.batches() == list(range(n_deliveries))
     assert_same_rows(job.read(), run_sql(feed.STREAM_DAILY_REVENUE_SQL, odd_dir))

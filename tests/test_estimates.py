@@ -96,7 +96,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_frequent_description_words(spark, data_dir):
-    sql = f"SELECT lower(token), count(*) FROM (SELECT unnest(tokens) token FROM ({words.DESCRIPTION_TOKENS_SQL})) GROUP BY 1"
+    tokens = f"SELECT unnest(tokens) AS token FROM ({words.DESCRIPTION_TOKENS_SQL})"
+    sql = f"SELECT lower(token), count(*) FROM ({tokens}) GROUP BY 1"
     assert_frequent(rows_of(words.approx_frequent_words(spark, data_dir)), dict(rows_of(run_sql(sql, data_dir))))
 
 

@@ -41,7 +41,8 @@ def test_dates_are_read_alike_in_every_session(spark, configure, zone, ansi):
     expected |= dict.fromkeys(unreadable, ("unreadable", None, None, None))
 
     moment = dates.parse_timestamp(F.col("text"))
-    parts = F.struct(dates.date_status(F.col("text"), moment), moment, dates.weekday_name(moment), dates.month_name(moment))
+    status = dates.date_status(F.col("text"), moment)
+    parts = F.struct(status, moment, dates.weekday_name(moment), dates.month_name(moment))
     found = evaluate(spark, parts, "text string", expected)
     assert {text: tuple(row.values()) for text, row in zip(expected, found)} == expected
 

@@ -16,8 +16,9 @@ from tillroll.operators.kruskal import kruskal_wallis
 from tillroll.schemas import MissingColumnsError
 
 _chance = random.Random(3)
+_KEYS = ["hot"] * 12 + [None, *"abcdefghijklmnopqrstuvw"]
 SKEWED = [
-    (n, _chance.choice(["hot"] * 12 + [None, *"abcdefghijklmnopqrstuvw"]), _chance.choice([7, _chance.randrange(-99, 99)]))
+    (n, _chance.choice(_KEYS), _chance.choice([7, _chance.randrange(-99, 99)]))
     for n in _chance.sample(range(10_000), 900)
 ]
 

@@ -59,7 +59,9 @@ def line_features(sales: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     return lines.withColumns(features).select("row_id", "split", *features, F.col(LABEL).alias("label"))
 
 
-def holdout_problem(sales: DataFrame, k: int = 14, min_recall: float = 1.0, test_fraction: float = 0.2, seed: int = 42) -> Problem:
+def holdout_problem(
+    sales: DataFrame, k: int = 14, min_recall: float = 1.0, test_fraction: float = 0.2, seed: int = 42
+) -> Problem:
     """Predict the time of day of a random share of the sales lines from the rest."""
     lines, encoder = _split_and_fit(sales, test_fraction, seed)
     return Problem(*train_and_test(lines), encoder.search(k, min_recall))
@@ -76,7 +78,7 @@ def scoring_problem(sales: DataFrame, new_sales: DataFrame, k: int = 14) -> Prob
 
 
 def vector_problem(embeddings: DataFrame, dimensions: int = 64, k: int = 14, seed: int = 42) -> Problem:
-    """Predict the ``label`` of a random fifth of the labelled vectors that have exactly ``dimensions`` finite numbers."""
+    """Predict the ``label`` of a random fifth of the labelled vectors of ``dimensions`` finite numbers."""
     is_finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
     usable = embeddings.filter(F.col("label").isNotNull() & (F.size("embedding") == dimensions) & is_finite)
     search = NeighbourSearch(FeatureSpace.of_array("embedding"), "vec_id", "label", k)

@@ -82,11 +82,14 @@ def clean_with_rule_tables(
     ``aliases`` maps ``raw_name`` to ``country``, ``excluded_codes`` lists ``stock_code`` values, and the
     rows of ``periods`` for ``calendar_name`` are the sale calendar.
     """
-    clean = clean_transactions(raw, CleaningRules({}, (), ()))
-    products = lookup_join(clean, excluded_codes.select("stock_code").dropna().distinct(), ["stock_code"], "left_anti")
-    spellings = aliases.dropna().groupBy(F.col("raw_name").alias("country")).agg(F.min("country").alias("alias"))
+    codes = excluded_codes.select("stock_code").dropna().distinct()
+    spellings = drop_missing(aliases, ["raw_name"]).groupBy("raw_name").agg(F.min("country")).toDF("country", "alias")
     calendar = periods.filter(F.col("calendar_name") == calendar_name)
-    labelled = with_period_labels(lookup_join(products, spellings, ["country"], "left"), "invoice_ts", calendar, "labels")
+
+    lines = clean_transactions(raw, CleaningRules(country_aliases={}, excluded_codes=(), calendar=()))
+    products = lookup_join(lines, codes, ["stock_code"], "left_anti")
+    aliased = lookup_join(products, spellings, ["country"], "left")
+    labelled = with_period_labels(aliased, "invoice_ts", calendar, "labels")
     replacements = {
         "country": F.coalesce("alias", "country"),
         "special_period": F.coalesce(F.try_element_at("labels", F.lit(calendar_name)), F.lit(NO_PERIOD)),

@@ -14,12 +14,16 @@ def customer_spend(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(sum_amounts("total").alias("total_spend"))
 
 
-def customer_features(sales: DataFrame) -> DataFrame:
-    """Per customer: lines, gross spend, the mean amount per line (not per invoice) and distinct invoices."""
+def customer_features(sales: DataFrame, n_lines: str | None = None) -> DataFrame:
+    """Per customer: lines, gross spend, the mean amount per line (not per invoice) and distinct invoices.
+
+    If a row of ``sales`` sums several lines, ``n_lines`` names the column that counts them.
+    """
+    count = F.count("*") if n_lines is None else F.sum(n_lines)
     return sales.groupBy("customer_id").agg(
-        F.count("*").alias("n_lines"),
+        count.alias("n_lines"),
         sum_amounts("total").alias("total_spend"),
-        mean_amount(sum_amounts("total"), F.count("*")).alias("mean_line"),
+        mean_amount(sum_amounts("total"), count).alias("mean_line"),
         F.count_distinct("invoice_no").alias("n_invoices"),
     )
 

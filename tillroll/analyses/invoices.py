@@ -22,9 +22,12 @@ CALENDAR_LABELS = ("year", "month_name", "weekday", "time_of_day", "special_peri
 DAYPART_COLUMNS = dict(zip(DAYPARTS, ("early_morn", "morning", "afternoon", "evening"), strict=True))
 
 
-def invoice_totals(clean: DataFrame, keys: Sequence[str] = INVOICE_KEY, labels: Sequence[str] = CALENDAR_LABELS) -> DataFrame:
+def invoice_totals(
+    clean: DataFrame, keys: Sequence[str] = INVOICE_KEY, labels: Sequence[str] = CALENDAR_LABELS
+) -> DataFrame:
     """``n_lines`` and net ``total`` per key, with ``labels`` that follow from it. Null keys are left out."""
-    return drop_missing(clean, keys).groupBy(*keys, *labels).agg(F.count("*").alias("n_lines"), sum_amounts("total").alias("total"))
+    invoices = drop_missing(clean, keys).groupBy(*keys, *labels)
+    return invoices.agg(F.count("*").alias("n_lines"), sum_amounts("total").alias("total"))
 
 
 def sales_invoices(invoices: DataFrame, below: Decimal | None = None) -> DataFrame:
@@ -35,8 +38,8 @@ def sales_invoices(invoices: DataFrame, below: Decimal | None = None) -> DataFra
 
 def invoice_timeline(invoices: DataFrame) -> DataFrame:
     """The number and mean total of the sales invoices at every exact moment of trade."""
-    mean_total = mean_amount(sum_amounts("total"), F.count("*"))
-    return sales_invoices(invoices).groupBy("invoice_ts").agg(F.count("*").alias("n_invoices"), mean_total.alias("mean_total"))
+    mean_total = mean_amount(sum_amounts("total"), F.count("*")).alias("mean_total")
+    return sales_invoices(invoices).groupBy("invoice_ts").agg(F.count("*").alias("n_invoices"), mean_total)
 
 
 def mean_total_with_interval(invoices: DataFrame, by: str) -> DataFrame:

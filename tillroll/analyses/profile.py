@@ -40,11 +40,12 @@ def approx_quartiles(
     clean: DataFrame, by: str = "country", columns: Sequence[str] = NUMERIC_COLUMNS, rank_error: float = 0.001
 ) -> DataFrame:
     """Quartiles of each column per group, from sketches that are off by at most ``rank_error`` in rank."""
+    shares, accuracy = list(QUARTILES.values()), round(1 / rank_error)
     sketches = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
+            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("quartiles"),
         )
         for name in columns
     ]
@@ -68,5 +69,9 @@ def approx_distinct_counts(clean: DataFrame, sketch_bits: int = 15) -> DataFrame
     return (
         drop_missing(clean, ["country", "invoice_ts"])
         .groupBy("country", month_start)
-        .agg(F.count("*").alias("n_lines"), distinct("customer_id").alias("customers"), distinct("invoice_no").alias("invoices"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            distinct("customer_id").alias("customers"),
+            distinct("invoice_no").alias("invoices"),
+        )
     )

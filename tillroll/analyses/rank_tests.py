@@ -47,8 +47,9 @@ def kruskal_report(
     """
     invoices = materialize(tested_invoices(clean).drop("invoice_no"))
     chosen = {"weekday": weekdays, "country": largest_export_countries(invoices) if countries is None else countries}
-    groups = invoices.withColumns({name: F.when(F.col(name).isin(list(kept)), F.col(name)) for name, kept in chosen.items()})
-    tests = kruskal_wallis(groups.unpivot("total", list(factors), "factor", "group"), "group", "total", ["factor"])
+    others_blanked = {name: F.when(F.col(name).isin(list(kept)), F.col(name)) for name, kept in chosen.items()}
+    samples = invoices.withColumns(others_blanked).unpivot("total", list(factors), "factor", "group")
+    tests = kruskal_wallis(samples, "group", "total", ["factor"])
     return with_labels(tests, "factor", list(factors), zeros=["n", "n_groups"]).select(
         "factor", "n_groups", F.col("n").alias("n_invoices"), "h", "dof", "p_value", "significant"
     )

@@ -12,33 +12,42 @@ from tillroll.operators.distribution import describe
 from tillroll.operators.ordering import align_by_position
 from tillroll.operators.ranking import top_k
 from tillroll.operators.rows import drop_missing, with_labels
+from tillroll.session import materialize
 
 GROUP_KEY = ("customer_id", "country", "total")
 
 
 def return_groups(clean: DataFrame) -> DataFrame:
     """Lines and distinct invoices per customer, country and (negative) line amount."""
-    returned = drop_missing(return_lines(clean), ["country"])
-    return returned.groupBy(*GROUP_KEY).agg(F.count("*").alias("n_lines"), F.count_distinct("invoice_no").alias("n_invoices"))
+    groups = drop_missing(return_lines(clean), ["country"]).groupBy(*GROUP_KEY)
+    return groups.agg(F.count("*").alias("n_lines"), F.count_distinct("invoice_no").alias("n_invoices"))
 
 
 def return_summary(clean: DataFrame) -> DataFrame:
-    """Statistics of the returned amounts at the ``grain`` of groups and of lines. ``clean`` is read twice.
+    """Statistics of the returned amounts at the ``grain`` of groups and of lines.
 
     ``return_ratio`` is their number over the distinct invoices of the whole table, as a fraction.
     """
-    lines = return_lines(clean).select(*GROUP_KEY)
+    # One pass keeps every return line and, of all other lines, only their distinct invoice numbers.
+    details = [F.when(F.col("total") < 0, F.col(name)).alias(name) for name in ("row_id", *GROUP_KEY)]
+    digest = materialize(clean.select("invoice_no", *details).distinct())
+
+    lines = return_lines(digest).select(*GROUP_KEY)
     groups = drop_missing(lines, ["country"]).distinct()
     amounts = groups.withColumn("grain", F.lit("group")).union(lines.withColumn("grain", F.lit("line")))
     described = with_labels(describe(amounts, "total", ["grain"]), "grain", ["group", "line"], zeros=["n", "amount"])
-    ratio = F.try_divide("n", clean.agg(F.count_distinct("invoice_no")).scalar())
-    return described.select("grain", "n", "amount", "mean", "minimum", "maximum", "p25", "p75", ratio.alias("return_ratio"))
+    ratio = F.try_divide("n", digest.agg(F.count_distinct("invoice_no")).scalar()).alias("return_ratio")
+    return described.select("grain", "n", "amount", "mean", "minimum", "maximum", "p25", "p75", ratio)
 
 
 def top_returners(groups: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` customers or countries that return most, in one ``ranking`` by amount and one by count."""
-    totals = drop_missing(groups, [key]).groupBy(key).agg(sum_amounts("total").alias("amount"), F.count("*").alias("n_groups"))
-    entries = totals.withColumn("ranking", F.explode(F.lit(["amount", "count"])))
+    entries = (
+        drop_missing(groups, [key])
+        .groupBy(key)
+        .agg(sum_amounts("total").alias("amount"), F.count("*").alias("n_groups"))
+        .withColumn("ranking", F.explode(F.lit(["amount", "count"])))
+    )
     score = F.when(F.col("ranking") == "amount", F.col("amount")).otherwise(-F.col("n_groups"))
     return top_k(entries, [score, key], k, ["ranking"]).select("ranking", "place", key, "amount", "n_groups")
 

@@ -31,7 +31,9 @@ def period_sales(sales: DataFrame, calendar: Sequence[SalePeriod]) -> DataFrame:
 
 def promo_period_sales(sales: DataFrame, periods: DataFrame) -> DataFrame:
     """Lines, invoices and revenue per period name, counting every line once in each calendar of ``periods``."""
-    moments = sales.groupBy("invoice_no", "invoice_ts").agg(F.count("*").alias("n_lines"), sum_amounts("total").alias("total"))
+    moments = sales.groupBy("invoice_no", "invoice_ts").agg(
+        F.count("*").alias("n_lines"), sum_amounts("total").alias("total")
+    )
     return (
         label_by_period(moments, "invoice_ts", periods, NO_PERIOD)
         .groupBy("calendar_name", "period_name")

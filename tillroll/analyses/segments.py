@@ -1,13 +1,16 @@
 """Customer segments: the points they are found among, and the reports on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.analyses.customers import customer_features
 from tillroll.functions.amounts import sum_amounts
 from tillroll.operators.correlation import correlation_matrix
 from tillroll.operators.features import standardize
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.kmeans import KMeans, cluster_summary
+from tillroll.operators.kmeans import KMeans, assign_clusters, cluster_summary
 from tillroll.operators.rows import drop_missing
 from tillroll.operators.silhouette import sampled_silhouette
 from tillroll.session import materialize
@@ -63,15 +66,21 @@ def estimated_silhouette(segments: DataFrame, sample_size: int = 2000) -> DataFr
     return estimate.select(segments.agg(F.count("*")).scalar().alias("n_customers"), "n_sampled", "silhouette")
 
 
-def segment_country_profile(clean: DataFrame, segments: DataFrame) -> DataFrame:
-    """Customers, invoices, revenue and returns per segment and country."""
+def segment_country_profile(clean: DataFrame, centres: Sequence[Sequence[float]] = STANDING_CENTRES) -> DataFrame:
+    """Customers, invoices, revenue and returns per country and segment, for the segments around ``centres``."""
     total = F.col("total")
-    invoices = (
-        drop_missing(clean, ["country"])
-        .groupBy("customer_id", "country", "invoice_no")
-        .agg(sum_amounts(F.when(total >= 0, total)).alias("revenue"), sum_amounts(F.when(total < 0, total)).alias("returned"))
+    invoices = materialize(
+        clean.groupBy("customer_id", "country", "invoice_no").agg(
+            F.count_if(total >= 0).alias("n_sold"),
+            sum_amounts(F.when(total >= 0, total)).alias("revenue"),
+            sum_amounts(F.when(total < 0, total)).alias("returned"),
+        )
+    )
+    sales = invoices.filter(F.col("n_sold") > 0).withColumnRenamed("revenue", "total")
+    segments = assign_clusters(customer_points(customer_features(sales, "n_sold")), POINT, centres)
+    segmented = lookup_join(
+        drop_missing(invoices, ["country"]), segments.select("customer_id", "cluster"), ["customer_id"], "left"
     )
-    segmented = lookup_join(invoices, segments.select("customer_id", "cluster"), ["customer_id"], "left")
     profile = segmented.groupBy(F.coalesce("cluster", F.lit(NO_SEGMENT)).alias("cluster"), "country").agg(
         F.count_distinct("customer_id").alias("n_customers"),
         F.count_distinct("invoice_no").alias("n_invoices"),

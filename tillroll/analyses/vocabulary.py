@@ -39,8 +39,12 @@ def top_words_by_period(raw: DataFrame, max_words: int = 200) -> DataFrame:
     per_period = counts.groupBy("special_period").agg(F.sum("n").alias("n_period"))
     per_word = counts.groupBy("word_key").agg(F.sum("n").alias("n_word"))
     lift = (F.col("n") / F.col("n_period")) / (F.col("n_word") / counts.agg(F.sum("n")).scalar())
-    leaders = top_word_weights(counts, max_words, ["special_period"]).join(per_period, "special_period")
-    return leaders.join(per_word, "word_key").select("special_period", "place", "word_key", "n", "weight", lift.alias("lift"))
+    return (
+        top_word_weights(counts, max_words, ["special_period"])
+        .join(per_period, "special_period")
+        .join(per_word, "word_key")
+        .select("special_period", "place", "word_key", "n", "weight", lift.alias("lift"))
+    )
 
 
 def document_word_weights(documents: DataFrame, max_words: int = 200) -> DataFrame:

@@ -4,15 +4,16 @@ Like Spark's range partitioner, the cuts come from a sample of bounded size. The
 is shared out; the boxes that a search prunes by are measured on all points.
 """
 
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tillroll.operators.tiles import as_matrix
+from tillroll.schemas import INT
 
 SAMPLE_PER_CELL = 32
 
@@ -29,65 +30,80 @@ class Boxes:
     high: np.ndarray
     sizes: np.ndarray
 
-    @classmethod
-    def measure(cls, points: DataFrame, n_cells: int, n_dimensions: int) -> "Boxes":
-        """Measure the cells of a table with ``cell`` and ``vector``."""
-        shape = (n_cells, n_dimensions)
-        boxes = cls(np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(n_cells, np.int64))
-        corners = [", ".join(f"{end}(vector[{axis}])" for axis in range(n_dimensions)) for end in ("min", "max")]
-        extents = points.groupBy("cell").agg(*(F.expr(f"array({corner})") for corner in corners), F.count("*"))
-        for cell, low, high, size in extents.collect():
-            boxes.low[cell], boxes.high[cell], boxes.sizes[cell] = low, high, size
-        return boxes
-
     def gaps(self, low: np.ndarray, high: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The Manhattan distance from each given box (a row of ``low`` and ``high``) to each of ``cells``."""
         apart = np.maximum(self.low[cells] - high[:, None], low[:, None] - self.high[cells])
         return np.maximum(apart, 0, out=apart).sum(axis=2)
 
 
-def with_cell(df: DataFrame, points: DataFrame, n_points: int, n_dimensions: int, cell_points: int) -> tuple[DataFrame, int]:
-    """Add the ``cell`` of each ``vector``, with cells that hold about ``cell_points`` of ``points``.
+@dataclass(frozen=True)
+class Cells:
+    """A tree of cuts. Each node has an axis, a threshold and a lower child that the upper one follows.
 
-    Returns the table and the number of cells.
+    A node whose child is 0 is a cell.
     """
-    n_wanted = min(n_points // cell_points, MAX_CELL_COORDINATES // max(1, n_dimensions))
-    if n_wanted < 2:
-        return df.withColumn("cell", F.lit(0)), 1
-    fraction = min(1.0, n_wanted * SAMPLE_PER_CELL / n_points)
-    sample = as_matrix(points.sample(fraction, seed=0).select("vector").toArrow()["vector"])
-    axes, thresholds, children = _cut_tree(sample)
-    is_cell = children == 0
-    cell_numbers = (np.cumsum(is_cell) - 1).astype(np.int32)
-
-    @F.arrow_udf(IntegerType())
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        matrix, nodes = as_matrix(vectors), np.zeros(len(vectors), np.int64)
-        while len(rows := np.flatnonzero(~is_cell[nodes])):
-            at = nodes[rows]
-            nodes[rows] = children[at] + (matrix[rows, axes[at]] > thresholds[at])
-        return pa.array(cell_numbers[nodes])
-
-    return df.withColumn("cell", cell_of("vector")), int(is_cell.sum())
-
-
-def _cut_tree(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the sample in two until its parts are small.
-
-    Returns each node's axis, threshold and lower child, which the upper child follows; 0 marks a cell.
-    """
-    nodes, parts = [], [sample]
-    while len(nodes) < len(parts):
-        part, parts[len(nodes)] = parts[len(nodes)], None
-        cut = _widest_cut(part) if len(part) > 1.5 * SAMPLE_PER_CELL else None
-        if cut is None:
-            nodes.append((0, 0.0, 0))
-            continue
-        axis, threshold = cut
-        nodes.append((axis, threshold, len(parts)))
-        above = part[:, axis] > threshold
-        parts += [part[~above], part[above]]
-    return tuple(np.array(column) for column in zip(*nodes))
+
+    n_dimensions: int
+    axes: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+
+    @classmethod
+    def fit(cls, points: DataFrame, cell_points: int) -> "Cells":
+        """Cells that each hold about ``cell_points`` of the rows of a table with a ``vector``."""
+        n_points, n_dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        n_wanted = min(n_points // cell_points, MAX_CELL_COORDINATES // n_dimensions)
+        sample = np.empty((0, n_dimensions))
+        if n_wanted > 1:
+            fraction = min(1.0, n_wanted * SAMPLE_PER_CELL / n_points)
+            sample = as_matrix(points.sample(fraction, seed=0).select("vector").toArrow()["vector"])
+
+        nodes, parts = [], deque([sample])
+        while parts:
+            first_free, part = len(nodes) + len(parts), parts.popleft()
+            cut = _widest_cut(part) if len(part) > 1.5 * SAMPLE_PER_CELL else None
+            nodes.append((*cut, first_free) if cut else (0, 0.0, 0))
+            if cut:
+                above = part[:, cut[0]] > cut[1]
+                parts += [part[~above], part[above]]
+        return cls(n_dimensions, *map(np.array, zip(*nodes)))
+
+    def __len__(self) -> int:
+        return int((self.children == 0).sum())
+
+    def cell_of(self, vector: Column) -> Column:
+        """The number of the cell that a vector lies in."""
+        if len(self) == 1:
+            return F.lit(0)
+        numbers = (np.cumsum(self.children == 0) - 1).astype(np.int32)
+
+        @F.arrow_udf(INT)
+        def descend(vectors: pa.Array) -> pa.Array:
+            matrix, nodes = as_matrix(vectors), np.zeros(len(vectors), np.int64)
+            while len(rows := np.flatnonzero(self.children[nodes])):
+                at = nodes[rows]
+                nodes[rows] = self.children[at] + (matrix[rows, self.axes[at]] > self.thresholds[at])
+            return pa.array(numbers[nodes])
+
+        return descend(vector)
+
+    def measure(self, points: DataFrame) -> Boxes:
+        """The boxes around the rows of a table with ``cell`` and ``vector``."""
+        shape = (len(self), self.n_dimensions)
+        boxes = Boxes(np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(len(self), np.int64))
+        corners = [", ".join(f"{end}(vector[{axis}])" for axis in range(self.n_dimensions)) for end in ("min", "max")]
+        extents = points.groupBy("cell").agg(*(F.expr(f"array({corner})") for corner in corners), F.count("*"))
+        for cell, low, high, size in extents.collect():
+            boxes.low[cell], boxes.high[cell], boxes.sizes[cell] = low, high, size
+        return boxes
+
+
+def cell_sizes(df: DataFrame, n_cells: int) -> np.ndarray:
+    """The number of rows in each ``cell``."""
+    sizes = np.zeros(n_cells, np.int64)
+    for cell, size in df.groupBy("cell").count().collect():
+        sizes[cell] = size
+    return sizes
 
 
 def _widest_cut(part: np.ndarray) -> tuple[int, float] | None:

@@ -20,9 +20,9 @@ def label_by_period(df: DataFrame, time: str, periods: DataFrame, default: str)
     ``ends_at`` (excluded); a null bound is open. The lowest ``period_id`` that holds the row's ``time``
     wins. Without one, or without a time, the label is ``default``.
     """
-    return with_period_labels(df, time, periods, "_labels").select(
-        *df.columns, F.explode("_labels").alias("calendar_name", "period_name")
-    ).fillna({"period_name": default})
+    labelled = with_period_labels(df, time, periods, "_labels")
+    per_calendar = labelled.select(*df.columns, F.explode("_labels").alias("calendar_name", "period_name"))
+    return per_calendar.fillna({"period_name": default})
 
 
 def with_period_labels(df: DataFrame, time: str, periods: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,8 @@ _SLOT_BYTES = 8
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` with one or a few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed right away.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed right away, and
+    if it is too large to broadcast, ``rows`` is read once more to find its hot keys.
     """
     table = materialize(table)
     if fits_broadcast(table):
@@ -28,6 +29,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return _salted_join(rows, table, keys, how)
 
 
+def seen_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is among the far fewer ``rows``. No key is frequent on either side."""
+    wanted = rows.select(*keys)
+    return join_on(stored, F.broadcast(wanted) if fits_broadcast(wanted) else wanted, keys, "left_semi")
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is not in the much larger ``stored``. Keys are unique on both sides.
 
@@ -70,23 +77,25 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Deal the rows of each hot key out to several tasks, each with a copy of the key's table rows."""
-    rows = materialize(rows.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id())))
-    fair_share = rows.count() // task_count(rows.sparkSession) + 1
+    """Deal the rows of each hot key out to several tasks, each with a copy of the key's table rows.
 
-    # There are fewer keys with more than a task's fair share of the rows than there are tasks.
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count().filter(F.col("count") > fair_share)
-    hot_keys = materialize(counts.select("_key", F.ceil(F.col("count") / fair_share).alias("_salts")))
+    A row's salt is a hash of its columns, so a retried task sends it to the same place.
+    """
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    hot_keys, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts", "_draw")
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    return join_on(
-        salted(rows, F.pmod("_draw", salts)),
-        salted(table, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys with over a quarter of a task's share of the rows: at most four per task."""
+    counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key")).count())
+    (n_rows,) = counts.agg(F.sum("count")).first()
+    portion = (n_rows or 0) // (4 * task_count(rows.sparkSession)) + 1
+    return counts.filter(F.col("count") > portion).select("_key", F.ceil(F.col("count") / portion).alias("_n_salts"))

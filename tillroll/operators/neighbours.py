@@ -8,6 +8,7 @@ The work therefore grows with the number of distinct points, not with the number
 dimensions no box can be ruled out, and step 3 becomes a full comparison in bounded tiles.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tillroll.operators.cells import Boxes, with_cell
+from tillroll.operators.cells import Boxes, Cells, cell_sizes
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import top_k
 from tillroll.operators.tiles import (
@@ -123,22 +124,21 @@ class NeighbourSearch:
 
         is_training = F.col("members").isNotNull()
         vectors = self._with_vector(distinct)
-        n_points, n_dimensions = vectors.filter(is_training).agg(F.count("*"), F.max(F.size("vector"))).first()
-        n_dimensions = n_dimensions or 0
-        in_cells, n_cells = with_cell(vectors, vectors.filter(is_training), n_points, n_dimensions, self.tile_points // 4)
+        cells = Cells.fit(vectors.filter(is_training), self.tile_points // 4)
+        in_cells = vectors.withColumn("cell", cells.cell_of(F.col("vector")))
         located = self._with_vector(materialize(in_cells.drop("vector")))
         boxes, n_queries = run_together(
             located.sparkSession,
-            lambda: Boxes.measure(located.filter(is_training), n_cells, n_dimensions),
-            lambda: _cell_sizes(located.filter(~is_training), n_cells),
+            lambda: cells.measure(located.filter(is_training)),
+            lambda: cell_sizes(located.filter(~is_training), len(cells)),
         )
         return located, boxes, n_queries
 
     def _search_home_cells(self, probes: DataFrame, points: DataFrame, boxes: Boxes, n_probes: np.ndarray) -> DataFrame:
         """Search one tile's worth of each query's own cell and list the ``cells`` that could do better."""
-        n_tiles = np.maximum(1, -(-boxes.sizes // self.tile_points)).tolist()
+        n_tiles = [max(1, math.ceil(size / self.tile_points)) for size in boxes.sizes]
         first_tile = points.filter(tile_of(per_cell(n_tiles, "int")) == 0)
-        sizes = list(zip(n_probes.tolist(), np.minimum(boxes.sizes, self.tile_points).tolist()))
+        sizes = zip(n_probes, np.minimum(boxes.sizes, self.tile_points))
         schema = schema_of(
             probes.select("point_id", "point", "n_rows").schema,
             neighbours=_neighbours_type(points),
@@ -154,7 +154,7 @@ class NeighbourSearch:
         probes = self._with_vector(unsettled).select(
             "point_id", "vector", radius.alias("radius"), F.explode("cells").alias("cell")
         )
-        sizes = list(zip(_cell_sizes(probes, len(boxes.sizes)).tolist(), boxes.sizes.tolist()))
+        sizes = zip(cell_sizes(probes, len(boxes.sizes)), boxes.sizes)
         schema = schema_of(point_id=BIGINT, neighbours=_neighbours_type(points))
         found = compare_in_tiles(probes, points, sizes, partial(_search_tile, k=self.k), schema, self.tile_points)
         best = top_k(found.select("point_id", F.inline("neighbours")), ["distance", "key"], self.k, ["point_id"])
@@ -182,13 +182,6 @@ class NeighbourSearch:
         return unpacked.select("_row.*", self.space.vector.alias("vector"))
 
 
-def _cell_sizes(df: DataFrame, n_cells: int) -> np.ndarray:
-    sizes = np.zeros(n_cells, np.int64)
-    for cell, size in df.groupBy("cell").count().collect():
-        sizes[cell] = size
-    return sizes
-
-
 def _neighbours_type(points: DataFrame) -> ArrayType:
     label = points.schema["members"].dataType.elementType["label"].dataType
     return ArrayType(schema_of(distance=DoubleType(), key=BIGINT, label=label))

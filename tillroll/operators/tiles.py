@@ -6,7 +6,7 @@ reduction. Nearest neighbours and silhouettes are both built on this.
 
 import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ DISTANCES_AT_ONCE = 1 << 15
 def compare_in_tiles(
     probes: DataFrame,
     points: DataFrame,
-    sizes: Sequence[tuple[int, int]],
+    sizes: Iterable[tuple[int, int]],
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     tile_points: int = TILE_POINTS,

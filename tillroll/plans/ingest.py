@@ -38,7 +38,9 @@ def store_clean_table(raw: DataFrame, store: ResultStore, rules: CleaningRules =
     return store.write_all(tables)[CLEAN_TABLE]
 
 
-def clean_exports(spark: SparkSession, input_folder: str, output_folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_exports(
+    spark: SparkSession, input_folder: str, output_folder: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """From a folder of Latin-1 exports to a folder of clean UTF-8 CSV; returns the lines as reloaded."""
     raw = ingest_exports(spark, input_folder, output_folder)
     path, _ = run_together(

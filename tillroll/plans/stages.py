@@ -143,7 +143,9 @@ ANALYSIS_STAGES = {
     "tests": Stage(tests, ["kruskal_report"]),
     "trend": Stage(trend, ["daily_revenue", "linear_model_report", "line_correlations"]),
     "knn": Stage(knn, ["knn_confusion_matrix", "knn_report"]),
-    "segments": Stage(segmentation, ["customer_correlations", "kmeans_elbow", "kmeans_segments", "segmentation_report"]),
+    "segments": Stage(
+        segmentation, ["customer_correlations", "kmeans_elbow", "kmeans_segments", "segmentation_report"]
+    ),
     "forecast": Stage(forecast, ["forecast_holdout", "forecast_report"]),
     "words": Stage(words, ["word_cloud_weights"], reads_raw=True),
 }

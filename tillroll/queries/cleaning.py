@@ -75,7 +75,8 @@ FROM ({judged_lines_sql()})
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line's amount, time of day, calendar names and sale period; nothing is dropped."""
     lines = cleaning.enrich_lines(cleaning.parse_invoice_dates(inputs.raw(spark, data_dir)))
-    return lines.select("row_id", "invoice_ts", "total", "time_of_day", "weekday", "month_name", "year", "special_period")
+    labels = ["time_of_day", "weekday", "month_name", "year", "special_period"]
+    return lines.select("row_id", "invoice_ts", "total", *labels)
 
 
 ENRICH_LINES_SQL = f"""

@@ -18,7 +18,9 @@ from tillroll.streaming.words import WordFrequencies
 
 DELIVERIES = 3
 
-CLEAN_FEED_SQL = f"FROM ({judged_lines_sql('invoice_feed')}) WHERE outcome = 'kept'"
+CLEAN_FEED_SQL = f"""
+SELECT {CLEAN_COLUMNS_SQL}, arrived_at FROM ({judged_lines_sql("invoice_feed")}) WHERE outcome = 'kept'
+"""
 
 _HISTORY_AND_FEED_SQL = """(
     SELECT 'history' AS origin, * FROM invoice_lines UNION ALL BY NAME SELECT 'feed' AS origin, * FROM invoice_feed
@@ -59,7 +61,7 @@ def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream_feed(CleanLines(spark, new_work_folder(spark, "clean-feed")), data_dir)
 
 
-STREAM_CLEAN_FEED_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM ({CLEAN_FEED_SQL})"
+STREAM_CLEAN_FEED_SQL = f"SELECT * EXCLUDE arrived_at FROM ({CLEAN_FEED_SQL})"
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from tillroll.queries import calendar, customers, inputs, invoices, profile, ran
 
 def _figures_sql(name: str, result: str, key: str, measures: str) -> str:
     names = measures.split()
+    values = ", ".join(f'"{measure}"::DOUBLE' for measure in names)
     return f"""
     SELECT '{name}' AS result_name, concat_ws('|', {key or "''"}) AS item, unnest({names}) AS measure,
-        unnest([{", ".join(f'"{measure}"::DOUBLE' for measure in names)}]) AS value
+        unnest([{values}]) AS value
     FROM ({result})
     """
 
@@ -27,21 +28,31 @@ def descriptive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DESCRIPTIVE_REPORT_SQL = "UNION ALL".join(
-    _figures_sql(name, getattr(module, f"{name.upper()}_SQL"), key, measures)
-    for module, name, key, measures in [
-        (profile, "dataset_info", "column_name", "place n_rows n_columns n_nulls"),
-        (profile, "describe_numeric", "column_name", "n mean std minimum p25 p50 p75 maximum"),
-        (customers, "country_share", "place, country", "n_customers percent"),
-        (customers, "top_customers", "customer_id", "place total_spend"),
-        (customers, "customer_spend_summary", "", "n_customers mean_spend p25 p75"),
-        (customers, "top_countries", "ranking, country", "place metric"),
-        (calendar, "mean_line_by_weekday", "weekday", "n_lines mean_line mean_rounded"),
-        (calendar, "daily_invoice_summary", "", "n_days mean_invoices min_invoices max_invoices"),
-        (calendar, "mean_daily_invoices", "grouped_by, label", "n_days mean_invoices mean_rounded"),
-        (calendar, "special_period_invoices", "special_period, year", "n_invoices"),
-        (returns, "return_summary", "grain", "n amount mean minimum maximum p25 p75 return_ratio"),
-        (returns, "top_return_customers", "ranking, customer_id", "place amount n_groups"),
-        (returns, "top_return_countries", "ranking, country", "place amount n_groups"),
+    _figures_sql(*section)
+    for section in [
+        ("dataset_info", profile.DATASET_INFO_SQL, "column_name", "place n_rows n_columns n_nulls"),
+        ("describe_numeric", profile.DESCRIBE_NUMERIC_SQL, "column_name", "n mean std minimum p25 p50 p75 maximum"),
+        ("country_share", customers.COUNTRY_SHARE_SQL, "place, country", "n_customers percent"),
+        ("top_customers", customers.TOP_CUSTOMERS_SQL, "customer_id", "place total_spend"),
+        ("customer_spend_summary", customers.CUSTOMER_SPEND_SUMMARY_SQL, "", "n_customers mean_spend p25 p75"),
+        ("top_countries", customers.TOP_COUNTRIES_SQL, "ranking, country", "place metric"),
+        ("mean_line_by_weekday", calendar.MEAN_LINE_BY_WEEKDAY_SQL, "weekday", "n_lines mean_line mean_rounded"),
+        (
+            "daily_invoice_summary",
+            calendar.DAILY_INVOICE_SUMMARY_SQL,
+            "",
+            "n_days mean_invoices min_invoices max_invoices",
+        ),
+        (
+            "mean_daily_invoices",
+            calendar.MEAN_DAILY_INVOICES_SQL,
+            "grouped_by, label",
+            "n_days mean_invoices mean_rounded",
+        ),
+        ("special_period_invoices", calendar.SPECIAL_PERIOD_INVOICES_SQL, "special_period, year", "n_invoices"),
+        ("return_summary", returns.RETURN_SUMMARY_SQL, "grain", "n amount mean minimum maximum p25 p75 return_ratio"),
+        ("top_return_customers", returns.TOP_RETURN_CUSTOMERS_SQL, "ranking, customer_id", "place amount n_groups"),
+        ("top_return_countries", returns.TOP_RETURN_COUNTRIES_SQL, "ranking, country", "place amount n_groups"),
     ]
 )
 
@@ -79,21 +90,21 @@ def rerun_selected_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     analysis.full_analysis(spark, None, store.folder, ["tests", "trend", "forecast"])
     analysis.full_analysis(spark, None, store.folder, ["forecast"], mode="append")
     stored = figures({name: store.read(name) for name in ("kruskal_report", "linear_model_report", "forecast_report")})
-    return stored.groupBy("result_name", "item", "measure").agg(F.max("value").alias("value"), F.count("*").alias("copies"))
+    per_figure = stored.groupBy("result_name", "item", "measure")
+    return per_figure.agg(F.max("value").alias("value"), F.count("*").alias("copies"))
 
 
 _REPORT_FIGURES_SQL = "UNION ALL".join(
-    [
-        _figures_sql("kruskal_report", rank_tests.KRUSKAL_REPORT_SQL, "factor", "n_groups n_invoices h dof p_value"),
-        _figures_sql(
+    _figures_sql(*report)
+    for report in [
+        ("kruskal_report", rank_tests.KRUSKAL_REPORT_SQL, "factor", "n_groups n_invoices h dof p_value"),
+        (
             "linear_model_report",
             trends.LINEAR_MODEL_REPORT_SQL,
             "",
             "n_days slope intercept r_squared f_statistic p_value first_fit last_fit",
         ),
-        _figures_sql(
-            "forecast_report", trends.FORECAST_REPORT_SQL, "", "n_train n_test slope intercept mae relative_mae mse rmse"
-        ),
+        ("forecast_report", trends.FORECAST_REPORT_SQL, "", "n_train n_test slope intercept mae relative_mae mse rmse"),
     ]
 )
 

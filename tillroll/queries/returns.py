@@ -7,11 +7,11 @@ from tillroll.queries import inputs
 from tillroll.queries.cleaning import CLEAN_TRANSACTIONS_SQL
 
 
-def _top_returners_sql(groups: str, key: str, credited_to: str) -> str:
+def _top_returners_sql(groups: str, key: str, prefix: str = "") -> str:
     return f"""
     WITH totals AS (
-        SELECT {credited_to} AS {key}, sum(total) AS amount, count(*) AS n_groups
-        FROM ({groups}) WHERE {credited_to} IS NOT NULL GROUP BY 1
+        SELECT {prefix}{key} AS {key}, sum(total) AS amount, count(*) AS n_groups
+        FROM ({groups}) WHERE {prefix}{key} IS NOT NULL GROUP BY 1
     )
     SELECT 'amount' AS ranking, (row_number() OVER (ORDER BY amount, {key}))::INT AS place, *
     FROM totals QUALIFY place <= 10
@@ -34,7 +34,7 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE total < 0 AND country IS NOT NULL GROUP BY
 
 def return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned amounts and the return ratio, per return group and per line."""
-    return returns.return_summary(inputs.cleaned_once(spark, data_dir, "invoice_no", *returns.GROUP_KEY))
+    return returns.return_summary(inputs.clean(spark, data_dir))
 
 
 RETURN_SUMMARY_SQL = f"""
@@ -55,7 +55,7 @@ def top_return_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.top_returners(return_groups(spark, data_dir), "customer_id")
 
 
-TOP_RETURN_CUSTOMERS_SQL = _top_returners_sql(RETURN_GROUPS_SQL, "customer_id", "customer_id")
+TOP_RETURN_CUSTOMERS_SQL = _top_returners_sql(RETURN_GROUPS_SQL, "customer_id")
 
 
 def top_return_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def top_return_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.top_returners(return_groups(spark, data_dir), "country")
 
 
-TOP_RETURN_COUNTRIES_SQL = _top_returners_sql(RETURN_GROUPS_SQL, "country", "country")
+TOP_RETURN_COUNTRIES_SQL = _top_returners_sql(RETURN_GROUPS_SQL, "country")
 
 
 def align_returns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def top_return_customers_by_position(spark: SparkSession, data_dir: str) -> Data
     return returns.top_returners_by_position(align_returns_by_position(spark, data_dir), "customer_id")
 
 
-TOP_RETURN_CUSTOMERS_BY_POSITION_SQL = _top_returners_sql(ALIGN_RETURNS_BY_POSITION_SQL, "customer_id", "line_customer_id")
+TOP_RETURN_CUSTOMERS_BY_POSITION_SQL = _top_returners_sql(ALIGN_RETURNS_BY_POSITION_SQL, "customer_id", "line_")
 
 
 def top_return_countries_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +96,4 @@ def top_return_countries_by_position(spark: SparkSession, data_dir: str) -> Data
     return returns.top_returners_by_position(align_returns_by_position(spark, data_dir), "country")
 
 
-TOP_RETURN_COUNTRIES_BY_POSITION_SQL = _top_returners_sql(ALIGN_RETURNS_BY_POSITION_SQL, "country", "line_country")
+TOP_RETURN_COUNTRIES_BY_POSITION_SQL = _top_returners_sql(ALIGN_RETURNS_BY_POSITION_SQL, "country", "line_")

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analyses import customers, segments
-from tillroll.analyses.cleaning import sales_lines
+from tillroll.analyses import segments
 from tillroll.analyses.segments import POINT, STANDING_CENTRES
 from tillroll.operators import silhouette
 from tillroll.operators.kmeans import assign_clusters
 from tillroll.plans.analysis import run_stage
 from tillroll.queries import inputs
 from tillroll.queries.cleaning import CLEAN_TRANSACTIONS_SQL
-from tillroll.queries.customers import CUSTOMER_FEATURES_SQL
+from tillroll.queries.customers import CUSTOMER_FEATURES_SQL, customer_features
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer features scaled into the points that segmentation works on."""
-    return _points(inputs.sales(spark, data_dir))
+    return segments.customer_points(customer_features(spark, data_dir))
 
 
 STANDARDIZE_CUSTOMERS_SQL = f"""
@@ -49,7 +48,7 @@ def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer assigned to the nearest standing segment, without refitting."""
-    return _standing_segments(inputs.sales(spark, data_dir)).drop(*POINT)
+    return _standing_segments(spark, data_dir).drop(*POINT)
 
 
 STANDING_SEGMENTS_SQL = f"""
@@ -66,7 +65,7 @@ ASSIGN_SEGMENTS_SQL = f"SELECT customer_id, cluster, distance FROM ({STANDING_SE
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, centroid and inertia of each standing segment."""
-    return segments.segment_summary(_standing_segments(inputs.sales(spark, data_dir)))
+    return segments.segment_summary(_standing_segments(spark, data_dir))
 
 
 CLUSTER_SUMMARY_SQL = f"""
@@ -82,19 +81,18 @@ FROM (
 
 def silhouette_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well every customer fits its standing segment, scored exactly against all other customers."""
-    scores = silhouette.silhouette_scores(_standing_segments(inputs.sales(spark, data_dir)), POINT)
+    scores = silhouette.silhouette_scores(_standing_segments(spark, data_dir), POINT)
     return scores.select("customer_id", "cluster", "own_distance", "other_distance", "silhouette")
 
 
 def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of the standing segments, estimated from 2,000 customers."""
-    return segments.estimated_silhouette(_standing_segments(inputs.sales(spark, data_dir)))
+    return segments.estimated_silhouette(_standing_segments(spark, data_dir))
 
 
 def segment_country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and returns by standing segment and country."""
-    clean = inputs.cleaned_once(spark, data_dir, "customer_id", "country", "invoice_no", "total")
-    return segments.segment_country_profile(clean, _standing_segments(sales_lines(clean)))
+    return segments.segment_country_profile(inputs.clean(spark, data_dir))
 
 
 SEGMENT_COUNTRY_PROFILE_SQL = f"""
@@ -107,9 +105,5 @@ WHERE country IS NOT NULL GROUP BY 1, 2
 """
 
 
-def _points(sales: DataFrame) -> DataFrame:
-    return segments.customer_points(customers.customer_features(sales))
-
-
-def _standing_segments(sales: DataFrame) -> DataFrame:
-    return assign_clusters(_points(sales), POINT, STANDING_CENTRES)
+def _standing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assign_clusters(standardize_customers(spark, data_dir), POINT, STANDING_CENTRES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import lookup_join, unseen_rows
+from tillroll.operators.joins import seen_rows, unseen_rows
 from tillroll.schemas import BIGINT, conform, schema_of
 from tillroll.session import materialize
 from tillroll.sources.folders import SUCCESS_MARKER, Folder
@@ -111,7 +111,7 @@ class TotalsTable:
         if earlier:
             totals, stored = materialize(totals), self._since_snapshot(earlier)
             if not _is_snapshot(batch):
-                stored = lookup_join(stored, totals, self.keys, "left_semi")
+                stored = seen_rows(stored, totals, self.keys)
             totals = self._summed(self._latest(stored).unionByName(totals))
         self._versions.append(batch, totals)
 

@@ -106,8 +106,12 @@ def read_csv_columns(
     lines = _decoded_lines(with_file_details(text), encoding)
     files = materialize(bind_header(_headers(lines, encoding), columns))
     values = {f"value_{index}": _bound_value(index) for index in range(len(columns))}
-    split = _with_headers(lines, files.filter(F.col("refusal").isNull())).withColumn("fields", split_fields(F.col("line")))
-    parsed = split.withColumns(values).select("file", *_POSITION, "is_header", F.isnotnull("fields").alias("intact"), *values)
+    parsed = (
+        _with_headers(lines, files.filter(F.col("refusal").isNull()))
+        .withColumn("fields", split_fields(F.col("line")))
+        .withColumns({"intact": F.col("fields").isNotNull(), **values})
+        .select("file", *_POSITION, "is_header", "intact", *values)
+    )
     records = _without_headers(materialize(parsed)).filter("intact").select(*values).toDF(*columns)
     return records, refusals(_with_empty_files(files, text))
 

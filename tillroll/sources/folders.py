@@ -5,6 +5,11 @@ from pyspark.sql import SparkSession
 # Spark writes this file last, when every other file of a write is in place.
 SUCCESS_MARKER = "_SUCCESS"
 
+# An append leaves the earlier success marker in place, so it flags its own unfinished work.
+APPEND_MARKER = "_APPENDING"
+
+OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
+
 
 class Folder:
     """Lists and marks a folder through the session's Hadoop file system and credentials."""
@@ -23,6 +28,12 @@ class Folder:
         entries = self._files.listStatus(self._as_path(self.path)) if self.has(".") else []
         return [entry.getPath().getName() for entry in entries]
 
+    def require_replaceable(self) -> None:
+        """Fail if the path holds anything but Spark's own output, so that a mistyped one wipes nothing."""
+        foreign = [name for name in self.names() if not name.startswith(OUTPUT_PREFIXES)]
+        if foreign:
+            raise FileExistsError(f"will not replace {self.path}: it holds {foreign[0]}, which is not job output")
+
     def set_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._child(name), False).close()

@@ -8,13 +8,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.session import run_together
 from tillroll.sources.clean_csv import CSV_OPTIONS
-from tillroll.sources.folders import SUCCESS_MARKER, Folder
+from tillroll.sources.folders import APPEND_MARKER, SUCCESS_MARKER, Folder
 
 WRITE_MODES = ("overwrite", "append")
 
-# An append leaves the earlier success marker in place, so it flags its own unfinished work.
-APPEND_MARKER = "_APPENDING"
-
 
 class UnfinishedResultError(RuntimeError):
     """A result was never stored, or its writer stopped midway."""
@@ -51,6 +48,7 @@ class ResultStore:
         check_write_mode(mode)
         result = self._folder_of(name)
         if mode == "overwrite":
+            result.require_replaceable()
             df.write.save(result.path, self.format, mode, **self._options)
         else:
             if result.names():

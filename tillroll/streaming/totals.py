@@ -26,16 +26,18 @@ from tillroll.streaming.lines import HISTORY_BATCH, STORED_LINES, CleanLines
 # A line is late if it arrives more than this after the end of its six-hour window.
 ALLOWED_DELAY = timedelta(hours=24)
 
+DAY = schema_of(invoice_day=DATE)
+
 
 class DailyRevenue(CleanLines):
     """Sales lines, revenue and distinct invoices per invoice date; a late line corrects its own day."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        pair = schema_of(invoice_day=DATE, invoice_no=TEXT, invoice_month=INT)
+        pair = schema_of(DAY, invoice_no=TEXT, invoice_month=INT)
         measures = schema_of(n_lines=BIGINT, revenue=AMOUNT_SUM, n_invoices=BIGINT)
         self.invoices = BatchTable(spark, f"{self.folder}/day_invoices", pair, partition="invoice_month")
-        self.days = TotalsTable(spark, f"{self.folder}/days", schema_of(invoice_day=DATE), measures)
+        self.days = TotalsTable(spark, f"{self.folder}/days", DAY, measures)
 
     def read(self) -> DataFrame:
         return self.days.read()
@@ -123,7 +125,9 @@ class DaypartSales(CleanLines):
             }
         )
         run_together(
-            self.spark, lambda: self.windows.add(batch, changes), lambda: self.late_lines.append(batch, usable.filter(late))
+            self.spark,
+            lambda: self.windows.add(batch, changes),
+            lambda: self.late_lines.append(batch, usable.filter(late)),
         )
 
 
@@ -134,7 +138,7 @@ class RevenueTrend(CleanLines):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        self.days = TotalsTable(spark, f"{self.folder}/days", schema_of(invoice_day=DATE), schema_of(revenue=AMOUNT_SUM))
+        self.days = TotalsTable(spark, f"{self.folder}/days", DAY, schema_of(revenue=AMOUNT_SUM))
         self.models = ResultStore(spark, self.folder)
 
     def read(self) -> DataFrame:
