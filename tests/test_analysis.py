@@ -76,6 +76,15 @@ def test_a_failed_write_is_never_taken_for_a_result(spark, tmp_path, mode):
     assert store.write("numbers", spark.range(5)).count() == 5
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    letter = tmp_path / "notes" / "letter.txt"
+    letter.parent.mkdir()
+    letter.write_text("keep me")
+    with pytest.raises(FileExistsError, match="letter.txt"):
+        ResultStore(spark, str(tmp_path)).write("notes", spark.range(1))
+    assert letter.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
 def test_results_round_trip_in_every_format(spark, tmp_path, format):
     rows = [(1, ' a "b", é ', 0.5), (2, None, None)]

@@ -8,7 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame
 from tillroll.analyses.segments import STANDING_CENTRES
-from tillroll.operators.kmeans import MAX_UNMERGED_PARTITIONS, KMeans, cluster_summary
+from tillroll.operators.kmeans import KMeans, cluster_summary
+from tillroll.operators.lloyd import MAX_UNMERGED_PARTITIONS, run_lloyd
 from tillroll.operators.silhouette import sampled_silhouette, silhouette_scores
 from tillroll.queries import segments
 from tillroll.session import materialize
@@ -145,6 +146,12 @@ def test_refining_keeps_an_empty_centre_and_stops_at_the_round_limit(spark):
     assert_same_rows(refined, [(0, 0, 0.5, 1), (1, 0, 0.5, 1), (2, 1, 3.5, 1), (3, 1, 3.5, 1)])
 
 
+def test_an_empty_cluster_can_restart_from_the_worst_served_point(spark):
+    coordinates = on_a_line(spark, [0, 1, 2, 9]).points.select("x")
+    (fit,) = run_lloyd(coordinates, [np.array([[0.0], [100.0]])], max_rounds=10, refill=True)
+    assert (fit.centres.tolist(), fit.sizes.tolist(), fit.inertia) == ([[1], [9]], [3, 1], 2)
+
+
 def test_segments_do_not_depend_on_partitioning(spark):
     kmeans = on_a_line(spark, np.random.default_rng(1).integers(0, 3, 600) * 50 + np.arange(600) % 7)
     scattered = KMeans(materialize(kmeans.points.repartition(MAX_UNMERGED_PARTITIONS + 1)), ["x"], "id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
 
-MAX_BUCKETS = 512
+MAX_BUCKETS = 256
 
 
 def label_by_period(df: DataFrame, time: str, periods: DataFrame, default: str) -> DataFrame:
@@ -47,8 +47,9 @@ def _minute(time: str) -> Column:
 
 def _bucket_edges(periods: DataFrame) -> list[float]:
     bounds = periods.select(F.explode(F.array(_minute("starts_at"), _minute("ends_at"))).alias("minute"))
-    cuts = bounds.approxQuantile("minute", [step / MAX_BUCKETS for step in range(MAX_BUCKETS)], 0.001)
-    return [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    shares = ", ".join(str(step / MAX_BUCKETS) for step in range(MAX_BUCKETS))
+    (cuts,) = bounds.selectExpr(f"percentile_approx(minute, array({shares}))").first()
+    return [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
 
 
 def _with_bucket(df: DataFrame, time: str, edges: list[float], name: str, if_null: int = 0) -> DataFrame:

@@ -1,50 +1,39 @@
-"""K-means that fits many models in the same passes over the data.
+"""K-means segments, the elbow curve, and assignment to given centres.
 
 An elbow curve and ten restarts would be 28 MLlib fits, each reading all points at every iteration, and
-MLlib can neither start from given centres nor run until no point moves. Here every round of Lloyd's
-algorithm is one Spark job that returns the sums for all unfinished models. Starts are found as in
-k-means|| (Bahmani et al., 2012), on a bounded number of weighted candidates.
+MLlib can neither start from given centres nor run until no point moves. Here the models share their passes
+over the data. Starts are found as in k-means|| (Bahmani et al., 2012), on a few hundred weighted candidates.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tillroll.operators.tiles import row_blocks, summed_differences
+from tillroll.operators.lloyd import Assignment, nearest_centres, run_lloyd, squared_distance_to
+from tillroll.operators.tiles import summed_differences
+
+Centres = Sequence[Sequence[float]]
 
 MAX_ROUNDS = 300
+MAX_SETTLING_ROUNDS = 3000
+
+# A fit has stalled when a round lowers its inertia by less than this share.
+STALLED = 1e-3
+
 CANDIDATE_DRAWS = 3
 CANDIDATES_PER_DRAW = 128
 SEEDINGS_PER_START = 3
-
-# Up to this many partitions their sums are fetched as they are, which saves a shuffle in every round.
-MAX_UNMERGED_PARTITIONS = 64
-
-
-@dataclass
-class Clustering:
-    """Centres, with the sizes and inertia of the last assignment and the number of rounds it took."""
-
-    centres: np.ndarray
-    sizes: np.ndarray | None = None
-    inertia: float = np.inf
-    rounds: int = 0
-    previous_centres: np.ndarray | None = None
-
-    def in_centre_order(self) -> "Clustering":
-        """The same clusters, numbered by ascending centre."""
-        order = np.lexsort(self.centres.T[::-1])
-        return Clustering(self.centres[order], self.sizes[order], self.inertia, self.rounds)
+TRIALS_PER_CENTRE = 4
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """K-means on the ``features`` of ``points``, which is read many times and has a unique ``key``."""
+    """K-means on the ``features`` of ``points``, which is read several times and has a unique ``key``."""
 
     points: DataFrame
     features: Sequence[str]
@@ -52,116 +41,85 @@ class KMeans:
     seed: int = 42
 
     def segments(self, k: int = 3, n_init: int = 10) -> DataFrame:
-        """Add each point's ``cluster`` from the best of ``n_init`` starts, each run until no point moves.
+        """Add each point's ``cluster`` from the best of ``n_init`` starts, run until no point moves.
 
         Clusters are numbered by ascending centre. Fewer than k distinct points get a cluster each.
         """
-        candidates, weights = self._candidates(k)
-        if not len(candidates):
-            return self.points.withColumn("cluster", F.lit(0))
-        starts = _starts(candidates, weights, min(k, len(candidates)), n_init, self.seed)
-        best = min(self._lloyd(starts, refill=True), key=lambda fit: fit.inertia).in_centre_order()
-        return assign_clusters(self.points, self.features, best.centres).drop("distance")
-
-    def elbow(self, ks: Iterable[int] = range(2, 20), tolerance: float = 1e-3) -> DataFrame:
+
+        def is_beaten(fit: Assignment, fits: Sequence[Assignment]) -> bool:
+            return _has_stalled(fit) and any(other.inertia < fit.inertia for other in fits)
+
+        with self._cached_coordinates() as coordinates:
+            candidates, weights = self._candidates(coordinates, k)
+            if not len(candidates):
+                return self.points.withColumn("cluster", F.lit(0))
+            starts = _starts(candidates, weights, min(k, len(candidates)), n_init, self.seed)
+            fits = run_lloyd(coordinates, starts, MAX_SETTLING_ROUNDS, refill=True, may_stop=is_beaten)
+        centres = min(fits, key=lambda fit: fit.inertia).centres
+        return assign_clusters(self.points, self.features, centres[_ascending(centres)]).drop("distance")
+
+    def elbow(self, ks: Iterable[int] = range(2, 20)) -> DataFrame:
         """A row per ``k`` and ``cluster``: its size ``n``, its centre and the ``inertia`` for that k.
 
-        A fit ends when a round lowers its inertia by less than the share ``tolerance``. A k above the
-        number of distinct points has no rows.
+        Each fit runs until it stalls. A k above the number of distinct points has no rows.
         """
         ks = list(ks)
-        candidates, weights = self._candidates(max(ks))
-        starts = [_starts(candidates, weights, k, 1, self.seed)[0] for k in ks if k <= len(candidates)]
-        fits = [fit.in_centre_order() for fit in self._lloyd(starts, refill=True, tolerance=tolerance)]
-        names = ["k", "cluster", "n", *self.features, "inertia"]
-        types = [pa.int32(), pa.int32(), pa.int64()] + [pa.float64()] * (len(self.features) + 1)
+        with self._cached_coordinates() as coordinates:
+            candidates, weights = self._candidates(coordinates, max(ks))
+            starts = [_starts(candidates, weights, k, 1, self.seed)[0] for k in ks if k <= len(candidates)]
+            fits = run_lloyd(coordinates, starts, MAX_ROUNDS, refill=True, may_stop=lambda fit, _: _has_stalled(fit))
+
+        counts = {"k": pa.int32(), "cluster": pa.int32(), "n": pa.int64()}
+        schema = pa.schema(counts | dict.fromkeys([*self.features, "inertia"], pa.float64()))
         rows = [
-            dict(zip(names, [len(fit.centres), cluster, size, *centre, fit.inertia]))
+            dict(zip(schema.names, [len(fit.centres), number, fit.sizes[cluster], *fit.centres[cluster], fit.inertia]))
             for fit in fits
-            for cluster, (size, centre) in enumerate(zip(fit.sizes, fit.centres))
+            for number, cluster in enumerate(_ascending(fit.centres))
         ]
-        return self.points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, pa.schema(zip(names, types))))
+        return self.points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
-    def refine(self, centres: Sequence[Sequence[float]], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    def refine(self, centres: Centres, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         """Move given centres until a round assigns every point as the one before did.
 
         Adds ``cluster``, under the starting numbers, the ``distance`` to its final centre and the number
         of ``rounds``. A centre without members stays where it is.
         """
-        (fit,) = self._lloyd([np.array(centres, float)], refill=False, max_rounds=max_rounds)
-        assigned = assign_clusters(self.points, self.features, fit.previous_centres)
-        distance = F.sqrt(F.get(_squared_distances(self.features, fit.centres), "cluster"))
+        with self._cached_coordinates() as coordinates:
+            (fit,) = run_lloyd(coordinates, [np.array(centres, float)], max_rounds)
+        distance = F.sqrt(F.get(_squared_distances(self.features, fit.means), "cluster"))
+        assigned = assign_clusters(self.points, self.features, fit.centres)
         return assigned.withColumns({"distance": distance, "rounds": F.lit(fit.rounds)})
 
-    def _lloyd(
-        self, starts: Sequence[np.ndarray], refill: bool, tolerance: float = 0.0, max_rounds: int = MAX_ROUNDS
-    ) -> list[Clustering]:
-        """Run all starts in step. With ``refill``, an empty cluster restarts at the worst-served point."""
-        fits = [Clustering(centres) for centres in starts]
-        running = fits
-        while running:
-            unfinished = []
-            for fit, tally in zip(running, self._assign_and_sum(running)):
-                gain, complete = fit.inertia - tally.inertia, tally.sizes.all() or not refill
-                fit.sizes, fit.inertia, fit.rounds = tally.sizes, tally.inertia, fit.rounds + 1
-                fit.previous_centres = fit.centres
-                if complete and (tally.n_moved == 0 or (tolerance and gain <= tolerance * fit.inertia)):
-                    continue
-                fit.centres = tally.means(if_empty=fit.centres)
-                if not complete:
-                    fit.centres[tally.sizes.argmin()] = self._farthest_point(fit.centres)
-                if fit.rounds < max_rounds:
-                    unfinished.append(fit)
-            running = unfinished
-        return fits
-
-    def _assign_and_sum(self, fits: Sequence[Clustering]) -> list["_Tally"]:
-        """One pass over the points: what each model's nearest-centre assignment adds up to."""
-        models = [(fit.centres, fit.previous_centres) for fit in fits]
-
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = 0.0
-            for batch in batches:
-                axes = np.stack([column.to_numpy() for column in batch.columns])
-                totals = totals + np.concatenate([_Tally.figures_of(axes, *model) for model in models])
-            totals = np.atleast_1d(totals)
-            yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
-
-        coordinates = self.points.select(*(F.col(name).cast("double") for name in self.features))
-        sums = coordinates.mapInArrow(sum_partition, "slot bigint, total double")
-        if self.points.rdd.getNumPartitions() > MAX_UNMERGED_PARTITIONS:
-            sums = sums.groupBy("slot").agg(F.sum("total").alias("total"))
-        fetched = sums.toArrow()
-        ends = np.cumsum([_Tally.length(fit.centres) for fit in fits])
-        totals = np.bincount(fetched["slot"].to_numpy(), fetched["total"].to_numpy(), ends[-1])
-        return [_Tally.read(part, fit.centres) for fit, part in zip(fits, np.split(totals, ends[:-1]))]
-
-    def _candidates(self, at_least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The means and sizes of a few hundred small clusters; ``at_least`` of them, if points allow.
-
-        Each draw takes points with a chance that grows with their squared distance from those already
-        drawn, so even a single far outlier is found.
+    @contextmanager
+    def _cached_coordinates(self) -> Iterator[DataFrame]:
+        coordinates = self.points.select(*(F.col(name).cast("double") for name in self.features)).persist()
+        try:
+            yield coordinates
+        finally:
+            coordinates.unpersist()
+
+    def _candidates(self, coordinates: DataFrame, at_least: int) -> tuple[np.ndarray, np.ndarray]:
+        """The means and sizes of a few hundred small clusters; ``at_least`` of them, if the points allow.
+
+        Each draw is a race that a point wins with a chance in proportion to its squared distance from those
+        drawn before, so even a single far outlier is found.
         """
         drawn, draw = np.empty((0, len(self.features))), 0
         while draw < CANDIDATE_DRAWS or len(drawn) < at_least:
-            uniform = (F.shiftrightunsigned(F.xxhash64(self.key, F.lit(self.seed), F.lit(draw)), 12) + 0.5) / 2**52
-            priced = self.points.withColumn("_cost", _cost_column(self.features, drawn))
-            winners = priced.orderBy(F.col("_cost") / F.log(uniform), self.key).limit(CANDIDATES_PER_DRAW)
+            luck = (F.shiftrightunsigned(F.xxhash64(self.key, F.lit(self.seed), F.lit(draw)), 12) + 0.5) / 2**52
+            priced = self.points.withColumn("_cost", squared_distance_to(drawn, self.features) if draw else F.lit(1.0))
+            winners = priced.orderBy(F.col("_cost") / F.log(luck), self.key).limit(CANDIDATES_PER_DRAW)
             new = [point for cost, *point in winners.select("_cost", *self.features).collect() if cost > 0]
             if not new:
                 break
             drawn, draw = np.unique(np.vstack([drawn, np.array(new, float)]), axis=0), draw + 1
-        if not len(drawn):
+        if not draw:
             return drawn, np.empty(0)
-        (tally,) = self._assign_and_sum([Clustering(drawn)])
-        return tally.means(if_empty=drawn), tally.sizes
-
-    def _farthest_point(self, centres: np.ndarray) -> np.ndarray:
-        assigned = assign_clusters(self.points, self.features, centres)
-        return np.array(assigned.orderBy(F.desc("distance"), self.key).select(*self.features).first(), float)
+        (around_drawn,) = run_lloyd(coordinates, [drawn], max_rounds=1)
+        return around_drawn.means, around_drawn.sizes
 
 
-def assign_clusters(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+def assign_clusters(df: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
     """Add the number of the nearest centre, ties to the lower, and the Euclidean ``distance`` to it."""
     nearest = F.array_min("_squares")
     assignment = {"cluster": (F.array_position("_squares", nearest) - 1).cast("int"), "distance": F.sqrt(nearest)}
@@ -179,37 +137,7 @@ def cluster_summary(df: DataFrame, features: Sequence[str], cluster: str = "clus
     return clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
 
 
-@dataclass(frozen=True)
-class _Tally:
-    """What an assignment adds up to. Between tasks it travels as one flat array, which can be summed."""
-
-    inertia: float
-    n_moved: int
-    sizes: np.ndarray
-    sums: np.ndarray
-
-    @staticmethod
-    def length(centres: np.ndarray) -> int:
-        return 2 + len(centres) + centres.size
-
-    @staticmethod
-    def figures_of(axes: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
-        clusters, costs = _nearest_centres(axes, centres)
-        n_moved = len(clusters) if previous is None else (clusters != _nearest_centres(axes, previous)[0]).sum()
-        per_cluster = [np.bincount(clusters, weights, len(centres)) for weights in (None, *axes)]
-        return np.concatenate([[costs.sum(), n_moved], *per_cluster])
-
-    @classmethod
-    def read(cls, figures: np.ndarray, centres: np.ndarray) -> "_Tally":
-        per_cluster = figures[2:].reshape(-1, len(centres))
-        return cls(float(figures[0]), int(figures[1]), per_cluster[0].astype(np.int64), per_cluster[1:].T)
-
-    def means(self, if_empty: np.ndarray) -> np.ndarray:
-        sizes = self.sizes[:, None]
-        return np.divide(self.sums, sizes, out=if_empty.copy(), where=sizes > 0)
-
-
-def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _squared_distances(features: Sequence[str], centres: Centres) -> Column:
     def to(centre: Sequence[float]) -> Column:
         gaps = [F.col(name).cast("double") - float(x) for name, x in zip(features, centre, strict=True)]
         return sum((gap * gap for gap in gaps), F.lit(0.0))
@@ -217,25 +145,12 @@ def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float
     return F.array(*map(to, centres))
 
 
-def _cost_column(features: Sequence[str], drawn: np.ndarray) -> Column:
-    """The squared distance to the nearest of hundreds of points, too many for one SQL expression."""
-    if not len(drawn):
-        return F.lit(1.0)
-
-    @F.arrow_udf(DoubleType())
-    def cost(point: pa.Array) -> pa.Array:
-        return pa.array(_nearest_centres(np.stack([axis.to_numpy() for axis in point.flatten()]), drawn)[1])
-
-    return cost(F.struct(*(F.col(name).cast("double") for name in features)))
+def _has_stalled(fit: Assignment) -> bool:
+    return fit.gain <= STALLED * fit.inertia
 
 
-def _nearest_centres(axes: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest centre of each point (a column of ``axes``) and the squared distance to it."""
-    clusters, costs = np.empty(axes.shape[1], np.int64), np.empty(axes.shape[1])
-    for block in row_blocks(axes.shape[1], len(centres)):
-        squares = summed_differences(centres, axes[:, block], np.square)
-        clusters[block], costs[block] = squares.argmin(axis=0), squares.min(axis=0)
-    return clusters, costs
+def _ascending(centres: np.ndarray) -> np.ndarray:
+    return np.lexsort(centres.T[::-1])
 
 
 def _starts(candidates: np.ndarray, weights: np.ndarray, k: int, n_starts: int, seed: int) -> list[np.ndarray]:
@@ -245,7 +160,7 @@ def _starts(candidates: np.ndarray, weights: np.ndarray, k: int, n_starts: int,
     for _ in range(n_starts):
         seedings = [_seeding(candidates, weights, k, generator) for _ in range(SEEDINGS_PER_START)]
         centres, _ = min(seedings, key=lambda seeding: seeding[1])
-        starts.append(centres[np.lexsort(centres.T[::-1])])
+        starts.append(centres[_ascending(centres)])
     return list(np.unique(starts, axis=0))
 
 
@@ -256,7 +171,7 @@ def _seeding(
     axes = np.ascontiguousarray(candidates.T)
     chosen, odds, costs = [], weights, np.full(len(candidates), np.inf)
     for _ in range(k):
-        trials = generator.choice(len(candidates), 4 if chosen else 1, p=odds / odds.sum())
+        trials = generator.choice(len(candidates), TRIALS_PER_CENTRE if chosen else 1, p=odds / odds.sum())
         outcomes = np.minimum(costs, summed_differences(candidates[trials], axes, np.square))
         best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
@@ -264,7 +179,7 @@ def _seeding(
 
     centres = candidates[chosen]
     for _ in range(MAX_ROUNDS):
-        clusters, costs = _nearest_centres(axes, centres)
+        clusters, costs = nearest_centres(axes, centres)
         shares = (clusters == np.arange(k)[:, None]) * weights
         sizes = shares.sum(axis=1, keepdims=True)
         means = np.divide(shares @ candidates, sizes, out=centres.copy(), where=sizes > 0)

@@ -5,7 +5,9 @@ summed inside bounded tiles, so no pair is ever stored or shuffled, but scoring
 quadratic work. :func:`sampled_silhouette` is linear and is the one to use on many millions of points.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from tillroll.session import materialize, task_count
 # Larger tiles mean fewer copies of each point in the shuffle; smaller ones keep all cores busy.
 MIN_TILE_POINTS = 1024
 MAX_TILE_POINTS = 65536
+PAIRS_PER_TASK = 8
+
+_SUMS = schema_of(point_id=BIGINT, own=BIGINT, other=BIGINT, n_rows=BIGINT, distance=DoubleType())
 
 
 def silhouette_scores(
@@ -34,16 +39,8 @@ def silhouette_scores(
     """
     keys = [cluster, *features]
     probes = _distinct_points(df, features, cluster)
-    points = probes if among is None else _distinct_points(among, features, cluster)
-    n_probes = probes.count()
-    n_points = n_probes if among is None else points.count()
-
-    even_share = int((n_probes * n_points / (4 * task_count(df.sparkSession))) ** 0.5)
-    tile_points = min(max(even_share, MIN_TILE_POINTS), MAX_TILE_POINTS)
-    schema = schema_of(point_id=BIGINT, own=BIGINT, other=BIGINT, n_rows=BIGINT, distance=DoubleType())
-    sums = compare_in_tiles(
-        probes.drop(*keys), points.drop(*keys), [(n_probes, n_points)], _sum_distances, schema, tile_points
-    )
+    others = None if among is None else _distinct_points(among, features, cluster).drop(*keys)
+    sums = _distance_sums(probes.drop(*keys), others)
 
     is_own = F.col("own") == F.col("other")
     to_clusters = sums.groupBy("point_id", "own", "other").agg(
@@ -90,23 +87,49 @@ def _distinct_points(df: DataFrame, features: Sequence[str], cluster: str) -> Da
     )
 
 
-def _sum_distances(probes: pa.Table, points: pa.Table) -> pa.Table:
-    """For each probe and each cluster in the tile: that cluster's rows and their summed distance."""
-    clusters, membership = np.unique(points["group"].to_numpy(), return_inverse=True)
-    weights = np.zeros((len(points), len(clusters)))
-    weights[np.arange(len(points)), membership] = points["n_rows"].to_numpy()
+def _distance_sums(probes: DataFrame, points: DataFrame | None) -> DataFrame:
+    """Partial sums of each probe's distances to each cluster of ``points``, or of the probes themselves."""
+    n_probes, mirrored = probes.count(), points is None
+    points, n_points = (probes, n_probes) if mirrored else (points, points.count())
+    even_share = math.isqrt(n_probes * n_points // (PAIRS_PER_TASK * task_count(probes.sparkSession)))
+    tile_points = min(max(even_share, MIN_TILE_POINTS), MAX_TILE_POINTS)
+    compare = partial(_sum_tile, mirrored=mirrored)
+    return compare_in_tiles(probes, points, [(n_probes, n_points)], compare, _SUMS, tile_points, mirrored)
+
 
+def _sum_tile(probes: pa.Table, points: pa.Table, mirrored: bool) -> pa.Table:
+    """Sum one tile's distances per probe and, if the mirror image of the tile is skipped, per point too."""
+    (probe_clusters, probe_weights), (point_clusters, point_weights) = _membership(probes), _membership(points)
+    both_ways = mirrored and probes["tile"][0] != points["tile"][0]
     rows, axes = as_matrix(probes["vector"]), np.ascontiguousarray(as_matrix(points["vector"]).T)
-    sums = np.empty((len(rows), len(clusters)))
-    for block in row_blocks(len(rows), len(points)):
+
+    of_probes, of_points = np.empty((len(probes), len(point_clusters))), np.zeros((len(probe_clusters), len(points)))
+    for block in row_blocks(len(probes), len(points)):
         squares = summed_differences(rows[block], axes, np.square)
-        sums[block] = np.sqrt(squares, out=squares) @ weights
+        distances = np.sqrt(squares, out=squares)
+        of_probes[block] = distances @ point_weights
+        if both_ways:
+            of_points += probe_weights[block].T @ distances
+
+    sums = [_as_rows(probes, of_probes, point_clusters, point_weights)]
+    if both_ways:
+        sums.append(_as_rows(points, of_points.T, probe_clusters, probe_weights))
+    return pa.concat_tables(sums)
+
+
+def _membership(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters in a tile, and a matrix of how many rows each point has in each of them."""
+    clusters = np.unique(tile["group"])
+    return clusters, (tile["group"].to_numpy()[:, None] == clusters) * tile["n_rows"].to_numpy()[:, None].astype(float)
+
+
+def _as_rows(tile: pa.Table, sums: np.ndarray, clusters: np.ndarray, weights: np.ndarray) -> pa.Table:
     return pa.table(
         {
-            "point_id": np.repeat(probes["point_id"].to_numpy(), len(clusters)),
-            "own": np.repeat(probes["group"].to_numpy(), len(clusters)),
-            "other": np.tile(clusters, len(rows)),
-            "n_rows": np.tile(weights.sum(axis=0).astype(np.int64), len(rows)),
+            "point_id": np.repeat(tile["point_id"].to_numpy(), len(clusters)),
+            "own": np.repeat(tile["group"].to_numpy(), len(clusters)),
+            "other": np.tile(clusters, len(tile)),
+            "n_rows": np.tile(weights.sum(axis=0).astype(np.int64), len(tile)),
             "distance": sums.ravel(),
         }
     )

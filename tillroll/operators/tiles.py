@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,25 +31,37 @@ def compare_in_tiles(
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     tile_points: int = TILE_POINTS,
+    mirrored: bool = False,
 ) -> DataFrame:
     """Call ``compare`` on pairs of tiles such that each probe meets every point of its cell once.
 
-    Both tables have an integer ``cell`` and a ``point_id``; ``sizes[cell]`` counts the cell's probes and
-    points. A cell with too many of either is dealt into several tiles by hash.
+    Both tables have an integer ``cell`` and a ``point_id``; ``sizes`` counts each cell's probes and points.
+    A cell with too many of either is dealt by hash into several tiles, whose number a row carries as
+    ``tile``. With ``mirrored`` the tables are the same and two tiles meet in one order only.
     """
-    tilings = [[math.ceil(size / tile_points) if all(pair) else 0 for size in pair] for pair in sizes]
-    n_tasks = max(1, min(sum(across * down for across, down in tilings), task_count(probes.sparkSession)))
-    tiling = per_cell(tilings, "array<int>")
-    key = ["cell", "_probe_tile", "_point_tile"]
-
-    def tiled(side: DataFrame, own: int) -> DataFrame:
-        other = 1 - own
+    layouts, n_pairs = [], 0
+    for cell_sizes in sizes:
+        across, down = (math.ceil(size / tile_points) if all(cell_sizes) else 0 for size in cell_sizes)
+        layouts.append({"first_pair": n_pairs, "probe_tile": across, "point_tile": down})
+        n_pairs += across * (across + 1) // 2 if mirrored else across * down
+    n_tasks = max(1, min(n_pairs, task_count(probes.sparkSession)))
+
+    layout = per_cell(layouts, "struct<first_pair: bigint, probe_tile: bigint, point_tile: bigint>")
+    row = F.col("point_tile")
+    row_start = F.shiftright(row * (row + 1), 1) if mirrored else row * layout["probe_tile"]
+    pair = layout["first_pair"] + row_start + F.col("probe_tile")
+
+    # Pairs cost about the same, so dealing them out in turn balances tasks better than hashing them would.
+    def grouped_by_pair(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
-            side.toDF(*side.columns)
-            .filter(tiling[own] > 0)
-            .withColumn(key[1 + own], tile_of(tiling[own]))
-            .withColumn(key[1 + other], F.explode(F.sequence(F.lit(0), tiling[other] - 1)))
-            .repartition(n_tasks, *key)
+            side.filter(layout[own] > 0)
+            .withColumn(own, tile_of(layout[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), layout[other] - 1)))
+            .filter(F.col("probe_tile") <= row if mirrored else F.lit(True))
+            .select(*side.columns, own, pair, F.pmod(pair, n_tasks).cast("int"))
+            .toDF(*side.columns, "tile", "pair", "task")
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "pair")
         )
 
     no_rows = to_arrow_schema(schema).empty_table()
@@ -57,7 +69,9 @@ def compare_in_tiles(
     def compare_filled(left: pa.Table, right: pa.Table) -> pa.Table:
         return compare(left, right).cast(no_rows.schema) if len(left) and len(right) else no_rows
 
-    return tiled(probes, 0).groupBy(*key).cogroup(tiled(points, 1).groupBy(*key)).applyInArrow(compare_filled, schema)
+    probe_tiles = grouped_by_pair(probes, "probe_tile", "point_tile")
+    point_tiles = grouped_by_pair(points, "point_tile", "probe_tile")
+    return probe_tiles.cogroup(point_tiles).applyInArrow(compare_filled, schema)
 
 
 def per_cell(values: Sequence, data_type: str) -> Column:

@@ -23,13 +23,14 @@ def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str) -
 
     Refused files and rejected records go to the quarantine with their reasons.
     """
-    exports = read_exports(spark, input_folder)
-    tables = {
-        RAW_TABLE: exports.transactions(),
-        REFUSED_FILES: exports.refused_files(),
-        REJECTED_RECORDS: exports.rejected_records(),
-    }
-    return ResultStore(spark, output_folder).write_all(tables)[RAW_TABLE]
+    exports, store = read_exports(spark, input_folder), ResultStore(spark, output_folder)
+    raw, *_ = run_together(
+        spark,
+        lambda: store.write(RAW_TABLE, exports.transactions()),
+        lambda: store.write(REFUSED_FILES, exports.refused_files()),
+        lambda: store.write(REJECTED_RECORDS, exports.rejected_records()),
+    )
+    return raw
 
 
 def store_clean_table(raw: DataFrame, store: ResultStore, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "export-stream")
     landing, loader = f"{folder}/landing", ExportLoader(spark, f"{folder}/output")
     for wave in cut_into_deliveries(read_table(spark, data_dir, "export_files"), "file_id", WAVES):
-        land_export_files(wave, landing)
+        land_export_files(spread_over_cores(wave), landing)
         loader.catch_up(landing)
     return loader.read()
 
@@ -45,5 +45,5 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpack(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Put the archived files into a new input folder; returns it and an output folder beside it."""
     folder = new_work_folder(spark, "exports")
-    land_export_files(read_table(spark, data_dir, "export_files"), f"{folder}/input")
+    land_export_files(spread_over_cores(read_table(spark, data_dir, "export_files")), f"{folder}/input")
     return f"{folder}/input", f"{folder}/output"

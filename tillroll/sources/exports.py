@@ -8,13 +8,13 @@ are in order of ``file_id``; those without one follow in order of name.
 """
 
 import codecs
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tillroll.functions.csv_fields import exact_number, field_value, split_fields
 from tillroll.operators.joins import lookup_join
@@ -69,7 +69,7 @@ class Exports:
 
     def rejected_records(self) -> DataFrame:
         """The text of every record that was not accepted, with the ``reason``."""
-        rejected = _without_headers(self.lines.filter(F.col("reason").isNotNull()))
+        rejected = _without_headers(materialize(self.lines.filter(F.col("reason").isNotNull()).hint("rebalance")))
         return rejected.select("file_name", "file_id", "line", "reason")
 
     def _numbered(self, name: str, by: Sequence[str]) -> DataFrame:
@@ -154,22 +154,10 @@ def bind_header(files: DataFrame, names: Sequence[str] = HEADER_NAMES) -> DataFr
     return files.withColumn("_names", header_names).withColumns(binding).drop("_names")
 
 
-def check_records(lines: DataFrame, schema: Mapping[str, StructField] = EXPORT_SCHEMA) -> DataFrame:
+def check_records(lines: DataFrame) -> DataFrame:
     """Add the typed columns and the ``reason`` for rejection to each ``line`` with a bound header."""
-    texts = {f"_{field.name}": _bound_value(index) for index, field in enumerate(schema.values())}
-    typed = {field.name: F.col(f"_{field.name}") for field in schema.values()}
-    reason = (
-        F.when(F.col("refusal").isNotNull(), "refused file")
-        .when(F.col("fields").isNull(), "broken quoting")
-        .when(F.size("fields") != F.col("n_fields"), "wrong number of fields")
-    )
-    for header_name, field in schema.items():
-        if field.dataType != TEXT:
-            text = typed[field.name]
-            typed[field.name] = exact_number(text, field.dataType)
-            reason = reason.when(text.isNotNull() & F.col(field.name).isNull(), f"invalid {header_name}")
-    split = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(texts)
-    return split.withColumns(typed).withColumn("reason", reason).drop("fields", *texts)
+    checked = reduce(DataFrame.withColumns, _record_checks(), lines)
+    return checked.select(*lines.columns, *LINE_FIELDS.names, "reason")
 
 
 def refusals(files: DataFrame) -> DataFrame:
@@ -190,6 +178,24 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+@cache
+def _record_checks() -> list[dict[str, Column]]:
+    """The steps from a line to its verdict, each building on the columns of the one before."""
+    texts = {f"_{field.name}": _bound_value(index) for index, field in enumerate(EXPORT_SCHEMA.values())}
+    typed = {field.name: F.col(f"_{field.name}") for field in EXPORT_SCHEMA.values()}
+    reason = (
+        F.when(F.col("refusal").isNotNull(), "refused file")
+        .when(F.col("fields").isNull(), "broken quoting")
+        .when(F.size("fields") != F.col("n_fields"), "wrong number of fields")
+    )
+    for header_name, field in EXPORT_SCHEMA.items():
+        if field.dataType != TEXT:
+            text = typed[field.name]
+            typed[field.name] = exact_number(text, field.dataType)
+            reason = reason.when(text.isNotNull() & F.col(field.name).isNull(), f"invalid {header_name}")
+    return [{"fields": split_fields(F.col("line"))}, texts, typed, {"reason": reason}]
+
+
 def _bound_value(index: int) -> Column:
     return field_value(F.get("fields", F.get("positions", index)))
 
