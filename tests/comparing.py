@@ -1,5 +1,6 @@
 """Comparing results as unordered rows, and running SQL over a folder of tables."""
 
+import inspect
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -8,6 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillroll.queries import catalogue
+
+QUERIES = catalogue()
+
+
+def sql_of(name: str) -> str | None:
+    """The SQL that stands beside a query, if any."""
+    return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL in which every Parquet table of ``data_dir`` is a view."""

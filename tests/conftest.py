@@ -67,7 +67,7 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     """Each kind of input in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

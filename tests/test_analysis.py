@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql, sql_of
 from tests.made_up import SMALL_SHOP, frame, line
 from tillroll import cli
 from tillroll.plans.analysis import STAGES, full_analysis
@@ -27,6 +27,13 @@ def test_a_full_run_stores_sixteen_results_and_a_second_replaces_them(spark, sam
         assert store.read(f"charts/{chart}").columns[-2:] == ["ci_low", "ci_high"]
 
 
+def test_a_full_run_on_odd_lines_stores_as_many_rows_as_sql_gives(spark, odd_dir):
+    counts = {name: n_rows for _, name, n_rows in rows_of(reports.full_analysis(spark, odd_dir))}
+    stated = {name: len(run_sql(sql, odd_dir)) for name in counts if (sql := sql_of(name))}
+    assert len(stated) == 11 and stated.items() <= counts.items()
+    assert (counts["segmentation_report"], counts["kmeans_elbow"]) == (3, sum(range(2, 20)))
+
+
 def test_a_full_run_without_lines_stores_only_the_fixed_rows(spark, empty_dir):
     counts = {name: n_rows for _, name, n_rows in rows_of(reports.full_analysis(spark, empty_dir))}
     assert len(counts) == 16
@@ -99,6 +106,8 @@ def test_command_line_from_one_csv_file_to_reports(spark, tmp_path, capsys):
     cli.main(["analyse", output, "--exports", str(tmp_path / "shop.csv"), "--stages", "clean", "words"])
     cli.main(["analyse", output, "--stages", "forecast", "--format", "csv"])
     assert "forecast_report" in capsys.readouterr().out
+    cli.main(["--rows", "1", "show", output, "word_cloud_weights"])
+    assert "HEART" in capsys.readouterr().out
     assert ResultStore(spark, output).read("clean_transactions").count() == 10
     assert ResultStore(spark, output, "csv").read("forecast_holdout").count() == 8
 

@@ -11,7 +11,7 @@ from tests.made_up import frame, line
 from tillroll.queries import feed
 from tillroll.schemas import BIGINT, FEED_LINES, TEXT, schema_of
 from tillroll.sources import batches
-from tillroll.sources.batches import TotalsTable
+from tillroll.sources.batches import BatchTable, TotalsTable
 from tillroll.sources.landing import cut_into_deliveries, land_feed_rows
 from tillroll.sources.tables import read_table
 from tillroll.streaming.lines import CleanLines
@@ -23,6 +23,10 @@ def delivery(spark, *rows):
     return frame(spark, list(rows), FEED_LINES)
 
 
+def unplug_disk(*_):
+    raise OSError("disk unplugged")
+
+
 @pytest.mark.parametrize("n_deliveries", [1, 5])
 def test_the_cut_into_batches_does_not_matter(spark, odd_dir, tmp_path, n_deliveries):
     job, recorded = DailyRevenue(spark, str(tmp_path)), read_table(spark, odd_dir, "invoice_feed")
@@ -49,14 +53,28 @@ def test_replays_and_redeliveries_change_nothing(spark, tmp_path):
 
 
 def test_a_half_written_batch_is_not_read_and_is_written_again(spark, tmp_path):
-    rows = delivery(spark, line(1), line(2))
-    CleanLines(spark, str(tmp_path)).apply(rows, 0)
-    (tmp_path / "lines" / "batch=0" / "_SUCCESS").unlink()
+    rows = spark.range(2)
+    BatchTable(spark, str(tmp_path), rows.schema).append(0, rows)
+    (tmp_path / "batch=0" / "_SUCCESS").unlink()
+
+    table = BatchTable(spark, str(tmp_path), rows.schema)
+    assert table.read().count() == 0
+    table.append(0, rows)
+    assert_same_rows(table.read(), [(0, 0), (1, 0)])
 
-    job = CleanLines(spark, str(tmp_path))
-    assert job.read().count() == 0
-    job.apply(rows, 0)
-    assert_same_rows(job.read().select("row_id"), [(1,), (2,)])
+
+def test_a_merge_stopped_midway_must_be_finished_before_the_next(spark, tmp_path, monkeypatch):
+    first, second = delivery(spark, line(1)), delivery(spark, line(2))
+    doomed, job = CustomerFeatures(spark, str(tmp_path)), CustomerFeatures(spark, str(tmp_path))
+    monkeypatch.setattr(doomed.customers, "add", unplug_disk)
+    with pytest.raises(OSError, match="disk unplugged"):
+        doomed.apply(first, 0)
+
+    with pytest.raises(ValueError, match="batch 0 was stopped midway"):
+        job.apply(second, 1)
+    job.apply(first, 0)
+    job.apply(second, 1)
+    assert rows_of(job.read()) == [(1, 2, 5, 2.5, 2, "inserted")]
 
 
 def test_a_batch_out_of_turn_is_refused(spark, tmp_path):
@@ -71,12 +89,9 @@ def test_a_stream_that_dies_between_two_writes_resumes_exactly(spark, tmp_path,
     land_feed_rows(delivery(spark, line(1)), landing)
     DailyRevenue(spark, folder).catch_up(landing)
 
-    def fail(batch, changes):
-        raise OSError("disk unplugged")
-
     land_feed_rows(delivery(spark, line(2, invoice_no="1", stock_code="B2"), line(3)), landing)
     doomed = DailyRevenue(spark, folder)
-    monkeypatch.setattr(doomed.days, "add", fail)
+    monkeypatch.setattr(doomed.days, "add", unplug_disk)
     with pytest.raises(StreamingQueryException, match="disk unplugged"):
         doomed.catch_up(landing)
 

@@ -107,11 +107,11 @@ def test_line_neighbours(spark, data_dir):
     assert_same_rows(classifiers.knn_neighbours(spark, data_dir), as_rows(holdout(data_dir)[2]))
 
 
-def test_approximate_line_neighbours(spark, sample_dir):
-    exact = holdout(sample_dir)[2]
-    found = rows_of(classifiers.knn_approximate_neighbours(spark, sample_dir))
+def test_approximate_line_neighbours(spark, data_dir):
+    exact = holdout(data_dir)[2]
+    found = rows_of(classifiers.knn_approximate_neighbours(spark, data_dir))
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in as_rows(exact))
-    assert np.mean([distance <= exact[key][-1][2] for key, _, _, distance in found]) >= 0.9
+    assert sum(distance <= exact[key][-1][2] for key, _, _, distance in found) >= 0.9 * len(found)
 
 
 def test_line_classes(spark, data_dir):

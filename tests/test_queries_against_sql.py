@@ -1,29 +1,31 @@
 """Every query that has a statement in SQL returns the same rows as DuckDB does."""
 
-import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql
-from tillroll.queries import catalogue
+from tests.comparing import QUERIES, assert_same_rows, run_sql, sql_of
 
-QUERIES = {
-    name: (query, sql)
-    for name, query in catalogue().items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The results of all selected queries. On tables this small they mostly wait, so they run side by side."""
+    cases = [item for item in request.session.items if item.originalname == test_query_matches_sql.__name__]
+    names = sorted({case.callspec.params["name"] for case in cases})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
 
-def _compare(spark, name: str, data_dir: str) -> None:
-    query, sql = QUERIES[name]
-    actual, expected = query(spark, data_dir), run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
+
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
+    expected = run_sql(sql_of(name), data_dir)
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_sql(spark, name, data_dir):
-    _compare(spark, name, data_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_sql(results, name, data_dir):
+    assert_matches_sql(results[name].result(), name, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -43,4 +45,4 @@ def test_query_matches_sql(spark, name, data_dir):
     ],
 )
 def test_query_matches_sql_when_nothing_fits_a_broadcast(spark, name, odd_dir, as_if_large):
-    _compare(spark, name, odd_dir)
+    assert_matches_sql(QUERIES[name](spark, odd_dir).toArrow(), name, odd_dir)

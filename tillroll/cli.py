@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if getattr(arguments, "history", None) and arguments.job not in LINE_JOBS:
         parser.error(f"--history does not apply to {arguments.job}")
     spark = local_session() if arguments.local else SparkSession.builder.appName("tillroll").getOrCreate()
-    arguments.run(spark, arguments).show(arguments.show, truncate=60)
+    arguments.run(spark, arguments).show(arguments.rows, truncate=60)
 
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -85,6 +85,12 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return ResultStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 
+def _show(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Print a stored result, ordered by its columns."""
+    result = ResultStore(spark, arguments.output, arguments.format).read(arguments.result)
+    return result.orderBy(result.columns)
+
+
 def _open_job(spark: SparkSession, arguments: Namespace) -> StreamJob:
     job = STREAM_JOBS[arguments.job](spark, arguments.output)
     if arguments.history:
@@ -95,7 +101,7 @@ def _open_job(spark: SparkSession, arguments: Namespace) -> StreamJob:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillroll", description=__doc__)
     parser.add_argument("--local", action="store_true", help="use a session tuned for this one machine")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame]) -> ArgumentParser:
@@ -114,9 +120,14 @@ def _parser() -> ArgumentParser:
     source.add_argument("--exports", help="one Latin-1 CSV export, or a folder of them")
     analyse.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     analyse.add_argument("--mode", choices=WRITE_MODES, default="overwrite")
-    analyse.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
     analyse.add_argument("--silhouette-sample", type=int, metavar="N", help="estimate it from N customers")
 
+    show = command("show", _show)
+    show.add_argument("output", help="folder of the results")
+    show.add_argument("result", help="for example top_customers or charts/histogram")
+    for stored in (analyse, show):
+        stored.add_argument("--format", choices=["parquet", "orc", "json", "csv"], default="parquet")
+
     stream, merge = command("stream", _stream), command("merge", _merge)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="folder to watch")

@@ -44,7 +44,7 @@ class Categories:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Categories":
         """Find the non-null values. Too many for indicators to make sense is an error."""
-        seen = df.select(*columns).unpivot([], list(columns), "column", "value").dropna().distinct()
+        seen = df.select(*columns).distinct().unpivot([], list(columns), "column", "value").dropna().distinct()
         pairs = seen.orderBy("value").limit(MAX_CATEGORIES + 1).collect()
         if len(pairs) > MAX_CATEGORIES:
             raise ValueError(f"{', '.join(columns)}: more than {MAX_CATEGORIES} values to one-hot encode")

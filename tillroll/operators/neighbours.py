@@ -9,7 +9,7 @@ dimensions no box can be ruled out, and step 3 becomes a full comparison in boun
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -92,36 +92,34 @@ class NeighbourSearch:
         That is an array of (``distance``, ``key``, ``label``), nearest first. Without training rows the
         result is empty.
         """
-        located, boxes, n_queries = self._locate(train, queries)
+        located, boxes, n_queries = self._locate(self._distinct_points(train, queries))
         points = located.filter(F.col("members").isNotNull()).select("cell", "point_id", "vector", "members")
         probes = located.filter(F.col("members").isNull()).drop("members")
 
         home = materialize(self._search_home_cells(probes, points, boxes, n_queries))
-        goes_on = F.size("cells").between(1, self._most_cells_to_visit(home, boxes))
-        goes_on |= (F.size("cells") > 0) & (F.size("neighbours") < self.k)
+        is_affordable = F.size("cells") <= self._most_cells_to_visit(home, boxes)
+        goes_on = (F.size("cells") > 0) & (is_affordable | (F.size("neighbours") < self.k))
         settled = home.filter(~goes_on).select("point", "neighbours")
         widened = self._search_other_cells(home.filter(goes_on), points, boxes)
         return settled.union(widened).select("point.*", "neighbours")
 
-    def _locate(self, train: DataFrame, queries: DataFrame) -> tuple[DataFrame, Boxes, np.ndarray]:
-        """The distinct points of both tables in their cells, the cells' boxes and their query counts."""
-        columns = list(self.space.columns)
+    def _distinct_points(self, train: DataFrame, queries: DataFrame) -> DataFrame:
+        """The training points, each with its ``members``, and the query points, each with its ``n_rows``."""
+        columns = self.space.columns
         member = F.struct(F.col(self.key).cast("bigint").alias("key"), F.col(self.label).alias("label"))
+
         # A leading hash makes the sort cheap, and the grouping reuses the shuffle of the limit.
         same_point = ["_hash", *columns]
         contenders = top_k(train.withColumn("_hash", F.xxhash64(*columns)), [self.key], self.k, same_point)
         training_points = contenders.groupBy(*same_point).agg(F.collect_list(member).alias("members"))
         query_points = queries.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-        both = training_points.unionByName(query_points, allowMissingColumns=True)
-        distinct = materialize(
-            both.select(
-                F.monotonically_increasing_id().alias("point_id"),
-                F.struct(*columns).alias("point"),
-                "members",
-                "n_rows",
-            )
-        )
 
+        identity = {"point_id": F.monotonically_increasing_id(), "point": F.struct(*columns)}
+        both = training_points.unionByName(query_points, allowMissingColumns=True).withColumns(identity)
+        return materialize(both.select(*identity, "members", "n_rows"))
+
+    def _locate(self, distinct: DataFrame) -> tuple[DataFrame, Boxes, np.ndarray]:
+        """The points in their cells, the boxes around each cell's training points and its number of queries."""
         is_training = F.col("members").isNotNull()
         vectors = self._with_vector(distinct)
         cells = Cells.fit(vectors.filter(is_training), self.tile_points // 4)
@@ -178,6 +176,7 @@ class NeighbourSearch:
         return 0
 
     def _with_vector(self, df: DataFrame) -> DataFrame:
+        """Add the ``vector`` of each ``point``. It is far wider than the point, so it is never stored."""
         unpacked = df.select(F.struct("*").alias("_row"), "point.*")
         return unpacked.select("_row.*", self.space.vector.alias("vector"))
 
@@ -193,55 +192,69 @@ def _search_tile(probes: pa.Table, points: pa.Table, k: int) -> pa.Table:
 
 
 def _search_home_tile(probes: pa.Table, points: pa.Table, boxes: Boxes, k: int) -> pa.Table:
+    """The neighbours in one tile, the ``cells`` to search if that may not be all, and how many are in doubt."""
     queries, home = as_matrix(probes["vector"]), probes["cell"][0].as_py()
     found = _nearest(queries, np.full(len(queries), np.inf), points, k)
     offsets, distances = found.offsets.to_numpy(), found.values.field("distance").to_numpy()
-    reach = np.where(np.diff(offsets) == k, _with_slack(distances[offsets[1:] - 1]), np.finfo(float).max)
+    n_found, farthest = np.diff(offsets), distances[offsets[1:] - 1]
+    reach = np.where(n_found == k, _with_slack(farthest), np.finfo(float).max)
 
+    # A neighbour is certain if nothing that is still unsearched can be nearer.
     query, cell, gap = _cells_in_reach(queries, reach, boxes)
     unsearched = (cell != home) | (len(points) < boxes.sizes[home])
-    sure_within = np.full(len(queries), np.inf)
-    np.minimum.at(sure_within, query[unsearched], gap[unsearched])
-    listed = np.isfinite(sure_within[query])
-    doubtful = distances > np.repeat(sure_within, np.diff(offsets))
+    certain_within = np.full(len(queries), np.inf)
+    np.minimum.at(certain_within, query[unsearched], gap[unsearched])
+    is_doubtful = distances > np.repeat(certain_within, n_found)
+    is_unsettled = np.isfinite(certain_within[query])
     return (
         probes.select(["point_id", "point", "n_rows"])
         .append_column("neighbours", found)
-        .append_column("cells", _lists(query[listed], len(queries), pa.array(cell[listed])))
-        .append_column("n_doubtful", pa.array(np.add.reduceat(doubtful, offsets[:-1])))
+        .append_column("cells", _lists(query[is_unsettled], len(queries), pa.array(cell[is_unsettled])))
+        .append_column("n_doubtful", pa.array(np.add.reduceat(is_doubtful, offsets[:-1])))
     )
 
 
 def _nearest(queries: np.ndarray, radius: np.ndarray, points: pa.Table, k: int) -> pa.ListArray:
     """For each query, the k nearest members of ``points`` that lie within its radius."""
-    axes = as_matrix(points["vector"]).T
-    varies = (axes != axes[:, :1]).any(axis=1)
-    common = np.abs(queries[:, ~varies] - axes[~varies, 0]).sum(axis=1)
-    varying_queries, varying_axes = queries[:, varies], np.ascontiguousarray(axes[varies])
-
-    close = []
-    for block in row_blocks(len(queries), len(points)):
-        distances = summed_differences(varying_queries[block], varying_axes, np.abs) + common[block, None]
-        limit = radius[block]
-        if len(points) > k:
-            limit = np.minimum(limit, np.partition(distances, k - 1, axis=1)[:, k - 1])
-        query, point = np.nonzero(distances <= _with_slack(limit)[:, None])
-        close.append((query + block.start, point, distances[query, point].round(DISTANCE_DIGITS)))
-    query, point, distance = map(np.concatenate, zip(*close))
+    query, point, distance = _nearest_points(queries, radius, as_matrix(points["vector"]), k)
 
+    # Each of those points stands for its members, which are ranked by distance and then by key.
     members = pc.list_flatten(points["members"]).combine_chunks()
     n_members = pc.list_value_length(points["members"]).to_numpy()
     copies = n_members[point]
     member = np.arange(copies.sum()) + np.repeat(n_members.cumsum()[point] - copies.cumsum(), copies)
     query, distance = np.repeat(query, copies), np.repeat(distance, copies)
     order = np.lexsort((members.field("key").to_numpy()[member], distance, query))
-    kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+
+    kept = order[place < k]
     fields = [pa.array(distance[kept]), *members.take(member[kept]).flatten()]
     return _lists(query[kept], len(queries), pa.StructArray.from_arrays(fields, ["distance", "key", "label"]))
 
 
+def _nearest_points(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """The (query, point, distance) of each query's k nearest points within its radius, ties included."""
+    # Most indicators are the same throughout a cell, and add the same to all of a query's distances.
+    varies = (points != points[0]).any(axis=0)
+    common = np.abs(queries[:, ~varies] - points[0, ~varies]).sum(axis=1)
+    queries, axes = queries[:, varies], np.ascontiguousarray(points[:, varies].T)
+
+    nearest = []
+    for block in row_blocks(len(queries), len(points)):
+        distances = summed_differences(queries[block], axes, np.abs) + common[block, None]
+        limit = radius[block]
+        if len(points) > k:
+            limit = np.minimum(limit, np.partition(distances, k - 1, axis=1)[:, k - 1])
+        query, point = np.divmod(np.flatnonzero(distances <= _with_slack(limit)[:, None]), len(points))
+        nearest.append((query + block.start, point, distances[query, point].round(DISTANCE_DIGITS)))
+    return map(np.concatenate, zip(*nearest))
+
+
 def _cells_in_reach(queries: np.ndarray, reach: np.ndarray, boxes: Boxes) -> tuple[np.ndarray, ...]:
-    """The (query, cell, gap) of every box within a query's reach, sorted by query."""
+    """The (query, cell, gap) of every box within a query's reach, sorted by query.
+
+    Queries are taken in blocks of similar reach, each against only the boxes that near to the whole tile.
+    """
     from_tile = boxes.gaps(queries.min(axis=0, keepdims=True), queries.max(axis=0, keepdims=True))[0]
     by_reach = np.argsort(-reach)
     hits, done = [], 0

@@ -91,26 +91,24 @@ def backtest_sparse(
     Returns ``n_rows``, ``slope``, ``intercept`` and the errors of :func:`forecast_errors` per series.
     Zeros are written out for the test part only, and all steps share one shuffle by series.
     """
+    n_train, last = F.col("_n_train"), F.col(span) - 1
+    trained_y = F.when(F.col(x) < n_train, F.col(y)).otherwise(0)
+    held_out = F.when(F.col(x) >= n_train, F.struct(x, F.col(y).cast("double")))
     series = df.repartition(*by).withColumn("_n_train", training_size(F.col(span), test_fraction))
-    is_train = F.col(x) < F.col("_n_train")
-    n, last = F.col("_n_train"), F.col(span) - 1
     summaries = series.groupBy(*by, span, "_n_train").agg(
         F.count("*").alias("n_rows"),
         (F.sum(y).cast("double") / F.col(span)).alias("_level"),
-        F.sum(F.when(is_train, F.col(y)).otherwise(0)).cast("double").alias("_sum"),
-        F.sum(F.when(is_train, (2 * F.col(x) - n + 1) * F.col(y)).otherwise(0)).cast("double").alias("_tilt"),
-        F.map_from_entries(F.collect_list(F.when(~is_train, F.struct(x, F.col(y).cast("double"))))).alias(
-            "_actual"
-        ),
+        F.try_divide(F.sum(trained_y).cast("double"), n_train).alias("_mean_y"),
+        (F.sum((2 * F.col(x) - (n_train - 1)) * trained_y).cast("double") / 2).alias("_xy"),
+        F.map_from_entries(F.collect_list(held_out)).alias("_held_out"),
     )
     test_points = (
-        summaries.withColumn("slope", F.try_divide(F.col("_tilt") / 2, _spread_of_range(n)))
-        .withColumn("intercept", F.try_divide("_sum", n) - F.col("slope") * (n - 1) / 2)
-        .withColumn(x, F.explode_outer(F.when(n <= last, F.sequence(n, last))))
+        summaries.withColumn("slope", F.try_divide("_xy", _spread_of_range(n_train)))
+        .withColumn("intercept", F.col("_mean_y") - F.col("slope") * (n_train - 1) / 2)
+        .withColumn(x, F.explode_outer(F.when(n_train <= last, F.sequence(n_train, last))))
     )
-    error = F.coalesce(F.try_element_at("_actual", F.col(x)), F.lit(0.0)) - _line_at(F.col(x))
-    measured = test_points.groupBy(*by, "n_rows", "slope", "intercept")
-    return measured.agg(*_error_measures(error, F.max("_level")))
+    error = F.coalesce(F.try_element_at("_held_out", F.col(x)), F.lit(0.0)) - _line_at(F.col(x))
+    return test_points.groupBy(*by, "n_rows", "slope", "intercept").agg(*_error_measures(error, F.max("_level")))
 
 
 def _centred_sums(df: DataFrame, x: str, y: str, by: Sequence[str], span: str | None) -> DataFrame:

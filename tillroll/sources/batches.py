@@ -58,7 +58,7 @@ class BatchTable:
     def append_unseen(self, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store those of ``rows``, unique in ``keys``, whose key no earlier batch holds, and return them.
 
-        Equal keys must have equal ``partition`` values: only the partitions in ``rows`` are searched.
+        Equal keys must have equal ``partition`` values, as only the partitions of ``rows`` are searched.
         """
         if not self.has(batch):
             earlier = self.batches_before(batch)
@@ -73,7 +73,7 @@ class BatchTable:
         finished = self.batches()
         if finished and batch < finished[-1]:
             raise ValueError(f"batch {batch} comes too late: {self._folder.path} already holds batch {finished[-1]}")
-        return finished
+        return [number for number in finished if number < batch]
 
     def _may_match(self, rows: DataFrame, key: str) -> Column:
         """A filter for the scan of stored rows: the partitions of ``rows``, or else their range of ``key``."""
