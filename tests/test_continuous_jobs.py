@@ -14,6 +14,7 @@ from tillroll.sources import batches
 from tillroll.sources.batches import BatchTable, TotalsTable
 from tillroll.sources.landing import cut_into_deliveries, land_feed_rows
 from tillroll.sources.tables import read_table
+from tillroll.streaming.job import BatchOrderError
 from tillroll.streaming.lines import CleanLines
 from tillroll.streaming.totals import CustomerFeatures, DailyRevenue, DaypartSales
 from tillroll.streaming.words import WordFrequencies
@@ -70,7 +71,7 @@ def test_a_merge_stopped_midway_must_be_finished_before_the_next(spark, tmp_path
     with pytest.raises(OSError, match="disk unplugged"):
         doomed.apply(first, 0)
 
-    with pytest.raises(ValueError, match="batch 0 was stopped midway"):
+    with pytest.raises(BatchOrderError, match="batch 0 was stopped midway"):
         job.apply(second, 1)
     job.apply(first, 0)
     job.apply(second, 1)
@@ -80,8 +81,10 @@ def test_a_merge_stopped_midway_must_be_finished_before_the_next(spark, tmp_path
 def test_a_batch_out_of_turn_is_refused(spark, tmp_path):
     job = CleanLines(spark, str(tmp_path))
     job.apply(delivery(spark, line(1)), 4)
-    with pytest.raises(ValueError, match="comes too late"):
+    with pytest.raises(BatchOrderError, match="comes too late"):
         job.apply(delivery(spark, line(2)), 3)
+    with pytest.raises(BatchOrderError, match="would use again"):
+        job.start(str(tmp_path / "landing"))
 
 
 def test_a_stream_that_dies_between_two_writes_resumes_exactly(spark, tmp_path, monkeypatch):

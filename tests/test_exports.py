@@ -107,7 +107,7 @@ def test_descriptions_are_counted_in_every_file_that_has_the_column(spark, data_
     assert_same_rows(exports.read_export_descriptions(spark, data_dir), expected.items())
 
 
-def test_audit_judges_every_file(spark, data_dir):
+def test_audit_checks_every_file(spark, data_dir):
     expected, first_with = [], {}
     for file in archived_files(data_dir):
         content = file["csv_bytes"]
@@ -151,6 +151,13 @@ def test_files_without_a_wanted_column_are_reported(spark, odd_folder):
     assert sorted(row.file_id for row in lacking.collect()) == [2, 3, 12, 13]
 
 
+def test_partitioned_subfolders_are_refused(spark, tmp_path):
+    (tmp_path / "desk=1").mkdir()
+    (tmp_path / "desk=1" / "a.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="subfolders"):
+        read_transactions_csv(spark, str(tmp_path))
+
+
 def test_files_read_in_many_splits_keep_their_order(spark, tmp_path, configure, as_if_large):
     configure("spark.sql.files.maxPartitionBytes", "4000")
     for name, first in [("b.csv", 1200), ("a.csv", 800), ("10.csv", 400), ("9.csv", 0)]:

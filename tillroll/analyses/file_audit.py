@@ -8,7 +8,7 @@ from tillroll.sources.exports import ENCODING, bind_header, check_records, witho
 
 
 def export_file_audit(archive: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Judge every archived file by the ingest rules, without writing anything.
+    """Check every archived file against the ingest rules, without writing anything.
 
     Gives its ``status`` (``ok``, ``empty`` or ``bad_header``), its records, how many of them are accepted
     and rejected, and ``copy_of``: the earliest other file with the same bytes.

@@ -20,6 +20,7 @@ from tillroll.analyses import (
     vocabulary,
 )
 from tillroll.analyses.cleaning import sales_lines
+from tillroll.functions.amounts import sum_amounts
 from tillroll.operators.classification import classification_report, confusion_matrix, knn_classify
 from tillroll.operators.regression import forecast_holdout
 from tillroll.plans.long_form import figures, plotted_points
@@ -66,11 +67,13 @@ def report(clean: DataFrame, options: Options) -> Results:
 
 def charts(clean: DataFrame, options: Options) -> Results:
     """The data of the five overview charts, with bootstrap intervals where they draw error bands."""
-    spark = clean.sparkSession
-    totals = materialize(invoices.invoice_totals(clean))
+    # No chart needs more detail than invoice and country, so the lines are read only once.
+    grain = [*invoices.INVOICE_KEY, *invoices.CALENDAR_LABELS, "country"]
+    netted = materialize(clean.groupBy(grain).agg(sum_amounts("total").alias("total")))
+    totals = materialize(invoices.invoice_totals(netted).drop("n_lines"))
     datasets = materialize_together(
-        spark,
-        country_pie=lambda: countries.country_share(clean),
+        clean.sparkSession,
+        country_pie=lambda: countries.country_share(netted),
         timeline=lambda: invoices.mean_total_with_interval(totals, "invoice_ts"),
         histogram=lambda: invoices.invoice_histogram(totals),
         heatmap=lambda: invoices.weekday_daypart_pivot(totals),

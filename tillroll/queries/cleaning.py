@@ -17,7 +17,7 @@ CLEAN_COLUMNS_SQL = """
 NON_PRODUCTS_SQL = "'POST', 'DOT', 'M', 'D', 'C2', 'BANK CHARGES', 'CRUK', 'PADS', 'ADJUST', 'TEST'"
 
 
-def judged_lines_sql(source: str = "invoice_lines", order: str = "row_id", excluded: str = NON_PRODUCTS_SQL) -> str:
+def line_outcomes_sql(source: str = "invoice_lines", order: str = "row_id", excluded: str = NON_PRODUCTS_SQL) -> str:
     """SQL for every row of ``source`` with its derived columns and the ``outcome`` of cleaning it."""
     return rf"""
     WITH dated AS (
@@ -68,7 +68,7 @@ def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_INVOICE_DATES_SQL = f"""
 SELECT row_id, status, invoice_ts, invoice_ts::DATE AS invoice_day, year, month(invoice_ts)::INT AS month_number,
     day(invoice_ts)::INT AS day_of_month, weekday, month_name
-FROM ({judged_lines_sql()})
+FROM ({line_outcomes_sql()})
 """
 
 
@@ -81,7 +81,7 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENRICH_LINES_SQL = f"""
 SELECT row_id, invoice_ts, total, time_of_day, weekday, month_name, year, special_period
-FROM ({judged_lines_sql()})
+FROM ({line_outcomes_sql()})
 """
 
 
@@ -90,7 +90,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_clean_table(inputs.raw(spark, data_dir), inputs.new_store(spark))
 
 
-CLEAN_TRANSACTIONS_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM ({judged_lines_sql()}) WHERE outcome = 'kept'"
+CLEAN_TRANSACTIONS_SQL = f"SELECT {CLEAN_COLUMNS_SQL} FROM ({line_outcomes_sql()}) WHERE outcome = 'kept'"
 SALES_LINES_SQL = f"{CLEAN_TRANSACTIONS_SQL} AND total >= 0"
 
 
@@ -109,7 +109,7 @@ SELECT row_id, invoice_no, stock_code, quantity, invoice_ts, unit_price, custome
         WHERE calendar_name = 'campaigns'
             AND invoice_ts >= coalesce(starts_at, '-infinity') AND invoice_ts < coalesce(ends_at, 'infinity')
     ), 'NoSpecial') AS special_period
-FROM ({judged_lines_sql(excluded="SELECT stock_code FROM excluded_codes")}) lines
+FROM ({line_outcomes_sql(excluded="SELECT stock_code FROM excluded_codes")}) lines
 WHERE outcome = 'kept'
 """
 
@@ -122,7 +122,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANING_AUDIT_SQL = f"""
 SELECT outcome, count(row_id) AS n_lines, coalesce(sum(total), 0) AS amount
 FROM unnest(['unreadable_date', 'no_customer', 'duplicate', 'excluded_code', 'kept']) outcomes(outcome)
-LEFT JOIN ({judged_lines_sql()}) USING (outcome)
+LEFT JOIN ({line_outcomes_sql()}) USING (outcome)
 GROUP BY outcome
 """
 
@@ -135,7 +135,7 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_LINES_SQL = f"""
 SELECT later.row_id, kept_row_id, later.unit_price IS DISTINCT FROM kept.unit_price AS price_differs,
     later.customer_id IS DISTINCT FROM kept.customer_id AS customer_differs
-FROM ({judged_lines_sql()}) later JOIN invoice_lines kept ON kept.row_id = kept_row_id
+FROM ({line_outcomes_sql()}) later JOIN invoice_lines kept ON kept.row_id = kept_row_id
 WHERE outcome = 'duplicate'
 """
 

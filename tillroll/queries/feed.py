@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.queries import inputs
 from tillroll.queries.calendar import daily_series_sql
-from tillroll.queries.cleaning import CLEAN_COLUMNS_SQL, judged_lines_sql
+from tillroll.queries.cleaning import CLEAN_COLUMNS_SQL, line_outcomes_sql
 from tillroll.queries.invoices import netted_invoices_sql
 from tillroll.queries.trends import trend_sql
 from tillroll.queries.words import vocabulary_sql
@@ -19,7 +19,7 @@ from tillroll.streaming.words import WordFrequencies
 DELIVERIES = 3
 
 CLEAN_FEED_SQL = f"""
-SELECT {CLEAN_COLUMNS_SQL}, arrived_at FROM ({judged_lines_sql("invoice_feed")}) WHERE outcome = 'kept'
+SELECT {CLEAN_COLUMNS_SQL}, arrived_at FROM ({line_outcomes_sql("invoice_feed")}) WHERE outcome = 'kept'
 """
 
 _HISTORY_AND_FEED_SQL = """(
@@ -36,7 +36,7 @@ def merge_feed_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_FEED_INTO_CLEAN_SQL = f"""
 SELECT origin, {CLEAN_COLUMNS_SQL}
-FROM ({judged_lines_sql(_HISTORY_AND_FEED_SQL, order="origin DESC, row_id")}) WHERE outcome = 'kept'
+FROM ({line_outcomes_sql(_HISTORY_AND_FEED_SQL, order="origin DESC, row_id")}) WHERE outcome = 'kept'
 """
 
 

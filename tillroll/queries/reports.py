@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.analyses.invoices import CALENDAR_LABELS, INVOICE_KEY
 from tillroll.plans import analysis
 from tillroll.plans.ingest import CLEAN_TABLE
 from tillroll.plans.long_form import figures
@@ -59,8 +58,7 @@ DESCRIPTIVE_REPORT_SQL = "UNION ALL".join(
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the five overview charts, each of which is also stored as a dataset of its own."""
-    clean = inputs.cleaned_once(spark, data_dir, *INVOICE_KEY, *CALENDAR_LABELS, "country", "total")
-    return analysis.run_stage("charts", clean, inputs.new_store(spark))["chart_datasets"]
+    return analysis.run_stage("charts", inputs.clean(spark, data_dir), inputs.new_store(spark))["chart_datasets"]
 
 
 CHART_DATASETS_SQL = f"""

@@ -69,11 +69,8 @@ class BatchTable:
         return self.read([batch]).drop("batch")
 
     def batches_before(self, batch: int) -> list[int]:
-        """The finished batches that a new one builds on. One that comes out of turn is an error."""
-        finished = self.batches()
-        if finished and batch < finished[-1]:
-            raise ValueError(f"batch {batch} comes too late: {self._folder.path} already holds batch {finished[-1]}")
-        return [number for number in finished if number < batch]
+        """The finished batches that a batch builds on."""
+        return [number for number in self.batches() if number < batch]
 
     def _may_match(self, rows: DataFrame, key: str) -> Column:
         """A filter for the scan of stored rows: the partitions of ``rows``, or else their range of ``key``."""

@@ -48,7 +48,8 @@ class Exports:
     """The verdicts on a set of export files.
 
     ``files`` has each file's ``refusal`` and ``lines`` each non-empty line, parsed, with the ``reason``
-    to reject it. Both are null where all is well.
+    to reject it. Both are null where all is well. A header line always has a reason, as its quantity is no
+    number, so it is never taken for a record.
     """
 
     files: DataFrame
@@ -69,8 +70,8 @@ class Exports:
 
     def rejected_records(self) -> DataFrame:
         """The text of every record that was not accepted, with the ``reason``."""
-        rejected = _without_headers(materialize(self.lines.filter(F.col("reason").isNotNull()).hint("rebalance")))
-        return rejected.select("file_name", "file_id", "line", "reason")
+        rejected = materialize(self.lines.filter(F.col("reason").isNotNull()).hint("rebalance"))
+        return _without_headers(rejected).select("file_name", "file_id", "line", "reason")
 
     def _numbered(self, name: str, by: Sequence[str]) -> DataFrame:
         """Number the records of each file split, starting from the count in the splits before it."""
@@ -118,6 +119,8 @@ def read_csv_columns(
 
 def with_file_details(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text source the details of the file split that each line came from."""
+    if text.columns != ["value"]:
+        raise ValueError("exports are told apart by name, so they must lie in one folder without subfolders")
     return text.select(
         "value",
         F.col("_metadata.file_name").alias("file"),

@@ -32,15 +32,6 @@ class ExportLoader(StreamJob):
         )
         self.reports = ResultStore(spark, self.folder)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        exports = check_exports(rows)
-        run_together(
-            self.spark,
-            lambda: self.records.append(batch, exports.records_by_file()),
-            lambda: self.files.append(batch, exports.files),
-            lambda: self.rejected_records.append(batch, exports.rejected_records()),
-        )
-
     def catch_up(self, landing: str) -> None:
         """Load what has landed, then list all refused files, among them those of zero bytes that no batch saw."""
         landed = self.spark.read.text(landing)
@@ -51,5 +42,14 @@ class ExportLoader(StreamJob):
     def read(self) -> DataFrame:
         return self.records.read().drop("file_name", "batch")
 
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        exports = check_exports(rows)
+        run_together(
+            self.spark,
+            lambda: self.records.append(batch, exports.records_by_file()),
+            lambda: self.files.append(batch, exports.files),
+            lambda: self.rejected_records.append(batch, exports.rejected_records()),
+        )
+
     def _source(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return with_file_details(reader.options(**TEXT_OPTIONS).text(landing))

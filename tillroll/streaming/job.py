@@ -1,4 +1,4 @@
-"""What all continuous jobs share: watching a landing folder, and resuming where they stopped."""
+"""What all continuous jobs share: taking deliveries in turn, and resuming where they stopped."""
 
 from abc import ABC, abstractmethod
 
@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schemas import FEED_LINES
+from tillroll.sources.folders import Folder
 
 # Spark would otherwise ignore a file whose modification time is a week older than the newest one's.
 MAX_FILE_AGE = "36500d"
 
 
+class BatchOrderError(RuntimeError):
+    """Going on would lose or repeat rows, because batch numbers do not follow on from the stored ones."""
+
+
 class StreamJob(ABC):
     """A job that owns ``folder``, where its tables and its stream checkpoint live and are backed up together.
 
@@ -21,27 +26,54 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        """Take in one delivery. Numbers must rise from 0; applying one again changes nothing."""
+        self._started = Folder(spark, f"{self.folder}/batches/started")
+        self._finished = Folder(spark, f"{self.folder}/batches/finished")
+        self._checkpoint = Folder(spark, f"{self.folder}/checkpoint")
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's table as it is stored now."""
 
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Take in one delivery. Numbers rise from 0, and applying one again finishes it or changes nothing."""
+        if self._finished.has(str(batch)):
+            return
+        if not self._started.has(str(batch)):
+            self._require_turn(batch)
+            self._started.set_marker(str(batch))
+        self._process(rows, batch)
+        self._finished.set_marker(str(batch))
+
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process new files in ``landing`` at an interval such as ``1 minute`` or, without one, until none is left."""
+        if not self._checkpoint.has("offsets") and any(batch >= 0 for batch in self._batches()):
+            raise BatchOrderError(f"{self.folder} holds batches whose numbers a new stream would use again")
         reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self._source(reader, landing).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", self._checkpoint.path).start()
 
     def catch_up(self, landing: str) -> None:
         """Process everything that has landed since the last run, then stop."""
         self.start(landing).awaitTermination()
 
+    @abstractmethod
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch to the job's tables, in a way that is safe to repeat after a stop at any point."""
+
     def _source(self, reader: DataStreamReader, landing: str) -> DataFrame:
         return reader.schema(FEED_LINES).parquet(landing)
+
+    def _batches(self) -> list[int]:
+        return [int(name) for name in self._started.names()]
+
+    def _require_turn(self, batch: int) -> None:
+        latest = max(self._batches(), default=None)
+        if latest is None:
+            return
+        if batch < latest:
+            raise BatchOrderError(f"batch {batch} comes too late: {self.folder} already holds batch {latest}")
+        if not self._finished.has(str(latest)):
+            raise BatchOrderError(f"batch {latest} was stopped midway; apply it again before batch {batch}")

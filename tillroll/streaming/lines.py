@@ -7,7 +7,6 @@ from tillroll.analyses.cleaning import DEFAULT_RULES, LINE_KEY, CleaningRules, c
 from tillroll.schemas import CLEAN_LINES, FEED_LINES, INT, WALL_CLOCK, schema_of
 from tillroll.session import run_together
 from tillroll.sources.batches import BatchTable
-from tillroll.sources.folders import Folder
 from tillroll.streaming.job import StreamJob
 
 HISTORY_BATCH = -1
@@ -32,19 +31,20 @@ class CleanLines(StreamJob):
         self.rules = rules
         self.lines = BatchTable(spark, f"{self.folder}/lines", STORED_LINES, partition="invoice_month")
         self.unreadable = BatchTable(spark, f"{self.folder}/quarantine/unreadable_dates", FEED_LINES)
-        self._applied = Folder(spark, f"{self.folder}/applied_batches")
 
     def load_history(self, raw: DataFrame) -> None:
         """Start from recorded lines, which count as earlier than every feed row."""
         self.apply(raw.withColumn("arrived_at", F.lit(None).cast(WALL_CLOCK)), HISTORY_BATCH)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        if self._applied.has(str(batch)):
-            return
-        for previous in self.lines.batches_before(batch)[-1:]:
-            if not self._applied.has(str(previous)):
-                raise ValueError(f"batch {previous} was stopped midway; apply it again before batch {batch}")
+    def read(self) -> DataFrame:
+        return self.lines.read().select(CLEAN_LINES.names)
+
+    def lines_with_origin(self) -> DataFrame:
+        """The stored lines, each marked as coming from the ``history`` or the ``feed``."""
+        origin = F.when(F.col("batch") == HISTORY_BATCH, "history").otherwise("feed")
+        return self.lines.read().select(origin.alias("origin"), *CLEAN_LINES.names)
 
+    def _process(self, rows: DataFrame, batch: int) -> None:
         clean = clean_transactions(rows, self.rules, carry=["arrived_at"])
         candidates = clean.withColumn("invoice_month", invoice_month(F.col("invoice_ts")))
         run_together(
@@ -52,15 +52,6 @@ class CleanLines(StreamJob):
             lambda: self._on_new_lines(self.lines.append_unseen(batch, candidates, LINE_KEY), batch),
             lambda: self.unreadable.append(batch, unreadable_lines(rows).distinct()),
         )
-        self._applied.set_marker(str(batch))
-
-    def read(self) -> DataFrame:
-        return self.lines.read().select(CLEAN_LINES.names)
-
-    def lines_with_origin(self) -> DataFrame:
-        """The stored lines, each marked as coming from the ``history`` or the ``feed``."""
-        origin = F.when(F.col("batch") == HISTORY_BATCH, "history").otherwise("feed")
-        return self.lines.read().select(origin.alias("origin"), *CLEAN_LINES.names)
 
     def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
         """Update derived tables. A replayed batch brings the same lines again."""

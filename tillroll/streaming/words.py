@@ -24,10 +24,10 @@ class WordFrequencies(StreamJob):
         self.tokens = TotalsTable(spark, f"{self.folder}/tokens", schema_of(token=TEXT), schema_of(n=BIGINT))
         self.words = ResultStore(spark, self.folder)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def read(self) -> DataFrame:
+        return self.words.read(self.WORDS)
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
         new_rows = self.rows.append_unseen(batch, rows.select("row_id", "description").distinct(), ["row_id"])
         self.tokens.add(batch, token_counts(new_rows, "description", repeats=True))
         self.words.write(self.WORDS, fold_words(self.tokens.read()))
-
-    def read(self) -> DataFrame:
-        return self.words.read(self.WORDS)
