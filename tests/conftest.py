@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
 from tillroll.operators.joins import BROADCAST_SETTING
-from tillroll.session import local_session
+from tillroll.session import local_session, temporary_setting
 
 
 @pytest.fixture(scope="session")
@@ -25,18 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def set_value(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield set_value
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_setting(spark, key, value))
 
 
 @pytest.fixture

@@ -7,7 +7,6 @@ later one that names its customer.
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import dedupe_keep_first, drop_missing, exclude_values, replace_values, with_labels
 from tillroll.rules import COUNTRY_ALIASES, NO_PERIOD, NON_PRODUCT_CODES, SALE_CALENDAR, SalePeriod
 from tillroll.schemas import CLEAN_LINES, RAW_LINES, require_columns
-from tillroll.session import materialize
+from tillroll.session import built_once, materialize
 
 # Lines that agree in these columns are repeats, whatever their price and customer.
 LINE_KEY = ("invoice_no", "stock_code", "quantity", "invoice_ts")
@@ -162,14 +161,13 @@ def _dated(raw: DataFrame) -> DataFrame:
     return raw.withColumn("invoice_ts", moment).withColumn("unreadable", unreadable)
 
 
-# Building these expressions takes hundreds of calls into the JVM, which a stream would repeat every batch.
-@cache
+@built_once
 def _date_columns() -> tuple[Column, Column]:
     text = F.col("invoice_date")
     return parse_timestamp(text), is_unreadable(text, F.col("invoice_ts"))
 
 
-@cache
+@built_once
 def _enrichment(calendar: tuple[SalePeriod, ...]) -> dict[str, Column]:
     moment = F.col("invoice_ts")
     return {

@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -36,6 +38,33 @@ def local_session(
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember the columns that a function returns for as long as the Spark context lives.
+
+    A large expression takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+    """
+
+    @lru_cache
+    def in_context(_: SparkContext, *arguments: Hashable) -> Result:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: in_context(SparkContext.getOrCreate(), *arguments))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

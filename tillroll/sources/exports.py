@@ -10,7 +10,7 @@ are in order of ``file_id``; those without one follow in order of name.
 import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +20,7 @@ from tillroll.functions.csv_fields import exact_number, field_value, split_field
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import with_running_totals
 from tillroll.schemas import LINE_FIELDS, TEXT
-from tillroll.session import materialize
+from tillroll.session import built_once, materialize
 
 ENCODING = "ISO-8859-1"
 
@@ -181,7 +181,7 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-@cache
+@built_once
 def _record_checks() -> list[dict[str, Column]]:
     """The steps from a line to its verdict, each building on the columns of the one before."""
     texts = {f"_{field.name}": _bound_value(index) for index, field in enumerate(EXPORT_SCHEMA.values())}

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schemas import FEED_LINES
+from tillroll.session import task_count, temporary_setting
 from tillroll.sources.folders import Folder
 
 # Spark would otherwise ignore a file whose modification time is a week older than the newest one's.
 MAX_FILE_AGE = "36500d"
 
+# By default Spark looks up the files of a backlog with one task each, which takes longer than reading them.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class BatchOrderError(RuntimeError):
     """Going on would lose or repeat rows, because batch numbers do not follow on from the stored ones."""
@@ -57,7 +61,8 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self.start(landing).awaitTermination()
+        with temporary_setting(self.spark, LISTING_TASKS_SETTING, str(task_count(self.spark))):
+            self.start(landing).awaitTermination()
 
     @abstractmethod
     def _process(self, rows: DataFrame, batch: int) -> None:
