@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -12,8 +13,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import frame
 from tillroll.operators import distribution, features, joins, ordering, ranking, regression, rows, splits
 from tillroll.operators.correlation import correlation_matrix
+from tillroll.operators.intervals import label_by_period
 from tillroll.operators.kruskal import kruskal_wallis
-from tillroll.schemas import MissingColumnsError
+from tillroll.schemas import INPUT_TABLES, MissingColumnsError
 
 _chance = random.Random(3)
 _KEYS = ["hot"] * 12 + [None, *"abcdefghijklmnopqrstuvw"]
@@ -71,6 +73,33 @@ def test_salted_lookup_splits_a_hot_key_over_tasks(spark, skewed):
     assert len({task for key, task in tasks if key == "hot"}) > 1
 
 
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_seen_and_unseen_rows_match_null_keys(spark, configure, limit):
+    configure(joins.BROADCAST_SETTING, limit)
+    stored = frame(spark, [("a", 1), (None, 2), ("b", 3)], "key string, n int")
+    arrived = frame(spark, [(None, 4), ("b", 5), ("", 6)], "key string, n int")
+    assert_same_rows(joins.seen_rows(stored, arrived, ["key"]), [(None, 2), ("b", 3)])
+    assert_same_rows(joins.unseen_rows(arrived, stored, ["key"]), [("", 6)])
+
+
+def test_the_first_of_many_overlapping_periods_wins(spark):
+    chance = random.Random(5)
+    moments = [datetime(2011, 3, 26) + timedelta(seconds=20 * chance.randrange(9000)) for _ in range(700)]
+    periods = [(n, "c", f"p{n}", start, start + timedelta(seconds=20 * (n - 20))) for n, start in enumerate(moments)]
+    periods += [(1000, "c", "before", None, min(moments)), (1001, "open", "always", None, None)]
+    times = [None, datetime(1900, 1, 1), datetime(2200, 1, 1), *moments[::7], *(end for *_, end in periods[:700:7])]
+
+    def winner(calendar, time):
+        for _, own, name, start, end in periods:
+            if time and own == calendar and (start or time) <= time < (end or datetime.max):
+                return name
+        return "none"
+
+    lines = frame(spark, [(time,) for time in times], "t timestamp_ntz")
+    labelled = label_by_period(lines, "t", frame(spark, periods, INPUT_TABLES["promo_periods"]), "none")
+    assert_same_rows(labelled, [(time, name, winner(name, time)) for time in times for name in ("c", "open")])
+
+
 def test_broadcast_size_counts_nested_text(spark, configure):
     configure(joins.BROADCAST_SETTING, "1000")
     schema = "words array<struct<word: string>>"

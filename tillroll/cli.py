@@ -1,6 +1,6 @@
 """Run the retail analytics jobs from the command line or through spark-submit."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +131,7 @@ def _parser() -> ArgumentParser:
     stream, merge = command("stream", _stream), command("merge", _merge)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("landing", help="folder to watch")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, for example with '1 minute'")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, for example with '1 hour'")
     merge.add_argument("job", choices=LINE_JOBS)
     merge.add_argument("delivery", help="Parquet table of feed rows")
     merge.add_argument("--batch", type=int, required=True, help="the delivery's number, rising from 0")
@@ -139,8 +139,10 @@ def _parser() -> ArgumentParser:
         continuous.add_argument("output", help="the job's own folder")
         continuous.add_argument("--history", help="Parquet table of raw lines to start from")
 
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(queries.catalogue()), metavar="NAME", help="one of: %(choices)s")
+    query, catalogue = command("query", _query), queries.catalogue()
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {catalogue[name].__doc__.splitlines()[0]}" for name in sorted(catalogue))
+    query.add_argument("name", choices=catalogue, metavar="NAME", help="one of the queries below")
     query.add_argument("data_dir", help="folder of the Parquet input tables")
     query.add_argument("--output", help="folder in which to store the result")
     return parser

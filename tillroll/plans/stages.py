@@ -31,7 +31,7 @@ Results = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Options:
-    """The choices that a run can make."""
+    """The models' parameters. Without a ``silhouette_sample``, every customer is scored exactly."""
 
     neighbours: int = 14
     segments: int = 3

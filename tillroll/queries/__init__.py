@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries of this package by name."""
-    modules = [importlib.import_module(entry.name) for entry in pkgutil.iter_modules(__path__, f"{__name__}.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-        if function.__module__ != f"{__name__}.inputs"
-    }
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        if entry.name != "inputs":
+            found.update(inspect.getmembers(importlib.import_module(f"{__name__}.{entry.name}"), _is_query))
+    return found
+
+
+def _is_query(member: object) -> bool:
+    is_public_function = inspect.isfunction(member) and not member.__name__.startswith("_")
+    return is_public_function and list(inspect.signature(member).parameters) == ["spark", "data_dir"]

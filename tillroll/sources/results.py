@@ -30,7 +30,7 @@ class ResultStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.format = format
-        self._options = CSV_OPTIONS if format == "csv" else {}
+        self._options = {**CSV_OPTIONS, "inferSchema": True} if format == "csv" else {}
         self._schemas: dict[str, StructType] = {}
 
     def is_finished(self, name: str) -> bool:

@@ -49,7 +49,7 @@ class StreamJob(ABC):
         self._finished.set_marker(str(batch))
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Process new files in ``landing`` at an interval such as ``1 minute`` or, without one, until none is left."""
+        """Process new files in ``landing`` at an interval such as ``1 hour`` or, without one, until none is left."""
         if not self._checkpoint.has("offsets") and any(batch >= 0 for batch in self._batches()):
             raise BatchOrderError(f"{self.folder} holds batches whose numbers a new stream would use again")
         reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
