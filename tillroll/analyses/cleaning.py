@@ -112,10 +112,15 @@ def return_lines(clean: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """``n_lines`` and ``amount`` per ``outcome``: the first rule that drops a line, or ``kept``."""
+    """``n_lines`` and ``amount`` per ``outcome``: the first rule that drops a line, or ``kept``.
+
+    Copies of a line are summed rather than numbered, so even the most repeated line needs no task of its
+    own: the first copy is kept or excluded, and all the rest are duplicates.
+    """
     dropped_early = F.when(F.col("unreadable"), "unreadable_date").when(F.col("customer_id").isNull(), "no_customer")
     lines = enrich_lines(_dated(raw)).withColumn("early", dropped_early)
-    copies = lines.groupBy("early", *(F.when(F.col("early").isNull(), F.col(key)).alias(key) for key in LINE_KEY)).agg(
+    key_unless_dropped = [F.when(F.col("early").isNull(), F.col(name)).alias(name) for name in LINE_KEY]
+    copies = lines.groupBy("early", *key_unless_dropped).agg(
         F.count("*").alias("n_lines"),
         sum_amounts("total").alias("amount"),
         F.coalesce(F.min_by("total", "row_id"), F.lit(0)).alias("first_amount"),
@@ -138,7 +143,10 @@ def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
-    """Each line dropped as a repeat, with ``kept_row_id`` and whether price or customer disagree with it."""
+    """Each line dropped as a repeat, with ``kept_row_id`` and whether price or customer disagree with it.
+
+    Winners are aggregated and looked up, because a window would put all copies of a line in one task.
+    """
     columns = ["row_id", "unit_price", "customer_id"]
     known = drop_missing(_dated(raw), ["customer_id"]).select(*LINE_KEY, *columns, "unreadable")
     lines = materialize(known).filter(~F.col("unreadable"))

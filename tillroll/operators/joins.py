@@ -32,7 +32,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def seen_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose key is among the far fewer ``rows``. No key is frequent on either side."""
     wanted = rows.select(*keys)
-    return join_on(stored, F.broadcast(wanted) if fits_broadcast(wanted) else wanted, keys, "left_semi")
+    strategy = F.broadcast if fits_broadcast(wanted) else _never_broadcast
+    return join_on(stored, strategy(wanted), keys, "left_semi")
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,6 +62,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def _never_broadcast(df: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, on a low estimate of its own, a table that was measured as too large."""
+    return df.hint("merge")
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     slot = F.lit(_SLOT_BYTES).cast("bigint")
     if isinstance(data_type, StructType):
@@ -90,7 +96,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
     dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    return join_on(dealt, _never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -99,7 +99,10 @@ def summed_differences(rows: np.ndarray, axes: np.ndarray, size: np.ufunc) -> np
     """The matrix of ``size(row - point)`` summed over coordinates; ``axes`` holds a point per column."""
     total = np.zeros((len(rows), axes.shape[1]))
     term = np.empty_like(total)
-    for coordinates, axis in zip(rows.T, axes):
-        np.subtract(coordinates[:, None], axis, out=term)
-        total += size(term, out=term)
+    with np.errstate():
+        # NumPy copies broadcast rows that are shorter than its buffer, which halves the speed.
+        np.setbufsize(256)
+        for coordinates, axis in zip(rows.T, axes):
+            np.subtract(coordinates[:, None], axis, out=term)
+            total += size(term, out=term)
     return total
