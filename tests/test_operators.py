@@ -152,6 +152,7 @@ def test_histogram(spark, values, expected):
 @pytest.mark.parametrize("fraction, n_test", [(0.2, 180), (0.07, 63), (0.0001, 1), (0, 0), (1, 900)])
 def test_random_split_holds_out_the_highest_digests(skewed, monkeypatch, fraction, n_test):
     monkeypatch.setattr(splits, "DIGITS_PER_PASS", 1)
+    monkeypatch.setattr(splits, "STORED_DIGITS", 2)
     monkeypatch.setattr(splits, "MAX_SORTED_ROWS", 10)
     order = sorted((row[0] for row in SKEWED), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())
     expected = [(key, "train" if n < 900 - n_test else "test") for n, key in enumerate(order)]

@@ -18,6 +18,9 @@ TEST = "test"
 DIGITS_PER_PASS = 3
 MAX_SORTED_ROWS = 100_000
 
+# Rows keep only this many digits, which settle all but one comparison in four billion.
+STORED_DIGITS = 8
+
 
 def training_size(n: Column, test_fraction: float) -> Column:
     """How many of ``n`` rows are left when a share of them, rounded up, is held out."""
@@ -48,13 +51,14 @@ def random_split(df: DataFrame, key: str = "row_id", test_fraction: float = 0.2,
     are neither sorted nor shuffled: only the digest at the cut is looked for.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    hashed = materialize(df.withColumn("_digest", digest))
-    first = _first_test_row(hashed.select("_digest", key), _exact_share(test_fraction))
+    hashed = materialize(df.withColumn("_lead", F.substring(digest, 1, STORED_DIGITS)))
+    first = _first_test_row(hashed, digest, key, _exact_share(test_fraction))
     is_test = F.lit(False)
     if first is not None:
-        at_cut = F.col("_digest") == first[0]
-        is_test = (F.col("_digest") > first[0]) | (at_cut & (F.col(key) >= first[1]))
-    return hashed.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN)).drop("_digest")
+        lead = first[0][:STORED_DIGITS]
+        from_first = (digest > first[0]) | ((digest == first[0]) & (F.col(key) >= first[1]))
+        is_test = (F.col("_lead") > lead) | ((F.col("_lead") == lead) & from_first)
+    return hashed.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN)).drop("_lead")
 
 
 def train_and_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,12 +72,12 @@ def _exact_share(fraction: float) -> Decimal:
     return Decimal(str(fraction))
 
 
-def _first_test_row(digests: DataFrame, share: Decimal) -> tuple | None:
+def _first_test_row(rows: DataFrame, digest: Column, key: str, share: Decimal) -> tuple | None:
     """Radix selection of the lowest held-out (digest, key); None if no row is held out."""
     prefix, from_top = "", None
     while True:
-        longer = F.substring("_digest", 1, len(prefix) + DIGITS_PER_PASS)
-        buckets = sorted(digests.groupBy(longer).count().collect(), reverse=True)
+        longer = F.substring("_lead", 1, len(prefix) + DIGITS_PER_PASS)
+        buckets = sorted(rows.groupBy(longer).count().collect(), reverse=True)
         if from_top is None:
             from_top = math.ceil(sum(size for _, size in buckets) * share)
         if from_top == 0:
@@ -82,8 +86,8 @@ def _first_test_row(digests: DataFrame, share: Decimal) -> tuple | None:
             if from_top <= size:
                 break
             from_top -= size
-        digests = digests.filter(F.col("_digest").startswith(prefix))
+        rows = rows.filter(F.col("_lead").startswith(prefix))
         if size <= MAX_SORTED_ROWS:
-            return digests.orderBy(*map(F.desc, digests.columns)).offset(from_top - 1).first()
-        if len(prefix) >= 32:
-            raise ValueError(f"{digests.columns[1]} must be unique, but one value occurs {size} times")
+            return rows.select(digest, key).orderBy(digest.desc(), F.desc(key)).offset(from_top - 1).first()
+        if len(prefix) == STORED_DIGITS:
+            raise ValueError(f"{key} must be unique, but one value occurs about {size} times")
