@@ -38,8 +38,13 @@ def silhouette_scores(
     cluster. The score is null without another cluster, and 0 for a row that is alone in its own.
     """
     keys = [cluster, *features]
-    probes = _distinct_points(df, features, cluster)
-    others = None if among is None else _distinct_points(among, features, cluster).drop(*keys)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+
+    # Even a small sample is copied once per tile of the others, which one task should not do alone.
+    probes = _as_points(distinct(df).repartition(task_count(df.sparkSession)), features, cluster)
+    others = None if among is None else _as_points(distinct(among), features, cluster).drop(*keys)
     sums = _distance_sums(probes.drop(*keys), others)
 
     is_own = F.col("own") == F.col("other")
@@ -76,9 +81,8 @@ def sampled_silhouette(
     return scores.agg(F.count("*").alias("n_sampled"), F.avg("silhouette").alias("silhouette"))
 
 
-def _distinct_points(df: DataFrame, features: Sequence[str], cluster: str) -> DataFrame:
-    points = df.groupBy(cluster, *features).agg(F.count("*").alias("n_rows"))
-    return materialize(points.withColumn("point_id", F.monotonically_increasing_id())).withColumns(
+def _as_points(distinct: DataFrame, features: Sequence[str], cluster: str) -> DataFrame:
+    return materialize(distinct.withColumn("point_id", F.monotonically_increasing_id())).withColumns(
         {
             "cell": F.lit(0),
             "group": F.col(cluster).cast("bigint"),
