@@ -25,6 +25,7 @@ def local_session(
     """A session on this machine. The jobs need none of these settings to give right results."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
