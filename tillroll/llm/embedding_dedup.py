@@ -75,7 +75,8 @@ def _block_findings(placed: DataFrame, threshold: float, tile_rows: int) -> Data
     """In every cell, hold each tile of residents against each tile of the rows outside the core."""
     of_point = Window.partitionBy("node")
     home = F.max(F.when(F.col("is_resident"), F.col("cell"))).over(of_point)
-    placed = placed.withColumns({"home": home, "visited": F.collect_list("cell").over(of_point)})
+    visited = F.collect_list(F.when(~F.col("is_core"), F.col("cell"))).over(of_point)
+    placed = placed.withColumns({"home": home, "visited": visited})
     n_across, n_down = (F.ceil(F.col(size) / tile_rows) for size in ("n_outer", "n_residents"))
     placed = placed.filter(n_across > 0)
 
@@ -107,7 +108,7 @@ def _compare(residents: pa.Table, outer: pa.Table, threshold: float) -> pa.Table
 
 
 def _counts_here(residents: pa.Table, outer: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Count each link once: two residents meet twice, and so do two points that visit each other's homes."""
+    """Count each link once: two points meet twice if each is among the outer rows of the other's home."""
     homes = outer["home"].combine_chunks().dictionary_encode()
     visited = residents["visited"].combine_chunks()
     visits = np.zeros((len(residents), len(homes.dictionary) + 1), bool)
