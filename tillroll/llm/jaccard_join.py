@@ -72,7 +72,8 @@ def fragment_overlaps(pairs: DataFrame, sets: DataFrame, cuts: list[int]) -> Dat
     spread = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(len(cuts)))))
     joined = spread.join(segments.hint("merge"), ["node", "fragment"])
     joined = joined.join(segments.toDF("parent", "fragment", "other").hint("merge"), ["parent", "fragment"])
-    return joined.groupBy(*pairs.columns).agg(F.sum(F.size(F.array_intersect("segment", "other"))).alias("overlap"))
+    overlap = F.sum(F.size(F.array_intersect("segment", "other"))).alias("overlap")
+    return joined.groupBy(*pairs.columns).agg(overlap).filter(F.col("overlap") > 0)
 
 
 def _components(sets: DataFrame, percent: int, n_fragments: int) -> DataFrame:
