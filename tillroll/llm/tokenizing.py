@@ -5,7 +5,8 @@ punctuation after it. Texts cut at those places therefore encode to the same ids
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -15,16 +16,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tillroll.llm.text_batches import cut_bytes, joined_bytes, offsets_of
+from tillroll.llm.text_batches import cut_bytes, cut_lists, joined_bytes, offsets_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 128 * 1024 * 1024
-_BYTES_PER_CACHE_ENTRY = 150
-_SEGMENTS_PER_CALL = 100
+MAX_CACHE_BYTES = 32 * 1024 * 1024
+_WORDS_PER_SENTENCE = 64
+_TEXTS_PER_CALL = 16
+
+# Unicode normalisation never joins two of these.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?")*#$%&'))
@@ -62,9 +67,8 @@ class Encoder:
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self._ends_word = self._find_word_ends()
-        self._cache: dict[str, bytes] = {}
-        self._cache_bytes = 0
+        self._words = _WordEncoder.of(self.tokenizer)
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode a batch of texts."""
@@ -74,42 +78,68 @@ class Encoder:
         ids, id_bytes = joined_bytes(self._ids_of(segments.dictionary.cast(pa.large_string())).take(segments.indices))
         return Encoded(np.frombuffer(ids, ID_TYPE), cuts, id_bytes // ID_TYPE.itemsize, cuts.searchsorted(text_offsets))
 
-    def _find_word_ends(self) -> np.ndarray | None:
-        """For a tokenizer that marks word ends in place of white space, whether each id ends a word."""
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        if not suffix or self._plain_ids([" \t\n\v\f\r"]) != [[]]:
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        if self._known.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        keys = self._words.simplified(segments) if self._words else segments
+        numbered = pa.concat_arrays([self._known, keys]).dictionary_encode()
+        new, numbers = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
+        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        return self._known_ids.take(numbers)
+
+    def _encode_each(self, segments: pa.Array) -> pa.Array:
+        is_word = self._words.can_encode(segments) if self._words else np.zeros(len(segments), bool)
+        ids = list(_library_ids(self.tokenizer, segments.filter(~is_word).to_pylist()))
+        encoded = [_id_strings(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))]
+        if is_word.any():
+            encoded.append(self._words.encode(segments.filter(is_word)))
+        return pa.concat_arrays(encoded).take(np.where(is_word, len(ids) + is_word.cumsum(), (~is_word).cumsum()) - 1)
+
+
+@dataclass(frozen=True)
+class _WordEncoder:
+    """Hands plain words straight to the model of a tokenizer that marks word ends in place of white space.
+
+    That takes a quarter of the time. ``spelling`` is what the tokenizer's earlier steps make of each letter.
+    """
+
+    model: Tokenizer
+    spelling: dict[str, str]
+    ends_word: np.ndarray
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_WordEncoder | None":
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        has_added_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        if has_added_words or not (suffix and tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return None
+
+        def pre_tokens(text: str) -> list[str]:
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+        spelling = {letter: pieces[0] for letter in _LATIN_LETTERS if len(pieces := pre_tokens(letter)) == 1}
+        if pre_tokens(" \t\n\v\f\r" + "".join(spelling)) != ["".join(spelling.values())]:
             return None
-        vocabulary = self.tokenizer.get_vocab()
+        model, vocabulary = Tokenizer(tokenizer.model), tokenizer.get_vocab()
+        model.pre_tokenizer = WhitespaceSplit()
         marked = [number for token, number in vocabulary.items() if token.endswith(suffix)]
-        return np.isin(np.arange(max(vocabulary.values()) + 1), marked)
+        return cls(model, spelling, np.isin(np.arange(max(vocabulary.values()) + 1), marked))
 
-    def _ids_of(self, segments: pa.Array) -> pa.Array:
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        marks_words = self._ends_word is not None
-        keys = (pc.ascii_ltrim_whitespace(segments) if marks_words else segments).to_numpy(False).tolist()
-        new = set(keys).difference(self._cache)
-        words = set(filter(str.isalpha, new)) if marks_words else set()
-        for unknown, encode in ((list(words), self._encode_words), (list(new - words), self._encode_each)):
-            for first in range(0, len(unknown), _SEGMENTS_PER_CALL):
-                some = unknown[first : first + _SEGMENTS_PER_CALL]
-                ids, offsets = encode(some)
-                self._cache.update(zip(some, cut_bytes(ids, offsets * ID_TYPE.itemsize).to_numpy(False)))
-                self._cache_bytes += ids.nbytes + sum(map(len, some)) + _BYTES_PER_CACHE_ENTRY * len(some)
-        return pa.array(list(map(self._cache.__getitem__, keys)), pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words as one sentence, which takes half the time, and cut it at the word ends."""
-        ids = np.array(self._plain_ids([" ".join(words)])[0], ID_TYPE)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
-
-    def _encode_each(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._plain_ids(segments)
-        return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
-
-    def _plain_ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def simplified(self, segments: pa.Array) -> pa.Array:
+        """Segments with the same ids, of which more are equal."""
+        trimmed = pc.ascii_ltrim_whitespace(segments)
+        ignores_case = self.spelling["A"] == self.spelling["a"]
+        return pc.if_else(pc.utf8_is_alpha(trimmed), pc.ascii_lower(trimmed), trimmed) if ignores_case else trimmed
+
+    def can_encode(self, segments: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(segments, f"^[{''.join(self.spelling)}]+$").to_numpy(False)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_SENTENCE), len(words))
+        table = [self.spelling.get(chr(code), " ") for code in range(ord(max(self.spelling)) + 1)]
+        sentences = pc.binary_join(cut_lists(words.cast(pa.string()), cuts), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(_library_ids(self.model, [text.translate(table) for text in sentences])), ID_TYPE)
+        return _id_strings(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
 
 def encoder_factory(tokenizer_file: str | None = None) -> Callable[[], Encoder]:
@@ -125,6 +155,16 @@ def encoder_factory(tokenizer_file: str | None = None) -> Callable[[], Encoder]:
     return make_encoder
 
 
+def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    for first in range(0, len(texts), _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False):
+            yield encoding.ids
+
+
+def _id_strings(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return cut_bytes(ids, offsets * ID_TYPE.itemsize)
+
+
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     places = np.flatnonzero(data[1:] < ord("A")) + 1
     here, before = data[places], data[places - 1]
