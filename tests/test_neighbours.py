@@ -5,13 +5,17 @@ import math
 from collections import Counter
 from dataclasses import replace
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame, line, write_tables
+from tillroll.operators import neighbours
+from tillroll.operators.cells import Cells
 from tillroll.operators.classification import accuracy, classification_report, confusion_matrix
 from tillroll.operators.neighbours import FeatureSpace, NeighbourSearch
 from tillroll.queries import classifiers
@@ -81,6 +85,41 @@ def test_search_is_exact_when_cells_overflow_their_tiles_and_hold_fewer_than_k(s
     assert replace(search, min_recall=0.0).neighbours(*sides).count() == 45 * 25
 
 
+def test_distance_work_grows_linearly_through_several_levels_of_cells(spark, monkeypatch):
+    n_distances, nearest, fitted = spark.sparkContext.accumulator(0), neighbours._nearest, []
+
+    def counted(queries, radius, points, k):
+        n_distances.add(len(queries) * len(points))
+        return nearest(queries, radius, points, k)
+
+    def recorded(*arguments):
+        fitted.append(Cells.fit(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr(neighbours, "_nearest", counted)
+    monkeypatch.setattr(neighbours, "Cells", SimpleNamespace(fit=recorded))
+    search, work = NeighbourSearch(FeatureSpace.of_array("x"), k=3, tile_points=256, max_branches=4), []
+    for n_points in (2000, 8000):
+        rows = [(key, vector, 0) for key, vector in enumerate(np.random.default_rng(7).random((n_points, 2)).tolist())]
+        train, test, before = rows[n_points // 10 :], rows[: n_points // 10], n_distances.value
+        found = search.neighbours(frame(spark, train, POINTS), frame(spark, test, POINTS))
+        work.append(n_distances.value - before)
+        assert_same_rows(found, as_rows(brute_force(train, test, 3)))
+
+    assert len(fitted[-1].top.cells) < 10 and len(fitted[-1].levels) >= 2
+    assert max(size for _, size in fitted[-1].rows.dropna(subset="members").groupBy("cell").count().collect()) <= 256
+    assert 0 < work[1] < 8 * work[0] and work[1] < 400 * len(test)
+
+
+def test_a_cell_that_no_cut_can_part_is_searched_in_all_its_tiles(spark):
+    train = [(key, [float(key % 2), float(key)], 0) for key in range(200)]
+    test = [(900, [0.2, 0.0], 0), (901, [5.0, 0.0], 0)]
+    search = NeighbourSearch(FeatureSpace(["x"], F.slice("x", 1, 1)), k=5, tile_points=32)
+    first_axis = ([(key, vector[:1], label) for key, vector, label in side] for side in (train, test))
+    found = search.neighbours(frame(spark, train, POINTS), frame(spark, test, POINTS))
+    assert_same_rows(found, as_rows(brute_force(*first_axis, 5)))
+
+
 @pytest.mark.parametrize("kind", ["heavy tails", "dense"])
 def test_approximate_search_keeps_its_recall(spark, kind):
     train, test = scattered_points(kind, 3000, 5), scattered_points(kind, 400, 6)

@@ -1,63 +1,88 @@
-"""Partitioning points into spatial cells, so that a search can leave most of them alone.
+"""Partitioning points into spatial cells of bounded size, so that a search can leave most of them alone.
 
-Like Spark's range partitioner, the cuts come from a sample of bounded size. They decide only how work
-is shared out; the boxes that a search prunes by are measured on all points.
+Like Spark's range partitioner, cuts come from a sample of bounded size. The first cuts and their boxes travel
+with the tasks. Cells that are still too large are cut again on the executors, level by level, and the boxes
+of those levels stay in tables. Cuts decide only how work is shared out; boxes are measured on all points.
 """
 
 from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.tiles import as_matrix
-from tillroll.schemas import INT
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.ordering import with_ordinal
+from tillroll.operators.tiles import as_matrix, compare_in_tiles, row_blocks
+from tillroll.schemas import BIGINT
+from tillroll.session import materialize
 
 SAMPLE_PER_CELL = 32
 
-# Cells times dimensions never exceeds a small multiple of this, which bounds both the sample and the
-# boxes that travel with every task. Beyond it, cells grow and are searched in several tiles.
-MAX_CELL_COORDINATES = 1 << 18
+# One level cuts a cell into about this many at most, which bounds a sample and its boxes.
+MAX_BRANCHES = 2048
+
+_SMALLEST_SIDE = SAMPLE_PER_CELL // 4
+_CUTS_SCHEMA = "cell bigint, axes array<bigint>, thresholds array<double>, children array<bigint>"
 
 
 @dataclass(frozen=True)
 class Boxes:
-    """The bounding box and point count of every cell. An empty cell is infinitely far from everything."""
+    """The number, bounding box and point count of each of some cells."""
 
+    cells: np.ndarray
     low: np.ndarray
     high: np.ndarray
     sizes: np.ndarray
 
-    def gaps(self, low: np.ndarray, high: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The Manhattan distance from each given box (a row of ``low`` and ``high``) to each of ``cells``."""
-        apart = np.maximum(self.low[cells] - high[:, None], low[:, None] - self.high[cells])
+    @classmethod
+    def of(cls, table: pa.Table, number: str = "cell") -> "Boxes":
+        """From rows with a cell's ``number``, its ``low`` and ``high`` corners and its ``size``."""
+        low, high = (as_matrix(table[corner]) if len(table) else np.empty((0, 0)) for corner in ("low", "high"))
+        return cls(table[number].to_numpy(), low, high, table["size"].to_numpy())
+
+    def in_reach(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The (query, box, gap) of every box within a query's Manhattan reach, sorted by query.
+
+        Queries are taken in blocks of similar reach, each against only the boxes that near to all of them.
+        """
+        from_all = self._gaps(queries.min(axis=0, keepdims=True), queries.max(axis=0, keepdims=True), slice(None))[0]
+        by_reach = np.argsort(-reach)
+        hits, done = [], 0
+        while done < len(queries):
+            near = np.flatnonzero(from_all <= reach[by_reach[done]])
+            rows = by_reach[done:][next(row_blocks(len(queries), len(near) * queries.shape[1]))]
+            gaps = self._gaps(queries[rows], queries[rows], near)
+            row, column = np.nonzero(gaps <= reach[rows, None])
+            hits.append((rows[row], near[column], gaps[row, column]))
+            done += len(rows)
+        query, box, gap = map(np.concatenate, zip(*hits))
+        order = np.argsort(query)
+        return query[order], box[order], gap[order]
+
+    def _gaps(self, low: np.ndarray, high: np.ndarray, boxes: np.ndarray | slice) -> np.ndarray:
+        apart = np.maximum(self.low[boxes] - high[:, None], low[:, None] - self.high[boxes])
         return np.maximum(apart, 0, out=apart).sum(axis=2)
 
 
 @dataclass(frozen=True)
-class Cells:
+class Cuts:
     """A tree of cuts. Each node has an axis, a threshold and a lower child that the upper one follows.
 
     A node whose child is 0 is a cell.
     """
 
-    n_dimensions: int
     axes: np.ndarray
     thresholds: np.ndarray
     children: np.ndarray
 
     @classmethod
-    def fit(cls, points: DataFrame, cell_points: int) -> "Cells":
-        """Cells that each hold about ``cell_points`` of the rows of a table with a ``vector``."""
-        n_points, n_dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-        n_wanted = min(n_points // cell_points, MAX_CELL_COORDINATES // n_dimensions)
-        sample = np.empty((0, n_dimensions))
-        if n_wanted > 1:
-            fraction = min(1.0, n_wanted * SAMPLE_PER_CELL / n_points)
-            sample = as_matrix(points.sample(fraction, seed=0).select("vector").toArrow()["vector"])
-
+    def fit(cls, sample: np.ndarray) -> "Cuts":
+        """Cut until each cell holds about ``SAMPLE_PER_CELL`` of the sample."""
         nodes, parts = [], deque([sample])
         while parts:
             first_free, part = len(nodes) + len(parts), parts.popleft()
@@ -66,44 +91,124 @@ class Cells:
             if cut:
                 above = part[:, cut[0]] > cut[1]
                 parts += [part[~above], part[above]]
-        return cls(n_dimensions, *map(np.array, zip(*nodes)))
+        return cls(*map(np.array, zip(*nodes)))
 
-    def __len__(self) -> int:
-        return int((self.children == 0).sum())
+    def descend(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the cell that each vector lies in, and its distance to the nearest cut around it."""
+        nodes, margins = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+        while len(rows := np.flatnonzero(self.children[nodes])):
+            at = nodes[rows]
+            beyond = vectors[rows, self.axes[at]] - self.thresholds[at]
+            nodes[rows], margins[rows] = self.children[at] + (beyond > 0), np.minimum(margins[rows], np.abs(beyond))
+        return np.cumsum(self.children == 0)[nodes] - 1, margins
 
     def cell_of(self, vector: Column) -> Column:
         """The number of the cell that a vector lies in."""
-        if len(self) == 1:
-            return F.lit(0)
-        numbers = (np.cumsum(self.children == 0) - 1).astype(np.int32)
-
-        @F.arrow_udf(INT)
-        def descend(vectors: pa.Array) -> pa.Array:
-            matrix, nodes = as_matrix(vectors), np.zeros(len(vectors), np.int64)
-            while len(rows := np.flatnonzero(self.children[nodes])):
-                at = nodes[rows]
-                nodes[rows] = self.children[at] + (matrix[rows, self.axes[at]] > self.thresholds[at])
-            return pa.array(numbers[nodes])
-
-        return descend(vector)
-
-    def measure(self, points: DataFrame) -> Boxes:
-        """The boxes around the rows of a table with ``cell`` and ``vector``."""
-        shape = (len(self), self.n_dimensions)
-        boxes = Boxes(np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(len(self), np.int64))
-        corners = [", ".join(f"{end}(vector[{axis}])" for axis in range(self.n_dimensions)) for end in ("min", "max")]
-        extents = points.groupBy("cell").agg(*(F.expr(f"array({corner})") for corner in corners), F.count("*"))
-        for cell, low, high, size in extents.collect():
-            boxes.low[cell], boxes.high[cell], boxes.sizes[cell] = low, high, size
-        return boxes
-
-
-def cell_sizes(df: DataFrame, n_cells: int) -> np.ndarray:
-    """The number of rows in each ``cell``."""
-    sizes = np.zeros(n_cells, np.int64)
-    for cell, size in df.groupBy("cell").count().collect():
-        sizes[cell] = size
-    return sizes
+
+        @F.arrow_udf(BIGINT)
+        def number(vectors: pa.Array) -> pa.Array:
+            return pa.array(self.descend(as_matrix(vectors))[0])
+
+        return number(vector) if len(self.children) > 1 else F.lit(0).cast(BIGINT)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The ``rows`` in their cells, the boxes of the ``top`` level, and a table of boxes for each further one.
+
+    A row has its final ``cell``, its ``top_cell``, and a ``margin`` within which no other cell of that top cell lies.
+    """
+
+    rows: DataFrame
+    top: Boxes
+    levels: Sequence[DataFrame]
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        with_vector: Callable[[DataFrame], DataFrame],
+        is_point: Column,
+        cell_points: int,
+        max_points: int,
+        max_branches: int = MAX_BRANCHES,
+    ) -> "Cells":
+        """Cells of about ``cell_points`` of the rows that are points; the other rows are only placed.
+
+        A cell keeps over ``max_points`` only if no cut parts them. ``with_vector`` adds a ``vector`` to rows.
+        """
+        points = with_vector(rows).filter(is_point)
+        n_points, n_dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+        n_wanted, sample = min(n_points // cell_points, max_branches), np.empty((0, n_dimensions))
+        if n_wanted > 1:
+            sample = as_matrix(points.filter(_is_drawn(n_wanted, F.lit(n_points))).select("vector").toArrow()["vector"])
+        placed = with_vector(rows).withColumn("cell", Cuts.fit(sample).cell_of(F.col("vector"))).drop("vector")
+        cell = F.col("cell")
+        placed = with_vector(materialize(placed).withColumns({"top_cell": cell, "parent": cell, "margin": F.lit(np.inf)}))
+        top = _measure(placed.filter(is_point), n_dimensions).toArrow()
+        if not (top["size"].to_numpy() > max_points).any():
+            return cls(placed, Boxes.of(top), [])
+
+        finished, levels, boxes = [], [], rows.sparkSession.createDataFrame(top)
+        while not (crowded := boxes.filter(F.col("size") > max_points).select("cell", "size")).isEmpty():
+            n_branches = F.least(F.floor(F.col("size") / cell_points), F.lit(max_branches))
+            samples = lookup_join(placed.filter(is_point), crowded, ["cell"]).filter(_is_drawn(n_branches, F.col("size")))
+            cuts = _fit_each_cell(samples, boxes.agg(F.max("cell")).first()[0] + 1)
+            finished.append(lookup_join(placed, cuts.select("cell"), ["cell"], "left_anti"))
+            placed = with_vector(materialize(compare_in_tiles(placed, cuts, _descend_tile, placed.schema).drop("vector")))
+            boxes = materialize(_measure(placed.filter(is_point), n_dimensions))
+            levels.append(boxes)
+        return cls(reduce(DataFrame.unionByName, finished, placed), Boxes.of(top), levels)
+
+    def final_cells_in_reach(self, visits: DataFrame) -> DataFrame:
+        """Repeat each visit to a top ``cell`` for all its final cells within ``reach`` of the visit's ``vector``."""
+        arrived = []
+        for boxes in self.levels:
+            branches = boxes.select(F.col("parent").alias("cell"), F.col("cell").alias("point_id"), "low", "high", "size")
+            arrived.append(lookup_join(visits, branches.select("cell").distinct(), ["cell"], "left_anti"))
+            visits = materialize(compare_in_tiles(visits, branches, _branches_in_reach, visits.schema))
+        return reduce(DataFrame.unionByName, arrived, visits)
+
+
+def _is_drawn(n_cells: Column | int, n_points: Column) -> Column:
+    return F.pmod(F.xxhash64("vector", n_points), n_points) < n_cells * SAMPLE_PER_CELL
+
+
+def _measure(points: DataFrame, n_dimensions: int) -> DataFrame:
+    low, high = (", ".join(f"{end}(vector[{axis}])" for axis in range(n_dimensions)) for end in ("min", "max"))
+    corners = F.expr(f"array({low}) AS low"), F.expr(f"array({high}) AS high")
+    return points.groupBy("parent", "cell").agg(*corners, F.count("*").alias("size"))
+
+
+def _fit_each_cell(samples: DataFrame, first_free: int) -> DataFrame:
+    """The cuts of each cell that has any, and an unused range of numbers from ``first_branch`` on."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        cuts = Cuts.fit(as_matrix(sample["vector"]))
+        row = pa.table({"cell": sample["cell"][:1], **{name: [values] for name, values in vars(cuts).items()}})
+        return row[: int(len(cuts.children) > 1)]
+
+    fitted = materialize(samples.select("cell", "vector").groupBy("cell").applyInArrow(fit, _CUTS_SCHEMA))
+    (most_nodes,) = fitted.agg(F.max(F.size("children"))).first()
+    numbered = with_ordinal(fitted, ["cell"], "point_id")
+    return numbered.withColumn("first_branch", first_free + F.col("point_id") * (most_nodes or 0))
+
+
+def _descend_tile(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+    cuts = Cuts(*(fitted[name][0].values.to_numpy() for name in ("axes", "thresholds", "children")))
+    branches, margins = cuts.descend(as_matrix(rows["vector"]))
+    cells = branches + fitted["first_branch"][0].as_py()
+    return _replaced(rows, parent=rows["cell"], cell=cells, margin=np.minimum(margins, rows["margin"]))
+
+
+def _branches_in_reach(visits: pa.Table, branches: pa.Table) -> pa.Table:
+    boxes = Boxes.of(branches, "point_id")
+    visit, box, _ = boxes.in_reach(as_matrix(visits["vector"]), visits["reach"].to_numpy())
+    return _replaced(visits.take(visit), cell=boxes.cells[box])
+
+
+def _replaced(table: pa.Table, **columns) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)
 
 
 def _widest_cut(part: np.ndarray) -> tuple[int, float] | None:
@@ -111,7 +216,7 @@ def _widest_cut(part: np.ndarray) -> tuple[int, float] | None:
     ordered = np.sort(part, axis=0)
     n_below = np.arange(1, len(part))
     smaller_side = np.minimum(n_below, len(part) - n_below)
-    smaller_side[smaller_side < max(SAMPLE_PER_CELL // 4, len(part) // 64)] = 0
+    smaller_side[smaller_side < max(_SMALLEST_SIDE, len(part) // 64)] = 0
     scores = np.diff(ordered, axis=0) * smaller_side[:, None]
     row, axis = np.unravel_index(scores.argmax(), scores.shape)
     if scores[row, axis] <= 0:

@@ -4,6 +4,7 @@ In all of them null keys match each other, as they do in a ``GROUP BY``.
 """
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SLOT_BYTES = 8
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` with one or a few rows per key.
@@ -37,14 +40,16 @@ def seen_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in the much larger ``stored``. Keys are unique on both sides.
+    """The ``rows`` whose key is not in the much larger ``stored``. Keys are unique among ``rows``.
 
     While the new keys fit a broadcast, the stored ones are only scanned, never shuffled; the matches
     are a subset of the new keys and so fit as well. ``rows`` is read several times.
     """
     new_keys, stored_keys = rows.select(*keys), stored.select(*keys)
     if fits_broadcast(new_keys):
-        stored_keys = F.broadcast(join_on(stored_keys, F.broadcast(new_keys), keys, "left_semi"))
+        stored_keys = F.broadcast(join_on(stored_keys, F.broadcast(new_keys), keys, "left_semi").distinct())
+    else:
+        stored_keys = _never_broadcast(stored_keys.distinct())
     return join_on(rows, stored_keys, keys, "left_anti")
 
 
@@ -56,10 +61,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and compare its size with ``spark.tillroll.maxBroadcastBytes``."""
+    """Measure ``df``, once, and compare its size with ``spark.tillroll.maxBroadcastBytes``."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    (size,) = df.agg(F.sum(_bytes_of(F.struct(*df.columns), df.schema))).first()
-    return (size or 0) <= limit
+    if df not in _measured:
+        _measured[df] = df.agg(F.sum(_bytes_of(F.struct(*df.columns), df.schema))).first()[0] or 0
+    return _measured[df] <= limit
 
 
 def _never_broadcast(df: DataFrame) -> DataFrame:

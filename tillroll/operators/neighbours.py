@@ -1,17 +1,16 @@
 """Exact nearest neighbours by Manhattan distance, which MLlib does not offer.
 
 1. Rows with equal features collapse into one point; a training point keeps only its k lowest keys.
-2. Space is cut into cells, and every query point is searched in its own. That gives it a radius.
+2. Space is cut into cells of bounded size, and every query point is searched in its own. That gives it a radius.
 3. The few queries whose radius reaches the box of another cell are searched in those cells too.
 
 The work therefore grows with the number of distinct points, not with the number of pairs. In many dense
-dimensions no box can be ruled out, and step 3 becomes a full comparison in bounded tiles.
+dimensions no box can be ruled out, and step 3 becomes a full comparison in large tiles.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,33 +19,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from tillroll.operators.cells import Boxes, Cells, cell_sizes
+from tillroll.operators.cells import MAX_BRANCHES, Boxes, Cells
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import top_k
 from tillroll.operators.tiles import (
     TILE_POINTS,
     as_matrix,
+    compare_all,
     compare_in_tiles,
-    per_cell,
     row_blocks,
     summed_differences,
-    tile_of,
 )
-from tillroll.schemas import BIGINT, INT, schema_of
-from tillroll.session import materialize, run_together
+from tillroll.schemas import BIGINT, schema_of
+from tillroll.session import materialize
 
 # Distances are rounded to this many places before they are compared, so that rounding noise in the last
 # bits does not break a tie. Searches reach a little further, to see everything that rounds alike.
 DISTANCE_DIGITS = 9
 SLACK = 2 * 10.0**-DISTANCE_DIGITS
 
+# A query that still has this share of the top cells to search is compared with all points instead, in tiles
+# so many times larger than usual.
+UNPRUNABLE_SHARE = 0.5
+LARGE_TILE_FACTOR = 8
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The ``columns`` that determine a row's point, and its ``vector`` of finite doubles made from them."""
+    """The ``columns`` that determine a row's point, and its ``vector`` of finite doubles made from them.
+
+    Queries that share a point share one search, unless that is too rare to be worth joining on the columns.
+    """
 
     columns: Sequence[str]
     vector: Column
+    points_repeat: bool = True
 
     @classmethod
     def of_numbers(cls, *columns: str) -> "FeatureSpace":
@@ -56,7 +63,7 @@ class FeatureSpace:
     @classmethod
     def of_array(cls, column: str) -> "FeatureSpace":
         """The coordinates held in one array column."""
-        return cls([column], F.col(column).cast("array<double>"))
+        return cls([column], F.col(column).cast("array<double>"), points_repeat=False)
 
 
 @dataclass(frozen=True)
@@ -73,11 +80,16 @@ class NeighbourSearch:
     k: int = 14
     min_recall: float = 1.0
     tile_points: int = TILE_POINTS
+    max_branches: int = MAX_BRANCHES
+
+    @property
+    def query_columns(self) -> Sequence[str]:
+        """The columns by which a query row finds its :meth:`neighbour_lists` row."""
+        return self.space.columns if self.space.points_repeat else [self.key]
 
     def neighbours(self, train: DataFrame, queries: DataFrame) -> DataFrame:
         """A row per query and neighbour: key, ``place``, ``neighbour_<key>``, its label and ``distance``."""
-        lists = self.neighbour_lists(train, queries)
-        found = lookup_join(queries.select(self.key, *self.space.columns), lists, self.space.columns)
+        found = lookup_join(queries, self.neighbour_lists(train, queries), self.query_columns)
         return found.select(self.key, F.posexplode("neighbours").alias("position", "neighbour")).select(
             self.key,
             (F.col("position") + 1).alias("place"),
@@ -87,21 +99,31 @@ class NeighbourSearch:
         )
 
     def neighbour_lists(self, train: DataFrame, queries: DataFrame) -> DataFrame:
-        """A row per distinct query point: its feature columns and ``neighbours``.
+        """A row per distinct query point: its :attr:`query_columns` and ``neighbours``.
 
         That is an array of (``distance``, ``key``, ``label``), nearest first. Without training rows the
         result is empty.
         """
-        located, boxes, n_queries = self._locate(self._distinct_points(train, queries))
-        points = located.filter(F.col("members").isNotNull()).select("cell", "point_id", "vector", "members")
-        probes = located.filter(F.col("members").isNull()).drop("members")
-
-        home = materialize(self._search_home_cells(probes, points, boxes, n_queries))
-        is_affordable = F.size("cells") <= self._most_cells_to_visit(home, boxes)
-        goes_on = (F.size("cells") > 0) & (is_affordable | (F.size("neighbours") < self.k))
-        settled = home.filter(~goes_on).select("point", "neighbours")
-        widened = self._search_other_cells(home.filter(goes_on), points, boxes)
-        return settled.union(widened).select("point.*", "neighbours")
+        is_training = F.col("members").isNotNull()
+        cell_points = max(1, self.tile_points // (4 if self.min_recall >= 1 else 8))
+        distinct = self._distinct_points(train, queries)
+        cells = Cells.fit(distinct, self._with_vector, is_training, cell_points, self.tile_points, self.max_branches)
+        points = cells.rows.filter(is_training).select("cell", "point_id", "vector", "members")
+        home = self._search_home_cells(cells.rows.filter(~is_training).drop("members"), points, cells.top)
+
+        n_cells, is_short = F.col("n_cells"), F.size("neighbours") < self.k
+        costs = home.groupBy(n_cells, is_short).agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("n_doubtful")))
+        costs = sorted(costs.collect(), reverse=True)
+        most_cells = self._most_cells_to_visit(costs, cells.top)
+        pending = {count for count, short, *_ in costs if count and (short or count <= most_cells)}
+
+        goes_on = (n_cells > 0) & (is_short | (n_cells <= most_cells))
+        result = [*(F.col("point")[name].alias(name) for name in self.query_columns), "neighbours"]
+        if not pending:
+            return home.select(*result)
+        widened = self._search_other_cells(home.filter(goes_on), points, cells, pending)
+        unsettled = home.filter(goes_on).drop("neighbours").join(widened, "point_id")
+        return home.filter(~goes_on).select(*result).union(unsettled.select(*result))
 
     def _distinct_points(self, train: DataFrame, queries: DataFrame) -> DataFrame:
         """The training points, each with its ``members``, and the query points, each with its ``n_rows``."""
@@ -112,64 +134,58 @@ class NeighbourSearch:
         same_point = ["_hash", *columns]
         contenders = top_k(train.withColumn("_hash", F.xxhash64(*columns)), [self.key], self.k, same_point)
         training_points = contenders.groupBy(*same_point).agg(F.collect_list(member).alias("members"))
-        query_points = queries.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+        described_by = list(dict.fromkeys([*columns, *self.query_columns]))
+        query_points = queries.groupBy(*described_by).agg(F.count("*").alias("n_rows"))
 
-        identity = {"point_id": F.monotonically_increasing_id(), "point": F.struct(*columns)}
+        identity = {"point_id": F.monotonically_increasing_id(), "point": F.struct(*described_by)}
         both = training_points.unionByName(query_points, allowMissingColumns=True).withColumns(identity)
         return materialize(both.select(*identity, "members", "n_rows"))
 
-    def _locate(self, distinct: DataFrame) -> tuple[DataFrame, Boxes, np.ndarray]:
-        """The points in their cells, the boxes around each cell's training points and its number of queries."""
-        is_training = F.col("members").isNotNull()
-        vectors = self._with_vector(distinct)
-        cells = Cells.fit(vectors.filter(is_training), self.tile_points // 4)
-        in_cells = vectors.withColumn("cell", cells.cell_of(F.col("vector")))
-        located = self._with_vector(materialize(in_cells.drop("vector")))
-        boxes, n_queries = run_together(
-            located.sparkSession,
-            lambda: cells.measure(located.filter(is_training)),
-            lambda: cell_sizes(located.filter(~is_training), len(cells)),
-        )
-        return located, boxes, n_queries
-
-    def _search_home_cells(self, probes: DataFrame, points: DataFrame, boxes: Boxes, n_probes: np.ndarray) -> DataFrame:
-        """Search one tile's worth of each query's own cell and list the ``cells`` that could do better."""
-        n_tiles = [max(1, math.ceil(size / self.tile_points)) for size in boxes.sizes]
-        first_tile = points.filter(tile_of(per_cell(n_tiles, "int")) == 0)
-        sizes = zip(n_probes, np.minimum(boxes.sizes, self.tile_points))
-        schema = schema_of(
-            probes.select("point_id", "point", "n_rows").schema,
-            neighbours=_neighbours_type(points),
-            cells=ArrayType(INT),
-            n_doubtful=BIGINT,
-        )
-        search = partial(_search_home_tile, boxes=boxes, k=self.k)
-        return compare_in_tiles(probes, first_tile, sizes, search, schema, self.tile_points)
-
-    def _search_other_cells(self, unsettled: DataFrame, points: DataFrame, boxes: Boxes) -> DataFrame:
-        """Search every cell within each query's radius and merge the best of all tiles."""
-        radius = F.coalesce(F.get("neighbours", self.k - 1)["distance"], F.lit(float("inf")))
-        probes = self._with_vector(unsettled).select(
-            "point_id", "vector", radius.alias("radius"), F.explode("cells").alias("cell")
-        )
-        sizes = zip(cell_sizes(probes, len(boxes.sizes)), boxes.sizes)
+    def _search_home_cells(self, probes: DataFrame, points: DataFrame, top: Boxes) -> DataFrame:
+        """Search all of each query's own cell, and count and list the top ``cells`` that could do better."""
+        query = ["point_id", "point", "n_rows", "cell"]
+        outlook = {"n_cells": BIGINT, "cells": ArrayType(BIGINT), "n_doubtful": BIGINT}
+        schema = schema_of(probes.select(query).schema, neighbours=_neighbours_type(points), **outlook)
+        search = partial(_search_home_tile, top=top, k=self.k)
+        found = materialize(compare_in_tiles(probes, points, search, schema, self.tile_points))
+        if not (top.sizes > self.tile_points).any() or found.count() == probes.count():
+            return found
+
+        # Some cell that no cut could part took several tiles. What any one of them rules out is ruled out.
+        narrowest = found.groupBy("point_id").agg(F.min_by(F.struct(*query[1:], *outlook), "n_cells").alias("tile"))
+        return materialize(narrowest.select("point_id", "tile.*").join(self._best_of([found]), "point_id"))
+
+    def _search_other_cells(self, unsettled: DataFrame, points: DataFrame, cells: Cells, counts: set[int]) -> DataFrame:
+        """Search all that lies within each query's radius. ``counts`` are the values of ``n_cells`` among them."""
+        radius = F.get("neighbours", self.k - 1)["distance"]
+        reach = F.coalesce(_with_slack(radius), F.lit(np.finfo(float).max))
+        probes, query = self._with_vector(unsettled).withColumn("reach", reach), ["point_id", "vector", "reach"]
+        search = partial(_search_tile, k=self.k)
         schema = schema_of(point_id=BIGINT, neighbours=_neighbours_type(points))
-        found = compare_in_tiles(probes, points, sizes, partial(_search_tile, k=self.k), schema, self.tile_points)
-        best = top_k(found.select("point_id", F.inline("neighbours")), ["distance", "key"], self.k, ["point_id"])
-        lists = best.groupBy("point_id").agg(
-            F.sort_array(F.collect_list(F.struct("distance", "key", "label"))).alias("neighbours")
-        )
-        return unsettled.select("point_id", "point").join(lists, "point_id").drop("point_id")
 
-    def _most_cells_to_visit(self, home: DataFrame, boxes: Boxes) -> int:
-        """The lowest limit on cells per query that still proves ``min_recall``."""
+        found, most_listed = [], _most_cells_listed(cells.top)
+        if min(counts) <= most_listed:
+            pruned = probes.filter(F.col("n_cells") <= most_listed)
+            visits = pruned.select(*query, F.col("cell").alias("home"), F.explode("cells").alias("cell"))
+            visits = cells.final_cells_in_reach(visits).filter(F.col("cell") != F.col("home"))
+            found += [pruned, compare_in_tiles(visits, points, search, schema, self.tile_points)]
+        if max(counts) > most_listed:
+            unprunable = probes.filter(F.col("n_cells") > most_listed).select(query)
+            found.append(compare_all(unprunable, points, search, schema, LARGE_TILE_FACTOR * self.tile_points))
+        return self._best_of(found)
+
+    def _best_of(self, found: Sequence[DataFrame]) -> DataFrame:
+        candidates = reduce(DataFrame.union, (lists.select("point_id", F.inline("neighbours")) for lists in found))
+        best = top_k(candidates, ["distance", "key"], self.k, ["point_id"]).groupBy("point_id")
+        return best.agg(F.sort_array(F.collect_list(F.struct("distance", "key", "label"))).alias("neighbours"))
+
+    def _most_cells_to_visit(self, costs: Sequence[tuple], top: Boxes) -> int:
+        """The lowest limit on top cells per query that still proves ``min_recall``; the costliest come first."""
         if self.min_recall >= 1:
-            return len(boxes.sizes)
-        by_cost = home.groupBy(F.size("cells")).agg(F.sum("n_rows"), F.sum(F.col("n_rows") * F.col("n_doubtful")))
-        costs = sorted(by_cost.collect(), reverse=True)
-        n_returned = sum(n_rows for _, n_rows, _ in costs) * min(self.k, boxes.sizes.sum())
+            return len(top.cells)
+        n_returned = sum(n_rows for _, _, n_rows, _ in costs) * min(self.k, top.sizes.sum())
         allowance = (1 - self.min_recall) * n_returned
-        for n_cells, _, n_doubtful in costs:
+        for n_cells, _, _, n_doubtful in costs:
             allowance -= n_doubtful
             if allowance < 0:
                 return n_cells
@@ -186,37 +202,48 @@ def _neighbours_type(points: DataFrame) -> ArrayType:
     return ArrayType(schema_of(distance=DoubleType(), key=BIGINT, label=label))
 
 
+def _most_cells_listed(top: Boxes) -> int:
+    return int(UNPRUNABLE_SHARE * len(top.cells)) + 1
+
+
 def _search_tile(probes: pa.Table, points: pa.Table, k: int) -> pa.Table:
-    found = _nearest(as_matrix(probes["vector"]), probes["radius"].to_numpy(), points, k)
+    found = _nearest(as_matrix(probes["vector"]), probes["reach"].to_numpy(), points, k)
     return pa.table({"point_id": probes["point_id"], "neighbours": found})
 
 
-def _search_home_tile(probes: pa.Table, points: pa.Table, boxes: Boxes, k: int) -> pa.Table:
-    """The neighbours in one tile, the ``cells`` to search if that may not be all, and how many are in doubt."""
-    queries, home = as_matrix(probes["vector"]), probes["cell"][0].as_py()
+def _search_home_tile(probes: pa.Table, points: pa.Table, top: Boxes, k: int) -> pa.Table:
+    """The neighbours in one tile, the top ``cells`` to search if that may not be all, and how many are in doubt."""
+    queries = as_matrix(probes["vector"])
     found = _nearest(queries, np.full(len(queries), np.inf), points, k)
     offsets, distances = found.offsets.to_numpy(), found.values.field("distance").to_numpy()
     n_found, farthest = np.diff(offsets), distances[offsets[1:] - 1]
     reach = np.where(n_found == k, _with_slack(farthest), np.finfo(float).max)
 
+    query, box, gap = top.in_reach(queries, reach)
+    gap = np.where(top.cells[box] == probes["top_cell"][0].as_py(), probes["margin"].to_numpy()[query], gap)
+    query, box, gap = (values[gap <= reach[query]] for values in (query, box, gap))
+    n_cells = np.bincount(query, minlength=len(queries))
+    is_listed = n_cells[query] <= _most_cells_listed(top)
+
     # A neighbour is certain if nothing that is still unsearched can be nearer.
-    query, cell, gap = _cells_in_reach(queries, reach, boxes)
-    unsearched = (cell != home) | (len(points) < boxes.sizes[home])
     certain_within = np.full(len(queries), np.inf)
-    np.minimum.at(certain_within, query[unsearched], gap[unsearched])
+    np.minimum.at(certain_within, query, gap)
     is_doubtful = distances > np.repeat(certain_within, n_found)
-    is_unsettled = np.isfinite(certain_within[query])
     return (
-        probes.select(["point_id", "point", "n_rows"])
-        .append_column("neighbours", found)
-        .append_column("cells", _lists(query[is_unsettled], len(queries), pa.array(cell[is_unsettled])))
+        probes.append_column("neighbours", found)
+        .append_column("n_cells", pa.array(n_cells))
+        .append_column("cells", _lists(query[is_listed], len(queries), pa.array(top.cells[box[is_listed]])))
         .append_column("n_doubtful", pa.array(np.add.reduceat(is_doubtful, offsets[:-1])))
     )
 
 
 def _nearest(queries: np.ndarray, radius: np.ndarray, points: pa.Table, k: int) -> pa.ListArray:
     """For each query, the k nearest members of ``points`` that lie within its radius."""
-    query, point, distance = _nearest_points(queries, radius, as_matrix(points["vector"]), k)
+    vectors, candidates = as_matrix(points["vector"]), []
+    for first in range(0, len(points), TILE_POINTS):
+        query, point, distance = _nearest_points(queries, radius, vectors[first : first + TILE_POINTS], k)
+        candidates.append((query, point + first, distance))
+    query, point, distance = map(np.concatenate, zip(*candidates))
 
     # Each of those points stands for its members, which are ranked by distance and then by key.
     members = pc.list_flatten(points["members"]).combine_chunks()
@@ -250,30 +277,10 @@ def _nearest_points(queries: np.ndarray, radius: np.ndarray, points: np.ndarray,
     return map(np.concatenate, zip(*nearest))
 
 
-def _cells_in_reach(queries: np.ndarray, reach: np.ndarray, boxes: Boxes) -> tuple[np.ndarray, ...]:
-    """The (query, cell, gap) of every box within a query's reach, sorted by query.
-
-    Queries are taken in blocks of similar reach, each against only the boxes that near to the whole tile.
-    """
-    from_tile = boxes.gaps(queries.min(axis=0, keepdims=True), queries.max(axis=0, keepdims=True))[0]
-    by_reach = np.argsort(-reach)
-    hits, done = [], 0
-    while done < len(queries):
-        cells = np.flatnonzero(from_tile <= reach[by_reach[done]])
-        rows = by_reach[done:][next(row_blocks(len(queries), len(cells) * queries.shape[1]))]
-        gaps = boxes.gaps(queries[rows], queries[rows], cells)
-        row, column = np.nonzero(gaps <= reach[rows, None])
-        hits.append((rows[row], cells[column], gaps[row, column]))
-        done += len(rows)
-    query, cell, gap = map(np.concatenate, zip(*hits))
-    order = np.argsort(query)
-    return query[order], cell[order], gap[order]
-
-
 def _lists(owners: np.ndarray, n_lists: int, items: pa.Array) -> pa.ListArray:
     """Gather ``items`` into lists by their sorted ``owners``."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)).astype(np.int32), items)
 
 
-def _with_slack(distance: np.ndarray) -> np.ndarray:
+def _with_slack(distance: np.ndarray | Column) -> np.ndarray | Column:
     return distance * (1 + 1e-12) + SLACK

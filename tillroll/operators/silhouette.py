@@ -5,9 +5,9 @@ summed inside bounded tiles, so no pair is ever stored or shuffled, but scoring
 quadratic work. :func:`sampled_silhouette` is linear and is the one to use on many millions of points.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.tiles import as_matrix, compare_in_tiles, row_blocks, summed_differences
+from tillroll.operators.tiles import TILE_POINTS, as_matrix, compare_all, row_blocks, summed_differences
 from tillroll.schemas import BIGINT, schema_of
 from tillroll.session import materialize, task_count
 
-# Larger tiles mean fewer copies of each point in the shuffle; smaller ones keep all cores busy.
-MIN_TILE_POINTS = 1024
-MAX_TILE_POINTS = 65536
-PAIRS_PER_TASK = 8
+# Larger tiles mean fewer copies of each point in the shuffle. A pair of this size keeps a task busy for minutes.
+MAX_TILE_POINTS = 1 << 18
 
 _SUMS = schema_of(point_id=BIGINT, own=BIGINT, other=BIGINT, n_rows=BIGINT, distance=DoubleType())
 
@@ -45,7 +43,7 @@ def silhouette_scores(
     # Even a small sample is copied once per tile of the others, which one task should not do alone.
     probes = _as_points(distinct(df).repartition(task_count(df.sparkSession)), features, cluster)
     others = None if among is None else _as_points(distinct(among), features, cluster).drop(*keys)
-    sums = _distance_sums(probes.drop(*keys), others)
+    sums = compare_all(probes.drop(*keys), others, partial(_sum_tile, mirrored=among is None), _SUMS, MAX_TILE_POINTS)
 
     is_own = F.col("own") == F.col("other")
     to_clusters = sums.groupBy("point_id", "own", "other").agg(
@@ -84,39 +82,33 @@ def sampled_silhouette(
 def _as_points(distinct: DataFrame, features: Sequence[str], cluster: str) -> DataFrame:
     return materialize(distinct.withColumn("point_id", F.monotonically_increasing_id())).withColumns(
         {
-            "cell": F.lit(0),
             "group": F.col(cluster).cast("bigint"),
             "vector": F.array(*(F.col(name).cast("double") for name in features)),
         }
     )
 
 
-def _distance_sums(probes: DataFrame, points: DataFrame | None) -> DataFrame:
-    """Partial sums of each probe's distances to each cluster of ``points``, or of the probes themselves."""
-    n_probes, mirrored = probes.count(), points is None
-    points, n_points = (probes, n_probes) if mirrored else (points, points.count())
-    even_share = math.isqrt(n_probes * n_points // (PAIRS_PER_TASK * task_count(probes.sparkSession)))
-    tile_points = min(max(even_share, MIN_TILE_POINTS), MAX_TILE_POINTS)
-    compare = partial(_sum_tile, mirrored=mirrored)
-    return compare_in_tiles(probes, points, [(n_probes, n_points)], compare, _SUMS, tile_points, mirrored)
-
-
 def _sum_tile(probes: pa.Table, points: pa.Table, mirrored: bool) -> pa.Table:
-    """Sum one tile's distances per probe and, if the mirror image of the tile is skipped, per point too."""
+    """Sum two tiles' distances per probe and, if their mirror image is skipped, per point too."""
+    is_diagonal = mirrored and probes["tile"][0] == points["tile"][0]
+    points = probes if is_diagonal else points
     (probe_clusters, probe_weights), (point_clusters, point_weights) = _membership(probes), _membership(points)
-    both_ways = mirrored and probes["tile"][0] != points["tile"][0]
     rows, axes = as_matrix(probes["vector"]), np.ascontiguousarray(as_matrix(points["vector"]).T)
 
-    of_probes, of_points = np.empty((len(probes), len(point_clusters))), np.zeros((len(probe_clusters), len(points)))
-    for block in row_blocks(len(probes), len(points)):
-        squares = summed_differences(rows[block], axes, np.square)
-        distances = np.sqrt(squares, out=squares)
-        of_probes[block] = distances @ point_weights
-        if both_ways:
-            of_points += probe_weights[block].T @ distances
-
+    of_probes, of_points = np.zeros((len(probes), len(point_clusters))), np.zeros((len(probe_clusters), len(points)))
+    strips = [[slice(at, at + TILE_POINTS) for at in range(0, len(side), TILE_POINTS)] for side in (probes, points)]
+    for across, down in combinations_with_replacement(strips[0], 2) if is_diagonal else product(*strips):
+        for block in row_blocks(len(rows[across]), axes[:, down].shape[1]):
+            squares = summed_differences(rows[across][block], axes[:, down], np.square)
+            distances = np.sqrt(squares, out=squares)
+            of_probes[across][block] += distances @ point_weights[down]
+            if mirrored and not (is_diagonal and across == down):
+                of_points[:, down] += probe_weights[across][block].T @ distances
+
+    if is_diagonal:
+        return _as_rows(probes, of_probes + of_points.T, point_clusters, point_weights)
     sums = [_as_rows(probes, of_probes, point_clusters, point_weights)]
-    if both_ways:
+    if mirrored:
         sums.append(_as_rows(points, of_points.T, probe_clusters, probe_weights))
     return pa.concat_tables(sums)
 

@@ -4,9 +4,8 @@ Each task holds a bounded tile of either side, reduces their distances in NumPy
 reduction. Nearest neighbours and silhouettes are both built on this.
 """
 
-import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.session import task_count
+from tillroll.operators.joins import lookup_join
+from tillroll.session import materialize, task_count
 
 TILE_POINTS = 4096
 
@@ -27,61 +27,51 @@ DISTANCES_AT_ONCE = 1 << 15
 def compare_in_tiles(
     probes: DataFrame,
     points: DataFrame,
-    sizes: Iterable[tuple[int, int]],
     compare: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     tile_points: int = TILE_POINTS,
-    mirrored: bool = False,
 ) -> DataFrame:
     """Call ``compare`` on pairs of tiles such that each probe meets every point of its cell once.
 
-    Both tables have an integer ``cell`` and a ``point_id``; ``sizes`` counts each cell's probes and points.
-    A cell with too many of either is dealt by hash into several tiles, whose number a row carries as
-    ``tile``. With ``mirrored`` the tables are the same and two tiles meet in one order only.
+    Both tables have an integer ``cell`` and a ``point_id``, and are read twice. A cell with too many rows
+    on either side is dealt by hash into several tiles.
     """
-    layouts, n_pairs = [], 0
-    for cell_sizes in sizes:
-        across, down = (math.ceil(size / tile_points) if all(cell_sizes) else 0 for size in cell_sizes)
-        layouts.append({"first_pair": n_pairs, "probe_tile": across, "point_tile": down})
-        n_pairs += across * (across + 1) // 2 if mirrored else across * down
-    n_tasks = max(1, min(n_pairs, task_count(probes.sparkSession)))
-
-    layout = per_cell(layouts, "struct<first_pair: bigint, probe_tile: bigint, point_tile: bigint>")
-    row = F.col("point_tile")
-    row_start = F.shiftright(row * (row + 1), 1) if mirrored else row * layout["probe_tile"]
-    pair = layout["first_pair"] + row_start + F.col("probe_tile")
-
-    # Pairs cost about the same, so dealing them out in turn balances tasks better than hashing them would.
-    def grouped_by_pair(side: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            side.filter(layout[own] > 0)
-            .withColumn(own, tile_of(layout[own]))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), layout[other] - 1)))
-            .filter(F.col("probe_tile") <= row if mirrored else F.lit(True))
-            .select(*side.columns, own, pair, F.pmod(pair, n_tasks).cast("int"))
-            .toDF(*side.columns, "tile", "pair", "task")
-            .repartitionById(n_tasks, "task")
-            .groupBy("task", "pair")
-        )
-
-    no_rows = to_arrow_schema(schema).empty_table()
-
-    def compare_filled(left: pa.Table, right: pa.Table) -> pa.Table:
-        return compare(left, right).cast(no_rows.schema) if len(left) and len(right) else no_rows
+    sides = probes.select("cell", F.lit(True).alias("is_probe")).union(points.select("cell", F.lit(False)))
+    across, down = (F.ceil(F.count_if(side) / tile_points) for side in (F.col("is_probe"), ~F.col("is_probe")))
+    layout = sides.groupBy("cell").agg(across.alias("n_across"), down.alias("n_down"))
+    layout = materialize(layout.filter(F.least("n_across", "n_down") > 0))
 
-    probe_tiles = grouped_by_pair(probes, "probe_tile", "point_tile")
-    point_tiles = grouped_by_pair(points, "point_tile", "probe_tile")
-    return probe_tiles.cogroup(point_tiles).applyInArrow(compare_filled, schema)
+    pair = F.col("cell") + F.col("down") * F.col("n_across") + F.col("across")
+    laid_out = (lookup_join(side, layout, ["cell"]) for side in (probes, points))
+    return _meet(*laid_out, ["cell"], pair, task_count(probes.sparkSession), compare, schema)
 
 
-def per_cell(values: Sequence, data_type: str) -> Column:
-    """``values[cell]`` as a column."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>"), "cell")
-
+def compare_all(
+    probes: DataFrame,
+    points: DataFrame | None,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    max_tile_points: int,
+) -> DataFrame:
+    """Let every probe meet every point, in one pair of large tiles per task, so that rows are copied least.
 
-def tile_of(n_tiles: Column) -> Column:
-    """The tile, out of ``n_tiles``, to which the row's ``point_id`` is dealt."""
-    return F.pmod(F.hash("point_id"), n_tiles)
+    Without ``points`` the probes meet each other, and two tiles do so in one order only. A row carries the
+    number of its tile as ``tile``.
+    """
+    n_probes, n_tasks = probes.count(), task_count(probes.sparkSession)
+    n_points = n_probes if points is None else points.count()
+    even_share = math.sqrt(n_probes * n_points / n_tasks / (2 if points is None else 1))
+    tile_points = min(max(math.ceil(even_share), TILE_POINTS // 4), max_tile_points)
+    n_across, n_down = (max(1, math.ceil(size / tile_points)) for size in (n_probes, n_points))
+
+    across, down = F.col("across"), F.col("down")
+    pair, n_pairs = down * n_across + across, n_across * n_down
+    if points is None:
+        # A tile takes half the time against itself, so those pairs come last and fill the gaps.
+        points, n_pairs = probes, n_across * (n_across + 1) // 2
+        pair = F.when(across < down, F.shiftright(down * (down - 1), 1) + across).when(across == down, n_pairs - 1 - down)
+    layout = {"n_across": F.lit(n_across), "n_down": F.lit(n_down)}
+    return _meet(probes.withColumns(layout), points.withColumns(layout), [], pair, n_pairs, compare, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -106,3 +96,35 @@ def summed_differences(rows: np.ndarray, axes: np.ndarray, size: np.ufunc) -> np
             np.subtract(coordinates[:, None], axis, out=term)
             total += size(term, out=term)
     return total
+
+
+def _meet(
+    probes: DataFrame,
+    points: DataFrame,
+    keys: list[str],
+    pair: Column,
+    n_tasks: int,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Pairs of tiles cost about the same, so they are dealt out in turn by number, which beats hashing them."""
+
+    def grouped_by_pair(side: DataFrame, own: str, other: str) -> GroupedData:
+        columns = side.drop("n_across", "n_down").columns
+        return (
+            side.withColumn(own, F.pmod(F.hash("point_id"), f"n_{own}"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+            .select(*columns, own, pair, F.pmod(pair, n_tasks).cast("int"))
+            .toDF(*columns, "tile", "pair", "task")
+            .filter(F.isnotnull("pair"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "pair", *keys)
+        )
+
+    no_rows = to_arrow_schema(schema).empty_table()
+
+    def compare_filled(left: pa.Table, right: pa.Table) -> pa.Table:
+        return compare(left, right).select(schema.names).cast(no_rows.schema) if len(left) and len(right) else no_rows
+
+    tiles = grouped_by_pair(probes, "across", "down").cogroup(grouped_by_pair(points, "down", "across"))
+    return tiles.applyInArrow(compare_filled, schema)
