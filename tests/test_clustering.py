@@ -140,6 +140,14 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert_same_rows(kmeans.elbow(), [(2, 0, 2000, 0.1, 0.0), (2, 1, 1, 7.0, 0.0)])
 
 
+def test_every_elbow_fit_runs_until_it_has_settled(spark):
+    values = np.random.default_rng(3).random(4000)
+    curve = rows_of(on_a_line(spark, values).elbow([4, 7]))
+    for k in (4, 7):
+        centres = [[centre] for size, _, _, centre, _ in curve if size == k]
+        assert lloyd(values[:, None], centres)[1] == pytest.approx(np.array(centres), abs=1e-12)
+
+
 def test_refining_keeps_an_empty_centre_and_stops_at_the_round_limit(spark):
     kmeans = on_a_line(spark, [0, 1, 2, 9])
     refined = kmeans.refine([[0], [2], [100]], max_rounds=1).drop("x")
@@ -169,7 +177,8 @@ def test_silhouette_edge_cases(spark, values, clusters):
     assert_same_rows(silhouette_scores(df, ["x"]), [(x, *score) for x, score in zip(values, expected)])
 
 
-def test_silhouette_over_several_tiles_and_its_estimate(spark, as_if_large):
+def test_silhouette_over_several_tiles_and_its_estimate(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tillroll.operators.silhouette.TILE_POINTS", 300)
     generator = np.random.default_rng(2)
     clusters = generator.integers(0, 4, 3600)
     points = generator.normal(size=(3600, 2)) + 2 * clusters[:, None]

@@ -22,9 +22,6 @@ Centres = Sequence[Sequence[float]]
 MAX_ROUNDS = 300
 MAX_SETTLING_ROUNDS = 3000
 
-# A fit has stalled when a round lowers its inertia by less than this share.
-STALLED = 1e-3
-
 CANDIDATE_DRAWS = 3
 CANDIDATES_PER_DRAW = 128
 SEEDINGS_PER_START = 3
@@ -41,33 +38,29 @@ class KMeans:
     seed: int = 42
 
     def segments(self, k: int = 3, n_init: int = 10) -> DataFrame:
-        """Add each point's ``cluster`` from the best of ``n_init`` starts, run until no point moves.
+        """Add each point's ``cluster`` from the best of ``n_init`` starts, each run until no point moves.
 
         Clusters are numbered by ascending centre. Fewer than k distinct points get a cluster each.
         """
-
-        def is_beaten(fit: Assignment, fits: Sequence[Assignment]) -> bool:
-            return _has_stalled(fit) and any(other.inertia < fit.inertia for other in fits)
-
         with self._cached_coordinates() as coordinates:
             candidates, weights = self._candidates(coordinates, k)
             if not len(candidates):
                 return self.points.withColumn("cluster", F.lit(0))
             starts = _starts(candidates, weights, min(k, len(candidates)), n_init, self.seed)
-            fits = run_lloyd(coordinates, starts, MAX_SETTLING_ROUNDS, refill=True, may_stop=is_beaten)
+            fits = run_lloyd(coordinates, starts, MAX_SETTLING_ROUNDS, refill=True)
         centres = min(fits, key=lambda fit: fit.inertia).centres
         return assign_clusters(self.points, self.features, centres[_ascending(centres)]).drop("distance")
 
     def elbow(self, ks: Iterable[int] = range(2, 20)) -> DataFrame:
         """A row per ``k`` and ``cluster``: its size ``n``, its centre and the ``inertia`` for that k.
 
-        Each fit runs until it stalls. A k above the number of distinct points has no rows.
+        Each fit runs until no point moves, or for 300 rounds. A k above the number of distinct points has no rows.
         """
         ks = list(ks)
         with self._cached_coordinates() as coordinates:
             candidates, weights = self._candidates(coordinates, max(ks))
             starts = [_starts(candidates, weights, k, 1, self.seed)[0] for k in ks if k <= len(candidates)]
-            fits = run_lloyd(coordinates, starts, MAX_ROUNDS, refill=True, may_stop=lambda fit, _: _has_stalled(fit))
+            fits = run_lloyd(coordinates, starts, MAX_ROUNDS, refill=True)
 
         counts = {"k": pa.int32(), "cluster": pa.int32(), "n": pa.int64()}
         schema = pa.schema(counts | dict.fromkeys([*self.features, "inertia"], pa.float64()))
@@ -84,12 +77,16 @@ class KMeans:
         Adds ``cluster``, under the starting numbers, the ``distance`` to its final centre and the number
         of ``rounds``. A centre without members stays where it is.
         """
-        with self._cached_coordinates() as coordinates:
-            (fit,) = run_lloyd(coordinates, [np.array(centres, float)], max_rounds)
+        fit = self.settle(centres, max_rounds)
         distance = F.sqrt(F.get(_squared_distances(self.features, fit.means), "cluster"))
         assigned = assign_clusters(self.points, self.features, fit.centres)
         return assigned.withColumns({"distance": distance, "rounds": F.lit(fit.rounds)})
 
+    def settle(self, centres: Centres, max_rounds: int = MAX_ROUNDS) -> Assignment:
+        """The last round of :meth:`refine`; its ``means`` are the final centres."""
+        with self._cached_coordinates() as coordinates:
+            return run_lloyd(coordinates, [np.array(centres, float)], max_rounds)[0]
+
     @contextmanager
     def _cached_coordinates(self) -> Iterator[DataFrame]:
         coordinates = self.points.select(*(F.col(name).cast("double") for name in self.features)).persist()
@@ -145,10 +142,6 @@ def _squared_distances(features: Sequence[str], centres: Centres) -> Column:
     return F.array(*map(to, centres))
 
 
-def _has_stalled(fit: Assignment) -> bool:
-    return fit.gain <= STALLED * fit.inertia
-
-
 def _ascending(centres: np.ndarray) -> np.ndarray:
     return np.lexsort(centres.T[::-1])
 

@@ -4,7 +4,7 @@ Tasks assign their own points and return only per-cluster sums, so what is colle
 models, not of the data.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +23,8 @@ MAX_UNMERGED_PARTITIONS = 64
 class Assignment:
     """What giving every point to the nearest of ``centres`` adds up to.
 
-    ``means`` are the clusters' centroids, or the centre itself for an empty one. ``n_moved`` and ``gain``
-    compare with the round before: the points that changed cluster, and the fall in inertia.
+    ``means`` are the clusters' centroids, or the centre itself for an empty one. ``n_moved`` counts the
+    points that changed cluster since the round before.
     """
 
     centres: np.ndarray
@@ -32,33 +32,26 @@ class Assignment:
     sizes: np.ndarray
     inertia: float
     n_moved: int
-    gain: float
     rounds: int
 
 
 def run_lloyd(
-    coordinates: DataFrame,
-    starts: Sequence[np.ndarray],
-    max_rounds: int,
-    refill: bool = False,
-    may_stop: Callable[[Assignment, Sequence[Assignment]], bool] | None = None,
+    coordinates: DataFrame, starts: Sequence[np.ndarray], max_rounds: int, refill: bool = False
 ) -> list[Assignment]:
     """The last assignment of each start, on a table of doubles with one column per coordinate.
 
-    A model stops when no point moves, after ``max_rounds``, or when ``may_stop(model, all models)`` says so.
+    A model stops when no point moves, or after ``max_rounds``.
     With ``refill``, an empty cluster starts again from the point that is worst served.
     """
     latest: list[Assignment | None] = [None] * len(starts)
     running = dict(enumerate(starts))
+    n_partitions = coordinates.rdd.getNumPartitions()
     while running:
-        outcomes = _assign(coordinates, [(centres, latest[model]) for model, centres in running.items()])
-        for model, outcome in zip(running, outcomes):
-            latest[model] = outcome
-
+        outcomes = _assign(coordinates, n_partitions, [(centres, latest[model]) for model, centres in running.items()])
         for model, outcome in zip(list(running), outcomes):
+            latest[model] = outcome
             has_gap = refill and not outcome.sizes.all()
-            content = outcome.n_moved == 0 or (may_stop is not None and may_stop(outcome, latest))
-            if outcome.rounds >= max_rounds or (content and not has_gap):
+            if outcome.rounds >= max_rounds or (outcome.n_moved == 0 and not has_gap):
                 del running[model]
                 continue
             running[model] = outcome.means.copy()
@@ -87,7 +80,9 @@ def squared_distance_to(centres: np.ndarray, features: Sequence[str]) -> Column:
     return cost(F.struct(*(F.col(name).cast("double") for name in features)))
 
 
-def _assign(coordinates: DataFrame, models: Sequence[tuple[np.ndarray, Assignment | None]]) -> list[Assignment]:
+def _assign(
+    coordinates: DataFrame, n_partitions: int, models: Sequence[tuple[np.ndarray, Assignment | None]]
+) -> list[Assignment]:
     """One pass over the points for all models, each given as its centres and its previous assignment."""
     centre_pairs = [(centres, before and before.centres) for centres, before in models]
     ends = np.cumsum([2 + len(centres) + centres.size for centres, _ in models])
@@ -100,7 +95,7 @@ def _assign(coordinates: DataFrame, models: Sequence[tuple[np.ndarray, Assignmen
         yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
     sums = coordinates.mapInArrow(sum_partition, "slot bigint, total double")
-    if coordinates.rdd.getNumPartitions() > MAX_UNMERGED_PARTITIONS:
+    if n_partitions > MAX_UNMERGED_PARTITIONS:
         sums = sums.groupBy("slot").agg(F.sum("total").alias("total"))
     fetched = sums.toArrow()
     totals = np.bincount(fetched["slot"].to_numpy(), fetched["total"].to_numpy(), ends[-1])
@@ -124,6 +119,5 @@ def _from_flat_sums(sums: np.ndarray, centres: np.ndarray, before: Assignment |
         sizes=sizes.ravel().astype(np.int64),
         inertia=inertia,
         n_moved=int(sums[1]),
-        gain=before.inertia - inertia if before else np.inf,
         rounds=before.rounds + 1 if before else 1,
     )
