@@ -1,12 +1,13 @@
 """The inputs of the nearest-neighbour classifiers: a sales line's time of day, and labelled vectors."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.features import Categories, Scaler
+from tillroll.operators.features import Scaler, number_categories, one_hot, standardize
 from tillroll.operators.neighbours import FeatureSpace, NeighbourSearch
 from tillroll.operators.splits import random_split, train_and_test
 from tillroll.session import materialize, run_together
@@ -30,41 +31,49 @@ class LineEncoder:
     """Encodes a sales line as its scaled quantity, raw price and one-hot weekday, month and sale period."""
 
     scaler: Scaler
-    categories: Categories
+    categories: Mapping[str, Sequence[str]]
 
     @classmethod
     def fit(cls, train: DataFrame, vocabulary: DataFrame) -> "LineEncoder":
-        """Take the scaling from ``train`` alone, and the category lists from ``vocabulary``."""
-        fits = (lambda: Scaler.fit(train, ["quantity"]), lambda: Categories.fit(vocabulary, CATEGORIES))
-        return cls(*run_together(train.sparkSession, *fits))
-
-    def columns(self) -> dict[str, Column]:
-        """``quantity_z``, ``unit_price`` and the array of ``indicators``."""
-        return {
-            "quantity_z": self.scaler.z_score("quantity"),
-            "unit_price": F.col("unit_price").cast("double"),
-            "indicators": F.array(*self.categories.indicators().values()).cast("array<int>"),
-        }
+        """Take the scaling from ``train`` alone, and from ``vocabulary`` which of the calendar's labels occur."""
+        seen = vocabulary.select(*CATEGORIES).distinct().agg(*(F.sort_array(F.collect_set(name)) for name in CATEGORIES))
+        scaler, labels = run_together(train.sparkSession, lambda: Scaler.fit(train, ["quantity"]), seen.first)
+        return cls(scaler, dict(zip(CATEGORIES, labels)))
 
     def search(self, k: int, min_recall: float = 1.0) -> NeighbourSearch:
         """The search for a line's ``k`` nearest neighbours in this encoding."""
-        vector = F.array(self.scaler.z_score("quantity"), "unit_price", *self.categories.indicators().values())
+        labels = [(name, label) for name in CATEGORIES for label in self.categories[name]]
+        indicators = (F.col(name).eqNullSafe(label).cast("int") for name, label in labels)
+        vector = F.array(self.scaler.z_score("quantity"), "unit_price", *indicators)
         return NeighbourSearch(FeatureSpace([*NUMBERS, *CATEGORIES], vector), "row_id", LABEL, k, min_recall)
 
 
 def line_features(sales: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Every sales line with its ``split``, its encoded features and its ``label``."""
-    lines, encoder = _split_and_fit(sales, test_fraction, seed)
-    features = encoder.columns()
-    return lines.withColumns(features).select("row_id", "split", *features, F.col(LABEL).alias("label"))
+    lines = _split_lines(sales, test_fraction, seed)
+    scaled = standardize(lines, {"quantity": "quantity_z"}, fit_on=train_and_test(lines)[0])
+    price, label = F.col("unit_price").cast("double"), F.col(LABEL).alias("label")
+    return one_hot(scaled, CATEGORIES).select("row_id", "split", "quantity_z", price, "indicators", label)
+
+
+def line_indicator_names(sales: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """What each position of the ``indicators`` of :func:`line_features` means, and how many lines set it."""
+    tallies = {f"n_{split}": F.count_if(F.col("split") == split) for split in ("train", "test")}
+    lines = _split_lines(sales, test_fraction, seed).groupBy(*CATEGORIES)
+    combinations = materialize(lines.agg(*(tally.alias(name) for name, tally in tallies.items())))
+    values = combinations.unpivot(list(tallies), list(CATEGORIES), "column_name", "category")
+    counts = values.groupBy("column_name", "category").agg(*(F.sum(name).alias(name) for name in tallies))
+    names = number_categories(combinations, CATEGORIES)
+    return names.join(counts, ["column_name", "category"]).select(*names.columns, *tallies)
 
 
 def holdout_problem(
     sales: DataFrame, k: int = 14, min_recall: float = 1.0, test_fraction: float = 0.2, seed: int = 42
 ) -> Problem:
     """Predict the time of day of a random share of the sales lines from the rest."""
-    lines, encoder = _split_and_fit(sales, test_fraction, seed)
-    return Problem(*train_and_test(lines), encoder.search(k, min_recall))
+    lines = _split_lines(sales, test_fraction, seed)
+    train, test = train_and_test(lines)
+    return Problem(train, test, LineEncoder.fit(train, lines).search(k, min_recall))
 
 
 def scoring_problem(sales: DataFrame, new_sales: DataFrame, k: int = 14) -> Problem:
@@ -85,7 +94,5 @@ def vector_problem(embeddings: DataFrame, dimensions: int = 64, k: int = 14, see
     return Problem(*train_and_test(random_split(usable, "vec_id", seed=seed)), search)
 
 
-def _split_and_fit(sales: DataFrame, test_fraction: float, seed: int) -> tuple[DataFrame, LineEncoder]:
-    lines = random_split(sales.select(*LINE_COLUMNS), "row_id", test_fraction, seed)
-    train, _ = train_and_test(lines)
-    return lines, LineEncoder.fit(train, lines)
+def _split_lines(sales: DataFrame, test_fraction: float, seed: int) -> DataFrame:
+    return random_split(sales.select(*LINE_COLUMNS), "row_id", test_fraction, seed)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1000
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.ordering import with_ordinal
 
 
 @dataclass(frozen=True)
@@ -35,36 +36,35 @@ class Scaler:
         return (F.col(column).cast("double") - mean) / scale
 
 
-@dataclass(frozen=True)
-class Categories:
-    """The values that each column is known to take, in code-point order."""
-
-    values: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Categories":
-        """Find the non-null values. Too many for indicators to make sense is an error."""
-        seen = df.select(*columns).distinct().unpivot([], list(columns), "column", "value").dropna().distinct()
-        pairs = seen.orderBy("value").limit(MAX_CATEGORIES + 1).collect()
-        if len(pairs) > MAX_CATEGORIES:
-            raise ValueError(f"{', '.join(columns)}: more than {MAX_CATEGORIES} values to one-hot encode")
-        return cls({name: [value for column, value in pairs if column == name] for name in columns})
-
-    def indicators(self) -> dict[str, Column]:
-        """A 0/1 column ``<column>_<value>`` for every value. A null or unknown value sets none of them."""
-        return {
-            f"{column}_{value}": F.col(column).eqNullSafe(value).cast("int")
-            for column, values in self.values.items()
-            for value in values
-        }
-
-
 def standardize(df: DataFrame, columns: Mapping[str, str], fit_on: DataFrame | None = None) -> DataFrame:
     """Add z-scores, fitted on ``fit_on`` or else on ``df``. ``columns`` maps inputs to output names."""
     scaler = Scaler.fit(df if fit_on is None else fit_on, list(columns))
     return df.withColumns({scaled: scaler.z_score(name) for name, scaled in columns.items()})
 
 
-def one_hot(df: DataFrame, columns: Sequence[str], categories: Categories | None = None) -> DataFrame:
-    """Replace ``columns`` with their indicators, none dropped."""
-    return df.withColumns((categories or Categories.fit(df, columns)).indicators()).drop(*columns)
+def number_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for each non-null value of each column: ``ordinal``, ``column_name``, ``category``, ``indicator_name``.
+
+    Ordinals run from 0 through the columns in turn, and through each one's values, as text, in code-point order.
+    """
+    values = df.select(*(F.col(name).cast("string") for name in columns)).distinct()
+    seen = values.unpivot([], list(columns), "column_name", "category").dropna().distinct()
+    numbered = with_ordinal(seen, [F.array_position(F.lit(list(columns)), F.col("column_name")), "category"])
+    name = F.concat_ws("_", "column_name", "category").alias("indicator_name")
+    return numbered.select(F.col("ordinal").cast("int"), "column_name", "category", name)
+
+
+def one_hot(df: DataFrame, columns: Sequence[str], categories: DataFrame | None = None) -> DataFrame:
+    """Replace ``columns`` with the 0/1 array ``indicators``, and the ``positions`` of its ones.
+
+    The positions are those of ``categories``, by default :func:`number_categories` of ``df``; a null or unknown
+    value sets none. With very many categories, select only ``positions`` and the long array is never built.
+    """
+    categories = number_categories(df, columns) if categories is None else categories
+    for name in columns:
+        ordinals = categories.filter(F.col("column_name") == name).select("category", "ordinal").toDF(name, "_ordinal")
+        found = lookup_join(df.withColumn(name, F.col(name).cast("string")), ordinals, [name], "left")
+        df = found.withColumn(name, F.col("_ordinal")).drop("_ordinal")
+    zeros = F.array_repeat(F.lit(0), categories.count())
+    indicators = F.transform(zeros, lambda _, position: F.array_contains("positions", position).cast("int"))
+    return df.withColumn("positions", F.array_compact(F.array(*columns))).withColumn("indicators", indicators).drop(*columns)
