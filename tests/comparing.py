@@ -27,6 +27,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The tree of physical operators, one per line."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Plain tuples. Spark results go through Arrow, which leaves zone-free timestamps alone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from tests.comparing import physical_plan
+from tillroll.operators import ordering
 from tillroll.operators.joins import BROADCAST_SETTING
 from tillroll.session import local_session, temporary_setting
 
@@ -31,21 +33,41 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
+def as_if_large(configure, monkeypatch) -> None:
     """Makes small tables take the paths of large ones: many partitions and no broadcast."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(BROADCAST_SETTING, "0")
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of everything that is checkpointed, which the plan of a result no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return plans
+
+
+@pytest.fixture(scope="session")
+def samples() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def larger_dir(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

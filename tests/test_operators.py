@@ -49,6 +49,12 @@ def test_running_totals_within_groups(skewed):
     assert_same_rows(totals.select("id", "id_before", "id_tied", "id_all"), expected)
 
 
+def test_running_totals_of_decimals_are_exact(spark, as_if_large):
+    amount = Decimal("123456789012345678.901")
+    totals = ordering.with_running_totals(spark.range(500).withColumn("a", F.lit(amount)), ["id"], ["a"])
+    assert_same_rows(totals.select("id", "a_before", "a_all"), [(n, n * amount, 500 * amount) for n in range(500)])
+
+
 def test_alignment_runs_past_the_shorter_side(spark):
     left, right = frame(spark, [(9,), (4,), (6,)], "a int"), frame(spark, [("y",), ("x",)], "b string")
     assert_same_rows(ordering.align_by_position(left, right, ["a"], ["b"]), [(0, 4, "x"), (1, 6, "y"), (2, 9, None)])
@@ -166,11 +172,16 @@ def test_scaling_uses_the_population_deviation_of_the_fitted_rows(spark):
 
 
 def test_one_hot_keeps_every_value_in_code_point_order(spark):
-    encoded = features.one_hot(frame(spark, [(1, "b"), (2, "Z"), (3, None)], "id int, c string"), ["c"])
-    assert encoded.columns == ["id", "c_Z", "c_b"]
-    assert_same_rows(encoded, [(1, 0, 1), (2, 1, 0), (3, 0, 0)])
-    with pytest.raises(ValueError, match="one-hot"):
-        features.one_hot(spark.range(features.MAX_CATEGORIES + 1), ["id"])
+    df = frame(spark, [(1, "b", 7), (2, "Z", None), (3, None, None)], "id int, c string, a int")
+    categories = features.number_categories(df, ["c", "a"])
+    assert_same_rows(categories, [(0, "c", "Z", "c_Z"), (1, "c", "b", "c_b"), (2, "a", "7", "a_7")])
+    encoded = features.one_hot(df, ["c", "a"], categories)
+    assert_same_rows(encoded, [(1, [1, 2], [0, 1, 1]), (2, [0], [1, 0, 0]), (3, [], [0, 0, 0])])
+
+
+def test_one_hot_takes_any_number_of_categories(spark, as_if_large):
+    encoded = features.one_hot(spark.range(1001).withColumn("c", F.format_string("%04d", "id")), ["c"])
+    assert_same_rows(encoded, [(n, [n], [int(place == n) for place in range(1001)]) for n in range(1001)])
 
 
 def test_kruskal_wallis_with_ties_is_unchanged_by_an_increasing_transform(spark):

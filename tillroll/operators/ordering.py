@@ -1,20 +1,25 @@
 """Positions and running totals in a sort order, without the single task of an unpartitioned window.
 
-Rows are range-partitioned and checkpointed, so the ranges cannot change when a task is retried. Each
-partition then numbers its own rows, starting from the total of the partitions before it.
+Rows are shuffled once, into ranges that cannot change when a task is retried. Each range then numbers or
+sums its own rows, starting from the total of the ranges before it.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.operators.joins import join_on
 from tillroll.operators.rows import dedupe_keep_first
-from tillroll.session import materialize
+from tillroll.session import materialize, task_count
 
 Order = Sequence[Column | str]
 
+MIN_RANGE_ROWS = 20_000
+SAMPLE_PER_RANGE = 32
+
 
 def with_ordinal(df: DataFrame, order: Order, name: str = "ordinal") -> DataFrame:
     """Add each row's gap-free position from 0. ``order`` should end in a unique column."""
@@ -30,27 +35,33 @@ def with_ordinal(df: DataFrame, order: Order, name: str = "ordinal") -> DataFram
 
 
 def with_running_totals(
-    df: DataFrame, order: Order, columns: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[str], columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add three sums of each of ``columns``, taken within the row's ``by`` group.
+    """Add three sums of each of ``columns``, in ascending ``order`` within the row's ``by`` group.
 
     ``<column>_before`` covers the rows that sort strictly earlier, ``<column>_tied`` those that sort
     equal, the row included, and ``<column>_all`` the whole group. A group may be any size, but tied rows
     share a task, so count repeated values first and pass the counts.
     """
-    ranged = materialize(df.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()))
-    piece = Window.partitionBy(*by, "_part")
+    df = materialize(df)
+    n_rows = df.count()
+    n_ranges = max(1, min(math.ceil(n_rows / MIN_RANGE_ROWS), task_count(df.sparkSession)))
+    ranged = _with_range(df, [*by, *order], n_rows, n_ranges)
+    rows = ranged.repartitionById(n_ranges, "_part")
+    if n_ranges > 1:
+        rows = join_on(rows, F.broadcast(_offsets_of_split_groups(ranged, columns, by)), [*by, "_part"], "left")
+
+    piece = Window.partitionBy("_part", *by)
     up_to_row = piece.orderBy(*order)
     same_place = up_to_row.rangeBetween(Window.currentRow, Window.currentRow)
-
     totals = {}
     for name in columns:
         total, before, whole = F.sum(name), f"{name}_before", f"{name}_all"
-        totals[before] = F.coalesce(before, F.lit(0)) + total.over(up_to_row) - total.over(same_place)
-        totals[whole] = F.coalesce(whole, total.over(piece))
+        in_earlier_ranges, in_all_ranges = (F.col(known) if n_ranges > 1 else F.lit(None) for known in (before, whole))
+        totals[before] = F.coalesce(in_earlier_ranges, F.lit(0)) + total.over(up_to_row) - total.over(same_place)
+        totals[whole] = F.coalesce(in_all_ranges, total.over(piece))
         totals[f"{name}_tied"] = total.over(same_place)
-    offsets = F.broadcast(_offsets_of_split_groups(ranged, columns, by))
-    return join_on(ranged, offsets, [*by, "_part"], "left").withColumns(totals).drop("_part")
+    return rows.withColumns(totals).drop("_part")
 
 
 def distinct_in_order(df: DataFrame, column: str, order: str = "row_id") -> DataFrame:
@@ -63,6 +74,25 @@ def align_by_position(left: DataFrame, right: DataFrame, left_order: Order, righ
     return with_ordinal(left, left_order).join(with_ordinal(right, right_order), "ordinal", "left")
 
 
+def _with_range(df: DataFrame, keys: Sequence[str], n_rows: int, n_ranges: int) -> DataFrame:
+    """Add the number ``_part`` of each row's range, by a binary search among bounds taken from a sample.
+
+    Unlike the partition that ``repartitionByRange`` chooses, it is a column that a window can be told about.
+    """
+    key, ranged = F.struct(*keys), df.withColumn("_part", F.lit(0))
+    if n_ranges == 1:
+        return ranged
+    sample = df.sample(min(1.0, SAMPLE_PER_RANGE * n_ranges / n_rows), seed=0)
+    places = F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), lambda step: step / n_ranges * F.size("keys"))
+    picked = F.array_compact(F.transform(places, lambda place: F.get("keys", place.cast("int"))))
+    (as_json,) = sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).select(F.to_json(picked)).first()
+    bounds = F.sort_array(F.from_json(F.lit(as_json), ArrayType(df.select(*keys).schema)))
+    for bit in reversed(range((n_ranges - 1).bit_length())):
+        further = F.col("_part") + (1 << bit)
+        ranged = ranged.withColumn("_part", F.when(F.get(bounds, further - 1) < key, further).otherwise(F.col("_part")))
+    return ranged
+
+
 def _offsets_of_split_groups(ranged: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each piece of a group that spans partitions, the sums of the earlier pieces and of all pieces.
 
