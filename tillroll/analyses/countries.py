@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import mean_amount, sum_amounts
+from tillroll.functions.amounts import count_lines, mean_amount, sum_amounts
 from tillroll.operators.ranking import top_k, top_n_with_others
 from tillroll.operators.rows import drop_missing, exclude_values
 from tillroll.rules import HOME_COUNTRIES
@@ -30,7 +30,9 @@ def export_lines(lines: DataFrame, home: Collection[str] = HOME_COUNTRIES) -> Da
     return exclude_values(drop_missing(lines, ["country"]), "country", home)
 
 
-def country_metrics(sales: DataFrame, exclude: Collection[str] = HOME_COUNTRIES) -> DataFrame:
+def country_metrics(
+    sales: DataFrame, exclude: Collection[str] = HOME_COUNTRIES, n_lines: str | None = None
+) -> DataFrame:
     """Distinct invoices, revenue and the mean amount per line of every export country."""
     return (
         export_lines(sales, exclude)
@@ -38,14 +40,16 @@ def country_metrics(sales: DataFrame, exclude: Collection[str] = HOME_COUNTRIES)
         .agg(
             F.count_distinct("invoice_no").alias("n_invoices"),
             sum_amounts("total").alias("revenue"),
-            mean_amount(sum_amounts("total"), F.count("*")).alias("mean_line"),
+            mean_amount(sum_amounts("total"), count_lines(n_lines)).alias("mean_line"),
         )
     )
 
 
-def top_countries(sales: DataFrame, k: int = 10, rankings: Sequence[str] = COUNTRY_METRICS) -> DataFrame:
+def top_countries(
+    sales: DataFrame, k: int = 10, rankings: Sequence[str] = COUNTRY_METRICS, n_lines: str | None = None
+) -> DataFrame:
     """The ``k`` leading export countries by each of the named metrics; ties go to the lower name."""
-    metrics = country_metrics(sales).withColumn("exact_revenue", F.col("revenue"))
+    metrics = country_metrics(sales, n_lines=n_lines).withColumn("exact_revenue", F.col("revenue"))
     figures = metrics.unpivot(["country", "exact_revenue"], list(rankings), "ranking", "metric")
 
     # Beyond 15 digits a double cannot tell two revenues apart, so the decimal settles it.

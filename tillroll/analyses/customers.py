@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import mean_amount, sum_amounts
+from tillroll.functions.amounts import count_lines, mean_amount, sum_amounts
 from tillroll.operators.distribution import describe
 from tillroll.operators.ordering import distinct_in_order
 from tillroll.operators.ranking import top_k
@@ -19,7 +19,7 @@ def customer_features(sales: DataFrame, n_lines: str | None = None) -> DataFrame
 
     If a row of ``sales`` sums several lines, ``n_lines`` names the column that counts them.
     """
-    count = F.count("*") if n_lines is None else F.sum(n_lines)
+    count = count_lines(n_lines)
     return sales.groupBy("customer_id").agg(
         count.alias("n_lines"),
         sum_amounts("total").alias("total_spend"),

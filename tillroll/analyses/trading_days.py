@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.amounts import mean_amount, round_half_even, sum_amounts
+from tillroll.functions.amounts import count_lines, mean_amount, round_half_even, sum_amounts
 from tillroll.functions.dates import month_name, weekday_name
 from tillroll.operators.rows import drop_missing
 
@@ -62,15 +62,15 @@ def mean_daily_invoices(daily: DataFrame) -> DataFrame:
     )
 
 
-def mean_line_by_weekday(sales: DataFrame) -> DataFrame:
+def mean_line_by_weekday(sales: DataFrame, n_lines: str | None = None) -> DataFrame:
     """The mean amount of a sales line on each weekday, unrounded and in whole cents."""
-    amount, n_lines = sum_amounts("total"), F.count("*")
+    amount, count = sum_amounts("total"), count_lines(n_lines)
     return (
         drop_missing(sales, ["weekday"])
         .groupBy("weekday")
         .agg(
-            n_lines.alias("n_lines"),
-            mean_amount(amount, n_lines).alias("mean_line"),
-            round_half_even(amount, 2, n_lines).cast("decimal(18,2)").alias("mean_rounded"),
+            count.alias("n_lines"),
+            mean_amount(amount, count).alias("mean_line"),
+            round_half_even(amount, 2, count).cast("decimal(18,2)").alias("mean_rounded"),
         )
     )

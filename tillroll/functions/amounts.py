@@ -22,6 +22,11 @@ def sum_amounts(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount.cast(AMOUNT_SUM)), F.lit(0).cast(AMOUNT_SUM))
 
 
+def count_lines(n_lines: str | None = None) -> Column:
+    """Aggregate: the number of lines. If a row sums several, ``n_lines`` names the column that counts them."""
+    return F.count("*") if n_lines is None else F.sum(n_lines)
+
+
 def mean_amount(total: Column, count: Column) -> Column:
     """``total / count`` as a double; null for a count of 0.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,15 +16,30 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(combinations_with_replacement(columns, 2))
     numbers = df.select(*(F.col(name).cast("double") for name in columns))
-    stacked = [item for pair, (x, y) in enumerate(pairs) for item in (F.lit(pair), F.col(x), F.col(y))]
-    observations = numbers.select(F.stack(F.lit(len(pairs)), *stacked).alias("pair", "x", "y")).dropna()
-
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.covar_pop("x", "x") * F.covar_pop("y", "y")))
-    measured = observations.groupBy("pair").agg(
-        F.count("*").alias("n"),
-        F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
-    )
+
+    # Rows with nulls in the same columns are summarised together, and those few summaries pooled for each pair.
+    def side(name: str) -> Column:
+        moments = F.avg(name), F.covar_pop(name, name), F.min(name), F.max(name)
+        return F.struct(*moments).cast("struct<mean: double, variance: double, low: double, high: double>")
+
+    summaries = [
+        F.struct(F.lit(pair), F.count("*"), side(x), side(y), F.covar_pop(x, y)) for pair, (x, y) in enumerate(pairs)
+    ]
+    patterns = numbers.groupBy(*map(F.isnull, columns)).agg(F.array(*summaries).alias("pairs"))
+    parts = patterns.select(F.inline("pairs")).toDF("pair", "n", "x", "y", "covariance").dropna()
+
+    n, same_pair = F.col("n"), Window.partitionBy("pair")
+    means = {"dx": F.col("x.mean"), "dy": F.col("y.mean")}
+    shifts = {name: mean - F.sum(n * mean).over(same_pair) / F.sum(n).over(same_pair) for name, mean in means.items()}
+
+    def pooled(within: str, one: str, other: str) -> Column:
+        return F.sum(n * (F.col(within) + F.col(one) * F.col(other)))
+
+    both_vary = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    spread = F.sqrt(pooled("x.variance", "dx", "dx") * pooled("y.variance", "dy", "dy"))
+    pearson = F.try_divide(pooled("covariance", "dx", "dy"), spread)
+    clamped = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
+    measured = parts.withColumns(shifts).groupBy("pair").agg(F.sum(n).alias("n"), clamped.alias("correlation"))
 
     cells = [
         {"pair": pair, "row_name": row_name, "column_name": column_name}

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.analyses import (
     classifiers,
@@ -24,7 +25,7 @@ from tillroll.functions.amounts import sum_amounts
 from tillroll.operators.classification import classification_report, confusion_matrix, knn_classify
 from tillroll.operators.regression import forecast_holdout
 from tillroll.plans.long_form import figures, plotted_points
-from tillroll.session import materialize, materialize_together
+from tillroll.session import materialize, materialize_together, run_together
 
 Results = dict[str, DataFrame]
 
@@ -42,27 +43,46 @@ class Options:
 
 def report(clean: DataFrame, options: Options) -> Results:
     """The thirteen tables of the descriptive report, and all their figures in one."""
-    spark, sales = clean.sparkSession, sales_lines(clean)
-    shared = materialize_together(
-        spark, daily=lambda: trading_days.daily_revenue(sales), groups=lambda: returns.return_groups(clean)
-    )
-    sections = materialize_together(
-        spark,
+    of_lines, of_invoices = run_together(clean.sparkSession, lambda: _line_sections(clean), lambda: _invoice_sections(clean))
+    sections = of_lines | of_invoices
+    return {"descriptive_report": figures(sections), **sections}
+
+
+def _line_sections(clean: DataFrame) -> Results:
+    return materialize_together(
+        clean.sparkSession,
         dataset_info=lambda: profile.dataset_info(clean),
         describe_numeric=lambda: profile.describe_numeric(clean),
-        country_share=lambda: countries.country_share(clean),
-        top_customers=lambda: customers.top_customers(sales),
-        customer_spend_summary=lambda: customers.customer_spend_summary(sales),
-        top_countries=lambda: countries.top_countries(sales),
         return_summary=lambda: returns.return_summary(clean),
-        top_return_customers=lambda: returns.top_returners(shared["groups"], "customer_id"),
-        top_return_countries=lambda: returns.top_returners(shared["groups"], "country"),
-        mean_line_by_weekday=lambda: trading_days.mean_line_by_weekday(sales),
+    )
+
+
+def _invoice_sections(clean: DataFrame) -> Results:
+    """Ten tables from one pass over the lines, which sums each invoice's sales and keeps its returned amounts apart."""
+    spark, total = clean.sparkSession, F.col("total")
+    day = F.col("invoice_ts").cast("date").alias("invoice_ts")
+    grain = ["customer_id", "invoice_no", "country", day, "weekday", "year", "special_period"]
+    amount = F.when(F.max(total) >= 0, sum_amounts(total)).otherwise(F.max(total)).alias("total")
+    kind = F.when(total >= 0, 0).otherwise(total).alias("kind")
+    summed = materialize(clean.groupBy(*grain, kind).agg(amount, F.count("*").alias("n_lines")))
+
+    sales, groups = sales_lines(summed), returns.return_groups(summed).select(*returns.GROUP_KEY)
+    shared = materialize_together(
+        spark, daily=lambda: trading_days.daily_revenue(sales), spend=lambda: customers.customer_spend(sales)
+    )
+    return materialize_together(
+        spark,
+        customer_spend_summary=lambda: customers.customer_spend_summary(shared["spend"]),
+        country_share=lambda: countries.country_share(summed),
+        top_countries=lambda: countries.top_countries(sales, n_lines="n_lines"),
+        top_return_customers=lambda: returns.top_returners(groups, "customer_id"),
+        top_return_countries=lambda: returns.top_returners(groups, "country"),
+        mean_line_by_weekday=lambda: trading_days.mean_line_by_weekday(sales, "n_lines"),
+        special_period_invoices=lambda: sale_periods.special_period_invoices(sales),
+        top_customers=lambda: customers.top_customers(shared["spend"]),
         daily_invoice_summary=lambda: trading_days.daily_invoice_summary(shared["daily"]),
         mean_daily_invoices=lambda: trading_days.mean_daily_invoices(shared["daily"]),
-        special_period_invoices=lambda: sale_periods.special_period_invoices(sales),
     )
-    return {"descriptive_report": figures(sections), **sections}
 
 
 def charts(clean: DataFrame, options: Options) -> Results:
