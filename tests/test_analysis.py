@@ -71,12 +71,21 @@ def test_a_stage_leaves_the_results_of_others_untouched(spark, tmp_path):
     assert all(path.stat().st_mtime_ns == written for path, written in before.items())
 
 
-@pytest.mark.parametrize("mode", ["overwrite", "append"])
-def test_a_failed_write_is_never_taken_for_a_result(spark, tmp_path, mode):
+def test_a_failed_replacement_leaves_the_last_result_in_place(spark, tmp_path):
     store = ResultStore(spark, str(tmp_path))
     store.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="power cut"):
-        store.write("numbers", spark.range(3).filter(F.raise_error("power cut").isNull()), mode)
+        store.write("numbers", spark.range(9).filter(F.raise_error("power cut").isNull()))
+    assert_same_rows(store.write("numbers", store.read("numbers").filter("id > 0")), [(1,), (2,)])
+    (replaced,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(replaced)).count() == 3
+
+
+def test_a_failed_append_is_never_taken_for_a_result(spark, tmp_path):
+    store = ResultStore(spark, str(tmp_path))
+    store.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="power cut"):
+        store.write("numbers", spark.range(3).filter(F.raise_error("power cut").isNull()), "append")
 
     with pytest.raises(UnfinishedResultError):
         store.read("numbers")

@@ -12,11 +12,12 @@ from tillroll.queries import feed
 from tillroll.schemas import BIGINT, FEED_LINES, TEXT, schema_of
 from tillroll.sources import batches
 from tillroll.sources.batches import BatchTable, TotalsTable
+from tillroll.sources.folders import Folder
 from tillroll.sources.landing import cut_into_deliveries, land_feed_rows
 from tillroll.sources.tables import read_table
 from tillroll.streaming.job import BatchOrderError
-from tillroll.streaming.lines import CleanLines
-from tillroll.streaming.totals import CustomerFeatures, DailyRevenue, DaypartSales
+from tillroll.streaming.lines import CleanLines, CorrectedLines
+from tillroll.streaming.totals import CustomerFeatures, DailyRevenue, DaypartSales, InvoiceTotals
 from tillroll.streaming.words import WordFrequencies
 
 
@@ -33,7 +34,7 @@ def test_the_cut_into_batches_does_not_matter(spark, odd_dir, tmp_path, n_delive
     job, recorded = DailyRevenue(spark, str(tmp_path)), read_table(spark, odd_dir, "invoice_feed")
     for batch, rows in enumerate(cut_into_deliveries(recorded, "row_id", n_deliveries)):
         job.apply(rows, batch)
-    assert job.lines.batches() == list(range(n_deliveries))
+    assert job.lines.finished.latest() == n_deliveries - 1
     assert_same_rows(job.read(), run_sql(feed.STREAM_DAILY_REVENUE_SQL, odd_dir))
 
 
@@ -53,15 +54,59 @@ def test_replays_and_redeliveries_change_nothing(spark, tmp_path):
     assert rows_of(job.unreadable.read().select("row_id", "invoice_date")) == [(2, "soon")]
 
 
-def test_a_half_written_batch_is_not_read_and_is_written_again(spark, tmp_path):
-    rows = spark.range(2)
-    BatchTable(spark, str(tmp_path), rows.schema).append(0, rows)
-    (tmp_path / "batch=0" / "_SUCCESS").unlink()
-
-    table = BatchTable(spark, str(tmp_path), rows.schema)
-    assert table.read().count() == 0
-    table.append(0, rows)
-    assert_same_rows(table.read(), [(0, 0), (1, 0)])
+@pytest.mark.parametrize("n_moves", [0, 1, 2])
+def test_a_half_stored_batch_is_not_read_and_is_finished_by_its_replay(spark, tmp_path, monkeypatch, n_moves):
+    rows, steps = frame(spark, [(1, 10), (2, 20), (None, 30)], "part int, n int"), [Folder.move] * n_moves
+    table = BatchTable(spark, str(tmp_path), rows.schema, "part")
+    table.append(0, rows.filter("part = 1"))
+    with monkeypatch.context() as doomed, pytest.raises(OSError, match="disk unplugged"):
+        doomed.setattr(Folder, "move", lambda *arguments: (steps.pop() if steps else unplug_disk)(*arguments))
+        table.append(1, rows)
+
+    assert rows_of(table.read()) == [(1, 10, 0)]
+    table.append(1, rows)
+    assert_same_rows(table.read(), [(1, 10, 0), (1, 10, 1), (2, 20, 1), (None, 30, 1)])
+
+
+@pytest.mark.parametrize("job_type", [InvoiceTotals, DailyRevenue, CustomerFeatures])
+def test_a_batch_opens_only_the_days_and_customers_that_it_touches(spark, tmp_path, job_type):
+    job = job_type(spark, str(tmp_path))
+    job.load_history(frame(spark, [line(1)]))
+    touched = set(tmp_path.rglob("*.parquet"))
+    job.apply(delivery(spark, *(line(n, invoice_date=f"3/{n}/11 9:05", customer_id=n) for n in (6, 8))), 0)
+
+    # The other partitions are made unreadable for the length of the batch.
+    others = {path: path.read_bytes() for path in set(tmp_path.rglob("*.parquet")) - touched if "epoch=" not in str(path)}
+    assert len(others) >= 2
+    for path in others:
+        path.write_bytes(b"deliberately not Parquet")
+    job.apply(delivery(spark, line(20, invoice_no="1"), line(21, invoice_no="1", stock_code="B2")), 1)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same_rows(job.read().select("n_lines"), [(1,), (1,), (2,)])
+
+
+def test_a_cut_that_would_change_the_winner_is_refused(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_feed_rows(delivery(spark, line(9, invoice_no="1", unit_price=Decimal(99))).coalesce(1), landing)
+    land_feed_rows(delivery(spark, line(1)).coalesce(1), landing)
+    whole, cut = (CleanLines(spark, str(tmp_path / name)) for name in ("whole", "cut"))
+    whole.catch_up(landing)
+    assert rows_of(whole.read().select("row_id")) == [(1,)]
+    with pytest.raises(StreamingQueryException, match="row 1 should have won over the stored row 9"):
+        cut.start(landing, files_per_batch=1).awaitTermination()
+
+
+def test_deliveries_out_of_order_correct_the_table_and_log_each_change(spark, tmp_path):
+    job = CorrectedLines(spark, str(tmp_path))
+    deliveries = [[line(9, invoice_no="1"), line(4)], [line(5, invoice_no="1"), line(6, invoice_no="4")], [line(1)]]
+    for batch in (0, 1, 0, 2, 3):
+        job.apply(delivery(spark, *deliveries[batch % 3]), batch)
+    assert_same_rows(job.read().select("row_id"), [(1,), (4,)])
+    assert_same_rows(
+        job.change_log().select("delivery", "change", "row_id"),
+        [(0, "added", 9), (0, "added", 4), (1, "added", 5), (1, "removed", 9), (2, "added", 1), (2, "removed", 5)],
+    )
 
 
 def test_a_merge_stopped_midway_must_be_finished_before_the_next(spark, tmp_path, monkeypatch):
@@ -134,11 +179,11 @@ def test_only_lines_over_a_day_late_go_to_the_side_table(spark, tmp_path):
     assert rows_of(job.late_lines.read().select("row_id")) == [(2,)]
 
 
-def test_totals_write_changed_keys_only_and_read_from_the_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+def test_totals_write_changed_keys_only_and_read_the_last_epoch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "EPOCH_BATCHES", 2)
     table = TotalsTable(spark, str(tmp_path), schema_of(key=TEXT), schema_of(n=BIGINT))
     for batch, keys in enumerate([["a", "b", None], ["a"], ["c"], [None, None]]):
         table.add(batch, frame(spark, [(key, 1) for key in keys], "key string, n bigint"))
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 1), (None, 3)])
-    assert rows_of(spark.read.parquet(str(tmp_path / "batch=1"))) == [("a", 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "epoch=0" / "batch=1"))) == [("a", 2)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}

@@ -1,6 +1,7 @@
 """The export jobs against a plain reading of the same bytes with Python's csv module."""
 
 import csv
+import os
 import re
 from collections import Counter
 from decimal import Decimal
@@ -126,6 +127,21 @@ def test_landed_files_keep_their_bytes(spark, odd_dir, tmp_path):
     assert landed == {f"{file_id}.csv": text.encode("latin-1") for file_id, text in ODD_EXPORTS.items()}
 
 
+def test_a_relative_landing_path_is_the_one_that_spark_reads(spark, tmp_path, monkeypatch):
+    relative = os.path.relpath(tmp_path / "landing")
+    (tmp_path / "a/b/c/d").mkdir(parents=True)
+    monkeypatch.chdir(tmp_path / "a/b/c/d")
+    land_export_files(frame(spark, [(1, SMALL_SHOP.encode("latin-1"))], "file_id bigint, csv_bytes binary"), relative)
+    assert read_transactions_csv(spark, relative).count() == 13
+
+
+def test_only_a_leading_quote_opens_a_quoted_field(spark, tmp_path):
+    kept = {'7" TRAY': '7" TRAY', '7"" TRAY': '7"" TRAY', ' "x"': ' "x"', '"7"", x"': '7", x'}
+    records = "".join(f"1,A,{field},1,,1,1,France\n" for field in [*kept, '"7" TRAY"', '"open'])
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n{records}")
+    assert_same_rows(read_transactions_csv(spark, str(tmp_path)).select("row_id", "description"), enumerate(kept.values()))
+
+
 def test_quarantine_gives_a_reason_for_everything_left_out(spark, odd_folder, tmp_path):
     for _ in range(2):
         ingest.clean_exports(spark, odd_folder, str(tmp_path / "out"))
@@ -158,7 +174,10 @@ def test_partitioned_subfolders_are_refused(spark, tmp_path):
         read_transactions_csv(spark, str(tmp_path))
 
 
-def test_files_read_in_many_splits_keep_their_order(spark, tmp_path, configure, as_if_large):
+@pytest.mark.parametrize("headers_fit_a_broadcast", [True, False])
+def test_files_read_in_many_splits_keep_their_order(spark, tmp_path, configure, request, headers_fit_a_broadcast):
+    if not headers_fit_a_broadcast:
+        request.getfixturevalue("as_if_large")
     configure("spark.sql.files.maxPartitionBytes", "4000")
     for name, first in [("b.csv", 1200), ("a.csv", 800), ("10.csv", 400), ("9.csv", 0)]:
         records = "".join(f"{n},A,CAFÉ,1,,1,1,France\r\n" for n in range(first, first + 400))
@@ -169,6 +188,7 @@ def test_files_read_in_many_splits_keep_their_order(spark, tmp_path, configure,
 
 def test_clean_csv_round_trip_changes_nothing(spark, tmp_path):
     texts = [None, "", " a ", 'say "7"', '""', "a,b", "é木", "\\", "\\N", "NULL", "#x", "a\nb", "a\r\nb", "a\rb", "\t"]
+    texts += ['a\0"b', "\0\0", '\\"']
     rows = [line(n, stock_code=text, country=text, unit_price=Decimal("0.001")) for n, text in enumerate(texts)]
     rows += [line(20, invoice_date=None, quantity=None, unit_price=None), line(21, invoice_date="3/27/11 1:30")]
     clean = clean_transactions(frame(spark, rows))
@@ -184,5 +204,20 @@ def test_loader_takes_each_file_once_across_restarts(spark, tmp_path):
         loader = ExportLoader(spark, output)
         loader.catch_up(str(landing))
     assert_same_rows(loader.read().groupBy("file_id").count(), [(1, 13), (8, 13)])
-    assert sorted(row.file_id for row in loader.reports.read(loader.REFUSED_FILES).collect()) == [2, 9]
+    assert sorted(row.file_id for row in loader.refused_files.read().collect()) == [2, 9]
     assert rows_of(loader.rejected_records.read().select("line", "reason")) == [("1,2", "refused file")]
+
+
+def test_a_running_loader_quarantines_each_refused_file_once(spark, tmp_path):
+    landing, loader = tmp_path / "landing", ExportLoader(spark, str(tmp_path / "output"))
+    landing.mkdir()
+    stream = loader.start(str(landing), every="200 milliseconds")
+    try:
+        for name, text in [("1.csv", ""), ("2.csv", f"{HEADER},Country\n")]:
+            (landing / ".hidden").write_text(text)
+            (landing / ".hidden").rename(landing / name)
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    refused = loader.refused_files.read().select("file_id", "reason")
+    assert_same_rows(refused, [(1, "empty file"), (2, "header must have exactly one Country")])

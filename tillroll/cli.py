@@ -15,11 +15,12 @@ from tillroll.sources.results import WRITE_MODES, ResultStore
 from tillroll.streaming import totals
 from tillroll.streaming.exports import ExportLoader
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.lines import CleanLines
+from tillroll.streaming.lines import CleanLines, CorrectedLines
 from tillroll.streaming.words import WordFrequencies
 
 LINE_JOBS = {
     "clean-lines": CleanLines,
+    "corrected-lines": CorrectedLines,
     "customer-features": totals.CustomerFeatures,
     "daily-revenue": totals.DailyRevenue,
     "daypart-sales": totals.DaypartSales,

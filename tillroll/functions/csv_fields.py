@@ -11,8 +11,9 @@ from pyspark.sql.types import DataType, DecimalType
 # What the sales desks write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 
-# One field as in RFC 4180: in quotes with inner quotes doubled, or free of quotes and commas.
-FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# One field: in quotes with inner quotes doubled, or else up to the next comma. Only a leading quote is a
+# quote; any other, such as the inch mark in 7" TRAY, is text.
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 # A number without spaces, separators or an exponent.
 PLAIN_DECIMAL_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
@@ -28,8 +29,12 @@ def split_fields(line: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text of a field without its quotes; null for a null word, quoted or not."""
     is_null_word = field.isin(*NULL_WORDS, *(f'"{word}"' for word in NULL_WORDS))
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_null_word, None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(is_null_word, None).when(field.startswith('"'), unquoted(field)).otherwise(field)
+
+
+def unquoted(field: Column) -> Column:
+    """What a quoted field holds."""
+    return F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
 
 
 def exact_number(text: Column, data_type: DataType) -> Column:

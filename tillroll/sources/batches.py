@@ -1,127 +1,152 @@
 """Parquet tables that grow one numbered batch at a time, and for which replaying a batch is harmless.
 
-Batch n is the folder ``batch=n`` and counts only once Spark has marked it successful. It is computed from
-the batches before it alone, so after a stop it is either skipped as finished or written again alike.
+Rows lie in ``<partition>=<value>/batch=<n>``, so a batch opens only the partitions that it touches. It is
+computed from the batches before it alone, written aside and then moved in, and counts once it is logged.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import seen_rows, unseen_rows
 from tillroll.schemas import BIGINT, conform, schema_of
-from tillroll.session import materialize
-from tillroll.sources.folders import SUCCESS_MARKER, Folder
+from tillroll.session import materialize, task_count
+from tillroll.sources.folders import UNFINISHED, Folder
 
-# A table of totals is written out in full at every batch whose number is a positive multiple of this.
-SNAPSHOT_INTERVAL = 32
+# So many consecutive batch numbers make an epoch.
+EPOCH_BATCHES = 32
+
+# Spark's name for the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class BatchLog:
+    """Rising batch numbers as empty files, by epoch, so that the latest is found without listing them all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def has(self, batch: int) -> bool:
+        """Whether the number is logged."""
+        return self._folder.has(f"{batch // EPOCH_BATCHES}/{batch}")
+
+    def add(self, batch: int) -> None:
+        """Log a number."""
+        self._folder.set_marker(f"{batch // EPOCH_BATCHES}/{batch}")
+
+    def latest(self) -> int | None:
+        """The highest number, if any."""
+        for epoch in sorted(self._folder.names(), key=int, reverse=True):
+            if numbers := self._folder.names(epoch):
+                return max(map(int, numbers))
+        return None
 
 
 class BatchTable:
-    """An append-only table. ``partition`` names a column with few values, such as a month, to prune by."""
+    """An append-only table, partitioned by a date or integer column, or else by epoch.
+
+    Files are sorted by ``order``, so that a scan for some of those keys can skip row groups.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition: str = "epoch", order: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
         self.partition = partition
+        self.order = order
+        self.finished = BatchLog(spark, f"{path}/_finished")
         self._folder = Folder(spark, path)
-        self._finished: set[int] = set()
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch is stored in full."""
-        if batch not in self._finished and self._folder.has(f"batch={batch}/{SUCCESS_MARKER}"):
-            self._finished.add(batch)
-        return batch in self._finished
-
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        numbers = (int(name.removeprefix("batch=")) for name in self._folder.names() if name.startswith("batch="))
-        return sorted(filter(self.has, numbers))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given finished batches, or of all, each with its ``batch`` number."""
-        schema = schema_of(self.schema, batch=BIGINT)
-        paths = [self._path_of(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return self.spark.createDataFrame(pa.Table.from_pylist([], to_arrow_schema(schema)), schema)
-        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).select(schema.names)
+    def read(self, partitions: Collection | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` one, with their ``batch``; of some partitions or all."""
+        wanted = schema_of(self.schema, batch=BIGINT)
+        latest = self.finished.latest()
+        if partitions is None:
+            paths = [self._folder.path]
+        else:
+            names = (f"{self.partition}={NULL_PARTITION if value is None else value}" for value in partitions)
+            paths = [f"{self._folder.path}/{name}" for name in names if latest is not None and self._folder.has(name)]
+        if latest is None or not paths:
+            return self.spark.createDataFrame(pa.Table.from_pylist([], to_arrow_schema(wanted)), wanted)
+        rows = self.spark.read.schema(wanted).option("basePath", self._folder.path).parquet(*paths)
+        return rows.filter(F.col("batch") <= (latest if before is None else min(latest, before - 1))).select(wanted.names)
+
+    def read_near(self, rows: DataFrame, batch: int) -> DataFrame:
+        """What earlier batches stored in the partitions of ``rows``."""
+        is_first = self.finished.latest() is None
+        return self.read([] if is_first else [value for (value,) in rows.select(self.partition).distinct().collect()], batch)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch unless it is finished already. What a stopped attempt left behind is replaced."""
-        if not self.has(batch):
-            conform(rows, self.schema).write.parquet(self._path_of(batch), "overwrite", self.partition)
+        """Store a batch unless it is finished already. After a stop, go on from the last step that was completed."""
+        if self.finished.has(batch):
+            return
+        written = f"{UNFINISHED}/{batch}"
+        if not self._folder.has(written):
+            rows, attempt = conform(rows, self.schema), f"{written}-{uuid.uuid4().hex}"
+            if self.partition == "epoch":
+                rows = rows.withColumn("epoch", F.lit(batch // EPOCH_BATCHES))
+            else:
+                rows = materialize(rows).repartitionByRange(task_count(self.spark), self.partition, *self.order)
+            rows = rows.sortWithinPartitions(self.partition, *self.order)
+            rows.write.parquet(f"{self._folder.path}/{attempt}", partitionBy=self.partition)
+            self._folder.move(attempt, written)
+        for name in self._folder.names(written):
+            if name.startswith(f"{self.partition}="):
+                self._folder.move(f"{written}/{name}", f"{name}/batch={batch}")
+        self.finished.add(batch)
 
     def append_unseen(self, batch: int, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Store those of ``rows``, unique in ``keys``, whose key no earlier batch holds, and return them.
 
         Equal keys must have equal ``partition`` values, as only the partitions of ``rows`` are searched.
         """
-        if not self.has(batch):
-            earlier = self.batches_before(batch)
-            if earlier:
-                rows = materialize(rows)
-                rows = unseen_rows(rows, self.read(earlier).filter(self._may_match(rows, keys[0])), keys)
-            self.append(batch, rows)
-        return self.read([batch]).drop("batch")
-
-    def batches_before(self, batch: int) -> list[int]:
-        """The finished batches that a batch builds on."""
-        return [number for number in self.batches() if number < batch]
-
-    def _may_match(self, rows: DataFrame, key: str) -> Column:
-        """A filter for the scan of stored rows: the partitions of ``rows``, or else their range of ``key``."""
-        column = F.col(self.partition or key)
-        present = F.collect_set(column) if self.partition else F.array(F.min(column), F.max(column))
-        values, any_null = rows.agg(present, F.count_if(column.isNull()) > 0).first()
-        near = column.isin(values) if self.partition else column.between(*map(F.lit, values))
-        return near | column.isNull() if any_null else near
-
-    def _path_of(self, batch: int) -> str:
-        return f"{self._folder.path}/batch={batch}"
+        rows = materialize(rows)
+        unseen = materialize(unseen_rows(rows, self.read_near(rows, batch), keys))
+        self.append(batch, unseen)
+        return unseen
 
 
 class TotalsTable:
     """Running sums per key. A batch upserts only the keys it changes, and a key's latest row is current.
 
-    Periodic snapshots keep the number of folders that a reader must open bounded.
+    Name one of the keys as ``partition`` if their number grows with the lines: a batch then reads only the
+    partitions that it changes. Otherwise the first batch of each epoch writes all totals, and only that epoch is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: StructType, measures: StructType):
+    def __init__(self, spark: SparkSession, path: str, keys: StructType, measures: StructType, partition: str = "epoch"):
         self.keys = keys.names
         self.measures = measures.names
-        self._versions = BatchTable(spark, path, schema_of(keys, measures))
+        order = [name for name in self.keys if name != partition]
+        self.versions = BatchTable(spark, path, schema_of(keys, measures), partition, order)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._since_snapshot(self._versions.batches()))
+        return self._latest(self._last_epoch() if self.versions.partition == "epoch" else self.versions.read())
 
     def add(self, batch: int, changes: DataFrame) -> None:
         """Add the measures of ``changes`` to the totals of their keys, unless the batch is applied already."""
-        if self._versions.has(batch):
+        if self.versions.finished.has(batch):
             return
-        totals = self._summed(changes)
-        earlier = self._versions.batches_before(batch)
-        if earlier:
-            totals, stored = materialize(totals), self._since_snapshot(earlier)
-            if not _is_snapshot(batch):
+        totals, latest = self._summed(changes), self.versions.finished.latest()
+        if latest is not None:
+            totals, by_epoch = materialize(totals), self.versions.partition == "epoch"
+            stored = self._last_epoch() if by_epoch else self.versions.read_near(totals, batch)
+            if not by_epoch or batch // EPOCH_BATCHES == latest // EPOCH_BATCHES:
                 stored = seen_rows(stored, totals, self.keys)
             totals = self._summed(self._latest(stored).unionByName(totals))
-        self._versions.append(batch, totals)
+        self.versions.append(batch, totals)
 
-    def _since_snapshot(self, batches: Sequence[int]) -> DataFrame:
-        start = max((index for index, batch in enumerate(batches) if _is_snapshot(batch)), default=0)
-        return self._versions.read(batches[start:])
+    def _last_epoch(self) -> DataFrame:
+        return self.versions.read([(self.versions.finished.latest() or 0) // EPOCH_BATCHES])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return versions.groupBy(self.keys).agg(*(F.max_by(name, "batch").alias(name) for name in self.measures))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.measures))
-
-
-def _is_snapshot(batch: int) -> bool:
-    return batch > 0 and batch % SNAPSHOT_INTERVAL == 0

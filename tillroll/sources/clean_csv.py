@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import CLEAN_LINES, conform
 from tillroll.sources.folders import Folder
 
-# Spark's defaults would trim spaces, escape quotes with a backslash and cut fractions of a second.
+# Spark's defaults would trim spaces, escape quotes with a backslash, swallow a NUL before a quote and cut
+# fractions of a second.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -20,8 +22,7 @@ CSV_OPTIONS = {
 
 def write_clean_csv(clean: DataFrame, path: str) -> str:
     """Write the 14 clean columns as a folder of part files, replacing earlier output; returns ``path``."""
-    Folder(clean.sparkSession, path).require_replaceable()
-    conform(clean, CLEAN_LINES, "the clean table").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    Folder(clean.sparkSession, path).replace(conform(clean, CLEAN_LINES, "the clean table").write.options(**CSV_OPTIONS).csv)
     return path
 
 

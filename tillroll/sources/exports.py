@@ -1,7 +1,7 @@
 """Reading a folder of CSV exports whose files differ in column order, quoting and quality.
 
-Files are read as lines, so a huge one is split over many tasks. Every line meets its own file's header
-through a join, and columns are bound by name from there.
+Files are read as lines, so a huge one is split over many tasks. Headers are fetched from the start of
+each file; every line meets its own through a join, and columns are bound by name from there.
 
 A file whose name is a number, or starts with one and ``_``, has that number as its ``file_id``. Files
 are in order of ``file_id``; those without one follow in order of name.
@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import exact_number, field_value, split_fields
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import fits_broadcast, lookup_join
 from tillroll.operators.ordering import with_running_totals
 from tillroll.schemas import LINE_FIELDS, TEXT
 from tillroll.session import built_once, materialize
+from tillroll.sources.listing import list_files, with_first_line
 
 ENCODING = "ISO-8859-1"
 
@@ -49,7 +49,7 @@ class Exports:
 
     ``files`` has each file's ``refusal`` and ``lines`` each non-empty line, parsed, with the ``reason``
     to reject it. Both are null where all is well. A header line always has a reason, as its quantity is no
-    number, so it is never taken for a record.
+    number, so it is never taken for a record. The lines of a file split lie together and in order.
     """
 
     files: DataFrame
@@ -61,7 +61,7 @@ class Exports:
 
     def records_by_file(self) -> DataFrame:
         """The accepted records with a gap-free ``record_no`` from 0 in every file."""
-        numbered = self._numbered("record_no", by=["file"])
+        numbered = self._numbered("record_no", by=["file_name"])
         return numbered.select("file_name", "file_id", "record_no", *LINE_FIELDS.names)
 
     def refused_files(self) -> DataFrame:
@@ -74,20 +74,20 @@ class Exports:
         return _without_headers(rejected).select("file_name", "file_id", "line", "reason")
 
     def _numbered(self, name: str, by: Sequence[str]) -> DataFrame:
-        """Number the records of each file split, starting from the count in the splits before it."""
-        accepted = self.lines.filter(F.col("reason").isNull())
-        splits = accepted.groupBy("file_id", "file", "split_start").agg(F.count("*").alias("n"))
-        offsets = with_running_totals(splits, [F.asc_nulls_last("file_id"), "file", "split_start"], ["n"], by)
-        split = ["file", "split_start"]
-        position = F.row_number().over(Window.partitionBy(*split).orderBy("serial")) - 1
-        return accepted.join(offsets.select(*split, "n_before"), split).withColumn(name, F.col("n_before") + position)
+        """Number the records where they lie, starting from the count in the file splits before theirs."""
+        accepted = self.lines.filter(F.col("reason").isNull()).withColumn("serial", F.monotonically_increasing_id())
+        split = ["file_name", "split_start"]
+        splits = accepted.groupBy(F.isnull("file_id").alias("has_no_id"), "file_id", *split)
+        counted = splits.agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+        offsets = with_running_totals(counted, ["split_start"] if by else ["has_no_id", "file_id", *split], ["n"], by)
+        shifts = offsets.select(*split, (F.col("n_before") - F.col("first")).alias("shift"))
+        return lookup_join(accepted, shifts, split).withColumn(name, F.col("serial") + F.col("shift"))
 
 
 def read_exports(spark: SparkSession, folder: str, encoding: str = ENCODING) -> Exports:
     """Read and validate every file in ``folder`` against the declared export schema."""
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    exports = check_exports(with_file_details(text), encoding)
-    return Exports(_with_empty_files(exports.files, text), exports.lines)
+    text = with_file_details(spark.read.options(**TEXT_OPTIONS).text(folder))
+    return check_exports(text, read_headers(list_files(spark, folder), folder, encoding), encoding)
 
 
 def read_transactions_csv(spark: SparkSession, folder: str, encoding: str = ENCODING) -> DataFrame:
@@ -103,39 +103,49 @@ def read_csv_columns(
     Other fields are not validated, a record too short to reach a column gives null, and one with broken
     quoting is skipped. Returns the records and a report of the files that lack a column.
     """
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    lines = _decoded_lines(with_file_details(text), encoding)
-    files = materialize(bind_header(_headers(lines, encoding), columns))
+    lines = _decoded_lines(with_file_details(spark.read.options(**TEXT_OPTIONS).text(folder)), encoding)
+    files = materialize(bind_header(read_headers(list_files(spark, folder), folder, encoding), columns))
     values = {f"value_{index}": _bound_value(index) for index in range(len(columns))}
     parsed = (
         _with_headers(lines, files.filter(F.col("refusal").isNull()))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumns({"intact": F.col("fields").isNotNull(), **values})
-        .select("file", *_POSITION, "is_header", "intact", *values)
+        .select("file_name", *_POSITION, "is_header", "intact", *values)
     )
     records = _without_headers(materialize(parsed)).filter("intact").select(*values).toDF(*columns)
-    return records, refusals(_with_empty_files(files, text))
+    return records, refusals(files)
 
 
 def with_file_details(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text source the details of the file split that each line came from."""
     if text.columns != ["value"]:
         raise ValueError("exports are told apart by name, so they must lie in one folder without subfolders")
-    return text.select(
-        "value",
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+    encoded = F.col("_metadata.file_name")
+    name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+    return text.select("value", name.alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"))
+
+
+def read_headers(files: DataFrame, folder: str, encoding: str = ENCODING) -> DataFrame:
+    """For each ``file_name`` in ``folder``: its ``file_id``, and its first non-empty line as ``header``, if any."""
+    # The text source swallows a UTF-8 byte order mark. In any other encoding it belongs to the header,
+    # where it rightly gets the file refused instead of read as garbled text.
+    first, mark = F.col("first_line"), codecs.BOM_UTF8
+    as_scanned = F.when(F.substring(first, 1, len(mark)) == mark, F.substr(first, F.lit(len(mark) + 1))).otherwise(first)
+    header = as_scanned if codecs.lookup(encoding).name == "utf-8" else first
+    return with_first_line(files, folder).select(
+        "file_name",
+        F.regexp_extract("file_name", r"\A(-?\d+)(?:[._]|\z)", 1).try_cast("bigint").alias("file_id"),
+        F.decode(as_scanned, encoding).alias("first_line"),
+        F.decode(header, encoding).alias("header"),
     )
 
 
-def check_exports(text: DataFrame, encoding: str = ENCODING) -> Exports:
-    """Validate whole files, given as the unshuffled rows of :func:`with_file_details`."""
-    lines = _decoded_lines(text, encoding)
-    files = materialize(bind_header(_headers(lines, encoding)))
+def check_exports(text: DataFrame, headers: DataFrame, encoding: str = ENCODING) -> Exports:
+    """Validate whole files, given as the unshuffled rows of :func:`with_file_details` and by :func:`read_headers`."""
+    lines, files = _decoded_lines(text, encoding), materialize(bind_header(headers))
     checked = check_records(_with_headers(lines, files))
     rejected_text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    kept = ["file", "file_name", "file_id", *_POSITION, "is_header", *LINE_FIELDS.names, "reason", rejected_text]
+    kept = ["file_name", "file_id", *_POSITION, "is_header", *LINE_FIELDS.names, "reason", rejected_text]
     return Exports(files, materialize(checked.select(*kept)))
 
 
@@ -169,13 +179,6 @@ def refusals(files: DataFrame) -> DataFrame:
     return refused.select("file_name", "file_id", F.col("refusal").alias("reason"))
 
 
-def unread_files(text: DataFrame, files: DataFrame) -> DataFrame:
-    """The files listed by the text source that are not among ``files``, refused as empty."""
-    names = pa.array([path.rpartition("/")[2] for path in text.inputFiles()], pa.string())
-    listed = _with_identity(text.sparkSession.createDataFrame(pa.table({"file": names})))
-    return listed.join(files, "file_name", "left_anti").withColumn("refusal", F.lit("empty file"))
-
-
 def without_carriage_return(line: Column) -> Column:
     """A line without the first half of a CRLF line end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -210,38 +213,21 @@ def _decoded_lines(text: DataFrame, encoding: str) -> DataFrame:
     return decoded.withColumn("line", without_carriage_return(F.col("line")))
 
 
-def _headers(lines: DataFrame, encoding: str) -> DataFrame:
-    """Each file's first non-empty line as ``header``, null if it has none."""
-    first = F.min_by("line", F.when(F.col("line") != "", F.struct(*_POSITION)))
-
-    # The text source swallows a UTF-8 byte order mark. In any other encoding it belongs to the header,
-    # where it rightly gets the file refused instead of read as garbled text.
-    swallowed = F.max("file_size") > F.sum(F.octet_length("value") + 1)
-    mark = codecs.BOM_UTF8.decode(encoding, "replace").removeprefix("\ufeff")
-    header = F.concat(F.when(swallowed, mark).otherwise(""), first)
-    return _with_identity(lines.groupBy("file").agg(first.alias("first_line"), header.alias("header")))
-
-
-def _with_identity(files: DataFrame) -> DataFrame:
-    """Add ``file_name`` and ``file_id``, from the URL-encoded name that Spark reports as ``file``."""
-    name = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    number = F.regexp_extract("file", r"\A(-?\d+)(?:[._]|\z)", 1).try_cast("bigint")
-    return files.withColumns({"file_name": name, "file_id": number})
-
-
 def _with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    filled = lines.filter(F.col("line") != "").select("file", *_POSITION, "line")
-    bound = lookup_join(filled, files.drop("header"), ["file"])
-    return bound.withColumn("is_header", F.col("line") == F.col("first_line"))
+    """Keeps each split's lines together and in order, also if there are too many headers to broadcast."""
+    filled, files = lines.filter(F.col("line") != "").select("file_name", *_POSITION, "line"), files.drop("header")
+    if fits_broadcast(files):
+        bound = filled.join(F.broadcast(files), "file_name")
+    else:
+        split = ["file_name", "split_start"]
+        of_splits = filled.select(split).distinct().join(files.hint("merge"), "file_name")
+        bound = filled.repartition(*split).join(of_splits.hint("merge"), split).sortWithinPartitions(*split, "serial")
+    return bound.withColumn("is_header", F.col("line").eqNullSafe(F.col("first_line")))
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
     """Drop the first line of each file. Only lines that read like their header are shuffled for it."""
     lookalikes = lines.filter("is_header")
-    firsts = lookalikes.groupBy("file").agg(F.min(F.struct(*_POSITION)).alias("first")).select("file", "first.*")
-    return lines.filter(~F.col("is_header")).unionByName(lookalikes.join(firsts, ["file", *_POSITION], "left_anti"))
-
-
-def _with_empty_files(files: DataFrame, text: DataFrame) -> DataFrame:
-    """Add the files of zero bytes, which Spark lists but never reads."""
-    return files.unionByName(unread_files(text, files), allowMissingColumns=True)
+    firsts = lookalikes.groupBy("file_name").agg(F.min(F.struct(*_POSITION)).alias("first"))
+    repeats = lookalikes.join(firsts.select("file_name", "first.*"), ["file_name", *_POSITION], "left_anti")
+    return lines.filter(~F.col("is_header")).unionByName(repeats)

@@ -1,5 +1,10 @@
 """A folder on any file system that Spark can reach, for the few questions that need no Spark job."""
 
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, when every other file of a write is in place.
@@ -8,32 +13,34 @@ SUCCESS_MARKER = "_SUCCESS"
 # An append leaves the earlier success marker in place, so it flags its own unfinished work.
 APPEND_MARKER = "_APPENDING"
 
+# Beside a dataset: writes that have not taken its place yet, and the versions that others have replaced.
+UNFINISHED, REPLACED = "_unfinished", "_replaced"
+
 OUTPUT_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging")
 
 
 class Folder:
-    """Lists and marks a folder through the session's Hadoop file system and credentials."""
+    """Lists, marks and moves a folder through the session's Hadoop file system and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, on the default file system unless it names another."""
+        return self._files.makeQualified(self._as_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether the relative path ``name`` exists."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder does not exist."""
-        entries = self._files.listStatus(self._as_path(self.path)) if self.has(".") else []
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names of the entries of the folder or a subfolder; none if it does not exist."""
+        entries = self._files.listStatus(self._child(subfolder)) if self.has(subfolder) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def require_replaceable(self) -> None:
-        """Fail if the path holds anything but Spark's own output, so that a mistyped one wipes nothing."""
-        foreign = [name for name in self.names() if not name.startswith(OUTPUT_PREFIXES)]
-        if foreign:
-            raise FileExistsError(f"will not replace {self.path}: it holds {foreign[0]}, which is not job output")
-
     def set_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._child(name), False).close()
@@ -42,5 +49,37 @@ class Folder:
         """Remove the file that :meth:`set_marker` made."""
         self._files.delete(self._child(name), False)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename one relative path to another, which must not exist yet."""
+        target_path = self._child(target)
+        self._files.mkdirs(target_path.getParent())
+        if self._files.exists(target_path) or not self._files.rename(self._child(source), target_path):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Let ``write`` fill a new path beside this one, and swap it in once that has succeeded.
+
+        Nothing is deleted: an earlier version moves to ``_replaced``, also beside it. A path that holds
+        anything but Spark's own output is refused.
+        """
+        present = self.names()
+        foreign = [name for name in present if not name.startswith(OUTPUT_PREFIXES)]
+        if foreign:
+            raise FileExistsError(f"will not replace {self.path}: it holds {foreign[0]}, which is not job output")
+
+        parent, _, name = self.uri.rpartition("/")
+        version = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        write(f"{parent}/{UNFINISHED}/{version}")
+        if self.has("."):
+            self.move(".", f"../{REPLACED}/{version}")
+        self.move(f"../{UNFINISHED}/{version}", ".")
+
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's view of the same place, since Python tasks cannot reach Spark's own file systems."""
+        scheme, _, rest = self.uri.partition(":")
+        if scheme == "file":
+            return fs.LocalFileSystem(), rest.removeprefix("//")
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
     def _child(self, name: str):
-        return self._as_path(f"{self.path}/{name}")
+        return self._as_path(self.path if name == "." else f"{self.path}/{name}")

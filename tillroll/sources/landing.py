@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.sources.folders import Folder
+
 
 def land_export_files(archive: DataFrame, folder: str) -> None:
     """Write each row's ``csv_bytes`` unchanged to ``<folder>/<file_id>.csv``, from the executors.
@@ -16,7 +17,7 @@ def land_export_files(archive: DataFrame, folder: str) -> None:
     The sender's file name is not used, as it need be neither unique nor safe. A file is written under a
     hidden name and then renamed, so a reader never sees half of it and a retried task does no harm.
     """
-    file_system, path = _open_folder(folder)
+    file_system, path = Folder(archive.sparkSession, folder).for_tasks()
     file_system.create_dir(path)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,8 +34,8 @@ def land_export_files(archive: DataFrame, folder: str) -> None:
 
 
 def land_feed_rows(rows: DataFrame, folder: str) -> None:
-    """Add feed rows to a landing folder as Parquet files."""
-    rows.write.parquet(folder, "append")
+    """Add feed rows to a landing folder as one subfolder of Parquet files, which a stream sees all at once."""
+    Folder(rows.sparkSession, f"{folder}/delivery-{uuid.uuid4().hex}").replace(rows.write.parquet)
 
 
 def cut_into_deliveries(df: DataFrame, sequence: str, n: int) -> list[DataFrame]:
@@ -46,11 +47,3 @@ def cut_into_deliveries(df: DataFrame, sequence: str, n: int) -> list[DataFrame]
         part = df if low is None else df.filter(F.col(sequence) > low)
         parts.append(part if high is None else part.filter(F.col(sequence) <= high))
     return parts
-
-
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a Hadoop path, since Python tasks cannot reach Spark's own file systems."""
-    scheme, colon, rest = folder.partition(":")
-    if not colon or scheme == "file":
-        return fs.LocalFileSystem(), (rest.removeprefix("//") if colon else folder)
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else folder)

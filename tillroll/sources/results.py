@@ -44,12 +44,14 @@ class ResultStore:
         return self.spark.read.load(f"{self.folder}/{name}", self.format, self._schemas.get(name), **self._options)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Replace the result or append to it, leaving all others alone; returns it as read back."""
+        """Replace the result or append to it, leaving all others alone; returns it as read back.
+
+        The earlier result stays readable until its replacement is complete.
+        """
         check_write_mode(mode)
         result = self._folder_of(name)
         if mode == "overwrite":
-            result.require_replaceable()
-            df.write.save(result.path, self.format, mode, **self._options)
+            result.replace(lambda path: df.write.save(path, self.format, **self._options))
         else:
             if result.names():
                 self._require_finished(name)

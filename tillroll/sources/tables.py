@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import INPUT_TABLES, conform
-from tillroll.session import task_count
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -15,13 +14,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     declared = INPUT_TABLES[name]
     wanted = StructType([declared[column] for column in columns]) if columns else declared
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), wanted, name)
-
-
-def spread_over_cores(table: DataFrame) -> DataFrame:
-    """Deal out a table of long texts or whole files if it is stored in fewer files than there are cores.
-
-    One task reads a whole row group, and for such rows the work that follows dwarfs the shuffle.
-    """
-    spark = table.sparkSession
-    has_few_files = len(table.inputFiles()) < spark.sparkContext.defaultParallelism
-    return table.repartition(task_count(spark)) if has_few_files else table

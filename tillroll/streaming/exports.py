@@ -1,13 +1,14 @@
 """Loading CSV exports as they land, each file exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.schemas import BIGINT, LINE_FIELDS, TEXT, schema_of
 from tillroll.session import run_together
 from tillroll.sources.batches import BatchTable
-from tillroll.sources.exports import TEXT_OPTIONS, check_exports, refusals, unread_files, with_file_details
-from tillroll.sources.results import ResultStore
+from tillroll.sources.exports import TEXT_OPTIONS, check_exports, read_headers, with_file_details
+from tillroll.sources.listing import list_files
 from tillroll.streaming.job import StreamJob
 
 FILE = schema_of(file_name=TEXT, file_id=BIGINT)
@@ -16,40 +17,34 @@ FILE = schema_of(file_name=TEXT, file_id=BIGINT)
 class ExportLoader(StreamJob):
     """Appends the accepted records of every new file, and quarantines the rest with a reason.
 
-    ``files`` logs every file that was read, with its ``refusal`` if any. Senders must put files in place
-    whole, for example by renaming them from a name that starts with a dot.
+    Senders must put files in place whole, for example by renaming them from a name that starts with a dot.
     """
 
-    REFUSED_FILES = "quarantine/refused_files"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         record = schema_of(FILE, schema_of(record_no=BIGINT), LINE_FIELDS)
         self.records = BatchTable(spark, f"{self.folder}/records", record)
-        self.files = BatchTable(spark, f"{self.folder}/files", schema_of(FILE, refusal=TEXT))
+        self.refused_files = BatchTable(spark, f"{self.folder}/quarantine/refused_files", schema_of(FILE, reason=TEXT))
         self.rejected_records = BatchTable(
             spark, f"{self.folder}/quarantine/rejected_records", schema_of(FILE, line=TEXT, reason=TEXT)
         )
-        self.reports = ResultStore(spark, self.folder)
-
-    def catch_up(self, landing: str) -> None:
-        """Load what has landed, then list all refused files, among them those of zero bytes that no batch saw."""
-        landed = self.spark.read.text(landing)
-        super().catch_up(landing)
-        logged = self.files.read()
-        self.reports.write(self.REFUSED_FILES, refusals(logged).union(refusals(unread_files(landed, logged))))
+        self._landing: str | None = None
 
     def read(self) -> DataFrame:
         return self.records.read().drop("file_name", "batch")
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        exports = check_exports(rows)
+        # A file of zero bytes starts a batch but puts no row into it.
+        empty = list_files(self.spark, self._landing).filter(F.col("file_size") == 0).select("file_name")
+        unreported = empty.join(self.refused_files.read(before=batch), "file_name", "left_anti")
+        exports = check_exports(rows, read_headers(rows.select("file_name").distinct().union(unreported), self._landing))
         run_together(
             self.spark,
             lambda: self.records.append(batch, exports.records_by_file()),
-            lambda: self.files.append(batch, exports.files),
+            lambda: self.refused_files.append(batch, exports.refused_files()),
             lambda: self.rejected_records.append(batch, exports.rejected_records()),
         )
 
     def _source(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        self._landing = landing
         return with_file_details(reader.options(**TEXT_OPTIONS).text(landing))

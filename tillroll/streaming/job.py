@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schemas import FEED_LINES
 from tillroll.session import task_count, temporary_setting
+from tillroll.sources.batches import BatchLog
 from tillroll.sources.folders import Folder
 
 # Spark would otherwise ignore a file whose modification time is a week older than the newest one's.
@@ -17,7 +18,7 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 
 
 class BatchOrderError(RuntimeError):
-    """Going on would lose or repeat rows, because batch numbers do not follow on from the stored ones."""
+    """Going on would lose or repeat rows, because batches or their rows do not follow on from the stored ones."""
 
 
 class StreamJob(ABC):
@@ -30,8 +31,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._started = Folder(spark, f"{self.folder}/batches/started")
-        self._finished = Folder(spark, f"{self.folder}/batches/finished")
+        self._started = BatchLog(spark, f"{self.folder}/batches/started")
+        self._finished = BatchLog(spark, f"{self.folder}/batches/finished")
         self._checkpoint = Folder(spark, f"{self.folder}/checkpoint")
 
     @abstractmethod
@@ -40,17 +41,18 @@ class StreamJob(ABC):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one delivery. Numbers rise from 0, and applying one again finishes it or changes nothing."""
-        if self._finished.has(str(batch)):
+        if self._finished.has(batch):
             return
-        if not self._started.has(str(batch)):
+        if not self._started.has(batch):
             self._require_turn(batch)
-            self._started.set_marker(str(batch))
+            self._started.add(batch)
         self._process(rows, batch)
-        self._finished.set_marker(str(batch))
+        self._finished.add(batch)
 
     def start(self, landing: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process new files in ``landing`` at an interval such as ``1 hour`` or, without one, until none is left."""
-        if not self._checkpoint.has("offsets") and any(batch >= 0 for batch in self._batches()):
+        latest = self._started.latest()
+        if not self._checkpoint.has("offsets") and latest is not None and latest >= 0:
             raise BatchOrderError(f"{self.folder} holds batches whose numbers a new stream would use again")
         reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch is not None:
@@ -69,16 +71,13 @@ class StreamJob(ABC):
         """Write a batch to the job's tables, in a way that is safe to repeat after a stop at any point."""
 
     def _source(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        return reader.schema(FEED_LINES).parquet(landing)
-
-    def _batches(self) -> list[int]:
-        return [int(name) for name in self._started.names()]
+        return reader.schema(FEED_LINES).parquet(landing, recursiveFileLookup=True)
 
     def _require_turn(self, batch: int) -> None:
-        latest = max(self._batches(), default=None)
+        latest = self._started.latest()
         if latest is None:
             return
         if batch < latest:
             raise BatchOrderError(f"batch {batch} comes too late: {self.folder} already holds batch {latest}")
-        if not self._finished.has(str(latest)):
+        if not self._finished.has(latest):
             raise BatchOrderError(f"batch {latest} was stopped midway; apply it again before batch {batch}")

@@ -1,35 +1,34 @@
 """The clean table, kept current from the live feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analyses.cleaning import DEFAULT_RULES, LINE_KEY, CleaningRules, clean_transactions, unreadable_lines
-from tillroll.schemas import CLEAN_LINES, FEED_LINES, INT, WALL_CLOCK, schema_of
-from tillroll.session import run_together
+from tillroll.operators.joins import join_on, seen_rows
+from tillroll.operators.rows import dedupe_keep_first
+from tillroll.schemas import CLEAN_LINES, DATE, FEED_LINES, TEXT, WALL_CLOCK, schema_of
+from tillroll.session import materialize, run_together
 from tillroll.sources.batches import BatchTable
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import BatchOrderError, StreamJob
 
 HISTORY_BATCH = -1
 
-STORED_LINES = schema_of(CLEAN_LINES, arrived_at=WALL_CLOCK, invoice_month=INT)
-
-
-def invoice_month(moment: Column) -> Column:
-    """The month as a number such as 201112. Tables are partitioned by it, so a batch reads only its own."""
-    return F.year(moment) * 100 + F.month(moment)
+STORED_LINES = schema_of(CLEAN_LINES, arrived_at=WALL_CLOCK, invoice_day=DATE)
 
 
 class CleanLines(StreamJob):
     """Cleans each delivery and adds the lines that the stored table does not hold yet.
 
-    The first copy of a line stays, however much later another arrives, and no line is ever too late.
-    Subclasses keep further tables current from the lines that each batch adds.
+    The first copy of a line stays, however much later another arrives, and no line is ever too late. A
+    delivery reads only the stored lines of its own invoice days. One that brings an earlier copy of a stored
+    feed line is refused before anything is written; :class:`CorrectedLines` takes such feeds. Subclasses keep
+    further tables current from the lines that each batch adds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.rules = rules
-        self.lines = BatchTable(spark, f"{self.folder}/lines", STORED_LINES, partition="invoice_month")
+        self.lines = BatchTable(spark, f"{self.folder}/lines", STORED_LINES, "invoice_day", LINE_KEY)
         self.unreadable = BatchTable(spark, f"{self.folder}/quarantine/unreadable_dates", FEED_LINES)
 
     def load_history(self, raw: DataFrame) -> None:
@@ -37,21 +36,69 @@ class CleanLines(StreamJob):
         self.apply(raw.withColumn("arrived_at", F.lit(None).cast(WALL_CLOCK)), HISTORY_BATCH)
 
     def read(self) -> DataFrame:
-        return self.lines.read().select(CLEAN_LINES.names)
+        return self.lines_with_origin().drop("origin")
 
     def lines_with_origin(self) -> DataFrame:
         """The stored lines, each marked as coming from the ``history`` or the ``feed``."""
         origin = F.when(F.col("batch") == HISTORY_BATCH, "history").otherwise("feed")
-        return self.lines.read().select(origin.alias("origin"), *CLEAN_LINES.names)
+        return self._current(self.lines.read()).select(origin.alias("origin"), *CLEAN_LINES.names)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
         clean = clean_transactions(rows, self.rules, carry=["arrived_at"])
-        candidates = clean.withColumn("invoice_month", invoice_month(F.col("invoice_ts")))
+        candidates = materialize(clean.withColumn("invoice_day", F.col("invoice_ts").cast(DATE)))
+        earlier = self.lines.read_near(candidates, batch)
+
+        rivals = self._current(seen_rows(earlier, candidates, LINE_KEY))
+        rivals = rivals.select(*LINE_KEY, F.struct("batch", "row_id").alias("rival"))
+        met = materialize(join_on(candidates, rivals, LINE_KEY, "left"))
+        wins = (F.col("rival.batch") != HISTORY_BATCH) & (F.col("row_id") < F.col("rival.row_id"))
+        self._on_earlier_copies(met.filter(wins), batch)
+
+        added = met.filter(F.isnull("rival") | wins).drop("rival")
         run_together(
             self.spark,
-            lambda: self._on_new_lines(self.lines.append_unseen(batch, candidates, LINE_KEY), batch),
+            lambda: self.lines.append(batch, added),
+            lambda: self._on_new_lines(added, earlier, batch),
             lambda: self.unreadable.append(batch, unreadable_lines(rows).distinct()),
         )
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
-        """Update derived tables. A replayed batch brings the same lines again."""
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """Those of the stored lines that no other has replaced."""
+        return stored
+
+    def _on_earlier_copies(self, copies: DataFrame, batch: int) -> None:
+        """Deal with lines whose stored copy has a higher ``row_id``."""
+        if self.lines.finished.latest() is not None and (copy := copies.select("row_id", "rival.row_id").first()):
+            raise BatchOrderError(
+                f"batch {batch} is out of order: its row {copy[0]} should have won over the stored row {copy[1]}"
+            )
+
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
+        """Update derived tables, given the ``earlier`` lines of the same days. A replay brings the same again."""
+
+
+class CorrectedLines(CleanLines):
+    """The clean table for deliveries in any order: a repeat with a lower ``row_id`` replaces the stored line.
+
+    Replaced lines stay in the files and are left out on reading. ``changes`` logs what each delivery did.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, folder, rules)
+        self.changes = BatchTable(spark, f"{self.folder}/changes", schema_of(CLEAN_LINES, change=TEXT))
+
+    def change_log(self) -> DataFrame:
+        """One row for each line that a ``delivery`` has ``added`` or ``removed``."""
+        delivery = F.col("batch").cast("int").alias("delivery")
+        return self.changes.read().select(delivery, "change", "row_id", "customer_id", "invoice_ts", "total")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return dedupe_keep_first(stored, LINE_KEY)
+
+    def _on_earlier_copies(self, copies: DataFrame, batch: int) -> None:
+        """They are added like new lines, and then win on reading."""
+
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
+        sides = {"added": lines, "removed": self._current(seen_rows(earlier, lines, LINE_KEY))}
+        added, removed = (rows.select(*CLEAN_LINES.names, F.lit(name).alias("change")) for name, rows in sides.items())
+        self.changes.append(batch, added.union(removed))

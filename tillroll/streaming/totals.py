@@ -1,7 +1,7 @@
 """Aggregates kept current from the lines that each delivery adds to the clean table.
 
 All are sums, so a batch adds its own part to the keys it touches. A distinct count becomes a sum too:
-each (key, invoice number) pair is remembered and counts in the batch that first brings it.
+each (key, invoice number) pair counts in the batch that first brings it.
 """
 
 from datetime import timedelta
@@ -16,9 +16,10 @@ from tillroll.analyses.trading_days import with_day_index, with_invoice_day
 from tillroll.analyses.trends import linear_model_report
 from tillroll.functions.amounts import mean_amount
 from tillroll.functions.dates import DAYPART_HOURS, daypart_start
+from tillroll.operators.joins import unseen_rows
 from tillroll.operators.rows import drop_missing
 from tillroll.schemas import AMOUNT_SUM, BIGINT, CLEAN_LINES, DATE, INT, TEXT, WALL_CLOCK, schema_of
-from tillroll.session import run_together
+from tillroll.session import materialize, run_together
 from tillroll.sources.batches import BatchTable, TotalsTable
 from tillroll.sources.results import ResultStore
 from tillroll.streaming.lines import HISTORY_BATCH, STORED_LINES, CleanLines
@@ -28,24 +29,27 @@ ALLOWED_DELAY = timedelta(hours=24)
 
 DAY = schema_of(invoice_day=DATE)
 
+# Customer tables are split into this many partitions by a hash of the customer. Stored tables depend on it.
+CUSTOMER_BUCKETS = 64
+
 
 class DailyRevenue(CleanLines):
     """Sales lines, revenue and distinct invoices per invoice date; a late line corrects its own day."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        pair = schema_of(DAY, invoice_no=TEXT, invoice_month=INT)
         measures = schema_of(n_lines=BIGINT, revenue=AMOUNT_SUM, n_invoices=BIGINT)
-        self.invoices = BatchTable(spark, f"{self.folder}/day_invoices", pair, partition="invoice_month")
         self.days = TotalsTable(spark, f"{self.folder}/days", DAY, measures)
 
     def read(self) -> DataFrame:
         return self.days.read()
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
         sales = with_invoice_day(sales_lines(lines))
         amounts = sales.select("invoice_day", F.lit(1).alias("n_lines"), F.col("total").alias("revenue"))
-        self.days.add(batch, amounts.unionByName(_new_invoices(self.invoices, sales, batch), allowMissingColumns=True))
+        pairs = materialize(drop_missing(sales, ["invoice_no"]).select("invoice_day", "invoice_no").distinct())
+        invoices = unseen_rows(pairs, sales_lines(earlier), pairs.columns).withColumn("n_invoices", F.lit(1))
+        self.days.add(batch, amounts.unionByName(invoices, allowMissingColumns=True))
 
 
 class CustomerFeatures(CleanLines):
@@ -53,10 +57,11 @@ class CustomerFeatures(CleanLines):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        customer = schema_of(customer_id=BIGINT)
+        customer = schema_of(bucket=INT, customer_id=BIGINT)
         measures = schema_of(n_lines=BIGINT, n_feed_lines=BIGINT, total_spend=AMOUNT_SUM, n_invoices=BIGINT)
-        self.invoices = BatchTable(spark, f"{self.folder}/customer_invoices", schema_of(customer, invoice_no=TEXT))
-        self.customers = TotalsTable(spark, f"{self.folder}/customers", customer, measures)
+        pair = schema_of(customer, invoice_no=TEXT)
+        self.invoices = BatchTable(spark, f"{self.folder}/customer_invoices", pair, "bucket", pair.names[1:])
+        self.customers = TotalsTable(spark, f"{self.folder}/customers", customer, measures, "bucket")
 
     def read(self) -> DataFrame:
         n_lines, from_feed = F.col("n_lines"), F.col("n_feed_lines")
@@ -66,15 +71,17 @@ class CustomerFeatures(CleanLines):
             "customer_id", "n_lines", "total_spend", mean_line.alias("mean_line"), "n_invoices", status.alias("status")
         )
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
-        sales = sales_lines(lines)
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
+        sales = sales_lines(lines).withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
         amounts = sales.select(
+            "bucket",
             "customer_id",
             F.lit(1).alias("n_lines"),
             F.lit(int(batch != HISTORY_BATCH)).alias("n_feed_lines"),
             F.col("total").alias("total_spend"),
         )
-        invoices = _new_invoices(self.invoices, sales, batch)
+        pairs = drop_missing(sales, ["invoice_no"]).select(self.invoices.schema.names).distinct()
+        invoices = self.invoices.append_unseen(batch, pairs, pairs.columns).withColumn("n_invoices", F.lit(1))
         self.customers.add(batch, amounts.unionByName(invoices, allowMissingColumns=True))
 
 
@@ -83,13 +90,14 @@ class InvoiceTotals(CleanLines):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
-        keys = StructType([CLEAN_LINES[name] for name in (*INVOICE_KEY, *CALENDAR_LABELS)])
-        self.invoices = TotalsTable(spark, f"{self.folder}/invoices", keys, schema_of(n_lines=BIGINT, total=AMOUNT_SUM))
+        keys = schema_of(DAY, StructType([CLEAN_LINES[name] for name in (*INVOICE_KEY, *CALENDAR_LABELS)]))
+        measures = schema_of(n_lines=BIGINT, total=AMOUNT_SUM)
+        self.invoices = TotalsTable(spark, f"{self.folder}/invoices", keys, measures, "invoice_day")
 
     def read(self) -> DataFrame:
-        return self.invoices.read()
+        return self.invoices.read().drop("invoice_day")
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
         self.invoices.add(batch, drop_missing(lines, INVOICE_KEY).withColumn("n_lines", F.lit(1)))
 
 
@@ -110,7 +118,7 @@ class DaypartSales(CleanLines):
     def read(self) -> DataFrame:
         return self.windows.read()
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
         usable = drop_missing(lines, ["invoice_ts", "country", "total"])
         start, total = daypart_start(F.col("invoice_ts")), F.col("total")
         deadline = start + F.lit(timedelta(hours=DAYPART_HOURS) + ALLOWED_DELAY)
@@ -144,12 +152,6 @@ class RevenueTrend(CleanLines):
     def read(self) -> DataFrame:
         return self.models.read(self.MODEL)
 
-    def _on_new_lines(self, lines: DataFrame, batch: int) -> None:
+    def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
         self.days.add(batch, with_invoice_day(sales_lines(lines)).withColumnRenamed("total", "revenue"))
         self.models.write(self.MODEL, linear_model_report(with_day_index(self.days.read())))
-
-
-def _new_invoices(seen: BatchTable, sales: DataFrame, batch: int) -> DataFrame:
-    """A row with ``n_invoices`` of 1 for each key and invoice number that no earlier batch had."""
-    pairs = drop_missing(sales, ["invoice_no"]).select(seen.schema.names).distinct()
-    return seen.append_unseen(batch, pairs, seen.schema.names).withColumn("n_invoices", F.lit(1))

@@ -1,9 +1,10 @@
 """The vocabulary of product descriptions, kept current from the live feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.words import fold_words, token_counts
-from tillroll.schemas import BIGINT, TEXT, schema_of
+from tillroll.schemas import BIGINT, DATE, TEXT, schema_of
 from tillroll.sources.batches import BatchTable, TotalsTable
 from tillroll.sources.results import ResultStore
 from tillroll.streaming.job import StreamJob
@@ -12,6 +13,7 @@ from tillroll.streaming.job import StreamJob
 class WordFrequencies(StreamJob):
     """Counts the words of every feed row once, however often the row is delivered.
 
+    Copies of a row have the same time of first arrival, so a batch looks only at the rows of its own days.
     The running counts are per spelling. Case and plurals are folded afresh after each batch, so a plural
     that came first joins a singular that comes later.
     """
@@ -20,7 +22,8 @@ class WordFrequencies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.rows = BatchTable(spark, f"{self.folder}/rows", schema_of(row_id=BIGINT, description=TEXT))
+        seen = schema_of(arrival_day=DATE, row_id=BIGINT)
+        self.rows = BatchTable(spark, f"{self.folder}/rows", seen, "arrival_day", ["row_id"])
         self.tokens = TotalsTable(spark, f"{self.folder}/tokens", schema_of(token=TEXT), schema_of(n=BIGINT))
         self.words = ResultStore(spark, self.folder)
 
@@ -28,6 +31,7 @@ class WordFrequencies(StreamJob):
         return self.words.read(self.WORDS)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        new_rows = self.rows.append_unseen(batch, rows.select("row_id", "description").distinct(), ["row_id"])
+        delivered = rows.select(F.col("arrived_at").cast(DATE).alias("arrival_day"), "row_id", "description").distinct()
+        new_rows = self.rows.append_unseen(batch, delivered, ["row_id"])
         self.tokens.add(batch, token_counts(new_rows, "description", repeats=True))
         self.words.write(self.WORDS, fold_words(self.tokens.read()))
