@@ -58,8 +58,13 @@ def enrich_lines(lines: DataFrame, calendar: Sequence[SalePeriod] = SALE_CALENDA
     return lines.withColumns(_enrichment(tuple(calendar)))
 
 
-def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
-    """The 14-column clean table, followed by the raw columns named in ``carry``. One shuffle."""
+def clean_transactions(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, carry: Sequence[str] = (), order: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """The 14-column clean table, followed by the raw columns named in ``carry``. One shuffle.
+
+    Of repeated lines the first in ``order`` stays.
+    """
     require_columns(raw, [*CLEANING_INPUTS, *carry], "the raw line table")
     candidates = exclude_values(drop_missing(_dated(raw), ["customer_id"]), "stock_code", rules.excluded_codes)
 
@@ -67,7 +72,7 @@ def clean_transactions(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, car
     # unreadable dates lose every tie and are dropped afterwards, which keeps the same lines, and deriving
     # the timestamp from that flag holds later filters on it above the shuffle too.
     readable = ~F.col("unreadable")
-    firsts = dedupe_keep_first(candidates, LINE_KEY, ["unreadable", "row_id"]).filter(readable)
+    firsts = dedupe_keep_first(candidates, LINE_KEY, ["unreadable", *order]).filter(readable)
     lines = firsts.withColumn("invoice_ts", F.when(readable, F.col("invoice_ts")))
     recoded = replace_values(lines, "country", rules.country_aliases)
     return enrich_lines(recoded, rules.calendar).select(*CLEAN_LINES.names, *carry)

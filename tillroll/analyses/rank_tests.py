@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.analyses.countries import export_lines
 from tillroll.analyses.invoices import invoice_totals, sales_invoices
 from tillroll.operators.distribution import with_mid_rank
-from tillroll.operators.kruskal import kruskal_wallis
+from tillroll.operators.kruskal import dunn_tests, kruskal_wallis
 from tillroll.operators.rows import drop_missing, with_labels
 from tillroll.rules import HOME_COUNTRIES, TRADING_WEEKDAYS
 from tillroll.session import materialize
@@ -45,17 +45,33 @@ def kruskal_report(
 
     The groups are ``weekdays``, all sale periods, and ``countries`` or else the five largest export ones.
     """
-    invoices = materialize(tested_invoices(clean).drop("invoice_no"))
-    chosen = {"weekday": weekdays, "country": largest_export_countries(invoices) if countries is None else countries}
-    others_blanked = {name: F.when(F.col(name).isin(list(kept)), F.col(name)) for name, kept in chosen.items()}
-    samples = invoices.withColumns(others_blanked).unpivot("total", list(factors), "factor", "group")
-    tests = kruskal_wallis(samples, "group", "total", ["factor"])
+    tests = kruskal_wallis(_factor_samples(clean, factors, weekdays, countries), "group", "total", ["factor"])
     return with_labels(tests, "factor", list(factors), zeros=["n", "n_groups"]).select(
         "factor", "n_groups", F.col("n").alias("n_invoices"), "h", "dof", "p_value", "significant"
     )
 
 
+def pairwise_rank_tests(
+    clean: DataFrame,
+    factors: Collection[str] = FACTORS,
+    weekdays: Collection[str] = TRADING_WEEKDAYS,
+    countries: Collection[str] | None = None,
+) -> DataFrame:
+    """Dunn's test for every two groups of each ``factor`` of :func:`kruskal_report`: which differ from which."""
+    return dunn_tests(_factor_samples(clean, factors, weekdays, countries), "group", "total", ["factor"])
+
+
 def kruskal_by_product(sales: DataFrame) -> DataFrame:
     """For every product, whether the quantity per line differs between sale periods."""
     tests = kruskal_wallis(drop_missing(sales, ["stock_code"]), "special_period", "quantity", ["stock_code"])
     return tests.withColumnRenamed("n", "n_lines")
+
+
+def _factor_samples(
+    clean: DataFrame, factors: Collection[str], weekdays: Collection[str], countries: Collection[str] | None
+) -> DataFrame:
+    """Every tested ``total`` once per ``factor``, with its ``group`` there, or null if that is not compared."""
+    invoices = materialize(tested_invoices(clean).drop("invoice_no"))
+    chosen = {"weekday": weekdays, "country": largest_export_countries(invoices) if countries is None else countries}
+    others_blanked = {name: F.when(F.col(name).isin(list(kept)), F.col(name)) for name, kept in chosen.items()}
+    return invoices.withColumns(others_blanked).unpivot("total", list(factors), "factor", "group")

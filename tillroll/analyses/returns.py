@@ -3,12 +3,13 @@
 Most figures count return groups: equal amounts returned by one customer in one country count once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analyses.cleaning import return_lines
 from tillroll.functions.amounts import sum_amounts
 from tillroll.operators.distribution import describe
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import align_by_position
 from tillroll.operators.ranking import top_k
 from tillroll.operators.rows import drop_missing, with_labels
@@ -52,6 +53,40 @@ def top_returners(groups: DataFrame, key: str, k: int = 10) -> DataFrame:
     return top_k(entries, [score, key], k, ["ranking"]).select("ranking", "place", key, "amount", "n_groups")
 
 
+def match_returns_to_sales(clean: DataFrame) -> DataFrame:
+    """Every return line with the customer's latest sale of that product up to its time. ``clean`` is read twice.
+
+    Of simultaneous sales the highest ``row_id`` counts. ``days_after`` are the calendar days in between, and
+    ``sale_net`` is what remains of the sale after all returns matched to it. Without a sale these are null.
+    """
+    product, total = ["customer_id", "stock_code"], F.col("total")
+    moment = [*product, "invoice_ts"]
+    sale = F.max(F.when(total >= 0, F.struct("invoice_ts", "row_id", "total"))).alias("sale")
+    moments = drop_missing(clean, moment).groupBy(*moment).agg(sale, F.sum(F.when(total < 0, total)).alias("returned"))
+
+    # However busy a customer and product are, one window sees the moments of a day and the other the days.
+    moments = moments.withColumn("day", F.col("invoice_ts").cast("date"))
+    today = Window.partitionBy(*product, "day").orderBy("invoice_ts")
+    moments = moments.withColumns({"sale": F.max("sale").over(today), "ends_day": F.lead("day").over(today).isNull()})
+    moments = materialize(moments.filter(F.col("ends_day") | F.isnotnull("returned")))
+    days_before = Window.partitionBy(*product).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.filter("ends_day").select(*product, "day", F.max("sale").over(days_before).alias("earlier"))
+    matched = drop_missing(moments, ["returned"]).join(carried, [*product, "day"])
+    matched = materialize(matched.select(*moment, "returned", F.coalesce("sale", "earlier").alias("sale")).dropna())
+
+    matched = matched.withColumn("sale_row_id", F.col("sale.row_id"))
+    nets = matched.groupBy("sale_row_id").agg(sum_amounts("returned").alias("all_returned"))
+    matches = lookup_join(matched, nets, ["sale_row_id"]).select(
+        *moment,
+        "sale_row_id",
+        F.col("sale.total").alias("sale_total"),
+        F.datediff(F.col("invoice_ts").cast("date"), F.col("sale.invoice_ts").cast("date")).alias("days_after"),
+        (F.col("sale.total") + F.col("all_returned")).alias("sale_net"),
+    )
+    lines = return_lines(clean).select("row_id", *moment, "total")
+    return lookup_join(lines, matches, moment, "left").drop("invoice_ts")
+
+
 def align_returns_by_position(clean: DataFrame) -> DataFrame:
     """Pair the i-th return group, in key order, with the i-th clean line. ``clean`` is read twice.
 

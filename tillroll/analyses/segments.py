@@ -1,21 +1,24 @@
 """Customer segments: the points they are found among, and the reports on them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analyses.customers import customer_features
 from tillroll.functions.amounts import sum_amounts
 from tillroll.operators.correlation import correlation_matrix
-from tillroll.operators.features import standardize
+from tillroll.operators.features import Scaler
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.kmeans import KMeans, assign_clusters, cluster_summary
+from tillroll.operators.kmeans import Centres, KMeans, assign_clusters, cluster_summary
 from tillroll.operators.rows import drop_missing
 from tillroll.operators.silhouette import sampled_silhouette
 from tillroll.session import materialize
 
 POINT = ("spend_z", "mean_line_z", "n_invoices")
+SCALED = {"total_spend": "spend_z", "mean_line": "mean_line_z"}
 
 # The standing segments as points: occasional buyers, buyers of large lines, and regulars.
 STANDING_CENTRES = ((0, 0, 2), (0, 2, 6), (2, 0, 20))
@@ -24,6 +27,44 @@ STANDING_CENTRES = ((0, 0, 2), (0, 2, 6), (2, 0, 20))
 NO_SEGMENT = -1
 
 
+@dataclass(frozen=True)
+class SegmentModel:
+    """The scaling and the numbered centres that put any customer into a segment."""
+
+    scaler: Scaler
+    centres: Centres
+
+    @classmethod
+    def fit(cls, features: DataFrame, start: Centres = STANDING_CENTRES) -> "SegmentModel":
+        """Scale on these customers and move the centres of ``start`` until they settle."""
+        scaler = Scaler.fit(features, list(SCALED))
+        return cls(scaler, customer_kmeans(_scaled_points(features, scaler)).settle(start).means.tolist())
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "SegmentModel":
+        """The model that :meth:`to_table` stored."""
+        stored = table.first()
+        return cls(Scaler({name: tuple(stored[name]) for name in SCALED}), stored["centres"])
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row with the ``centres``, and the mean and divisor of each scaled feature."""
+        numbers = pa.list_(pa.float64())
+        schema = pa.schema({"centres": pa.list_(numbers), **dict.fromkeys(SCALED, numbers)})
+        return spark.createDataFrame(pa.Table.from_pylist([{"centres": self.centres, **self.scaler.moments}], schema))
+
+    def assign(self, features: DataFrame) -> DataFrame:
+        """Each customer's ``cluster`` and ``distance`` to its centre. A model fitted on nobody assigns nobody."""
+        return assign_clusters(_scaled_points(features, self.scaler).dropna(), POINT, self.centres).drop(*POINT)
+
+
+def segment_migration(model: SegmentModel, before: DataFrame, after: DataFrame) -> DataFrame:
+    """For the customers of ``after``: their segment in each table of features, and whether they are new, stayed or moved."""
+    old, new = F.col("old_cluster"), F.col("cluster").alias("new_cluster")
+    earlier = model.assign(before).select("customer_id", F.col("cluster").alias("old_cluster"))
+    movement = F.when(old.isNull(), "new").when(old == F.col("cluster"), "stayed").otherwise("moved").alias("movement")
+    return model.assign(after).join(earlier, "customer_id", "left").select("customer_id", old, new, "distance", movement)
+
+
 def customer_correlations(features: DataFrame) -> DataFrame:
     """The correlation matrix of customers' unscaled spend, mean line amount and number of invoices."""
     return correlation_matrix(features, ["total_spend", "mean_line", "n_invoices"])
@@ -35,8 +76,7 @@ def customer_points(features: DataFrame) -> DataFrame:
     The features are computed once here, so the points are cheap to read many times.
     """
     stored = materialize(features.select("customer_id", F.col("total_spend").cast("double"), "mean_line", "n_invoices"))
-    scaled = standardize(stored, {"total_spend": "spend_z", "mean_line": "mean_line_z"})
-    return scaled.select("customer_id", *POINT)
+    return _scaled_points(stored, Scaler.fit(stored, list(SCALED)))
 
 
 def customer_kmeans(points: DataFrame, seed: int = 42) -> KMeans:
@@ -89,3 +129,8 @@ def segment_country_profile(clean: DataFrame, centres: Sequence[Sequence[float]]
     )
     return_share = F.try_divide((-F.col("returned")).cast("double"), F.col("revenue").cast("double"))
     return profile.withColumn("return_share", return_share)
+
+
+def _scaled_points(features: DataFrame, scaler: Scaler) -> DataFrame:
+    scaled = features.withColumns({scaled: scaler.z_score(name) for name, scaled in SCALED.items()})
+    return scaled.select("customer_id", *POINT)

@@ -1,8 +1,8 @@
-"""The Kruskal-Wallis rank test (Kruskal and Wallis, 1952), for any number of samples at once."""
+"""The Kruskal-Wallis rank test (1952) and Dunn's pairwise follow-up (1964), for any number of samples at once."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.amounts import zero_if_negligible
@@ -21,17 +21,8 @@ def kruskal_wallis(
     is ``significant`` at ``alpha``. The last four are null for one group or when all values are equal.
     Only counts per distinct value are ranked, never the rows themselves.
     """
-    counts = value_counts(drop_missing(df, [group]), value, [*by, group])
-    ranked = with_running_totals(counts, [value], ["n"], by)
-
-    # H is (n - 1) times the share of the ranks' variance that lies between groups. Twice a mid-rank's
-    # distance from the mean rank is a whole number, so the sums are exact and nothing cancels.
-    offset = (2 * F.col("n_before") + F.col("n_tied") - F.col("n_all")).cast("decimal(19,0)")
-    groups = ranked.groupBy(*by, group).agg(
-        F.sum("n").alias("n"),
-        F.sum(offset * F.col("n")).cast("double").alias("offsets"),
-        F.sum(F.pow(offset, 2) * F.col("n")).alias("squares"),
-    )
+    # H is (n - 1) times the share of the ranks' variance that lies between groups.
+    groups = _rank_sums(df, group, value, by)
     between = F.try_divide(F.sum(F.pow("offsets", 2) / F.col("n")), F.sum("squares"))
     tests = groups.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
@@ -43,3 +34,51 @@ def kruskal_wallis(
         .withColumn("p_value", chi_square_p_value(F.col("h"), F.col("dof")))
         .withColumn("significant", F.col("p_value") < alpha)
     )
+
+
+def dunn_tests(df: DataFrame, group: str, value: str, by: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """Compare every two of the few groups of each ``by`` key, on the ranks that all its groups share.
+
+    Returns the two groups' names, sizes and mean ranks, the tie-corrected ``z``, its two-sided ``p_value``,
+    that times the number of pairs as ``p_adjusted``, and whether this is ``significant`` at ``alpha``. The
+    last four are null when all values are equal.
+    """
+    sample = Window.partitionBy(*by)
+    n_all, n_groups = F.sum("n").over(sample), F.count("*").over(sample)
+    own = F.struct(F.col(group).alias("name"), "n", (F.col("offsets") / F.col("n") / 2).alias("offset"))
+    pairs = _rank_sums(df, group, value, by).select(
+        *by,
+        own.alias("a"),
+        F.collect_list(own).over(sample.orderBy(group).rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+        ((n_all + 1) / 2).alias("middle"),
+        F.try_divide(F.sum("squares").over(sample) / 4, n_all - 1).alias("variance"),
+        (n_groups * (n_groups - 1) / 2).alias("n_pairs"),
+    )
+    error = F.sqrt(F.col("variance") * (1 / F.col("a.n") + 1 / F.col("b.n")))
+    z = zero_if_negligible(F.try_divide(F.col("a.offset") - F.col("b.offset"), error))
+    p_value = chi_square_p_value(z * z, F.lit(1))
+    adjusted = F.when(p_value.isNotNull(), F.least(p_value * F.col("n_pairs"), F.lit(1.0)))
+    return pairs.withColumn("b", F.explode("later")).select(
+        *by,
+        *(F.col(f"{side}.name").alias(f"group_{side}") for side in "ab"),
+        *(F.col(f"{side}.n").alias(f"n_{side}") for side in "ab"),
+        *((F.col("middle") + F.col(f"{side}.offset")).alias(f"mean_rank_{side}") for side in "ab"),
+        z.alias("z"),
+        p_value.alias("p_value"),
+        adjusted.alias("p_adjusted"),
+        (adjusted < alpha).alias("significant"),
+    )
+
+
+def _rank_sums(df: DataFrame, group: str, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group: ``n``, and the sums of twice each mid-rank's distance from the mean rank and of their squares.
+
+    Those distances are whole numbers, so their sum is exact and nothing cancels.
+    """
+    ranked = with_running_totals(value_counts(drop_missing(df, [group]), value, [*by, group]), [value], ["n"], by)
+    offset = (2 * F.col("n_before") + F.col("n_tied") - F.col("n_all")).cast("decimal(19,0)")
+    return ranked.groupBy(*by, group).agg(
+        F.sum("n").alias("n"),
+        F.sum(offset * F.col("n")).cast("double").alias("offsets"),
+        F.sum(F.pow(offset, 2) * F.col("n")).alias("squares"),
+    )

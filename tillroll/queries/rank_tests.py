@@ -77,6 +77,28 @@ LEFT JOIN ({_kruskal_sql(_FACTOR_SAMPLES_SQL)}) ON subject = factor
 """
 
 
+def pairwise_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weekdays, sale periods and export countries differ from which in their invoice totals."""
+    return rank_tests.pairwise_rank_tests(inputs.clean(spark, data_dir))
+
+
+PAIRWISE_RANK_TESTS_SQL = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY subject ORDER BY x) + (count(*) OVER (PARTITION BY subject, x) - 1) / 2 AS mid
+    FROM ({_FACTOR_SAMPLES_SQL})
+), labels AS (SELECT subject, label, count(*) AS n, avg(mid) AS mean_rank FROM ranked GROUP BY ALL),
+spreads AS (SELECT subject, var_samp(mid) AS variance FROM ranked GROUP BY ALL)
+SELECT subject AS factor, a.label AS group_a, b.label AS group_b, a.n AS n_a, b.n AS n_b,
+    a.mean_rank AS mean_rank_a, b.mean_rank AS mean_rank_b,
+    (a.mean_rank - b.mean_rank) / sqrt(nullif(variance, 0) * (1 / a.n + 1 / b.n)) AS z,
+    sqrt(2 / pi()) / 8 * list_sum([
+        t * exp(-((abs(z) + t) ** 2) / 2) FOR t IN [exp(step / 8) FOR step IN range(-320, 32)]]) AS p_value,
+    CASE WHEN z IS NOT NULL THEN least(p_value * count(*) OVER (PARTITION BY subject), 1) END AS p_adjusted,
+    p_adjusted < 0.05 AS significant
+FROM labels a JOIN labels b USING (subject) JOIN spreads USING (subject) WHERE a.label < b.label
+"""
+
+
 def kruskal_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, whether the quantity bought per line differs between sale periods."""
     return rank_tests.kruskal_by_product(inputs.sales(spark, data_dir))

@@ -66,6 +66,25 @@ def top_return_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_RETURN_COUNTRIES_SQL = _top_returners_sql(RETURN_GROUPS_SQL, "country")
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return traced to the customer's latest purchase of that product, with what is left of that sale."""
+    lines = inputs.cleaned_once(spark, data_dir, "row_id", "customer_id", "stock_code", "invoice_ts", "total")
+    return returns.match_returns_to_sales(lines)
+
+
+MATCH_RETURNS_TO_SALES_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL}), matched AS (
+    SELECT r.row_id, r.customer_id, r.stock_code, r.total, s.row_id AS sale_row_id, s.total AS sale_total,
+        (r.invoice_ts::DATE - s.invoice_ts::DATE)::INT AS days_after
+    FROM clean r LEFT JOIN clean s
+        ON s.total >= 0 AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND s.invoice_ts <= r.invoice_ts
+    WHERE r.total < 0
+    QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY s.invoice_ts DESC, s.row_id DESC) = 1
+)
+SELECT *, sale_total + sum(total) OVER (PARTITION BY sale_row_id) AS sale_net FROM matched
+"""
+
+
 def align_returns_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return groups paired with clean lines by position, to reconcile with older reports."""
     return returns.align_returns_by_position(inputs.cleaned_once(spark, data_dir, "row_id", *returns.GROUP_KEY))

@@ -1,15 +1,19 @@
 """Queries that find, assign and assess customer segments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.analyses import segments
-from tillroll.analyses.segments import POINT, STANDING_CENTRES
+from tillroll.analyses import customers, segments
+from tillroll.analyses.cleaning import CLEANING_INPUTS, clean_transactions, sales_lines
+from tillroll.analyses.segments import POINT, STANDING_CENTRES, SegmentModel
 from tillroll.operators import silhouette
 from tillroll.operators.kmeans import assign_clusters
 from tillroll.plans.analysis import run_stage
 from tillroll.queries import inputs
 from tillroll.queries.cleaning import CLEAN_TRANSACTIONS_SQL
 from tillroll.queries.customers import CUSTOMER_FEATURES_SQL, customer_features
+from tillroll.session import materialize
+from tillroll.sources.tables import read_table
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +45,19 @@ def kmeans_from_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_kmeans(standardize_customers(spark, data_dir)).refine(STANDING_CENTRES).drop(*POINT)
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is new or has changed segment after the feed's deliveries, by a model fitted and stored before them."""
+    history, feed = (
+        read_table(spark, data_dir, name, *CLEANING_INPUTS).withColumn("from_feed", F.lit(name == "invoice_feed"))
+        for name in ("invoice_lines", "invoice_feed")
+    )
+    merged = clean_transactions(history.union(feed), carry=["from_feed"], order=["from_feed", "row_id"])
+    sales = materialize(sales_lines(merged).select("from_feed", "customer_id", "invoice_no", "total"))
+    before = materialize(customers.customer_features(sales.filter(~F.col("from_feed"))))
+    stored = inputs.new_store(spark).write("segment_model", SegmentModel.fit(before).to_table(spark))
+    return segments.segment_migration(SegmentModel.from_table(stored), before, customers.customer_features(sales))
+
+
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, inertia and exact silhouette of three segments, stored with the assignment and the elbow."""
     return run_stage("segments", inputs.clean(spark, data_dir), inputs.new_store(spark))["segmentation_report"]
