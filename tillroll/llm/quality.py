@@ -1,7 +1,7 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is trained on good text and one on bad. The bytes that the good one saves over the bad one,
-per byte of text, are the margin, and a logistic curve fitted on out-of-fold margins makes it a probability.
+per byte of text, are the margin, and a logistic curve fitted on held-back texts makes it a probability.
 The margin of a few bytes is mostly chance, so the shorter a text, the nearer its score stays to the base rate.
 """
 
@@ -21,7 +21,9 @@ from tillroll.llm.text_batches import clean_text, map_texts
 # Texts are compressed in chunks, or a long one would soon be its own best dictionary.
 CHUNK_BYTES = 1024
 LEVEL = 3
-N_FOLDS = 5
+
+# One in so many sampled texts is kept out of the dictionaries, to calibrate them on.
+HELD_BACK_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,15 @@ def fit_quality_model(
         return QualityModel(b"", b"", base_log_odds, 0.0, 0.0)
 
     classes = [[text.encode() for text in texts] for texts in excerpts]
-    margins = [np.zeros(len(texts)) for texts in classes]
-    for fold in range(N_FOLDS):
-        others = [[text for at, text in enumerate(texts) if at % N_FOLDS != fold] or texts for texts in classes]
-        compressors = [_compressor(_train_dictionary(texts, dictionary_bytes)) for texts in others]
-        for found, texts in zip(margins, classes):
-            found[fold::N_FOLDS] = [_margin(*compressors, text) for text in texts[fold::N_FOLDS]]
-    dictionaries = [_train_dictionary(texts, dictionary_bytes) for texts in classes]
-    n_bytes = np.array([len(text) for texts in classes for text in texts])
+    taught = [[text for at, text in enumerate(texts) if at % HELD_BACK_EVERY] or texts for texts in classes]
+    held_back = [texts[::HELD_BACK_EVERY] for texts in classes]
+
+    # Both dictionaries get the size that the smaller class can fill, or the larger would win on any text.
+    size = min(dictionary_bytes, *(sum(map(len, texts)) for texts in taught))
+    dictionaries = [_train_dictionary(texts, size) for texts in taught]
+    margin = partial(_margin, *map(_compressor, dictionaries))
+    margins = [np.array(list(map(margin, texts))) for texts in held_back]
+    n_bytes = np.array([len(text) for texts in held_back for text in texts])
     return QualityModel(*dictionaries, base_log_odds, *_calibrate(margins, n_bytes, base_log_odds))
 
 
@@ -113,7 +116,7 @@ def _calibrate(margins: list[np.ndarray], n_bytes: np.ndarray, base_log_odds: fl
     """Platt scaling by damped Newton steps, each class weighted by its share of all labelled rows."""
     sizes = np.array(list(map(len, margins)))
     weights = np.repeat(_chance(np.array([-base_log_odds, base_log_odds])) / sizes, sizes)
-    targets = np.repeat([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)], sizes)
+    targets = np.repeat([1, sizes.sum() + 1], sizes) / (sizes.sum() + 2)
     trust = np.sqrt(np.minimum(n_bytes / CHUNK_BYTES, 1))
     inputs = np.column_stack([trust * np.concatenate(margins), trust])
 
