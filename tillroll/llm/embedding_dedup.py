@@ -61,7 +61,7 @@ def _keyed(vectors: DataFrame, within: str | None) -> DataFrame:
     can_link = F.isnotnull(group) & is_finite & F.exists(vector, lambda value: value != 0)
     cell = F.concat_ws(":", F.hex(group.cast("string")), F.size(vector))
     digest = F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), cell, vector)) for seed in (1, 2)))
-    return vectors.select("vec_id", cell.alias("cell"), vector.alias("vector"), F.when(can_link, digest).alias("digest"))
+    return vectors.select("vec_id", cell, vector, F.when(can_link, digest)).toDF("vec_id", "cell", "vector", "digest")
 
 
 def _core_findings(placed: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def parse_html(html: str) -> list[Element]:
 
 def _defuse(html: str) -> str:
     """Rewrite, to the same effect, what the standard parser raises on: endless numbers and marked sections."""
-    html = re.sub(r"&#(?=\d{12})0*(\d{1,8})\d*", r"&#\1", html.removeprefix("﻿"))
+    html = re.sub(r"&#(?=\d{12})0*(\d{1,8})\d*", r"&#\1", html.removeprefix("\ufeff"))
     return html.replace("<![", "<!_[")
 
 

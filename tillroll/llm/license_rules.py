@@ -24,7 +24,8 @@ _FORMS = {
     "<dotted>": r"(\d) (\d)",
     "<gap>": r"(?: \S+){0,8}?",
     "<later>": "(?:or (?:at your option )?(?:any )?(?:later|newer|higher))",
-    "<under>": "(?:licen[cs]ed|released|distributed|available|published|provided) under(?: the terms of)?(?: the| an?)?",
+    "<under>": "(?:licen[cs]ed|released|distributed|available|published|provided) under"
+    "(?: the terms of)?(?: the| an?)?",
     "<cc>": "creative commons(?: licen[cs]e)?",
     "<nc>": "non ?commercial",
     "<sa>": "share ?alike",

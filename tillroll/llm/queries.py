@@ -54,24 +54,29 @@ text_windows AS (
     SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
            unnest([array_to_string(words[k + 1:k + size], ' ') FOR k IN range(len(words) - size + 1)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM item_windows)),
-hits AS (SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM text_windows JOIN item_windows USING (phrase))
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM text_windows JOIN item_windows USING (phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
 
 JACCARD_COMPONENTS_SQL = rf"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 places AS (
     SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS start,
            concat_ws(' ', unnest(words), unnest(words[2:]), unnest(words[3:])) AS shingle
     FROM texts),
 shingles AS (SELECT DISTINCT doc_id, shingle FROM places WHERE start = 0 OR start + 3 <= n_words),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 90 * (a.n_shingles + b.n_shingles - n)),
-reached(doc_id, one) AS (SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links USING (one))
 SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 
 
@@ -146,7 +151,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are 90% alike."""
-    groups = jaccard_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=3, min_percent=90))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = jaccard_groups(docs, Similarity(shingle_words=3, min_percent=90))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 

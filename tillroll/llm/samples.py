@@ -27,7 +27,7 @@ def sample_by_label(labelled: DataFrame, per_label: int, excerpt_chars: int, max
     draw = F.xxhash64("doc_id")
     slots = labelled.groupBy("label", F.pmod(draw, F.lit(per_label)))
     winners = slots.agg(F.min_by("doc_id", draw).alias("doc_id"), F.count("*").alias("n_rows"))
-    labels = winners.groupBy("label").agg(F.sum("n_rows"), F.collect_list("doc_id")).orderBy("label").take(max_labels + 1)
+    labels = sorted(winners.groupBy("label").agg(F.sum("n_rows"), F.collect_list("doc_id")).take(max_labels + 1))
     if len(labels) > max_labels:
         raise ValueError(f"found more than {max_labels} different labels")
 

@@ -90,7 +90,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     codes = pa.array(np.frombuffer(keys, "<u4")).dictionary_encode().indices.to_numpy()
     totals = np.bincount(codes, np.frombuffer(counts, "<u4"))
     classes = np.minimum(2 * np.log2(totals), 63).astype(np.uint8)[codes]
-    return questions.select(["block", "range"]).append_column("classes", cut_bytes(classes, cuts // 4).cast(pa.binary()))
+    replies = cut_bytes(classes, cuts // 4).cast(pa.binary())
+    return questions.select(["block", "range"]).append_column("classes", replies)
 
 
 def _order(block: pa.Table, answers: pa.Table, similarity: Similarity) -> pa.Table:

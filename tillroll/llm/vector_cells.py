@@ -47,7 +47,7 @@ def unit_vectors(table: pa.Table) -> np.ndarray:
 
 
 def place_in_cells(points: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    """One row for each cell that a point lives in or visits; ``points`` has ``digest``, ``vector`` and a first ``cell``.
+    """A row for each cell that a point, given with ``digest``, ``vector`` and a first ``cell``, lives in or visits.
 
     ``is_resident`` marks the one cell that it lives in. Residents so close to their centroid that any two of
     them reach ``threshold`` are the cell's core, marked ``is_core``. ``n_residents`` and ``n_outer``, the
