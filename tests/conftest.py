@@ -57,7 +57,7 @@ def checkpointed_plans(spark, monkeypatch) -> list[str]:
 
 @pytest.fixture(scope="session")
 def samples() -> str:
-    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")

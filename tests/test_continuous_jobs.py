@@ -76,7 +76,8 @@ def test_a_batch_opens_only_the_days_and_customers_that_it_touches(spark, tmp_pa
     job.apply(delivery(spark, *(line(n, invoice_date=f"3/{n}/11 9:05", customer_id=n) for n in (6, 8))), 0)
 
     # The other partitions are made unreadable for the length of the batch.
-    others = {path: path.read_bytes() for path in set(tmp_path.rglob("*.parquet")) - touched if "epoch=" not in str(path)}
+    untouched = set(tmp_path.rglob("*.parquet")) - touched
+    others = {path: path.read_bytes() for path in untouched if "epoch=" not in str(path)}
     assert len(others) >= 2
     for path in others:
         path.write_bytes(b"deliberately not Parquet")

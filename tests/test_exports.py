@@ -139,7 +139,8 @@ def test_only_a_leading_quote_opens_a_quoted_field(spark, tmp_path):
     kept = {'7" TRAY': '7" TRAY', '7"" TRAY': '7"" TRAY', ' "x"': ' "x"', '"7"", x"': '7", x'}
     records = "".join(f"1,A,{field},1,,1,1,France\n" for field in [*kept, '"7" TRAY"', '"open'])
     (tmp_path / "1.csv").write_text(f"{HEADER}\n{records}")
-    assert_same_rows(read_transactions_csv(spark, str(tmp_path)).select("row_id", "description"), enumerate(kept.values()))
+    loaded = read_transactions_csv(spark, str(tmp_path))
+    assert_same_rows(loaded.select("row_id", "description"), enumerate(kept.values()))
 
 
 def test_quarantine_gives_a_reason_for_everything_left_out(spark, odd_folder, tmp_path):

@@ -4,6 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.comparing import QUERIES, assert_same_rows, run_sql, sql_of
 
@@ -17,9 +18,13 @@ def results(request, spark, data_dir) -> dict[str, Future]:
         return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
 
 
+def types_of(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(sql_of(name), data_dir)
-    assert actual.column_names == expected.column_names
+    assert types_of(actual) == types_of(expected)
     assert_same_rows(actual, expected)
 
 
@@ -37,7 +42,9 @@ def test_query_matches_sql(results, name, data_dir):
         "duplicate_lines",
         "invoice_mid_ranks",
         "kruskal_by_product",
+        "line_features",
         "lines_in_time_order",
+        "match_returns_to_sales",
         "promo_period_sales",
         "segment_country_profile",
         "trend_by_country",

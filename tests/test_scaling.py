@@ -1,11 +1,26 @@
 """The properties of plans and sessions that keep the jobs working on a large cluster."""
 
+import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from tests.comparing import physical_plan
 from tillroll import session
+from tillroll.operators import ordering, tiles
 from tillroll.queries import catalogue, inputs
+from tillroll.sources.exports import read_transactions_csv
+from tillroll.sources.landing import land_export_files
+from tillroll.sources.tables import read_table
+
+
+def unreduced_single_tasks(plan: str) -> list[str]:
+    """The steps that feed a single task with anything but one row per task, per range or per date."""
+    feeders = [below for step, below in pairwise(plan.splitlines()) if "Exchange SinglePartition" in step]
+    return [step for step in feeders if not re.search(r"Aggregate\(keys?=\[((_part|invoice_day)#\d+)?\]", step)]
 
 
 @pytest.fixture
@@ -43,14 +58,44 @@ def test_word_counts_read_only_the_description(spark, sample_dir, plan_of):
         "invoice_mid_ranks",
         "knn_classify",
         "lines_in_time_order",
+        "match_returns_to_sales",
         "promo_period_sales",
         "random_split",
         "silhouette_scores",
     ],
 )
-def test_large_results_need_no_single_task_and_no_nested_loop(spark, sample_dir, plan_of, name):
-    plan = plan_of(catalogue()[name](spark, sample_dir))
-    assert not any(step in plan for step in ("SinglePartition", "Cartesian", "NestedLoop"))
+def test_no_step_passes_rows_through_a_single_task_or_a_nested_loop(
+    spark, sample_dir, checkpointed_plans, monkeypatch, name
+):
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
+    monkeypatch.setattr(tiles, "TILE_POINTS", 16)
+    last_plan = physical_plan(catalogue()[name](spark, sample_dir))
+    assert checkpointed_plans
+    for plan in [*checkpointed_plans, last_plan]:
+        assert "Cartesian" not in plan and "NestedLoop" not in plan
+        assert not unreduced_single_tasks(plan), plan
+
+
+def test_the_plan_check_sees_a_single_task_behind_a_checkpoint(spark, checkpointed_plans):
+    session.materialize(spark.range(9).select(F.row_number().over(Window.orderBy(F.desc("id")))))
+    assert unreduced_single_tasks(checkpointed_plans[0])
+
+
+def test_running_totals_shuffle_their_rows_once(spark, checkpointed_plans, as_if_large):
+    totals = ordering.with_running_totals(spark.range(4000).withColumn("n", F.lit(2)), ["id"], ["n"])
+    steps = "\n".join([*checkpointed_plans, physical_plan(totals)]).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if " Exchange" in step and "HashAggregate" not in below]
+    assert len(shuffled) == 1
+    sizes = [size for _, size in totals.groupBy(F.spark_partition_id()).agg(F.count("n_before")).collect()]
+    assert len(sizes) >= 8 and max(sizes) < 1000
+
+
+def test_export_records_are_numbered_without_a_shuffle(spark, sample_dir, tmp_path, checkpointed_plans):
+    land_export_files(read_table(spark, sample_dir, "export_files"), str(tmp_path))
+    last_plan = physical_plan(read_transactions_csv(spark, str(tmp_path)))
+    (scan,) = [plan for plan in checkpointed_plans if "FileScan text" in plan]
+    assert " Exchange" not in scan
+    assert " Exchange" not in last_plan
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

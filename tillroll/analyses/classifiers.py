@@ -36,7 +36,8 @@ class LineEncoder:
     @classmethod
     def fit(cls, train: DataFrame, vocabulary: DataFrame) -> "LineEncoder":
         """Take the scaling from ``train`` alone, and from ``vocabulary`` which of the calendar's labels occur."""
-        seen = vocabulary.select(*CATEGORIES).distinct().agg(*(F.sort_array(F.collect_set(name)) for name in CATEGORIES))
+        combinations = vocabulary.select(*CATEGORIES).distinct()
+        seen = combinations.agg(*(F.sort_array(F.collect_set(name)) for name in CATEGORIES))
         scaler, labels = run_together(train.sparkSession, lambda: Scaler.fit(train, ["quantity"]), seen.first)
         return cls(scaler, dict(zip(CATEGORIES, labels)))
 

@@ -58,11 +58,12 @@ class SegmentModel:
 
 
 def segment_migration(model: SegmentModel, before: DataFrame, after: DataFrame) -> DataFrame:
-    """For the customers of ``after``: their segment in each table of features, and whether they are new, stayed or moved."""
+    """The segment of each customer of ``after`` by both tables of features, and the ``movement`` in between."""
     old, new = F.col("old_cluster"), F.col("cluster").alias("new_cluster")
     earlier = model.assign(before).select("customer_id", F.col("cluster").alias("old_cluster"))
     movement = F.when(old.isNull(), "new").when(old == F.col("cluster"), "stayed").otherwise("moved").alias("movement")
-    return model.assign(after).join(earlier, "customer_id", "left").select("customer_id", old, new, "distance", movement)
+    both = model.assign(after).join(earlier, "customer_id", "left")
+    return both.select("customer_id", old, new, "distance", movement)
 
 
 def customer_correlations(features: DataFrame) -> DataFrame:

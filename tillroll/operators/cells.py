@@ -144,7 +144,8 @@ class Cells:
             sample = as_matrix(points.filter(_is_drawn(n_wanted, F.lit(n_points))).select("vector").toArrow()["vector"])
         placed = with_vector(rows).withColumn("cell", Cuts.fit(sample).cell_of(F.col("vector"))).drop("vector")
         cell = F.col("cell")
-        placed = with_vector(materialize(placed).withColumns({"top_cell": cell, "parent": cell, "margin": F.lit(np.inf)}))
+        at_top = {"top_cell": cell, "parent": cell, "margin": F.lit(np.inf)}
+        placed = with_vector(materialize(placed).withColumns(at_top))
         top = _measure(placed.filter(is_point), n_dimensions).toArrow()
         if not (top["size"].to_numpy() > max_points).any():
             return cls(placed, Boxes.of(top), [])
@@ -152,10 +153,12 @@ class Cells:
         finished, levels, boxes = [], [], rows.sparkSession.createDataFrame(top)
         while not (crowded := boxes.filter(F.col("size") > max_points).select("cell", "size")).isEmpty():
             n_branches = F.least(F.floor(F.col("size") / cell_points), F.lit(max_branches))
-            samples = lookup_join(placed.filter(is_point), crowded, ["cell"]).filter(_is_drawn(n_branches, F.col("size")))
+            samples = lookup_join(placed.filter(is_point), crowded, ["cell"])
+            samples = samples.filter(_is_drawn(n_branches, F.col("size")))
             cuts = _fit_each_cell(samples, boxes.agg(F.max("cell")).first()[0] + 1)
             finished.append(lookup_join(placed, cuts.select("cell"), ["cell"], "left_anti"))
-            placed = with_vector(materialize(compare_in_tiles(placed, cuts, _descend_tile, placed.schema).drop("vector")))
+            descended = compare_in_tiles(placed, cuts, _descend_tile, placed.schema)
+            placed = with_vector(materialize(descended.drop("vector")))
             boxes = materialize(_measure(placed.filter(is_point), n_dimensions))
             levels.append(boxes)
         return cls(reduce(DataFrame.unionByName, finished, placed), Boxes.of(top), levels)
@@ -164,7 +167,7 @@ class Cells:
         """Repeat each visit to a top ``cell`` for all its final cells within ``reach`` of the visit's ``vector``."""
         arrived = []
         for boxes in self.levels:
-            branches = boxes.select(F.col("parent").alias("cell"), F.col("cell").alias("point_id"), "low", "high", "size")
+            branches = boxes.withColumnRenamed("cell", "point_id").withColumnRenamed("parent", "cell")
             arrived.append(lookup_join(visits, branches.select("cell").distinct(), ["cell"], "left_anti"))
             visits = materialize(compare_in_tiles(visits, branches, _branches_in_reach, visits.schema))
         return reduce(DataFrame.unionByName, arrived, visits)

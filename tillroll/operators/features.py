@@ -67,4 +67,5 @@ def one_hot(df: DataFrame, columns: Sequence[str], categories: DataFrame | None
         df = found.withColumn(name, F.col("_ordinal")).drop("_ordinal")
     zeros = F.array_repeat(F.lit(0), categories.count())
     indicators = F.transform(zeros, lambda _, position: F.array_contains("positions", position).cast("int"))
-    return df.withColumn("positions", F.array_compact(F.array(*columns))).withColumn("indicators", indicators).drop(*columns)
+    encoded = df.withColumn("positions", F.array_compact(F.array(*columns)))
+    return encoded.withColumn("indicators", indicators).drop(*columns)

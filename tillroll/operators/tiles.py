@@ -69,7 +69,8 @@ def compare_all(
     if points is None:
         # A tile takes half the time against itself, so those pairs come last and fill the gaps.
         points, n_pairs = probes, n_across * (n_across + 1) // 2
-        pair = F.when(across < down, F.shiftright(down * (down - 1), 1) + across).when(across == down, n_pairs - 1 - down)
+        pair = F.when(across < down, F.shiftright(down * (down - 1), 1) + across)
+        pair = pair.when(across == down, n_pairs - 1 - down)
     layout = {"n_across": F.lit(n_across), "n_down": F.lit(n_down)}
     return _meet(probes.withColumns(layout), points.withColumns(layout), [], pair, n_pairs, compare, schema)
 

@@ -43,7 +43,9 @@ class Options:
 
 def report(clean: DataFrame, options: Options) -> Results:
     """The thirteen tables of the descriptive report, and all their figures in one."""
-    of_lines, of_invoices = run_together(clean.sparkSession, lambda: _line_sections(clean), lambda: _invoice_sections(clean))
+    of_lines, of_invoices = run_together(
+        clean.sparkSession, lambda: _line_sections(clean), lambda: _invoice_sections(clean)
+    )
     sections = of_lines | of_invoices
     return {"descriptive_report": figures(sections), **sections}
 
@@ -67,9 +69,8 @@ def _invoice_sections(clean: DataFrame) -> Results:
     summed = materialize(clean.groupBy(*grain, kind).agg(amount, F.count("*").alias("n_lines")))
 
     sales, groups = sales_lines(summed), returns.return_groups(summed).select(*returns.GROUP_KEY)
-    shared = materialize_together(
-        spark, daily=lambda: trading_days.daily_revenue(sales), spend=lambda: customers.customer_spend(sales)
-    )
+    spend = customers.customer_spend(sales).withColumnRenamed("total_spend", "total")
+    shared = materialize_together(spark, daily=lambda: trading_days.daily_revenue(sales), spend=lambda: spend)
     return materialize_together(
         spark,
         customer_spend_summary=lambda: customers.customer_spend_summary(shared["spend"]),

@@ -77,7 +77,8 @@ WITH clean AS ({CLEAN_TRANSACTIONS_SQL}), matched AS (
     SELECT r.row_id, r.customer_id, r.stock_code, r.total, s.row_id AS sale_row_id, s.total AS sale_total,
         (r.invoice_ts::DATE - s.invoice_ts::DATE)::INT AS days_after
     FROM clean r LEFT JOIN clean s
-        ON s.total >= 0 AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND s.invoice_ts <= r.invoice_ts
+        ON s.total >= 0 AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+            AND s.invoice_ts <= r.invoice_ts
     WHERE r.total < 0
     QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY s.invoice_ts DESC, s.row_id DESC) = 1
 )

@@ -64,7 +64,7 @@ class BatchTable:
         self._folder = Folder(spark, path)
 
     def read(self, partitions: Collection | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those ``before`` one, with their ``batch``; of some partitions or all."""
+        """The rows of the finished batches with their ``batch``; of some partitions or earlier batches, if named."""
         wanted = schema_of(self.schema, batch=BIGINT)
         latest = self.finished.latest()
         if partitions is None:
@@ -75,12 +75,14 @@ class BatchTable:
         if latest is None or not paths:
             return self.spark.createDataFrame(pa.Table.from_pylist([], to_arrow_schema(wanted)), wanted)
         rows = self.spark.read.schema(wanted).option("basePath", self._folder.path).parquet(*paths)
-        return rows.filter(F.col("batch") <= (latest if before is None else min(latest, before - 1))).select(wanted.names)
+        last = latest if before is None else min(latest, before - 1)
+        return rows.filter(F.col("batch") <= last).select(wanted.names)
 
     def read_near(self, rows: DataFrame, batch: int) -> DataFrame:
         """What earlier batches stored in the partitions of ``rows``."""
         is_first = self.finished.latest() is None
-        return self.read([] if is_first else [value for (value,) in rows.select(self.partition).distinct().collect()], batch)
+        touched = [] if is_first else rows.select(self.partition).distinct().collect()
+        return self.read([value for (value,) in touched], batch)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store a batch unless it is finished already. After a stop, go on from the last step that was completed."""
@@ -119,7 +121,9 @@ class TotalsTable:
     partitions that it changes. Otherwise the first batch of each epoch writes all totals, and only that epoch is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: StructType, measures: StructType, partition: str = "epoch"):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: StructType, measures: StructType, partition: str = "epoch"
+    ):
         self.keys = keys.names
         self.measures = measures.names
         order = [name for name in self.keys if name != partition]

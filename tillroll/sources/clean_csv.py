@@ -22,7 +22,8 @@ CSV_OPTIONS = {
 
 def write_clean_csv(clean: DataFrame, path: str) -> str:
     """Write the 14 clean columns as a folder of part files, replacing earlier output; returns ``path``."""
-    Folder(clean.sparkSession, path).replace(conform(clean, CLEAN_LINES, "the clean table").write.options(**CSV_OPTIONS).csv)
+    writer = conform(clean, CLEAN_LINES, "the clean table").write.options(**CSV_OPTIONS)
+    Folder(clean.sparkSession, path).replace(writer.csv)
     return path
 
 

@@ -130,7 +130,8 @@ def read_headers(files: DataFrame, folder: str, encoding: str = ENCODING) -> Dat
     # The text source swallows a UTF-8 byte order mark. In any other encoding it belongs to the header,
     # where it rightly gets the file refused instead of read as garbled text.
     first, mark = F.col("first_line"), codecs.BOM_UTF8
-    as_scanned = F.when(F.substring(first, 1, len(mark)) == mark, F.substr(first, F.lit(len(mark) + 1))).otherwise(first)
+    has_mark = F.substring(first, 1, len(mark)) == mark
+    as_scanned = F.when(has_mark, F.substr(first, F.lit(len(mark) + 1))).otherwise(first)
     header = as_scanned if codecs.lookup(encoding).name == "utf-8" else first
     return with_first_line(files, folder).select(
         "file_name",

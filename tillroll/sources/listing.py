@@ -23,7 +23,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         found = [itself] if itself.is_file else file_system.get_file_info(fs.FileSelector(location))
         for first in range(0, len(found), _FILES_PER_BATCH):
             if files := [entry for entry in found[first : first + _FILES_PER_BATCH] if entry.is_file]:
-                yield pa.RecordBatch.from_pylist([{"file_name": file.base_name, "file_size": file.size} for file in files])
+                names, sizes = zip(*((file.base_name, file.size) for file in files))
+                yield pa.record_batch({"file_name": names, "file_size": sizes})
 
     listed = spark.range(1, numPartitions=1).mapInArrow(entries, "file_name string, file_size bigint")
     return listed.filter(~F.col("file_name").rlike(r"\A[._]|\._COPYING_\z"))

@@ -37,7 +37,8 @@ class ExportLoader(StreamJob):
         # A file of zero bytes starts a batch but puts no row into it.
         empty = list_files(self.spark, self._landing).filter(F.col("file_size") == 0).select("file_name")
         unreported = empty.join(self.refused_files.read(before=batch), "file_name", "left_anti")
-        exports = check_exports(rows, read_headers(rows.select("file_name").distinct().union(unreported), self._landing))
+        headers = read_headers(rows.select("file_name").distinct().union(unreported), self._landing)
+        exports = check_exports(rows, headers)
         run_together(
             self.spark,
             lambda: self.records.append(batch, exports.records_by_file()),
