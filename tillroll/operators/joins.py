@@ -3,6 +3,7 @@
 In all of them null keys match each other, as they do in a ``GROUP BY``.
 """
 
+import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -20,14 +21,16 @@ _SLOT_BYTES = 8
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: float = math.inf
+) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a ``table`` with one or a few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is computed right away, and
-    if it is too large to broadcast, ``rows`` is read once more to find its hot keys.
+    if it is too large to broadcast, or above ``max_bytes``, ``rows`` is read once more to find its hot keys.
     """
     table = materialize(table)
-    if fits_broadcast(table):
+    if fits_broadcast(table, max_bytes):
         return join_on(rows, F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how)
 
@@ -60,12 +63,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df``, once, and compare its size with ``spark.tillroll.maxBroadcastBytes``."""
+def fits_broadcast(df: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Measure ``df``, once, and compare its size with ``spark.tillroll.maxBroadcastBytes`` and ``max_bytes``."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if df not in _measured:
         _measured[df] = df.agg(F.sum(_bytes_of(F.struct(*df.columns), df.schema))).first()[0] or 0
-    return _measured[df] <= limit
+    return _measured[df] <= min(limit, max_bytes)
 
 
 def _never_broadcast(df: DataFrame) -> DataFrame:
@@ -100,7 +103,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on(dealt, _never_broadcast(copied), [*keys, "_salt"], how).drop("_salt")
 
