@@ -29,6 +29,7 @@ LAYOUTS = {
     f'{FIRST_HALF}<div class="ad-slot">{NOISE}</div>{SECOND_HALF}<div id="comments">{COMMENTS * 9}</div></div></div>',
     "unlabelled": f"<div>{MENU}</div><div>{NOISE}</div><div><div>{HEADLINE}{BODY}{MENU}</div><div>{COMMENTS}</div>"
     f'</div><div><p>{NOISE}</p><a href="/">Legal</a></div>',
+    "long thread": f"{MENU}<article>{HEADLINE}{BODY}</article><div>{COMMENTS * 20}</div><div><p>{NOISE * 9}</div>",
     "headline apart": f"{MENU}<div><div>{HEADLINE}</div><div>{BODY}</div></div><div>{NOISE}</div>",
     "split": f'{MENU}{HEADLINE}<div class="c">{FIRST_HALF}</div><div>Buy!</div><div class="c">{SECOND_HALF}</div>',
     "table": f"<table><tr><td>{MENU}<td>{'<br><br>'.join(BLOCKS)}<tr><td>Contact us</table>",
@@ -51,6 +52,10 @@ def test_inline_markup_references_and_white_space():
     assert main_text(page) == "a&b <i> éA link.\nx\ny\nz"
 
 
+def test_class_names_inside_code_are_not_labels():
+    assert main_text('<article><pre>x = 1 <span class="comment"># one</span></pre></article>') == "x = 1 # one"
+
+
 def test_density_by_hand():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(1 + 5 * 2) / math.log(base))

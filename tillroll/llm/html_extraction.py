@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.html_tree import BLOCKS, HEADINGS, Element, parse_html
 from tillroll.llm.text_batches import map_texts
 
-# How much more a density sum weighs where the markup says that the article is.
+# How much more a density sum weighs for each sign that the article is there: its tag, and its headline.
 LABELLED_WEIGHT = 3
 
-# A further part needs this share of the main part's density sum, unless it is marked up in the same way.
+# A further part needs the main part's tag and this share of its density sum, unless it has the same class too.
 FURTHER_PART_SHARE = 0.5
 
 # A box or list with several links is a menu if this share of its text is in them.
@@ -115,7 +115,7 @@ def _is_labelled_furniture(element: Element) -> bool:
     labels = {element.tag} & _FURNITURE_TAGS
     if attributes := element.attributes:
         labels |= {attributes.get("role")} & _FURNITURE_ROLES
-        if element.tag != "main":
+        if element.tag != "main" and element.parent.tag not in ("code", "pre"):
             # The id of a heading is made from its words, whatever they are.
             names = f"{attributes.get('class') or ''} {'' if element.tag in HEADINGS else attributes.get('id') or ''}"
             words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
@@ -156,8 +156,9 @@ def _content(elements: list[Element]) -> set[Element]:
     for element in elements[1:]:
         if element.parent in reached and element.density >= threshold:
             reached.add(element)
-            if element not in on_path and best_within[element][0] >= FURTHER_PART_SHARE * claim:
-                content.add(best_within[element][1])
+            own_claim, part = best_within[element]
+            if element not in on_path and part.tag == main.tag and own_claim >= FURTHER_PART_SHARE * claim:
+                content.add(part)
     return content.union(_companions(main))
 
 
@@ -165,9 +166,9 @@ def _claim(element: Element) -> float:
     if element.is_furniture or element.tag not in _CONTAINERS:
         return 0.0
     is_labelled = element.tag in ("article", "main") or element.attributes.get("role") == "main"
-    if element.parent and not is_labelled:
-        is_labelled = any(isinstance(child, Element) and child.tag == "h1" for child in element.children)
-    return element.density_sum * (LABELLED_WEIGHT if is_labelled else 1)
+    heads = (child for child in element.children if isinstance(child, Element) and child.tag in ("h1", "header"))
+    is_headed = element.parent is not None and any(child.has_headline and not child.is_furniture for child in heads)
+    return element.density_sum * LABELLED_WEIGHT ** (is_labelled + is_headed)
 
 
 def _companions(main: Element) -> Iterator[Element]:
