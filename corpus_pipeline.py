@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 The two classifiers learn from that folder's labelled documents, so their standards do not shift with what
 earlier stages removed.
+
+The four filters read only ``doc_id`` and ``text``. They pass rows on unchanged, whatever their other columns
+are called or hold, and an empty table stays empty. A null ``doc_id`` is no reason to drop a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +19,43 @@ from tillroll.session import new_work_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the labelled languages."""
+    """Keep the documents that are recognisably in one of the labelled languages.
+
+    Null and empty texts go, like all without a letter. Repeated rows share their fate.
+    """
     return keep_languages(docs, fit_language_model(read_corpus_table(spark, sf_dir, "documents")))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier good than bad."""
+    """Keep the documents that are likelier good than bad, or equally likely.
+
+    Null and empty texts stay if most labels are good. Repeated rows share their fate.
+    """
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_good(docs, fit_quality_model(labelled, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are at least 80% alike."""
+    """Keep the first document of each group whose five-word shingles are at least 80% alike.
+
+    The lowest id is the first and a null one the last. Wordless texts all stay; a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold neither ten consecutive words of a benchmark item nor a whole shorter one."""
+    """Keep the documents that hold neither ten consecutive words of a benchmark item nor a whole shorter one.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 4,096 tokens."""
+    """Give every piece of every document its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is just the end id, a repeated row is packed again, and other columns are dropped.
+    """
     return packing_manifest(docs)
 
 
