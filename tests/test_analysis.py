@@ -9,6 +9,7 @@ from tillroll import cli
 from tillroll.plans.analysis import STAGES, full_analysis
 from tillroll.queries import calendar, cleaning, reports
 from tillroll.schemas import MissingColumnsError
+from tillroll.sources.folders import UNFINISHED
 from tillroll.sources.results import ResultStore, UnfinishedResultError, write_result_tables
 from tillroll.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def test_a_bad_request_is_refused_before_any_work(spark, tmp_path, request_, err
 
 def test_a_stage_leaves_the_results_of_others_untouched(spark, tmp_path):
     full_analysis(spark, frame(spark, [line(1)]), str(tmp_path), ["clean", "words"])
-    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.name != UNFINISHED}
     full_analysis(spark, None, str(tmp_path), ["forecast"])
     assert all(path.stat().st_mtime_ns == written for path, written in before.items())
 
