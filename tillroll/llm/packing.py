@@ -44,8 +44,9 @@ def cut_pieces(
     ``tokens``, the ids as little-endian unsigned 32-bit integers. A null or empty text is one piece with
     just the end id. Repeated rows and null ids are cut like any other; other columns are ignored.
     """
-    make_encoder = encoder_factory(tokenizer_file)
-    return docs.select("doc_id", F.inline(map_texts(lambda: partial(_pieces, make_encoder(), capacity, end_id), _PIECES)))
+    make_encoder = encoder_factory(docs.sparkSession, tokenizer_file)
+    pieces = map_texts(lambda: partial(_pieces, make_encoder(), capacity, end_id), _PIECES)
+    return docs.select("doc_id", F.inline(pieces))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -35,7 +35,7 @@ def with_count_trees(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 
     A null text counts as empty, with no tokens. Each row stands alone, so repeats and null ids are kept.
     """
-    make_encoder = encoder_factory(tokenizer_file)
+    make_encoder = encoder_factory(docs.sparkSession, tokenizer_file)
     tree = map_texts(lambda: partial(_build_trees, make_encoder()), _TREE_TYPE)
     return docs.withColumns({"count_tree": tree, "n_tokens": _total(tree)})
 
@@ -49,7 +49,7 @@ def apply_edits(counted: DataFrame, edits: Column | str = "edits", tokenizer_fil
     replacement deletes. ``n_recounted``, added or replaced, is the number of characters encoded anew.
     Pass the tokenizer that built the trees.
     """
-    make_encoder = encoder_factory(tokenizer_file)
+    make_encoder = encoder_factory(counted.sparkSession, tokenizer_file)
     listed = (F.col(edits) if isinstance(edits, str) else edits).cast(EDITS_TYPE).alias("edits")
     edited = map_texts(lambda: partial(_edit_texts, make_encoder()), _EDITED_TYPE, "count_tree", listed)
     tree = edited["tree"]

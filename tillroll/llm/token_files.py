@@ -42,6 +42,8 @@ class TokenLayout:
             "parquet.writer.version": "PARQUET_2_0",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#token_ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
@@ -65,7 +67,7 @@ def write_token_files(
     spark = docs.sparkSession
     ordered = docs.select(F.col("doc_id").cast("bigint"), clean_text().alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encode = partial(_encode_shard, encoder_factory(tokenizer_file), end_id)
+    encode = partial(_encode_shard, encoder_factory(spark, tokenizer_file), end_id)
     tokens = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, TOKENS_SCHEMA)
     tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
@@ -92,7 +94,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
         return _with_starts(tokens, shards).limit(0)
 
     shard, offset = F.col("shard"), F.col("shard_start")
-    (opening,) = tokens.filter((shard == first.shard) & (offset <= start - first.first_token)).agg(F.max(offset)).first()
+    not_later = tokens.filter((shard == first.shard) & (offset <= start - first.first_token))
+    (opening,) = not_later.agg(F.max(offset)).first()
     tokens = tokens.filter((shard > first.shard) | ((shard == first.shard) & (offset >= opening)))
     tokens = tokens.filter((shard < last.shard) | ((shard == last.shard) & (offset < stop - last.first_token)))
 

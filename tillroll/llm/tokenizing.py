@@ -1,4 +1,4 @@
-"""Exact token ids from the tokenizers library, encoding each distinct segment of text only once per task.
+"""Exact token ids from the tokenizers library, encoding each distinct segment of text only once per worker.
 
 No pre-token reaches from a visible character into the white space after it, or from a letter into the
 punctuation after it. Texts cut at those places therefore encode to the same ids as whole ones.
@@ -7,7 +7,6 @@ punctuation after it. Texts cut at those places therefore encode to the same ids
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -15,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
@@ -24,7 +24,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 32 * 1024 * 1024
+MAX_CACHE_BYTES = 16 * 1024 * 1024
 _WORDS_PER_SENTENCE = 64
 _TEXTS_PER_CALL = 16
 
@@ -36,9 +36,10 @@ _IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?")*#$%&'))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
-_WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:], "big") for code in range(128, 0x3001) if chr(code).isspace()]
+_WIDE_SPACES = filter(str.isspace, map(chr, range(128, 0x3001)))
+_WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:], "big") for space in _WIDE_SPACES]
 
-_PROBE = "It's 10.5%,  isn't it?\n\n\tDéjà vu (again)... \n Ende.\n"
+_PROBE = "It's 10.5%,  isn't it?\n\n\tDéjà vu (again)...\u00a0\n Ende.\n"
 
 
 class Encoded(NamedTuple):
@@ -80,12 +81,19 @@ class Encoder:
 
     def _ids_of(self, segments: pa.Array) -> pa.Array:
         if self._known.nbytes + self._known_ids.nbytes > MAX_CACHE_BYTES:
-            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        keys = self._words.simplified(segments) if self._words else segments
-        numbered = pa.concat_arrays([self._known, keys]).dictionary_encode()
-        new, numbers = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
-        self._known, self._known_ids = numbered.dictionary, pa.concat_arrays([self._known_ids, self._encode_each(new)])
-        return self._known_ids.take(numbers)
+            # The segments that were met first are mostly the common ones.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        keys = (self._words.simplified(segments) if self._words else segments).dictionary_encode()
+        asked = pc.index_in(self._known, keys.dictionary)
+        entries = np.full(len(keys.dictionary), -1)
+        entries[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+
+        new = np.flatnonzero(entries < 0)
+        entries[new], unknown = len(self._known) + np.arange(len(new)), keys.dictionary.take(new)
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(unknown)])
+        self._known = pa.concat_arrays([self._known, unknown])
+        return self._known_ids.take(entries[keys.indices.to_numpy()])
 
     def _encode_each(self, segments: pa.Array) -> pa.Array:
         is_word = self._words.can_encode(segments) if self._words else np.zeros(len(segments), bool)
@@ -115,7 +123,8 @@ class _WordEncoder:
             return None
 
         def pre_tokens(text: str) -> list[str]:
-            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+            normalized = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
         spelling = {letter: pieces[0] for letter in _LATIN_LETTERS if len(pieces := pre_tokens(letter)) == 1}
         if pre_tokens(" \t\n\v\f\r" + "".join(spelling)) != ["".join(spelling.values())]:
@@ -138,21 +147,37 @@ class _WordEncoder:
         cuts = np.append(np.arange(0, len(words), _WORDS_PER_SENTENCE), len(words))
         table = [self.spelling.get(chr(code), " ") for code in range(ord(max(self.spelling)) + 1)]
         sentences = pc.binary_join(cut_lists(words.cast(pa.string()), cuts), " ").to_pylist()
-        ids = np.fromiter(chain.from_iterable(_library_ids(self.model, [text.translate(table) for text in sentences])), ID_TYPE)
+        spelled = [sentence.translate(table) for sentence in sentences]
+        ids = np.fromiter(chain.from_iterable(_library_ids(self.model, spelled)), ID_TYPE)
         return _id_strings(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
 
 
-def encoder_factory(tokenizer_file: str | None = None) -> Callable[[], Encoder]:
-    """Read a tokenizer file, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``, to travel with the tasks.
+def read_tokenizer(tokenizer_file: str | None = None) -> str:
+    """The definition in a tokenizer file, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
 
     Refuses a tokenizer that is seen to merge across the places where texts are cut.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    make_encoder = partial(Encoder, path.read_text("utf-8"))
-    encoder = make_encoder()
-    if encoder.encode(pa.array([_PROBE])).ids.tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    definition = path.read_text("utf-8")
+    encoder = Encoder(definition)
+    if [encoder.encode(pa.array([_PROBE])).ids.tolist()] != list(_library_ids(encoder.tokenizer, [_PROBE])):
         raise ValueError(f"the pre-tokens of {path.name} do not end at white space and punctuation")
-    return make_encoder
+    return definition
+
+
+def encoder_factory(spark: SparkSession, tokenizer_file: str | None = None) -> Callable[[], Encoder]:
+    """Broadcast a tokenizer file, and return the function by which a task gets its :class:`Encoder`.
+
+    A Python worker keeps its copy of a broadcast from task to task, and with it the encoder and its cache.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_file)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
