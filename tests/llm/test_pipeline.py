@@ -1,8 +1,12 @@
 """The corpus pipeline on the sample tables with planted, made-up documents."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tests.comparing import rows_of
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import odd_rows, stored_rows, with_clashing
 from tests.made_up import frame
 from tillroll.llm.queries import read_corpus_table
 
@@ -34,6 +38,17 @@ def test_each_stage_removes_what_is_planted_for_it_and_keeps_clean_documents(spa
         assert len(good & kept) > (0.98 if name in ("language_id", "quality") else 0.8) * len(good)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_filters_pass_odd_rows_on_unchanged_or_drop_them(spark, sample_dir, name, stage):
+    schema = read_corpus_table(spark, sample_dir, "documents").schema
+    docs = frame(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in odd_rows()], schema)
+    docs = with_clashing(docs, "score", "lang_pred", "label", "digest", "row", "component_id", "n_hit")
+    kept = stage(spark, docs, sample_dir).toArrow()
+    assert kept.column_names == docs.columns
+    assert Counter(rows_of(kept)) <= Counter(rows_of(docs))
+    assert sum(not text for text in kept["text"].to_pylist()) == (0 if name == "language_id" else 2)
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
