@@ -48,7 +48,7 @@ LARGE_TILE_FACTOR = 8
 class FeatureSpace:
     """The ``columns`` that determine a row's point, and its ``vector`` of finite doubles made from them.
 
-    Queries that share a point share one search, unless that is too rare to be worth joining on the columns.
+    Rows that share a point are merged, unless that is too rare to be worth grouping and joining on the columns.
     """
 
     columns: Sequence[str]
@@ -133,7 +133,9 @@ class NeighbourSearch:
         # A leading hash makes the sort cheap, and the grouping reuses the shuffle of the limit.
         same_point = ["_hash", *columns]
         contenders = top_k(train.withColumn("_hash", F.xxhash64(*columns)), [self.key], self.k, same_point)
-        training_points = contenders.groupBy(*same_point).agg(F.collect_list(member).alias("members"))
+        training_points = contenders.select(*columns, F.array(member).alias("members"))
+        if self.space.points_repeat:
+            training_points = contenders.groupBy(*same_point).agg(F.collect_list(member).alias("members"))
         described_by = list(dict.fromkeys([*columns, *self.query_columns]))
         query_points = queries.groupBy(*described_by).agg(F.count("*").alias("n_rows"))
 

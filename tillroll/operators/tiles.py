@@ -58,11 +58,17 @@ def compare_all(
     Without ``points`` the probes meet each other, and two tiles do so in one order only. A row carries the
     number of its tile as ``tile``.
     """
+
+    def n_tiles(n_rows: int, wanted: float) -> int:
+        return max(min(round(wanted), 4 * n_rows // TILE_POINTS), math.ceil(n_rows / max_tile_points), 1)
+
     n_probes, n_tasks = probes.count(), task_count(probes.sparkSession)
-    n_points = n_probes if points is None else points.count()
-    even_share = math.sqrt(n_probes * n_points / n_tasks / (2 if points is None else 1))
-    tile_points = min(max(math.ceil(even_share), TILE_POINTS // 4), max_tile_points)
-    n_across, n_down = (max(1, math.ceil(size / tile_points)) for size in (n_probes, n_points))
+    if points is None:
+        n_across = n_down = n_tiles(n_probes, math.sqrt(2 * n_tasks))
+    else:
+        n_points = points.count()
+        n_across = n_tiles(n_probes, min(math.sqrt(n_tasks * n_probes / max(n_points, 1)), n_tasks))
+        n_down = n_tiles(n_points, n_tasks / n_across)
 
     across, down = F.col("across"), F.col("down")
     pair, n_pairs = down * n_across + across, n_across * n_down

@@ -94,7 +94,7 @@ class BatchTable:
             if self.partition == "epoch":
                 rows = rows.withColumn("epoch", F.lit(batch // EPOCH_BATCHES))
             else:
-                rows = materialize(rows).repartitionByRange(task_count(self.spark), self.partition, *self.order)
+                rows = rows.repartitionByRange(task_count(self.spark), self.partition, *self.order)
             rows = rows.sortWithinPartitions(self.partition, *self.order)
             rows.write.parquet(f"{self._folder.path}/{attempt}", partitionBy=self.partition)
             self._folder.move(attempt, written)
