@@ -90,9 +90,12 @@ def test_ties_go_to_the_first_name(spark):
     assert rows_of(tied) == [(1, "same", "a", 0.5, 4.0)]
 
 
-def test_empty_tables_and_too_many_languages(spark, model):
+def test_empty_tables_and_too_many_languages(spark, model, monkeypatch):
     assert rows_of(with_language(documents(spark, []), model)) == []
     untrained = fit_language_model(frame(spark, [], LABELLED))
     assert rows_of(with_language(documents(spark, [(1, "words")]), untrained)) == [(1, "words", "und", 0.0, 0.0)]
     with pytest.raises(ValueError, match="more than 1 different"):
         fit_language_model(frame(spark, [(1, "a", "x"), (2, "b", "y")], LABELLED), max_languages=1)
+    monkeypatch.setattr("tillroll.llm.language_id.MAX_AUTOMATA_BYTES", 1000)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        with_language(documents(spark, []), model)

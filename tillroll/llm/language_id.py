@@ -22,6 +22,9 @@ UNDETERMINED = "und"
 # A text is parsed in lanes of this many bytes, side by side. Each lane opens a phrase in every language alike.
 LANE_BYTES = 256
 
+# The automata are broadcast. They take about 300 bytes per byte of reference, more for a large alphabet.
+MAX_AUTOMATA_BYTES = 512 * 1024 * 1024
+
 # What a phrase costs besides its place in the reference: its length, or a byte that the reference lacks.
 _EXTRA_BITS = 8
 
@@ -49,8 +52,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Gather at most ``reference_bytes`` for each language, in equal parts from ``sample_size`` documents.
 
-    Rows without a label, an id or a letter teach nothing. The automata are broadcast, at about 300 bytes
-    per byte of reference, so more than ``max_languages`` labels are an error.
+    Rows without a label, an id or a letter teach nothing. More than ``max_languages`` labels are an
+    error, and so is using a model whose automata exceed 512 MiB: give very many languages shorter references.
     """
     labelled = docs.select("doc_id", "text", F.col(label).cast("string").alias("label"))
     references = {}
@@ -123,7 +126,12 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     if not languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_RESULT_TYPE)
     references = [model.references[language] for language in languages]
-    automata = docs.sparkSession.sparkContext.broadcast(list(map(compile_automaton, references)))
+    compiled = []
+    for reference in references:
+        compiled.append(compile_automaton(reference))
+        if sum(table.nbytes for _, table in compiled) > MAX_AUTOMATA_BYTES:
+            raise ValueError(f"{len(languages)} automata are too large to broadcast; fit with fewer reference_bytes")
+    automata = docs.sparkSession.sparkContext.broadcast(compiled)
     bits = np.log2(list(map(len, references))) + _EXTRA_BITS
     return map_texts(lambda: partial(_identify, languages, automata.value, bits / bits.max()), _RESULT_TYPE)
 
