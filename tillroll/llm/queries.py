@@ -50,10 +50,14 @@ item_windows AS (
     SELECT item, size,
            unnest([array_to_string(words[k + 1:k + size], ' ') FOR k IN range(len(words) - size + 1)]) AS phrase
     FROM items WHERE size > 0),
+places AS (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts),
+runs AS (
+    SELECT doc_id, start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM places),
 text_windows AS (
-    SELECT doc_id, unnest(range(len(words) - size + 1)) AS start,
-           unnest([array_to_string(words[k + 1:k + size], ' ') FOR k IN range(len(words) - size + 1)]) AS phrase
-    FROM texts, (SELECT DISTINCT size FROM item_windows)),
+    SELECT doc_id, start, array_to_string(run[:size], ' ') AS phrase
+    FROM runs, (SELECT DISTINCT size FROM item_windows)),
 hits AS (
     SELECT doc_id, item, unnest(range(start, start + size)) AS word FROM text_windows JOIN item_windows USING (phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
