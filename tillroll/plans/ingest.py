@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analyses.cleaning import DEFAULT_RULES, CleaningRules, clean_transactions, unreadable_lines
-from tillroll.session import run_together
+from tillroll.operators.joins import lookup_join
+from tillroll.session import materialize, run_together
 from tillroll.sources.clean_csv import read_clean_csv, write_clean_csv
 from tillroll.sources.exports import read_csv_columns, read_exports
 from tillroll.sources.results import ResultStore
@@ -35,8 +36,8 @@ def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str) -
 
 def store_clean_table(raw: DataFrame, store: ResultStore, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Replace the clean table and the quarantine of unreadable dates; returns the table as read back."""
-    tables = {CLEAN_TABLE: clean_transactions(raw, rules), UNREADABLE_DATES: unreadable_lines(raw)}
-    return store.write_all(tables)[CLEAN_TABLE]
+    steps = (lambda: store.write(CLEAN_TABLE, clean_transactions(raw, rules)), lambda: _quarantine_dates(raw, store))
+    return run_together(store.spark, *steps)[0]
 
 
 def clean_exports(
@@ -47,7 +48,7 @@ def clean_exports(
     path, _ = run_together(
         spark,
         lambda: write_clean_csv(clean_transactions(raw, rules), f"{output_folder}/{CLEAN_CSV}"),
-        lambda: ResultStore(spark, output_folder).write(UNREADABLE_DATES, unreadable_lines(raw)),
+        lambda: _quarantine_dates(raw, ResultStore(spark, output_folder)),
     )
     return read_clean_csv(spark, path)
 
@@ -58,3 +59,9 @@ def count_export_descriptions(spark: SparkSession, input_folder: str, output_fol
     counts = records.dropna().groupBy("Description").count().toDF("description", "n_lines")
     tables = {DESCRIPTION_COUNTS: counts, FILES_WITHOUT_DESCRIPTION: lacking}
     return ResultStore(spark, output_folder).write_all(tables)[DESCRIPTION_COUNTS]
+
+
+def _quarantine_dates(raw: DataFrame, store: ResultStore) -> None:
+    """Cleaning parses the date of every line; here each distinct text is parsed only once."""
+    unreadable = unreadable_lines(materialize(raw.select("invoice_date").distinct()))
+    store.write(UNREADABLE_DATES, lookup_join(raw, unreadable, ["invoice_date"], "left_semi"))
