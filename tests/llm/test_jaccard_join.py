@@ -16,17 +16,20 @@ COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
 def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
-    width, sets = similarity.shingle_words, []
+    """Each set is a number with one bit for every shingle."""
+    width, bit_of, sets = similarity.shingle_words, {}, []
     for _, text in rows:
         words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words})
-    links = [
+        shingles = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+        sets.append(sum(1 << bit_of.setdefault(shingle, len(bit_of)) for shingle in shingles))
+    sizes, percent = [own.bit_count() for own in sets], similarity.min_percent
+    links = (
         (i, j)
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if a and 100 * len(a & b) >= similarity.min_percent * (len(a) + len(b) - len(a & b))
-    ]
+        for i, j in combinations(range(len(rows)), 2)
+        if (both := (sets[i] & sets[j]).bit_count()) and 100 * both >= percent * (sizes[i] + sizes[j] - both)
+    )
     groups = groups_of(len(rows), links)
-    return [(key, len(own), lowest_id(rows[i][0] for i in group)) for (key, _), own, group in zip(rows, sets, groups)]
+    return [(key, size, lowest_id(rows[i][0] for i in group)) for (key, _), size, group in zip(rows, sizes, groups)]
 
 
 def drifting_copies(seed: int, n_rows: int) -> list[tuple]:
@@ -57,6 +60,7 @@ def test_odd_rows_when_nothing_fits_a_broadcast(spark, as_if_large, monkeypatch)
     words = prose("edge", 12).split()
     at_threshold = [(300, " ".join(words)), (301, " ".join(words[:-1])), (302, " ".join(words[:-2]))]
     rows = [*odd_rows(), *at_threshold, (303, None), (304, "TWO\twords"), *[(400 - n, "x") for n in range(50)]]
+    rows += [(500, "y"), (None, "z")] * 30
     docs = documents(spark, rows, "digest", "block", "node", "component_id", "n_shingles", "surplus")
     expected = brute_force(rows, Similarity(3, 90))
     assert {(301, 9, 300), (302, 8, 302), (303, 0, 303)} <= set(expected)

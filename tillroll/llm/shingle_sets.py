@@ -17,7 +17,8 @@ from tillroll.llm.documents import text_digest
 from tillroll.llm.text_batches import clean_text, cut_bytes, cut_lists, joined_bytes, offsets_of, slices
 from tillroll.llm.words import SPLIT_AT_SPACE, Words
 from tillroll.operators.joins import lookup_join
-from tillroll.session import task_count
+from tillroll.operators.rows import dedupe_keep_first
+from tillroll.session import materialize, task_count
 
 BLOCK_BYTES = 8 * 1024 * 1024
 SIGNATURE_WORDS = 32
@@ -66,10 +67,16 @@ def ordered_sets(docs: DataFrame, measured: DataFrame, similarity: Similarity) -
 def _without_mass_copies(docs: DataFrame, measured: DataFrame) -> DataFrame:
     """Of a text whose copies would swell their block, only the first is shuffled."""
     surplus = (F.sum("n_bytes") - F.max("n_bytes")).alias("surplus")
-    copied = measured.groupBy("digest").agg(F.min("doc_id").alias("first_id"), surplus)
+    ids_repeat = (F.count("*") > F.count_distinct("doc_id")).alias("ids_repeat")
+    copied = measured.groupBy("digest").agg(F.min("doc_id").alias("first_id"), surplus, ids_repeat)
+    copied = materialize(copied.filter(F.col("surplus") > BLOCK_BYTES // 32))
+
     texts = docs.select(F.col("doc_id").cast("bigint"), text_digest(), clean_text().alias("text"))
-    marked = lookup_join(texts, copied.filter(F.col("surplus") > BLOCK_BYTES // 32), ["digest"], "left")
-    return marked.filter(F.isnull("surplus") | F.col("doc_id").eqNullSafe(F.col("first_id"))).select(*texts.columns)
+    is_rare, is_first = F.isnull("surplus"), F.col("doc_id").eqNullSafe(F.col("first_id"))
+    kept = lookup_join(texts, copied, ["digest"], "left").filter(is_rare | is_first)
+    if not copied.filter("ids_repeat").isEmpty():
+        kept = kept.filter(is_rare).unionByName(dedupe_keep_first(kept.filter(~is_rare), ["digest"], ["doc_id"]))
+    return kept.select(*texts.columns)
 
 
 def _ask(block: pa.Table, similarity: Similarity, n_ranges: int) -> pa.Table:
