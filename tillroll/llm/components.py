@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.llm.documents import per_document_join
 from tillroll.session import materialize
 
 LINKS_PER_CONTRACTION = 1_000_000
@@ -34,10 +34,10 @@ def with_leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
     ``leads`` marks the one node that stands for the component; nulls come last and ``digest`` breaks ties.
     """
-    rooted = lookup_join(nodes, components, ["node"], "left").withColumn("root", F.coalesce("parent", "node"))
+    rooted = per_document_join(nodes, components, ["node"], "left").withColumn("root", F.coalesce("parent", "node"))
     claim = F.struct(F.isnull("first_id"), "first_id", "digest")
     leaders = rooted.groupBy("root").agg(F.min(claim).alias("leader"), F.count("parent").alias("n_linked"))
-    led = lookup_join(rooted, leaders.filter(F.col("n_linked") > 0), ["root"], "left")
+    led = per_document_join(rooted, leaders.filter(F.col("n_linked") > 0), ["root"], "left")
     leads = F.isnull("leader") | (F.col("leader.digest") == F.col("digest"))
     component_id = F.coalesce("leader.first_id", "first_id")
     return led.select(*nodes.columns, component_id.alias("component_id"), leads.alias("leads"))
@@ -81,12 +81,12 @@ def _unsettled_nodes(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand the children of each hub to its lowest parent."""
-    joined = lookup_join(edges.withColumn("hub", F.col("parent")), hubs, ["hub"], "left")
+    joined = per_document_join(edges.withColumn("hub", F.col("parent")), hubs, ["hub"], "left")
     return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand the other parents of each hub to its lowest one."""
-    joined = lookup_join(edges.withColumn("hub", F.col("node")), hubs, ["hub"], "left")
+    joined = per_document_join(edges.withColumn("hub", F.col("node")), hubs, ["hub"], "left")
     node = F.when(F.col("lowest") < F.col("parent"), F.col("parent")).otherwise(F.col("node"))
     return joined.select(node.alias("node"), F.coalesce("lowest", "parent").alias("parent"))

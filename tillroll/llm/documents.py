@@ -1,4 +1,6 @@
-"""Recognising a document again in a later pass over its table."""
+"""Recognising a document again in a later pass over its table, and joining what is known about it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,19 @@ from tillroll.operators.joins import lookup_join
 
 DOCUMENT_KEY = ["doc_id", "digest"]
 
+SMALL_TABLE_BYTES = 1024 * 1024
+
 
 def text_digest() -> Column:
     """The SHA-256 of the ``text`` column, as ``digest``."""
     return F.unhex(F.sha2(clean_text(), 256)).alias("digest")
 
 
+def per_document_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join narrow rows to a table that grows with the corpus: by a salted shuffle, unless it is measured as tiny."""
+    return lookup_join(rows, table, keys, how, SMALL_TABLE_BYTES)
+
+
 def matching_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A ``left_semi`` or ``left_anti`` join on id and digest; returns those and the whole ``row`` as a struct."""
     keyed = docs.select("doc_id", text_digest(), F.struct("*").alias("row"))

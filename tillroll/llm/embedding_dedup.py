@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, lowest_connected, with_leaders
+from tillroll.llm.documents import per_document_join
 from tillroll.llm.vector_cells import CellIndex, place_in_cells, scattered, unit_vectors
 from tillroll.operators.joins import lookup_join
 from tillroll.session import materialize
@@ -48,7 +49,7 @@ def embedding_groups(
     counted = led.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0))
     verdicts = counted.select("digest", "component_id", (n_links + F.col("weight") - 1).alias("n_links"))
-    rows = lookup_join(keyed.select("vec_id", "digest"), verdicts.filter(n_links > 0), ["digest"], "left")
+    rows = per_document_join(keyed.select("vec_id", "digest"), verdicts.filter(n_links > 0), ["digest"], "left")
     component_id = F.coalesce("component_id", "vec_id")
     kept = F.col("vec_id").eqNullSafe(component_id)
     return rows.select("vec_id", n_links.alias("n_links"), component_id.alias("component_id"), kept.alias("kept"))

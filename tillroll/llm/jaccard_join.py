@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, with_leaders
-from tillroll.llm.documents import DOCUMENT_KEY, matching_documents
+from tillroll.llm.documents import DOCUMENT_KEY, matching_documents, per_document_join
 from tillroll.llm.shingle_sets import SIGNATURE_WORDS, Similarity, measure_rows, ordered_sets
 from tillroll.operators.joins import lookup_join
 from tillroll.session import materialize
@@ -39,7 +39,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fra
     components = _components(sets.filter(F.size("shared") > 0), similarity.min_percent, n_fragments)
 
     texts = with_leaders(sets.select("node", "first_id", "digest", "n_shingles"), components)
-    grouped = lookup_join(rows, texts.drop("node", "first_id"), ["digest"])
+    grouped = per_document_join(rows, texts.drop("node", "first_id"), ["digest"])
     is_empty = F.col("n_shingles") == 0
     component_id = F.when(is_empty, F.col("doc_id")).otherwise(F.col("component_id"))
     kept = F.col("leads") & F.col("doc_id").eqNullSafe(component_id)
@@ -86,7 +86,7 @@ def _components(sets: DataFrame, percent: int, n_fragments: int) -> DataFrame:
         if not pairs.isEmpty():
             links = fragment_overlaps(pairs, sets, cuts).filter(F.col("overlap") >= F.col("needed"))
             components = connected_components(links.select("node", "parent").unionByName(components))
-            members = lookup_join(members, components, ["node"], "left")
+            members = per_document_join(members, components, ["node"], "left")
             members = members.withColumn("component", F.coalesce("parent", "node")).drop("parent")
         n_probes *= PROBE_GROWTH
     return components
@@ -140,7 +140,7 @@ def _with_probes(members: DataFrame, n_probes: int) -> DataFrame:
     torn = sizes.groupBy("centre").agg(largest.alias("largest"), (F.sum("count") - F.max("count")).alias("n_strays"))
     draw = F.pmod(F.xxhash64("node", F.lit(n_probes)), F.lit(2**40)) / 2**40
     is_drawn = (F.col("component") != F.col("largest")) & (draw * F.col("n_strays") < n_probes)
-    marked = lookup_join(members, torn.filter(F.col("n_strays") > 0), ["centre"])
+    marked = per_document_join(members, torn.filter(F.col("n_strays") > 0), ["centre"])
     return marked.select(*members.columns, (is_drawn | (F.col("node") == F.col("centre"))).alias("is_probe"))
 
 
@@ -154,7 +154,7 @@ def _candidate_pairs(members: DataFrame, percent: int) -> DataFrame:
     needed = F.ceil(both_sizes * percent / (100 + percent))
     flips = (F.bit_count(F.get("signature", k).bitwiseXOR(F.get("probe.signature", k))) for k in range(SIGNATURE_WORDS))
     least_difference = reduce(add, flips, F.col("n_unique") + F.col("probe.n_unique"))
-    pairs = lookup_join(members, probes, ["centre"]).filter(
+    pairs = per_document_join(members, probes, ["centre"]).filter(
         (F.col("component") != F.col("probe.component"))
         & (~F.col("is_probe") | (F.col("node") > F.col("probe.node")))
         & (F.col("n_shingles") <= F.col("probe.reach"))

@@ -25,8 +25,8 @@ SIGNATURE_WORDS = 32
 
 _ROW_BYTES = 64
 _HASH_BITS = np.uint64(57)
-_QUESTIONS = "block bigint, range bigint, keys binary, counts binary"
-_ANSWERS = "block bigint, range bigint, classes binary"
+_QUESTIONS = "block int, range int, keys binary, counts binary"
+_ANSWERS = "block int, range int, classes binary"
 _SETS = "digest binary, first_id bigint, n_shingles bigint, shared array<bigint>, signature array<bigint>"
 
 
@@ -55,12 +55,15 @@ def ordered_sets(docs: DataFrame, measured: DataFrame, similarity: Similarity) -
     to link with anything. Shingles are told apart by 57 bits of a hash.
     """
     (n_bytes,) = measured.agg(F.sum("n_bytes")).first()
-    n_blocks = max((n_bytes or 0) // BLOCK_BYTES + 1, task_count(docs.sparkSession))
-    texts = _without_mass_copies(docs, measured).withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
+    n_tasks = task_count(docs.sparkSession)
+    n_blocks = n_tasks * ((n_bytes or 0) // (n_tasks * BLOCK_BYTES) + 1)
+    block = F.pmod(F.xxhash64("digest"), F.lit(n_blocks)).cast("int")
 
+    # Blocks are equally large, and so are ranges, so dealing them out in turn gives every task the same load.
+    texts = _without_mass_copies(docs, measured).withColumn("block", block).repartitionById(n_tasks, "block")
     questions = texts.groupBy("block").applyInArrow(lambda block: _ask(block, similarity, n_blocks), _QUESTIONS)
-    answers = questions.groupBy("range").applyInArrow(_answer, _ANSWERS)
-    answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
+    answers = questions.repartitionById(n_tasks, "range").groupBy("range").applyInArrow(_answer, _ANSWERS)
+    answered = texts.groupBy("block").cogroup(answers.repartitionById(n_tasks, "block").groupBy("block"))
     return answered.applyInArrow(lambda block, told: _order(block, told, similarity), _SETS)
 
 
@@ -83,7 +86,7 @@ def _ask(block: pa.Table, similarity: Similarity, n_ranges: int) -> pa.Table:
     """Within a range 32 bits name a shingle. A rare clash makes it seem commoner, which loses no link."""
     _, hashes, _ = _shingle_sets(block, similarity.shingle_words)
     distinct, counts = np.unique(hashes, return_counts=True)
-    range_of = ((distinct >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).view(np.int64)
+    range_of = ((distinct >> np.uint64(32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int32)
     firsts = np.flatnonzero(np.diff(range_of, prepend=-1))
     cuts = 4 * np.append(firsts, len(distinct))
     keys, counts = (cut_bytes(values.astype("<u4"), cuts).cast(pa.binary()) for values in (distinct, counts))
