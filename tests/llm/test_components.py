@@ -22,8 +22,9 @@ def graphs() -> dict[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("name", graphs())
-def test_links_spread_over_tasks(spark, name, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_links_spread_over_tasks(spark, name, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.components.LINKS_PER_CONTRACTION", 5)
     links = graphs()[name]
     expected = [(node, min(group)) for node, group in enumerate(groups_of(300, links)) if min(group) < node]
-    assert_same_rows(connected_components(frame(spark, links, "node bigint, parent bigint")), expected)
+    scattered = frame(spark, links, "node bigint, parent bigint").repartition(8)
+    assert_same_rows(connected_components(scattered), expected)

@@ -17,10 +17,12 @@ LINKS_PER_CONTRACTION = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn undirected links ``(node, parent)`` into one row for each node that a smaller one can reach.
 
-    Its ``parent`` is then the smallest node of its component. Each task first contracts its own links;
-    large-star and small-star steps (Kiveris et al., 2014) then take turns until only stars are left.
+    Its ``parent`` is then the smallest node of its component. Tasks first contract a million links
+    each; large-star and small-star steps (Kiveris et al., 2014) then take turns until only stars are left.
     """
-    edges = links.select("node", "parent").distinct().mapInArrow(_contract, "node bigint, parent bigint")
+    links = materialize(links.select("node", "parent"))
+    portions = links.coalesce(links.count() // LINKS_PER_CONTRACTION + 1)
+    edges = portions.mapInArrow(_contract, "node bigint, parent bigint")
     for step in cycle([_small_star, _large_star]):
         edges = materialize(edges)
         hubs = materialize(_unsettled_nodes(edges))

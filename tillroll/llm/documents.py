@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text_batches import clean_text
 from tillroll.operators.joins import lookup_join
+from tillroll.session import materialize
 
 DOCUMENT_KEY = ["doc_id", "digest"]
 
@@ -18,6 +19,12 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(clean_text(), 256)).alias("digest")
 
 
+def compacted(df: DataFrame, rows_per_task: int) -> DataFrame:
+    """Checkpoint a table that may be far smaller than the corpus, and read it with no more tasks than it needs."""
+    df = materialize(df)
+    return df.coalesce(max(df.count() // rows_per_task + 1, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def per_document_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join narrow rows to a table that grows with the corpus: by a salted shuffle, unless it is measured as tiny."""
     return lookup_join(rows, table, keys, how, SMALL_TABLE_BYTES)

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, with_leaders
-from tillroll.llm.documents import DOCUMENT_KEY, matching_documents, per_document_join
+from tillroll.llm.documents import DOCUMENT_KEY, compacted, matching_documents, per_document_join
 from tillroll.llm.shingle_sets import SIGNATURE_WORDS, Similarity, measure_rows, ordered_sets
 from tillroll.operators.joins import lookup_join
 from tillroll.session import materialize
 
 N_FRAGMENTS = 8
 PROBE_GROWTH = 64
+ROWS_PER_TASK = 20_000
 
 
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fragments: int = N_FRAGMENTS) -> DataFrame:
@@ -36,7 +37,8 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fra
     """
     rows = materialize(measure_rows(docs))
     sets = materialize(ordered_sets(docs, rows, similarity).withColumn("node", F.monotonically_increasing_id()))
-    components = _components(sets.filter(F.size("shared") > 0), similarity.min_percent, n_fragments)
+    linkable = compacted(sets.filter(F.size("shared") > 0).drop("digest", "first_id"), ROWS_PER_TASK)
+    components = _components(linkable, similarity.min_percent, n_fragments)
 
     texts = with_leaders(sets.select("node", "first_id", "digest", "n_shingles"), components)
     grouped = per_document_join(rows, texts.drop("node", "first_id"), ["digest"])
@@ -79,9 +81,10 @@ def fragment_overlaps(pairs: DataFrame, sets: DataFrame, cuts: list[int]) -> Dat
 def _components(sets: DataFrame, percent: int, n_fragments: int) -> DataFrame:
     cuts = _fragment_cuts(sets, n_fragments)
     components = sets.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("parent"))
-    members, n_probes = materialize(_neighbourhoods(sets, percent).withColumn("component", F.col("node"))), 1
-    while not (members := materialize(_with_probes(members, n_probes))).isEmpty():
-        pairs = materialize(_candidate_pairs(members, percent))
+    members = compacted(_neighbourhoods(sets, percent).withColumn("component", F.col("node")), ROWS_PER_TASK)
+    n_probes = 1
+    while not (members := compacted(_with_probes(members, n_probes), ROWS_PER_TASK)).isEmpty():
+        pairs = compacted(_candidate_pairs(members, percent), ROWS_PER_TASK)
         members = members.filter(~F.col("is_probe")).drop("is_probe")
         if not pairs.isEmpty():
             links = fragment_overlaps(pairs, sets, cuts).filter(F.col("overlap") >= F.col("needed"))
