@@ -20,7 +20,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.rows import dedupe_keep_first
 from tillroll.session import materialize, task_count
 
-BLOCK_BYTES = 8 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 SIGNATURE_WORDS = 32
 
 _ROW_BYTES = 64

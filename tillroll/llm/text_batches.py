@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 def clean_text(text: Column | str = "text") -> Column:
@@ -35,12 +35,16 @@ def map_texts(
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive row ranges of at most ``max_bytes`` of text; a longer text is a range of its own."""
+    """Consecutive row ranges of at most ``max_bytes`` of text; a longer text is a range of its own.
+
+    Afterwards Arrow hands back what the work on them has freed; a reused worker would otherwise keep it for good.
+    """
     offsets, first = _offsets(texts).astype(np.int64), 0
     while first < len(texts):
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)
         yield slice(first, stop)
         first = stop
+    pa.default_memory_pool().release_unused()
 
 
 def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

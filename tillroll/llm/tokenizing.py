@@ -129,10 +129,10 @@ class _WordEncoder:
         spelling = {letter: pieces[0] for letter in _LATIN_LETTERS if len(pieces := pre_tokens(letter)) == 1}
         if pre_tokens(" \t\n\v\f\r" + "".join(spelling)) != ["".join(spelling.values())]:
             return None
-        model, vocabulary = Tokenizer(tokenizer.model), tokenizer.get_vocab()
+        model = Tokenizer(tokenizer.model)
         model.pre_tokenizer = WhitespaceSplit()
-        marked = [number for token, number in vocabulary.items() if token.endswith(suffix)]
-        return cls(model, spelling, np.isin(np.arange(max(vocabulary.values()) + 1), marked))
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        return cls(model, spelling, np.array([(token or "").endswith(suffix) for token in tokens]))
 
     def simplified(self, segments: pa.Array) -> pa.Array:
         """Segments with the same ids, of which more are equal."""
