@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import groups_of, lowest_id, stored_rows, with_clashing
 from tests.made_up import frame
-from tillroll.llm import embedding_dedup, queries
+from tillroll.llm import embedding_dedup, queries, vector_cells
 from tillroll.llm.embedding_dedup import embedding_groups
 from tillroll.llm.vector_cells import CellIndex, place_in_cells
 
@@ -52,7 +52,8 @@ def test_query_on_the_sample(spark, sample_dir):
     assert_same_rows(queries.embedding_duplicates(spark, sample_dir), brute_force(rows))
 
 
-def test_each_link_counts_once_across_cells_cores_tiles_and_copies(spark, as_if_large):
+def test_each_link_counts_once_across_cells_cores_tiles_and_copies(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(vector_cells, "ROWS_PER_CHUNK", 100)
     generator = np.random.default_rng(0)
     spread, lump = generator.normal(size=(150, 8)), np.ones((100, 8))
     near = [partners(generator, spread, 0.9, 0.96), partners(generator, lump, 0.95, 1)]

@@ -7,7 +7,7 @@ costs linear work. A block reports counts and a spanning forest, never its pairs
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, lowest_connected, with_leaders
@@ -18,6 +18,7 @@ from tillroll.session import materialize
 
 TILE_ROWS = 1024
 
+_BLOCK = ("cell", "down", "across")
 _FINDINGS = ("node", "parent", "n_links")
 
 
@@ -73,24 +74,41 @@ def _core_findings(placed: DataFrame) -> DataFrame:
 
 
 def _block_findings(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """In every cell, hold each tile of residents against each tile of the rows outside the core."""
+    """In every cell, hold each tile of residents against each tile of the rows outside the core.
+
+    Where else a point lives and visits is gathered without its vector, which it meets again in the block.
+    """
+    n_down, n_across = (F.ceil(F.col(size) / tile_rows) for size in ("n_residents", "n_outer"))
+    down, across = F.when(F.col("is_resident"), scattered(n_down)), F.when(~F.col("is_core"), scattered(n_across))
+    tiles = {"own_down": down, "own_across": across, "n_down": n_down, "n_across": n_across}
+    tiled = placed.withColumns(tiles)
+
     of_point = Window.partitionBy("node")
-    home = F.max(F.when(F.col("is_resident"), F.col("cell"))).over(of_point)
-    visited = F.collect_list(F.when(~F.col("is_core"), F.col("cell"))).over(of_point)
-    placed = placed.withColumns({"home": home, "visited": visited})
-    n_across, n_down = (F.ceil(F.col(size) / tile_rows) for size in ("n_outer", "n_residents"))
-    placed = placed.filter(n_across > 0)
-
-    point = "cell", "node", "weight", "vector"
-    every_across, every_down = (F.explode(F.sequence(F.lit(0), n_tiles - 1)) for n_tiles in (n_across, n_down))
-    residents = placed.filter("is_resident")
-    residents = residents.select(*point, "visited", scattered(n_down).alias("down"), every_across.alias("across"))
-    outer = placed.filter(~F.col("is_core"))
-    outer = outer.select(*point, "home", every_down.alias("down"), scattered(n_across).alias("across"))
-    block = "cell", "down", "across"
-    blocks = residents.groupBy(*block).cogroup(outer.toDF(*outer.columns).groupBy(*block))
+    home = F.max(F.when(F.isnotnull("own_down"), F.col("cell"))).over(of_point)
+    visited = F.collect_list(F.when(F.isnotnull("own_across"), F.col("cell"))).over(of_point)
+    routes = _in_blocks(tiled.withColumns({"home": home, "visited": visited}), "node", "home", "visited")
+    roles = (F.col(f"own_{side}").eqNullSafe(F.col(side)).alias(f"is_{side}") for side in ("down", "across"))
+    blocks = _in_blocks(tiled, "node", "weight", "vector", *roles).cogroup(routes)
     schema = ", ".join(f"{name} bigint" for name in _FINDINGS)
-    return blocks.applyInArrow(lambda left, right: _compare(left, right, threshold), schema)
+    return blocks.applyInArrow(lambda points, routes: _compare(*_sides(points, routes), threshold), schema)
+
+
+def _in_blocks(tiled: DataFrame, *columns: Column | str) -> GroupedData:
+    """Send each row to the blocks of its tiles, and only once to the block where its two tiles meet."""
+    own_down, own_across = F.col("own_down"), F.col("own_across")
+    downs, acrosses = (F.sequence(F.lit(0), F.col(n_tiles) - 1) for n_tiles in ("n_down", "n_across"))
+    as_resident = F.transform(acrosses, lambda across: F.struct(own_down.alias("down"), across.alias("across")))
+    as_outer = F.transform(downs, lambda down: F.struct(down.alias("down"), own_across.alias("across")))
+    sent = tiled.filter(F.col("n_across") > 0).select("*", F.inline(F.array_union(as_resident, as_outer)))
+    sent = sent.dropna(subset=["down", "across"]).select(*_BLOCK, *columns)
+    return sent.toDF(*sent.columns).groupBy(*_BLOCK)
+
+
+def _sides(points: pa.Table, routes: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """A block's residents and outer rows. Both inputs have one row for each of its points."""
+    points, routes = points.sort_by("node"), routes.sort_by("node")
+    residents = points.append_column("visited", routes["visited"]).filter(points["is_down"])
+    return residents, points.append_column("home", routes["home"]).filter(points["is_across"])
 
 
 def _compare(residents: pa.Table, outer: pa.Table, threshold: float) -> pa.Table:

@@ -83,22 +83,42 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
 
 
 def _split(crowded: DataFrame, columns: list[str], threshold: float, index: CellIndex) -> DataFrame:
-    """Fit each cell, and send a copy of its centroids to every chunk of its rows."""
+    """Fit each cell, and send a copy of its centroids to every chunk of its rows.
+
+    A cell of one chunk is fitted by the task that assigns it, so its sample is not shuffled a second time.
+    """
     n_rows = F.col("n_residents") + F.col("n_outer") - F.col("n_loose")
-    crowded = crowded.withColumn("n_chunks", F.ceil(n_rows / ROWS_PER_CHUNK))
-    samples = crowded.filter(F.col("is_resident") & (scattered(F.col("n_residents")) < index.sample_size))
-    models = samples.groupBy("cell").applyInArrow(
-        lambda sample: _fit(sample, threshold, index), "cell string, n_chunks bigint, centroids binary, slack double"
+    is_sampled = F.col("is_resident") & (scattered(F.col("n_residents")) < index.sample_size)
+    crowded = crowded.withColumns({"n_chunks": F.ceil(n_rows / ROWS_PER_CHUNK), "is_sampled": is_sampled})
+    samples = crowded.filter(F.col("is_sampled") & (F.col("n_chunks") > 1))
+    models = samples.select("cell", "n_chunks", "parent_size", "digest", "vector").groupBy("cell").applyInArrow(
+        lambda sample: _model(sample, threshold, index), "cell string, n_chunks bigint, centroids binary, slack double"
     )
     copies = models.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)))
-    chunks = crowded.select(*columns, scattered(F.col("n_chunks")).alias("chunk"))
+    chunks = crowded.select(*columns, "is_sampled", scattered(F.col("n_chunks")).alias("chunk"))
     paired = chunks.groupBy("cell", "chunk").cogroup(copies.groupBy("cell", "chunk"))
-    return paired.applyInArrow(lambda rows, model: _assign(rows, model, threshold), chunks.drop("chunk").schema)
+    schema = chunks.select(columns).schema
+    return paired.applyInArrow(lambda rows, model: _split_chunk(rows, model, threshold, index), schema)
+
+
+def _model(sample: pa.Table, threshold: float, index: CellIndex) -> pa.Table:
+    centroids, slack = _fit(sample, threshold, index)
+    fitted = sample.select(["cell", "n_chunks"])[:1]
+    return fitted.append_column("centroids", pa.array([centroids.tobytes()])).append_column("slack", pa.array([slack]))
+
+
+def _split_chunk(chunk: pa.Table, model: pa.Table, threshold: float, index: CellIndex) -> pa.Table:
+    rows = chunk.drop_columns(["is_sampled", "chunk"])
+    if len(rows) and len(model):
+        return _assign(rows, np.frombuffer(model["centroids"][0].as_py()), model["slack"][0].as_py(), threshold)
+    sample = chunk.filter(chunk["is_sampled"])
+    return _assign(rows, *_fit(sample, threshold, index), threshold) if len(sample) else rows
 
 
-def _fit(sample: pa.Table, threshold: float, index: CellIndex) -> pa.Table:
+def _fit(sample: pa.Table, threshold: float, index: CellIndex) -> tuple[np.ndarray, float]:
+    """The centroids of a cell's branches, and how far beyond a border its vectors must look."""
     vectors = unit_vectors(sample.sort_by("digest"))
-    wanted = 1 + int(2 * sample["n_loose"][0].as_py() / index.cell_size)
+    wanted = 1 + int(2 * sample["parent_size"][0].as_py() / index.cell_size)
     centroids = _apart(vectors[: min(wanted, index.max_branches)], threshold)
     for _ in range(KMEANS_ROUNDS):
         sums = np.eye(len(centroids))[(vectors @ centroids.T).argmax(axis=1)].T @ vectors
@@ -109,9 +129,7 @@ def _fit(sample: pa.Table, threshold: float, index: CellIndex) -> pa.Table:
     residuals = vectors - centroids[(vectors @ centroids.T).argmax(axis=1)]
     spread = residuals.T @ residuals
     n_directions = max(np.trace(spread) ** 2 / max(np.square(spread).sum(), np.finfo(float).tiny), 1)
-    slack = index.border_reach * np.sqrt(max(2 - 2 * threshold, 1e-12) / n_directions)
-    fitted = sample.select(["cell", "n_chunks"])[:1]
-    return fitted.append_column("centroids", pa.array([centroids.tobytes()])).append_column("slack", pa.array([slack]))
+    return centroids, index.border_reach * np.sqrt(max(2 - 2 * threshold, 1e-12) / n_directions)
 
 
 def _apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
@@ -119,16 +137,13 @@ def _apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
     return centroids[~np.tril(centroids @ centroids.T >= threshold, -1).any(axis=1)]
 
 
-def _assign(rows: pa.Table, model: pa.Table, threshold: float) -> pa.Table:
-    rows = rows.drop_columns("chunk")
-    if not len(rows) or not len(model):
-        return rows
+def _assign(rows: pa.Table, centroids: np.ndarray, slack: float, threshold: float) -> pa.Table:
     vectors = unit_vectors(rows)
-    centroids = np.frombuffer(model["centroids"][0].as_py()).reshape(-1, vectors.shape[1])
+    centroids = centroids.reshape(-1, vectors.shape[1])
     cosines = vectors @ centroids.T
     nearest, best = cosines.argmax(axis=1), cosines.max(axis=1)
     separations = np.sqrt(np.maximum(2 - 2 * centroids @ centroids.T, 1e-12))
-    row, branch = np.nonzero((best[:, None] - cosines) / separations[nearest] <= model["slack"][0].as_py())
+    row, branch = np.nonzero((best[:, None] - cosines) / separations[nearest] <= slack)
 
     is_resident = rows["is_resident"].to_numpy()[row] & (branch == nearest[row])
     is_core = is_resident & (best[row] > np.sqrt((1 + threshold) / 2) + 1e-9)
