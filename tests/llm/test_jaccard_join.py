@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of every pair of sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -9,25 +10,29 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import documents, groups_of, lowest_id, odd_rows, prose
 from tests.made_up import frame
 from tillroll.llm import jaccard_join, queries, shingle_sets
-from tillroll.llm.jaccard_join import drop_near_duplicates, fragment_overlaps, jaccard_groups
+from tillroll.llm.jaccard_join import drop_near_duplicates, fragment_overlaps, jaccard_groups, jaccard_links
 from tillroll.llm.shingle_sets import Similarity
 
 COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
-def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
-    """Each set is a number with one bit for every shingle."""
+def sizes_and_links(rows: list[tuple], similarity: Similarity) -> tuple[list[int], dict[tuple[int, int], int]]:
+    """The size of each row's set, a number with one bit for every shingle, and the overlap of the rows that link."""
     width, bit_of, sets = similarity.shingle_words, {}, []
     for _, text in rows:
         words = (text or "").encode().lower().split()
         shingles = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
         sets.append(sum(1 << bit_of.setdefault(shingle, len(bit_of)) for shingle in shingles))
     sizes, percent = [own.bit_count() for own in sets], similarity.min_percent
-    links = (
-        (i, j)
+    return sizes, {
+        (i, j): both
         for i, j in combinations(range(len(rows)), 2)
         if (both := (sets[i] & sets[j]).bit_count()) and 100 * both >= percent * (sizes[i] + sizes[j] - both)
-    )
+    }
+
+
+def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
+    sizes, links = sizes_and_links(rows, similarity)
     groups = groups_of(len(rows), links)
     return [(key, size, lowest_id(rows[i][0] for i in group)) for (key, _), size, group in zip(rows, sizes, groups)]
 
@@ -55,6 +60,28 @@ def test_no_link_is_lost_or_invented(spark, similarity):
     assert_same_rows(jaccard_groups(documents(spark, rows), similarity).select(*COLUMNS), brute_force(rows, similarity))
 
 
+def test_every_link_is_listed_once_and_counted_for_all_copies(spark, as_if_large):
+    rows, similarity = [*drifting_copies(7, 400), *odd_rows()], Similarity(2, 60)
+    sizes, links = sizes_and_links(rows, similarity)
+    found = jaccard_links(documents(spark, rows, "digest", "node", "one", "n_copies", "n_links"), similarity)
+
+    degrees = Counter(row for link in links for row in link)
+    assert_same_rows(found.members.drop("digest"), [(key, degrees[row]) for row, (key, _) in enumerate(rows)])
+
+    first_ids = {text: lowest_id(key for key, own in rows if own == text) for _, text in rows}
+    between_texts = {
+        frozenset((rows[i][1], rows[j][1])): (both, both / (sizes[i] + sizes[j] - both))
+        for (i, j), both in links.items()
+        if rows[i][1] != rows[j][1]
+    }
+    expected = [
+        (*sorted(map(first_ids.get, texts), key=lambda key: (key is not None, key or 0)), *measures)
+        for texts, measures in between_texts.items()
+    ]
+    assert len(rows) < len(expected) < len(links)
+    assert_same_rows(found.pairs.select("doc_id", "other_id", "overlap", "jaccard"), expected)
+
+
 def test_odd_rows_when_nothing_fits_a_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 20_000)
     words = prose("edge", 12).split()
@@ -107,3 +134,4 @@ def test_one_row_of_each_group_stays_unchanged(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+    assert [table.count() for table in jaccard_links(documents(spark, []))] == [0, 0]

@@ -5,13 +5,14 @@ separately and summed per pair, so no task needs both whole sets, and a text tha
 is spread over as many keys as there are fragments.
 
 Two texts can only link if they share one of their first few shingles; such texts form a neighbourhood.
-Its pairs are never listed in full. A few probes are held against all its members, and what they connect is
+Grouping never lists its pairs in full. A few probes are held against all its members, and what they connect is
 not compared again. The members still apart give many more probes, until none is left. A mass of near copies
 so costs a few pairs per copy, and every pair that could join two components is still examined.
 """
 
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ PROBE_GROWTH = 64
 ROWS_PER_TASK = 20_000
 
 
+class Links(NamedTuple):
+    """The links between distinct texts, and the documents that have each text."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fragments: int = N_FRAGMENTS) -> DataFrame:
     """Group documents by chains of links. Words are parted by white space and compared without A-Z case.
 
@@ -35,9 +43,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fra
     document that stands for the group. A text shorter than a shingle is one shingle. A null or wordless
     text has none, and links with nothing, not even its copies. Other columns are ignored.
     """
-    rows = materialize(measure_rows(docs))
-    sets = materialize(ordered_sets(docs, rows, similarity).withColumn("node", F.monotonically_increasing_id()))
-    linkable = compacted(sets.filter(F.size("shared") > 0).drop("digest", "first_id"), ROWS_PER_TASK)
+    rows, sets, linkable = _rows_and_sets(docs, similarity)
     components = _components(linkable, similarity.min_percent, n_fragments)
 
     texts = with_leaders(sets.select("node", "first_id", "digest", "n_shingles"), components)
@@ -48,6 +54,43 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity(), n_fra
     return grouped.select("doc_id", "digest", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity(), n_fragments: int = N_FRAGMENTS) -> Links:
+    """Every link of :func:`jaccard_groups` with its similarity, to audit a threshold or to weigh documents.
+
+    ``pairs`` has one row for two different texts that link: the ``digest`` and lowest ``doc_id`` of one, the
+    ``other_digest`` and ``other_id`` of the other, their ``overlap`` and ``jaccard``. The lower id comes first,
+    and a null one before all. ``members`` has one row per input row, repeats included: ``doc_id``, ``digest``
+    and ``n_links``, the other rows linked directly. Exact copies are counted there, not listed as pairs.
+    Null and wordless texts have no links, an empty table gives none, and other columns are ignored.
+
+    Different texts that are all alike have quadratically many links. To remove them, ask for groups instead.
+    """
+    rows, sets, linkable = _rows_and_sets(docs, similarity)
+    n_copies = rows.groupBy("digest").agg(F.count("*").alias("n_copies"))
+    texts = materialize(sets.select("node", "first_id", "digest", "n_shingles").join(n_copies.hint("merge"), "digest"))
+
+    links = _all_links(linkable, similarity.min_percent, n_fragments)
+    text = F.struct("first_id", "digest", "n_shingles", "n_copies")
+    for end, name in (("node", "one"), ("parent", "other")):
+        links = materialize(per_document_join(links, texts.select(F.col("node").alias(end), text.alias(name)), [end]))
+    one, other = F.least("one", "other"), F.greatest("one", "other")
+    pairs = links.select(
+        one["first_id"].alias("doc_id"),
+        one["digest"].alias("digest"),
+        other["first_id"].alias("other_id"),
+        other["digest"].alias("other_digest"),
+        "overlap",
+        (F.col("overlap") / (one["n_shingles"] + other["n_shingles"] - F.col("overlap"))).alias("jaccard"),
+    )
+
+    n_twins = F.when(F.col("n_shingles") > 0, F.col("n_copies") - 1).otherwise(0)
+    partners = texts.select("digest", n_twins.alias("n"))
+    partners = partners.union(links.select("one.digest", "other.n_copies"))
+    partners = partners.union(links.select("other.digest", "one.n_copies"))
+    members = per_document_join(rows, partners.groupBy("digest").agg(F.sum("n").alias("n_links")), ["digest"])
+    return Links(pairs, members.select("doc_id", "digest", "n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, unchanged: that with the lowest ``doc_id``, once even if it is repeated."""
     verdicts = materialize(jaccard_groups(docs, similarity).groupBy(*DOCUMENT_KEY, "kept").count())
@@ -78,6 +121,20 @@ def fragment_overlaps(pairs: DataFrame, sets: DataFrame, cuts: list[int]) -> Dat
     return joined.groupBy(*pairs.columns).agg(overlap).filter(F.col("overlap") > 0)
 
 
+def _rows_and_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The measured rows, a ``node`` for the set of each distinct text, and those sets that share enough to link."""
+    rows = materialize(measure_rows(docs))
+    sets = materialize(ordered_sets(docs, rows, similarity).withColumn("node", F.monotonically_increasing_id()))
+    return rows, sets, compacted(sets.filter(F.size("shared") > 0).drop("digest", "first_id"), ROWS_PER_TASK)
+
+
+def _all_links(sets: DataFrame, percent: int, n_fragments: int) -> DataFrame:
+    members = _neighbourhoods(sets, percent).withColumns({"component": F.col("node"), "is_probe": F.lit(True)})
+    pairs = materialize(_candidate_pairs(materialize(members), percent))
+    overlaps = fragment_overlaps(pairs, sets, _fragment_cuts(sets, n_fragments))
+    return materialize(overlaps.filter(F.col("overlap") >= F.col("needed")).drop("needed"))
+
+
 def _components(sets: DataFrame, percent: int, n_fragments: int) -> DataFrame:
     cuts = _fragment_cuts(sets, n_fragments)
     components = sets.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("parent"))
