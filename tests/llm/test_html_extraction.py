@@ -21,6 +21,7 @@ BODY, FIRST_HALF, SECOND_HALF = "".join(PARAGRAPHS), "".join(PARAGRAPHS[:2]), ""
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f'<div><a href="/u">user</a> <span>1 May</span><p>{prose(n, 25)}</p></div>' for n in range(6))
 NOISE = prose("noise", 30)
+SUBHEADLINE = f"<h2>{BLOCKS[0]}</h2>"
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{HEADLINE}</header>{BODY}"
@@ -38,6 +39,17 @@ LAYOUTS = {
     f"<footer>{NOISE}",
     "unseen": f'<article>{HEADLINE}<script>a="</p>"</script><!-- <p>x --><style>p{{}}</style><p hidden>x</p>{BODY}'
     '<div style="display: none"><p>x</div><noscript><p>x</p></noscript></article>',
+    "form without h1": f"<form>{MENU}<div>{SUBHEADLINE}{BODY}</div><footer>{NOISE * 20}</footer></form>",
+    "nested wrappers": f'<form>{MENU}<div class="layout sidebar-right"><article>{SUBHEADLINE}{BODY}</article><aside>'
+    f'{NOISE}</aside></div><div class="comments">{COMMENTS * 9}</div></form>',
+    "wordy sidebar": f'<div>{SUBHEADLINE}{BODY}</div><div class="sidebar"><h3>About</h3><p>{NOISE * 20}</p>'
+    f'<div class="ad">{NOISE}</div></div>',
+    "state in a class": f'<article class="post comments-open">{SUBHEADLINE}{BODY}</article><div>{COMMENTS * 9}</div>',
+    "captioned thread": f"{MENU}<div>{HEADLINE}{BODY}</div><div> <h3>54 Comments</h3>{COMMENTS * 9}</div>",
+    "boxes in the article": f'<article>{HEADLINE}{FIRST_HALF}<div aria-label="Advertisement">{NOISE}</div>'
+    f'<ins class="adsbygoogle">{NOISE}</ins>{SECOND_HALF}<article itemprop="comment">{NOISE}</article></article>',
+    "own header": f"<header>{NOISE}</header><article><header>{SUBHEADLINE}</header>{BODY}</article>",
+    "own header by class": f'{MENU}<div><div class="post-header">{HEADLINE}</div><div class="text">{BODY}</div></div>',
 }
 
 
@@ -46,6 +58,12 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_page_of_furniture_has_no_article():
+    header = f'<div class="header"><h1>Site</h1><nav>{MENU}</nav></div>'
+    boxes = f'<div class="sidebar"><h3>About</h3><p>{NOISE}</p></div><form><h2>Sign up</h2>{NOISE}</form>'
+    assert main_text(f'{header}{boxes}<div class="comments"><article>{NOISE}</article><form></form></div>') == ""
+
+
 def test_inline_markup_references_and_white_space():
     paragraph = "<p> a&amp;b &lt;i&gt;\n\t&#233;&#x41;&nbsp;<a href=x>li<b>nk</b></a>. </p>"
     page = f"<article>{paragraph}<ul><li>x<li>y</ul>z</article>"

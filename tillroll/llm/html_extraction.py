@@ -5,11 +5,12 @@ element gets a link-adjusted density, and the one whose children's densities hav
 article. The lowest density on the path from the body to it is the threshold for further parts of the article.
 
 Density cannot tell a wordy advert from a short article, so what the page itself labels as furniture, by
-tag, role, class or id, weighs like link text and is never output.
+tag, role, class, id or caption, weighs like link text and is never output.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,14 +38,29 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright disclaimer footer gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
-# Class names that describe an element's surroundings or subject, not the element: "has-sidebar", "tag-cookies".
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Whole captions of boxes of reader comments, adverts and further reading.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|comentarios|commentaires|kommentare)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|advertisement|sponsored|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
+# Labels that sites also put on a box around the whole page, and tags of which an article has at least one.
+_LAYOUT_LABELS = frozenset(["form", "sidebar"])
+_LANDMARKS = HEADINGS | {"article", "main"}
+
+# Class names that describe an element's surroundings, subject or state, not the element ("has-sidebar",
+# "tag-cookies", "comments-open"), and those of an article's own header.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|(?:ads?|comments|sharing)[-_](?:open|closed|enabled|free)"
+    r"|(?:article|entry|post|story)[-_]+header)(?!\S)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -61,6 +77,7 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line, with single spaces. Of equal parts the first leads."""
     elements = parse_html(html)
+    _label(elements)
     _count(elements)
     _weigh(elements)
     return "\n".join(_blocks(elements[0], _content(elements)))
@@ -83,13 +100,70 @@ def _own_chars(element: Element) -> int:
     return sum(len(child.strip()) for child in element.children if isinstance(child, str))
 
 
+def _label(elements: list[Element]) -> None:
+    """Note what the page calls each element, except the layout boxes around its article."""
+    box_of = {elements[0]: None}
+    for element in elements[1:]:
+        element.labels = _labels(element)
+        box_of[element] = element if element.labels else box_of[element.parent]
+    for wrapper in _wrappers(box_of):
+        wrapper.labels = frozenset()
+
+
+def _labels(element: Element) -> frozenset[str]:
+    labels = _FURNITURE_TAGS & {element.tag}
+    if attributes := element.attributes:
+        labels |= _FURNITURE_ROLES & {attributes.get("role")}
+        if element.tag != "main" and element.parent.tag not in ("code", "pre"):
+            # The id of a heading is made from its words, whatever they are.
+            naming = ("class", "itemprop") if element.tag in HEADINGS else ("class", "itemprop", "id")
+            names = " ".join(attributes.get(name) or "" for name in naming)
+            words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
+            labels |= _FURNITURE_WORDS.intersection(map(str.lower, words))
+    if element.tag in ("div", "section") and _FURNITURE_CAPTION.fullmatch(" ".join(_caption(element).split())):
+        labels |= {"caption"}
+    return labels
+
+
+def _caption(box: Element) -> str:
+    """The subheading that a box opens with, or else its ARIA label."""
+    first = next((child for child in box.children if isinstance(child, Element) or child.strip()), None)
+    if isinstance(first, Element) and first.tag in HEADINGS and first.tag != "h1":
+        return "".join(child for child in first.children if isinstance(child, str))
+    return box.attributes.get("aria-label") or ""
+
+
+def _wrappers(box_of: dict[Element, Element | None]) -> list[Element]:
+    """Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
+
+    Then no landmark lies outside the labelled boxes, and the wrapper has a landmark, furniture of its own and
+    more prose than the rest. ``box_of`` gives the innermost labelled box of each element, in page order.
+    """
+    with_landmark = {box for element, box in box_of.items() if element.tag in _LANDMARKS}
+    if None in with_landmark:
+        return []
+    prose, with_furniture, in_layout = Counter(), set(), {None: True}
+    for element, box in box_of.items():
+        prose[box] += _own_chars(element) * (element.tag != "a")
+        if element.labels:
+            with_furniture.add(box_of[element.parent])
+            in_layout[element] = element.labels <= _LAYOUT_LABELS and in_layout[box_of[element.parent]]
+
+    candidates = (box for box in in_layout if in_layout[box] and box in with_landmark and box in with_furniture)
+    box, wrappers = max([None, *candidates], key=prose.__getitem__), []
+    while box:
+        wrappers.append(box)
+        box = box_of[box.parent]
+    return wrappers
+
+
 def _count(elements: list[Element]) -> None:
     """Total characters, tags and links from the leaves up, and mark the furniture."""
     page_chars = sum(map(_own_chars, elements))
     for element in reversed(elements):
         element.chars += _own_chars(element)
         element.has_headline |= element.tag in ("h1", "main")
-        # Some sites wrap the whole page in a form, or name a wrapper after the sidebar that it also holds.
+        # Whatever it is called, a box with the headline and most of the page's text holds the article.
         wraps_article = element.has_headline and 2 * (element.chars - element.link_chars) > page_chars
         element.is_furniture = _is_menu(element) or (_is_labelled_furniture(element) and not wraps_article)
         if element.is_furniture or (element.tag == "a" and "href" in element.attributes):
@@ -112,17 +186,10 @@ def _is_menu(element: Element) -> bool:
 
 
 def _is_labelled_furniture(element: Element) -> bool:
-    labels = {element.tag} & _FURNITURE_TAGS
-    if attributes := element.attributes:
-        labels |= {attributes.get("role")} & _FURNITURE_ROLES
-        if element.tag != "main" and element.parent.tag not in ("code", "pre"):
-            # The id of a heading is made from its words, whatever they are.
-            names = f"{attributes.get('class') or ''} {'' if element.tag in HEADINGS else attributes.get('id') or ''}"
-            words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-            labels |= _FURNITURE_WORDS.intersection(map(str.lower, words))
-    if labels == {"header"}:
-        return not (element.parent.tag in ("article", "main") and element.has_headline)
-    return bool(labels)
+    if element.labels != {"header"} or element.parent.tag not in ("article", "main"):
+        return bool(element.labels)
+    has_heading = any(isinstance(child, Element) and child.tag in HEADINGS for child in element.children)
+    return not (element.has_headline or (has_heading and element.parent.tag == "article"))
 
 
 def _weigh(elements: list[Element]) -> None:

@@ -44,6 +44,7 @@ class Element:
     attributes: dict[str, str | None]
     is_silent: bool = False
     children: "list[Element | str]" = field(default_factory=list)
+    labels: frozenset[str] = frozenset()
     chars: int = 0
     link_chars: int = 0
     furniture_chars: int = 0
