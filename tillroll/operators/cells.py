@@ -135,7 +135,8 @@ class Cells:
     ) -> "Cells":
         """Cells of about ``cell_points`` of the rows that are points; the other rows are only placed.
 
-        A cell keeps over ``max_points`` only if no cut parts them. ``with_vector`` adds a ``vector`` to rows.
+        A cell keeps over ``max_points`` only if no cut parts them. ``with_vector`` adds the ``vector`` of
+        each row's ``point``.
         """
         points = with_vector(rows).filter(is_point)
         n_points, n_dimensions = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -174,7 +175,8 @@ class Cells:
 
 
 def _is_drawn(n_cells: Column | int, n_points: Column) -> Column:
-    return F.pmod(F.xxhash64("vector", n_points), n_points) < n_cells * SAMPLE_PER_CELL
+    """Drawing by the narrow ``point`` spares building the vectors of the rows that are not drawn."""
+    return F.pmod(F.xxhash64("point", n_points), n_points) < n_cells * SAMPLE_PER_CELL
 
 
 def _measure(points: DataFrame, n_dimensions: int) -> DataFrame:
