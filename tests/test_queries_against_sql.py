@@ -12,7 +12,7 @@ from tests.comparing import QUERIES, assert_same_rows, run_sql, sql_of
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> dict[str, Future]:
     """The results of all selected queries. On tables this small they mostly wait, so they run side by side."""
-    cases = [item for item in request.session.items if item.originalname == test_query_matches_sql.__name__]
+    cases = [item for item in request.session.items if item.function is test_query_matches_sql]
     names = sorted({case.callspec.params["name"] for case in cases})
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
