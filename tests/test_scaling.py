@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan
 from tillroll import session
+from tillroll.functions.dates import DATE_FORMS
 from tillroll.operators import ordering, tiles
 from tillroll.queries import catalogue, inputs
 from tillroll.sources.exports import read_transactions_csv
@@ -42,7 +43,8 @@ def test_cleaning_shuffles_once_after_dropping_local_repeats(spark, sample_dir,
 
 @pytest.mark.parametrize("name", ["daily_revenue", "invoice_totals", "special_period_invoices"])
 def test_a_filter_on_the_date_does_not_parse_it_again(spark, sample_dir, plan_of, name):
-    assert plan_of(catalogue()[name](spark, sample_dir)).count("20$3-$1-$2") == 1
+    plan = plan_of(catalogue()[name](spark, sample_dir))
+    assert [plan.count(pattern) for pattern in DATE_FORMS] == [1] * len(DATE_FORMS)
 
 
 def test_word_counts_read_only_the_description(spark, sample_dir, plan_of):
