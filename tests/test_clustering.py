@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame
 from tillroll.analyses.segments import STANDING_CENTRES
+from tillroll.operators import distance_sums, silhouette
 from tillroll.operators.kmeans import KMeans, cluster_summary
 from tillroll.operators.lloyd import MAX_UNMERGED_PARTITIONS, run_lloyd
 from tillroll.operators.silhouette import sampled_silhouette, silhouette_scores
@@ -190,3 +191,62 @@ def test_silhouette_over_several_tiles_and_its_estimate(spark, as_if_large, monk
     assert_same_rows(silhouette_scores(df, ["x", "y"]).drop("x", "y"), [(n, *s) for n, s in enumerate(expected)])
     estimate = sampled_silhouette(df, ["x", "y"], "id", sample_size=500)
     assert_same_rows(estimate, [(500, np.mean([score for *_, score in expected]))], absolute=0.05)
+
+
+def scattered(shape: str, n: int) -> np.ndarray:
+    generator = np.random.default_rng(4)
+    sizes, counts = generator.lognormal(size=n), generator.geometric(0.4, n)
+    return {
+        "customers": np.stack([sizes * counts * generator.lognormal(size=n) / 300, sizes, counts], axis=1),
+        "line": sizes[:, None] ** 4,
+        "plane": generator.normal(size=(n, 2)),
+        "ball": generator.normal(size=(n, 3)),
+        "far from zero": 1e9 + generator.random((n, 2)),
+        "repeated": generator.integers(0, 40, (n, 2)).astype(float),
+    }[shape]
+
+
+@pytest.mark.parametrize("shape", ["customers", "line", "plane", "ball", "far from zero", "repeated"])
+def test_sums_over_stand_ins_equal_sums_over_all_pairs(shape):
+    points = scattered(shape, 12000)
+    weights = np.stack([np.ones(12000), points[:, 0] > np.median(points[:, 0]), np.arange(12000) == 0], axis=1)
+    expected = np.sqrt(squared_distances(points[::40], points)) @ weights
+    assert distance_sums.distance_sums(points, points, weights)[::40] == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_silhouette_work_grows_about_as_the_points_do(spark, monkeypatch):
+    n_distances = spark.sparkContext.accumulator(0)
+
+    def counting(compare_tiles):
+        def run(probes, points, compare, *arguments):
+            def counted(*tiles):
+                root = np.sqrt
+                with pytest.MonkeyPatch.context() as patch:
+                    patch.setattr(np, "sqrt", lambda squares, out: n_distances.add(squares.size) or root(squares, out))
+                    return compare(*tiles)
+
+            return compare_tiles(probes, points, counted, *arguments)
+
+        return run
+
+    for name in ("compare_all", "compare_in_tiles"):
+        monkeypatch.setattr(silhouette, name, counting(getattr(silhouette, name)))
+    work = []
+    for n in (10000, 40000):
+        n_distances.value = 0
+        df = spark.range(n).selectExpr("sqrt(id) AS x", "id % 3 * 50 AS y", "CAST(id % 2 AS int) AS cluster")
+        assert silhouette_scores(df, ["x", "y"]).count() == n
+        work.append(n_distances.value)
+    assert 0 < work[1] < 6 * work[0]
+
+
+@pytest.mark.parametrize("n_features", [3, 4])
+def test_silhouettes_across_cells_and_with_many_features(spark, monkeypatch, n_features):
+    monkeypatch.setattr(silhouette, "TILE_POINTS", 1200)
+    monkeypatch.setattr(silhouette, "MAX_TILE_POINTS", 1500)
+    points = scattered("customers", 5000)[:, [0, 1, 2, 1][:n_features]]
+    clusters, features = np.digitize(points[:, 1], [0.5, 2]), ["a", "b", "c", "d"][:n_features]
+    rows = [(n, cluster, *point) for n, (cluster, point) in enumerate(zip(clusters.tolist(), points.tolist()))]
+    df = frame(spark, rows, ", ".join(["id bigint, cluster int", *(f"{name} double" for name in features)]))
+    expected = [(n, *score) for n, score in enumerate(silhouettes(points, clusters))]
+    assert_same_rows(silhouette_scores(df, features).drop(*features), expected, rel=1e-12, absolute=1e-12)

@@ -1,11 +1,14 @@
 """Silhouette scores (Rousseeuw, 1987) with plain Euclidean distance, where MLlib's are squared.
 
-An exact score needs a point's distance to every other point. Equal points are merged and distances are
-summed inside bounded tiles, so no pair is ever stored or shuffled, but scoring everyone is still
-quadratic work. :func:`sampled_silhouette` is linear and is the one to use on many millions of points.
+An exact score needs the sum of a point's distances to every other point. Equal points are merged and distances
+are summed inside bounded tiles, so no pair is ever stored or shuffled. With up to three features, points are cut
+into spatial cells that send each other weighted stand-ins for their far points; the sums stay the same to within
+rounding, and the work grows about as the points do. With more features, scoring everyone is quadratic work, and
+:func:`sampled_silhouette` is the one to use on many millions of points.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import combinations_with_replacement, product
 
@@ -13,17 +16,30 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
+from tillroll.operators.cells import Boxes, Cells
+from tillroll.operators.distance_sums import MAX_DIMENSIONS, Box, distance_sums
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.tiles import TILE_POINTS, as_matrix, compare_all, row_blocks, summed_differences
+from tillroll.operators.tiles import (
+    TILE_POINTS,
+    as_matrix,
+    compare_all,
+    compare_in_tiles,
+    row_blocks,
+    summed_differences,
+)
 from tillroll.schemas import BIGINT, schema_of
 from tillroll.session import materialize, task_count
 
 # Larger tiles mean fewer copies of each point in the shuffle. A pair of this size keeps a task busy for minutes.
 MAX_TILE_POINTS = 1 << 18
 
-_SUMS = schema_of(point_id=BIGINT, own=BIGINT, other=BIGINT, n_rows=BIGINT, distance=DoubleType())
+# Small enough that a cell and the stand-ins that it is sent usually fit one tile.
+CELL_POINTS = 1 << 16
+
+_SUMS = schema_of(point_id=BIGINT, own=BIGINT, other=BIGINT, n_rows=DoubleType(), distance=DoubleType())
+_STAND_INS = schema_of(cell=BIGINT, group=BIGINT, n_rows=DoubleType(), vector=ArrayType(DoubleType()))
 
 
 def silhouette_scores(
@@ -43,11 +59,15 @@ def silhouette_scores(
     # Even a small sample is copied once per tile of the others, which one task should not do alone.
     probes = _as_points(distinct(df).repartition(task_count(df.sparkSession)), features, cluster)
     others = None if among is None else _as_points(distinct(among), features, cluster).drop(*keys)
-    sums = compare_all(probes.drop(*keys), others, partial(_sum_tile, mirrored=among is None), _SUMS, MAX_TILE_POINTS)
+    points = probes.drop(*keys)
+    if among is None and len(features) <= MAX_DIMENSIONS and _all_finite(points):
+        sums = _sum_by_cell(points)
+    else:
+        sums = compare_all(points, others, partial(_sum_tile, mirrored=among is None), _SUMS, MAX_TILE_POINTS)
 
     is_own = F.col("own") == F.col("other")
     to_clusters = sums.groupBy("point_id", "own", "other").agg(
-        F.try_divide(F.sum("distance"), F.sum("n_rows") - is_own.cast("int")).alias("mean")
+        F.try_divide(F.sum("distance"), F.rint(F.sum("n_rows")) - is_own.cast("int")).alias("mean")
     )
     distances = to_clusters.groupBy("point_id").agg(
         F.min(F.when(is_own, F.col("mean"))).alias("own_distance"),
@@ -88,6 +108,53 @@ def _as_points(distinct: DataFrame, features: Sequence[str], cluster: str) -> Da
     )
 
 
+def _all_finite(points: DataFrame) -> bool:
+    return points.filter(F.exists("vector", lambda value: value.isNull() | (F.abs(value) >= math.inf))).isEmpty()
+
+
+def _sum_by_cell(points: DataFrame) -> DataFrame:
+    """Every cell sends every cell its near points and stand-ins for the rest; each then sums for its own points."""
+    n_tasks = task_count(points.sparkSession)
+    cell_points = min(max(points.count() // n_tasks, TILE_POINTS), CELL_POINTS)
+    rows = points.withColumnRenamed("vector", "point")
+    cells = Cells.fit(rows, lambda df: df.withColumn("vector", F.col("point")), F.lit(True), cell_points, math.inf)
+    placed, boxes = cells.rows.select("cell", *points.columns), cells.top
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _stand_ins(pa.Table.from_batches(batches), boxes)
+
+    n_parts = int(boxes.sizes.max(initial=0)) // MAX_TILE_POINTS + 1
+    parts = placed.withColumn("part", F.col("cell") * n_parts + F.pmod(F.hash("point_id"), F.lit(n_parts)))
+    dealt = parts.withColumn("task", F.pmod("part", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+    sent = dealt.groupBy("task", "part").applyInArrow(send, _STAND_INS)
+    sent = materialize(sent.withColumn("point_id", F.monotonically_increasing_id()))
+    return compare_in_tiles(placed, sent, _sum_cell, _SUMS, MAX_TILE_POINTS)
+
+
+def _stand_ins(points: pa.Table, receivers: Boxes) -> Iterator[pa.RecordBatch]:
+    """What each cell needs to know of these points."""
+    clusters, weights = _membership(points)
+    box = Box(as_matrix(points["vector"]), weights)
+    for cell, low, high in zip(receivers.cells, receivers.low.tolist(), receivers.high.tolist()):
+        vectors, n_rows = box.seen_from(low, high)
+        row, cluster = np.nonzero(n_rows)
+        ends = np.arange(len(row) + 1, dtype=np.int32) * vectors.shape[1]
+        yield pa.record_batch(
+            {
+                "cell": np.full(len(row), cell),
+                "group": clusters[cluster],
+                "n_rows": n_rows[row, cluster],
+                "vector": pa.ListArray.from_arrays(ends, vectors[row].ravel()),
+            }
+        )
+
+
+def _sum_cell(probes: pa.Table, stand_ins: pa.Table) -> pa.Table:
+    clusters, weights = _membership(stand_ins)
+    sums = distance_sums(as_matrix(probes["vector"]), as_matrix(stand_ins["vector"]), weights)
+    return _as_rows(probes, sums, clusters, weights)
+
+
 def _sum_tile(probes: pa.Table, points: pa.Table, mirrored: bool) -> pa.Table:
     """Sum two tiles' distances per probe and, if their mirror image is skipped, per point too."""
     is_diagonal = mirrored and probes["tile"][0] == points["tile"][0]
@@ -125,7 +192,7 @@ def _as_rows(tile: pa.Table, sums: np.ndarray, clusters: np.ndarray, weights: np
             "point_id": np.repeat(tile["point_id"].to_numpy(), len(clusters)),
             "own": np.repeat(tile["group"].to_numpy(), len(clusters)),
             "other": np.tile(clusters, len(tile)),
-            "n_rows": np.tile(weights.sum(axis=0).astype(np.int64), len(tile)),
+            "n_rows": np.tile(weights.sum(axis=0), len(tile)),
             "distance": sums.ravel(),
         }
     )
