@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame
-from tillroll.analyses.segments import STANDING_CENTRES
+from tillroll.analyses.segments import POINT, STANDING_CENTRES, segmentation_report
 from tillroll.operators import distance_sums, silhouette
 from tillroll.operators.kmeans import KMeans, cluster_summary
 from tillroll.operators.lloyd import MAX_UNMERGED_PARTITIONS, run_lloyd
@@ -214,7 +214,9 @@ def test_sums_over_stand_ins_equal_sums_over_all_pairs(shape):
     assert distance_sums.distance_sums(points, points, weights)[::40] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
-def test_silhouette_work_grows_about_as_the_points_do(spark, monkeypatch):
+@pytest.fixture
+def n_distances(spark, monkeypatch):
+    """Counts the distances that the tasks of a silhouette take."""
     n_distances = spark.sparkContext.accumulator(0)
 
     def counting(compare_tiles):
@@ -231,6 +233,10 @@ def test_silhouette_work_grows_about_as_the_points_do(spark, monkeypatch):
 
     for name in ("compare_all", "compare_in_tiles"):
         monkeypatch.setattr(silhouette, name, counting(getattr(silhouette, name)))
+    return n_distances
+
+
+def test_silhouette_work_grows_about_as_the_points_do(spark, n_distances):
     work = []
     for n in (10000, 40000):
         n_distances.value = 0
@@ -250,3 +256,11 @@ def test_silhouettes_across_cells_and_with_many_features(spark, monkeypatch, n_f
     df = frame(spark, rows, ", ".join(["id bigint, cluster int", *(f"{name} double" for name in features)]))
     expected = [(n, *score) for n, score in enumerate(silhouettes(points, clusters))]
     assert_same_rows(silhouette_scores(df, features).drop(*features), expected, rel=1e-12, absolute=1e-12)
+
+
+def test_the_segment_report_does_not_measure_every_pair(spark, n_distances):
+    n = 30000
+    points = spark.range(n).selectExpr("id", "CAST(id % 3 AS int)", "0D", "sqrt(id)", "id % 3 * 50")
+    report = segmentation_report(points.toDF("customer_id", "cluster", *POINT)).collect()
+    assert [row.n_customers for row in report] == [n // 3] * 3
+    assert 0 < n_distances.value < n * n / 20
