@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import made_up
 from tests.comparing import physical_plan
@@ -55,6 +55,19 @@ def checkpointed_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """Collects the plan of everything that is written as Parquet, by path."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path, **options):
+        plans[path] = physical_plan(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def samples() -> str:
     return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")

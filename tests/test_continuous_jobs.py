@@ -5,9 +5,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.made_up import frame, line
+from tillroll.analyses.cleaning import clean_transactions
+from tillroll.operators import spreading
 from tillroll.queries import feed
 from tillroll.schemas import BIGINT, FEED_LINES, TEXT, schema_of
 from tillroll.sources import batches
@@ -188,3 +191,24 @@ def test_totals_write_changed_keys_only_and_read_the_last_epoch(spark, tmp_path,
     assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 1), (None, 3)])
     assert rows_of(spark.read.parquet(str(tmp_path / "epoch=0" / "batch=1"))) == [("a", 2)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_history_is_stored_with_one_shuffle_and_no_copy(spark, tmp_path, checkpointed_plans, written_plans):
+    job = CleanLines(spark, str(tmp_path))
+    job.load_history(frame(spark, [line(1), line(2, invoice_no="1"), line(3, invoice_date=None)]))
+    (plan,) = [plan for path, plan in written_plans.items() if "/lines/" in path]
+    assert plan.count(" Exchange") == plan.count(" Sort ") == 1
+    assert not checkpointed_plans
+    assert_same_rows(job.read().select("row_id"), [(1,), (3,)])
+
+
+@pytest.mark.parametrize("n_copies", [1, 3000])
+def test_a_busy_day_and_a_much_repeated_line_are_shared_out_evenly(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(spreading, "SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(spreading, "TASK_ROWS", 200)
+    dates = ["3/7/11 9:05"] * 7 + ["3/8/11 9:05", None, "soon"]
+    rows = [line(n, invoice_no=str(n % 2500), invoice_date=dates[n % 10]) for n in range(3000)]
+    raw = frame(spark, rows + [line(5000 + n, invoice_no="1") for n in range(n_copies)])
+    by_day = clean_transactions(raw, by_day=True)
+    assert_same_rows(by_day.drop("invoice_day"), clean_transactions(raw))
+    assert max(size for _, size in by_day.groupBy(F.spark_partition_id()).count().collect()) < 300

@@ -84,8 +84,11 @@ class BatchTable:
         touched = [] if is_first else rows.select(self.partition).distinct().collect()
         return self.read([value for (value,) in touched], batch)
 
-    def append(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch unless it is finished already. After a stop, go on from the last step that was completed."""
+    def append(self, batch: int, rows: DataFrame, laid_out: bool = False) -> None:
+        """Store a batch unless it is finished already. After a stop, go on from the last step that was completed.
+
+        Rows that are ``laid_out``, with few of the table's partitions in each task, are not shuffled again.
+        """
         if self.finished.has(batch):
             return
         written = f"{UNFINISHED}/{batch}"
@@ -93,7 +96,7 @@ class BatchTable:
             rows, attempt = conform(rows, self.schema), f"{written}-{uuid.uuid4().hex}"
             if self.partition == "epoch":
                 rows = rows.withColumn("epoch", F.lit(batch // EPOCH_BATCHES))
-            else:
+            elif not laid_out:
                 rows = rows.repartitionByRange(task_count(self.spark), self.partition, *self.order)
             rows = rows.sortWithinPartitions(self.partition, *self.order)
             rows.write.parquet(f"{self._folder.path}/{attempt}", partitionBy=self.partition)

@@ -44,6 +44,20 @@ class CleanLines(StreamJob):
         return self._current(self.lines.read()).select(origin.alias("origin"), *CLEAN_LINES.names)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
+        store = self._load if self.lines.finished.latest() is None else self._merge
+        run_together(
+            self.spark,
+            lambda: store(rows, batch),
+            lambda: self.unreadable.append(batch, unreadable_lines(rows).distinct()),
+        )
+
+    def _load(self, rows: DataFrame, batch: int) -> None:
+        """The first batch, often a whole history, has no rivals: it goes straight to the table and is read back."""
+        clean = clean_transactions(rows, self.rules, carry=["arrived_at"], by_day=True)
+        self.lines.append(batch, clean, laid_out=True)
+        self._on_new_lines(self.lines.read().drop("batch"), self.lines.read(partitions=[]), batch)
+
+    def _merge(self, rows: DataFrame, batch: int) -> None:
         clean = clean_transactions(rows, self.rules, carry=["arrived_at"])
         candidates = materialize(clean.withColumn("invoice_day", F.col("invoice_ts").cast(DATE)))
         earlier = self.lines.read_near(candidates, batch)
@@ -59,7 +73,6 @@ class CleanLines(StreamJob):
             self.spark,
             lambda: self.lines.append(batch, added),
             lambda: self._on_new_lines(added, earlier, batch),
-            lambda: self.unreadable.append(batch, unreadable_lines(rows).distinct()),
         )
 
     def _current(self, stored: DataFrame) -> DataFrame:
@@ -68,7 +81,7 @@ class CleanLines(StreamJob):
 
     def _on_earlier_copies(self, copies: DataFrame, batch: int) -> None:
         """Deal with lines whose stored copy has a higher ``row_id``."""
-        if self.lines.finished.latest() is not None and (copy := copies.select("row_id", "rival.row_id").first()):
+        if copy := copies.select("row_id", "rival.row_id").first():
             raise BatchOrderError(
                 f"batch {batch} is out of order: its row {copy[0]} should have won over the stored row {copy[1]}"
             )
