@@ -212,3 +212,14 @@ def test_a_busy_day_and_a_much_repeated_line_are_shared_out_evenly(spark, monkey
     by_day = clean_transactions(raw, by_day=True)
     assert_same_rows(by_day.drop("invoice_day"), clean_transactions(raw))
     assert max(size for _, size in by_day.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
+def test_customer_features_read_a_history_once_and_search_no_empty_table(
+    spark, tmp_path, checkpointed_plans, written_plans
+):
+    job = CustomerFeatures(spark, str(tmp_path))
+    job.load_history(frame(spark, [line(1), line(2, invoice_no="1", quantity=3), line(3, invoice_no=None)]))
+    plans = [*checkpointed_plans, *written_plans.values()]
+    assert sum("FileScan parquet" in plan for plan in plans) == 1
+    assert not any("LeftAnti" in plan for plan in plans)
+    assert rows_of(job.read().drop("mean_line")) == [(1, 3, Decimal("12.5"), 1, "unchanged")]

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan
 from tillroll import session
 from tillroll.functions.dates import DATE_FORMS
-from tillroll.operators import ordering, tiles
+from tillroll.operators import joins, ordering, tiles
 from tillroll.queries import catalogue, inputs
 from tillroll.sources.exports import read_transactions_csv
 from tillroll.sources.landing import land_export_files
@@ -113,3 +113,11 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failed_step_does_not_hide_behind_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, lambda: spark.range(3).count(), lambda: 1 / 0)
+
+
+def test_new_keys_too_wide_to_broadcast_are_looked_up_by_their_hashes(spark, configure):
+    configure(joins.BROADCAST_SETTING, "100")
+    stored, rows = (spark.range(*ends).selectExpr("id", "repeat('x', 99) AS text") for ends in ([500], [498, 502]))
+    unseen = joins.unseen_rows(rows, stored, ["id", "text"])
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftSemi", physical_plan(unseen))
+    assert_same_rows(unseen.select("id"), [(500,), (501,)])

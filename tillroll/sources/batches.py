@@ -111,8 +111,9 @@ class BatchTable:
 
         Equal keys must have equal ``partition`` values, as only the partitions of ``rows`` are searched.
         """
-        rows = materialize(rows)
-        unseen = materialize(unseen_rows(rows, self.read_near(rows, batch), keys))
+        unseen = rows = materialize(rows)
+        if self.finished.latest() is not None:
+            unseen = materialize(unseen_rows(rows, self.read_near(rows, batch), keys))
         self.append(batch, unseen)
         return unseen
 

@@ -72,14 +72,11 @@ class CustomerFeatures(CleanLines):
         )
 
     def _on_new_lines(self, lines: DataFrame, earlier: DataFrame, batch: int) -> None:
-        sales = sales_lines(lines).withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
-        amounts = sales.select(
-            "bucket",
-            "customer_id",
-            F.lit(1).alias("n_lines"),
-            F.lit(int(batch != HISTORY_BATCH)).alias("n_feed_lines"),
-            F.col("total").alias("total_spend"),
-        )
+        # One pass over the lines serves both tables: neither needs more detail than customer and invoice.
+        by_invoice = sales_lines(lines).groupBy("customer_id", "invoice_no")
+        summed = materialize(by_invoice.agg(F.count("*").alias("n_lines"), F.sum("total").alias("total_spend")))
+        sales = summed.withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+        amounts = sales.withColumn("n_feed_lines", F.col("n_lines") * int(batch != HISTORY_BATCH))
         pairs = drop_missing(sales, ["invoice_no"]).select(self.invoices.schema.names).distinct()
         invoices = self.invoices.append_unseen(batch, pairs, pairs.columns).withColumn("n_invoices", F.lit(1))
         self.customers.add(batch, amounts.unionByName(invoices, allowMissingColumns=True))
