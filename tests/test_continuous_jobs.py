@@ -20,7 +20,7 @@ from tillroll.sources.landing import cut_into_deliveries, land_feed_rows
 from tillroll.sources.tables import read_table
 from tillroll.streaming.job import BatchOrderError
 from tillroll.streaming.lines import CleanLines, CorrectedLines
-from tillroll.streaming.totals import CustomerFeatures, DailyRevenue, DaypartSales, InvoiceTotals
+from tillroll.streaming.totals import CustomerFeatures, DailyRevenue, DaypartSales, InvoiceTotals, RevenueTrend
 from tillroll.streaming.words import WordFrequencies
 
 
@@ -223,3 +223,15 @@ def test_customer_features_read_a_history_once_and_search_no_empty_table(
     assert sum("FileScan parquet" in plan for plan in plans) == 1
     assert not any("LeftAnti" in plan for plan in plans)
     assert rows_of(job.read().drop("mean_line")) == [(1, 3, Decimal("12.5"), 1, "unchanged")]
+
+
+def test_the_trend_shuffles_the_lines_of_a_delivery_once(spark, tmp_path, checkpointed_plans, written_plans):
+    job = RevenueTrend(spark, str(tmp_path))
+    job.load_history(frame(spark, [line(1)]))
+    checkpointed_plans.clear()
+    written_plans.clear()
+    job.apply(delivery(spark, line(1), line(2, invoice_date="3/8/11 9:05", quantity=3)), 0)
+    of_whole_lines = [plan for plan in (*checkpointed_plans, *written_plans.values()) if "special_period" in plan]
+    assert sum(plan.count("REPARTITION_BY_NUM") for plan in of_whole_lines) == 1
+    assert [" Exchange" in plan for path, plan in written_plans.items() if "/lines/" in path] == [False]
+    assert_same_rows(job.read().select("n_days", "slope"), [(2, 5.0)])

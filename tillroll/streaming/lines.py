@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analyses.cleaning import DEFAULT_RULES, LINE_KEY, CleaningRules, clean_transactions, unreadable_lines
-from tillroll.operators.joins import join_on, seen_rows
+from tillroll.operators.joins import fits_broadcast, join_on, seen_rows
 from tillroll.operators.rows import dedupe_keep_first
 from tillroll.schemas import CLEAN_LINES, DATE, FEED_LINES, TEXT, WALL_CLOCK, schema_of
 from tillroll.session import materialize, run_together
@@ -47,31 +47,33 @@ class CleanLines(StreamJob):
         store = self._load if self.lines.finished.latest() is None else self._merge
         run_together(
             self.spark,
-            lambda: store(rows, batch),
+            lambda: store(clean_transactions(rows, self.rules, carry=["arrived_at"], by_day=True), batch),
             lambda: self.unreadable.append(batch, unreadable_lines(rows).distinct()),
         )
 
-    def _load(self, rows: DataFrame, batch: int) -> None:
+    def _load(self, clean: DataFrame, batch: int) -> None:
         """The first batch, often a whole history, has no rivals: it goes straight to the table and is read back."""
-        clean = clean_transactions(rows, self.rules, carry=["arrived_at"], by_day=True)
         self.lines.append(batch, clean, laid_out=True)
         self._on_new_lines(self.lines.read().drop("batch"), self.lines.read(partitions=[]), batch)
 
-    def _merge(self, rows: DataFrame, batch: int) -> None:
-        clean = clean_transactions(rows, self.rules, carry=["arrived_at"])
-        candidates = materialize(clean.withColumn("invoice_day", F.col("invoice_ts").cast(DATE)))
+    def _merge(self, clean: DataFrame, batch: int) -> None:
+        """While their stored copies fit a broadcast, the lines stay in the tasks that cleaning dealt them to."""
+        candidates = materialize(clean)
         earlier = self.lines.read_near(candidates, batch)
 
         rivals = self._current(seen_rows(earlier, candidates, LINE_KEY))
-        rivals = rivals.select(*LINE_KEY, F.struct("batch", "row_id").alias("rival"))
-        met = materialize(join_on(candidates, rivals, LINE_KEY, "left"))
+        rivals = materialize(rivals.select(*LINE_KEY, F.struct("batch", "row_id").alias("rival")))
+        if in_place := fits_broadcast(rivals):
+            met = join_on(candidates, F.broadcast(rivals), LINE_KEY, "left")
+        else:
+            met = materialize(join_on(candidates, rivals.hint("merge"), LINE_KEY, "left"))
         wins = (F.col("rival.batch") != HISTORY_BATCH) & (F.col("row_id") < F.col("rival.row_id"))
         self._on_earlier_copies(met.filter(wins), batch)
 
         added = met.filter(F.isnull("rival") | wins).drop("rival")
         run_together(
             self.spark,
-            lambda: self.lines.append(batch, added),
+            lambda: self.lines.append(batch, added, laid_out=in_place),
             lambda: self._on_new_lines(added, earlier, batch),
         )
 
