@@ -30,8 +30,11 @@ def dataset_info(df: DataFrame) -> DataFrame:
 
 def describe_numeric(clean: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column, returns included."""
-    values = clean.unpivot([], list(columns), "column_name", "value")
-    described = with_labels(describe(values, "value", ["column_name"]), "column_name", columns, zeros=["n"])
+    # Quantities and prices repeat, so lines that agree are counted before each becomes a row per column.
+    alike = clean.groupBy(*columns).agg(F.count("*").alias("_n_lines"))
+    values = alike.unpivot("_n_lines", list(columns), "column_name", "value")
+    figures = describe(values, "value", ["column_name"], n_rows="_n_lines")
+    described = with_labels(figures, "column_name", columns, zeros=["n"])
     extremes = {name: F.col(name).cast("double") for name in ("minimum", "maximum")}
     return described.withColumns(extremes).drop("amount")
 

@@ -1,11 +1,18 @@
 """Pearson correlation matrices in long form."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_SIDE_FIGURES = ("mean", "variance", "low", "high")
+_SIDE = pa.struct(dict.fromkeys(_SIDE_FIGURES, pa.float64()))
+_SUMMARY = pa.schema({"pair": pa.int64(), "n": pa.int64(), "x": _SIDE, "y": _SIDE, "covariance": pa.float64()})
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,16 +24,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations_with_replacement(columns, 2))
     numbers = df.select(*(F.col(name).cast("double") for name in columns))
 
-    # Rows with nulls in the same columns are summarised together, and those few summaries pooled for each pair.
-    def side(name: str) -> Column:
-        moments = F.avg(name), F.covar_pop(name, name), F.min(name), F.max(name)
-        return F.struct(*moments).cast("struct<mean: double, variance: double, low: double, high: double>")
-
-    summaries = [
-        F.struct(F.lit(pair), F.count("*"), side(x), side(y), F.covar_pop(x, y)) for pair, (x, y) in enumerate(pairs)
-    ]
-    patterns = numbers.groupBy(*map(F.isnull, columns)).agg(F.array(*summaries).alias("pairs"))
-    parts = patterns.select(F.inline("pairs")).toDF("pair", "n", "x", "y", "covariance").dropna()
+    # Each task summarises its own rows, and those few summaries are pooled for each pair.
+    parts = numbers.mapInArrow(_summarise_task, from_arrow_schema(_SUMMARY))
 
     n, same_pair = F.col("n"), Window.partitionBy("pair")
     means = {"dx": F.col("x.mean"), "dy": F.col("y.mean")}
@@ -39,7 +38,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spread = F.sqrt(pooled("x.variance", "dx", "dx") * pooled("y.variance", "dy", "dy"))
     pearson = F.try_divide(pooled("covariance", "dx", "dy"), spread)
     clamped = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
-    measured = parts.withColumns(shifts).groupBy("pair").agg(F.sum(n).alias("n"), clamped.alias("correlation"))
+    finite = parts.withColumns({**shifts, "in_all_tasks": F.sum("covariance").over(same_pair)}).dropna()
+    measured = finite.groupBy("pair").agg(F.sum(n).alias("n"), clamped.alias("correlation"))
 
     cells = [
         {"pair": pair, "row_name": row_name, "column_name": column_name}
@@ -48,3 +48,47 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ]
     matrix = df.sparkSession.createDataFrame(pa.Table.from_pylist(cells))
     return matrix.join(measured, "pair", "left").fillna({"n": 0}).drop("pair")
+
+
+@dataclass(frozen=True)
+class _Moments:
+    """Of two columns: the number of rows, the means, the summed ``products`` of deviations and the ranges."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "_Moments":
+        mean = values.mean(axis=1)
+        deviations = values - mean[:, None]
+        products = np.einsum("ik,jk->ij", deviations, deviations)
+        return cls(values.shape[1], mean, products, values.min(axis=1), values.max(axis=1))
+
+    def __add__(self, other: "_Moments") -> "_Moments":
+        n, shift = self.n + other.n, other.mean - self.mean
+        products = self.products + other.products + np.outer(shift, shift) * (self.n * other.n / n)
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return _Moments(n, self.mean + shift * (other.n / n), products, low, high)
+
+    def as_row(self, pair: int) -> dict:
+        sides = zip(self.mean, self.products.diagonal() / self.n, self.low, self.high)
+        x, y = (dict(zip(_SIDE_FIGURES, side)) for side in sides)
+        return {"pair": pair, "n": self.n, "x": x, "y": y, "covariance": self.products[0, 1] / self.n}
+
+
+def _summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair with values. As SQL this is an aggregate of over a hundred fields, which runs slowly."""
+    totals: dict[int, _Moments] = {}
+    for batch in batches:
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        filled = [column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]
+        for pair, (x, y) in enumerate(combinations_with_replacement(range(len(values)), 2)):
+            both = filled[x] & filled[y]
+            if both.any():
+                moments = _Moments.of(values[[x, y]].compress(both, axis=1))
+                totals[pair] = totals[pair] + moments if pair in totals else moments
+    if totals:
+        yield pa.RecordBatch.from_pylist([total.as_row(pair) for pair, total in totals.items()], _SUMMARY)

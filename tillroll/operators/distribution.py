@@ -18,20 +18,28 @@ from tillroll.session import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """How often, ``n``, each non-null value occurs in each group."""
-    return drop_missing(df, [value]).groupBy(*by, value).agg(F.count("*").alias("n"))
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), n_rows: str | None = None) -> DataFrame:
+    """How often, ``n``, each non-null value occurs in each group.
+
+    If a row stands for several, ``n_rows`` names the column that counts them.
+    """
+    count = F.count("*") if n_rows is None else F.sum(n_rows)
+    return drop_missing(df, [value]).groupBy(*by, value).agg(count.alias("n"))
 
 
 def describe(
-    df: DataFrame, value: str, by: Sequence[str] = (), quantiles: Mapping[str, float] = QUARTILES
+    df: DataFrame,
+    value: str,
+    by: Sequence[str] = (),
+    quantiles: Mapping[str, float] = QUARTILES,
+    n_rows: str | None = None,
 ) -> DataFrame:
     """Per group: ``n``, ``amount`` (the sum), ``mean``, ``std``, ``minimum``, quantiles and ``maximum``.
 
     Nulls are skipped, ``std`` is the sample form and quantiles interpolate linearly. Without ``by``
-    there is always one row.
+    there is always one row. ``n_rows`` is as in :func:`value_counts`.
     """
-    counts = value_counts(df, value, by).withColumn("amount", F.col(value) * F.col("n"))
+    counts = value_counts(df, value, by, n_rows).withColumn("amount", F.col(value) * F.col("n"))
     ranked = with_running_totals(counts, [value], ["n", "amount"], by)
 
     number, n = F.col(value).cast("double"), F.sum("n")

@@ -36,8 +36,12 @@ def ingest_exports(spark: SparkSession, input_folder: str, output_folder: str) -
 
 def store_clean_table(raw: DataFrame, store: ResultStore, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Replace the clean table and the quarantine of unreadable dates; returns the table as read back."""
-    steps = (lambda: store.write(CLEAN_TABLE, clean_transactions(raw, rules)), lambda: _quarantine_dates(raw, store))
-    return run_together(store.spark, *steps)[0]
+    clean, _ = run_together(
+        store.spark,
+        lambda: store.write(CLEAN_TABLE, clean_transactions(raw, rules, by_invoice=True)),
+        lambda: _quarantine_dates(raw, store),
+    )
+    return clean
 
 
 def clean_exports(
