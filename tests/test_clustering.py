@@ -4,11 +4,13 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import frame
+from tests.made_up import frame, line, write_tables
+from tillroll.analyses.customers import customer_features
 from tillroll.analyses.segments import POINT, STANDING_CENTRES, segmentation_report
-from tillroll.operators import distance_sums, silhouette
+from tillroll.operators import distance_sums, silhouette, spreading
 from tillroll.operators.kmeans import KMeans, cluster_summary
 from tillroll.operators.lloyd import MAX_UNMERGED_PARTITIONS, run_lloyd
 from tillroll.operators.silhouette import sampled_silhouette, silhouette_scores
@@ -264,3 +266,18 @@ def test_the_segment_report_does_not_measure_every_pair(spark, n_distances):
     report = segmentation_report(points.toDF("customer_id", "cluster", *POINT)).collect()
     assert [row.n_customers for row in report] == [n // 3] * 3
     assert 0 < n_distances.value < n * n / 20
+
+
+@pytest.mark.parametrize("query", [segments.segmentation_report, segments.standardize_customers])
+def test_each_invoice_is_summed_within_one_task(spark, tmp_path, as_if_large, monkeypatch, query):
+    pieces = []
+
+    def watched(sales):
+        pieces.extend(sales.select("invoice_no", F.spark_partition_id().alias("task")).distinct().collect())
+        return customer_features(sales)
+
+    monkeypatch.setattr("tillroll.analyses.customers.customer_features", watched)
+    monkeypatch.setattr(spreading, "SAMPLE_SHARE", 1.0)
+    lines = [line(n, invoice_no=str(n % 100), customer_id=n % 4, quantity=n) for n in range(800)]
+    assert query(spark, write_tables(tmp_path, invoice_lines=lines)).count() > 0
+    assert len(pieces) == 100 and len({piece.task for piece in pieces}) > 1

@@ -9,7 +9,7 @@ from tillroll.queries.cleaning import CLEAN_TRANSACTIONS_SQL, SALES_LINES_SQL
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's gross spend, mean line amount and number of invoices."""
-    return customers.customer_features(inputs.sales(spark, data_dir))
+    return customers.customer_features(inputs.sales(spark, data_dir, by_invoice=True))
 
 
 CUSTOMER_FEATURES_SQL = f"""

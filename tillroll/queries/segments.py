@@ -60,7 +60,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, inertia and exact silhouette of three segments, stored with the assignment and the elbow."""
-    return run_stage("segments", inputs.clean(spark, data_dir), inputs.new_store(spark))["segmentation_report"]
+    clean = inputs.clean(spark, data_dir, by_invoice=True)
+    return run_stage("segments", clean, inputs.new_store(spark))["segmentation_report"]
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
